@@ -1,0 +1,6 @@
+SELECT date_issue AS issue_id, order_id AS record_id, if(date_issue = 'I009', 'MEDIUM', 'HIGH') AS severity,
+       'OPEN' AS status, arg_min(date_texts, row_pos) AS detected_value
+FROM repaired_orders ANTI JOIN issue_log l
+    ON l.issue_id = date_issue AND l.record_id IS NOT DISTINCT FROM order_id
+    AND table_name = 'orders_staging' AND column_name = 'purchased_at / delivered_at'
+WHERE date_issue IS NOT NULL GROUP BY date_issue, order_id
