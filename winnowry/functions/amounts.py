@@ -12,7 +12,8 @@ AMOUNT = f"decimal(18,{SCALE})"
 TOTAL = f"decimal(28,{SCALE})"
 
 # Spark's cast alone would also accept tabs, line breaks and the digits of other scripts.
-_NUMBER = r"\A *+[+-]?+[0-9.]++(?:[eE][+-]?+[0-9]{1,4})?+ *+\z"
+# The first alternative is the usual case, and is much quicker to match than the second.
+_NUMBER = r"\A(?:[0-9.]+\z| *[+-]?[0-9.]+(?:[eE][+-]?[0-9]{1,4})? *\z)"
 
 
 def parse_amount(text: str) -> Column:

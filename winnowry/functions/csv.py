@@ -12,8 +12,8 @@ BAD_QUOTING = "bad_quoting"
 WRONG_FIELD_COUNT = "wrong_field_count"
 
 # A field is wholly quoted with inner quotes doubled, or free of quotes and line breaks.
-# Possessive quantifiers keep matching linear and the stack flat, however long the field is.
-_FIELD = r'(?>"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+)'
+# Nothing is matched twice, so time is linear and the stack flat however long the field is.
+_FIELD = r'(?>"(?>[^"]*)(?:""[^"]*)*+"|[^",\r\n]*)'
 
 
 def is_well_formed(record: str, field_count: int | None = None) -> Column:

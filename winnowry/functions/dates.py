@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 EARLIEST_DAY = date(2000, 1, 1)
 
-DAY_SHAPE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
+# In Spark's regular expressions a digit is an ASCII digit.
+DAY_SHAPE = r"\d\d\d\d-\d\d-\d\d"
 
 # Layouts that dates are found in: the pattern, and the order of its year, month and day groups.
 LAYOUTS = {
@@ -28,7 +29,8 @@ def is_day_shaped(text: Column | str) -> Column:
 
 def parse_day(text: Column | str) -> Column:
     """The real day that the text names as exactly ``YYYY-MM-DD``, else null. There is no year 0."""
-    return F.regexp_extract(text, rf"\A(?!0000){DAY_SHAPE}\z", 0).try_cast("date")
+    column = F.col(text) if isinstance(text, str) else text
+    return F.when(F.rlike(column, F.lit(rf"\A(?!0000){DAY_SHAPE}\z")), column).try_cast("date")
 
 
 def is_plausible(day: str, today: date, earliest: date = EARLIEST_DAY) -> Column:

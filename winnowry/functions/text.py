@@ -9,17 +9,25 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from winnowry.functions.dates import DAY_SHAPE
+
 # The accented letters that Portuguese names may hold.
 ACCENTED = "ÁÉÍÓÚÂÊÔÃÕÀÜÇ"
-LETTERS = f"A-Za-z{ACCENTED}{ACCENTED.lower()}"
+
+# Alphabets are spelled out: Java matches a plain list of characters by a bit set, but not one with ranges.
+LETTERS = string.ascii_letters + ACCENTED + ACCENTED.lower()
 
 # The characters that profiling accepts inside a word, as bodies of regex character classes.
 NAME_ALPHABET = LETTERS + "£'"
-PRODUCT_ALPHABET = NAME_ALPHABET + r'0-9"()\-.,&'
+PRODUCT_ALPHABET = NAME_ALPHABET + string.digits + r'"()\-.,&'
 
 VALUE_CLASSES = ("null", "blank", "date", "number", "other")
 
 
+def _alphabet(keep_digits: bool) -> str:
+    return LETTERS + string.digits if keep_digits else LETTERS
+
+
 def _base_letters(letters: str) -> str:
     return "".join(unicodedata.normalize("NFD", letter)[0] for letter in letters)
 
@@ -41,7 +49,7 @@ def fold_name(text: Column | str, keep_digits: bool = False) -> Column:
     Characters outside the alphabet are deleted first and leave no space. That repairs much
     mis-decoded UTF-8 (``SÃ£o`` gives ``sao``) but loses foreign letters (``Muñoz`` gives ``muoz``).
     """
-    kept = F.regexp_replace(text, f"[^{LETTERS}{'0-9' if keep_digits else ''}' ]+", "")
+    kept = F.regexp_replace(text, f"[^{_alphabet(keep_digits)}' ]", "")
     spaced = F.trim(F.regexp_replace(kept, " {2,}", " "))
     letters = string.ascii_uppercase + ACCENTED + ACCENTED.lower()
     return F.translate(spaced, letters, _base_letters(letters).lower())
@@ -80,12 +88,12 @@ def is_missing(text: str) -> Column:
 
 def is_regular_text(text: str, alphabet: str) -> Column:
     """Whether the text is one or more words of the alphabet, separated by single spaces."""
-    return F.rlike(text, F.lit(rf"\A[{alphabet}]++(?: [{alphabet}]++)*+\z"))
+    return F.rlike(text, F.lit(rf"\A(?>[{alphabet}]+)(?: [{alphabet}]+)*+\z"))
 
 
 def loses_content(text: str, keep_digits: bool = False) -> Column:
     """Whether :func:`fold_name` would delete a letter or a decimal digit of any script."""
-    return F.rlike(text, F.lit(rf"[\p{{L}}\p{{Nd}}&&[^{LETTERS}{'0-9' if keep_digits else ''}]]"))
+    return F.rlike(text, F.lit(rf"[\p{{L}}\p{{Nd}}&&[^{_alphabet(keep_digits)}]]"))
 
 
 def value_class(text: str) -> Column:
@@ -94,7 +102,7 @@ def value_class(text: str) -> Column:
         rf"""CASE WHEN `{text}` IS NULL THEN 'null'
                   WHEN trim(`{text}`) = '' THEN 'blank'
                   WHEN ascii(`{text}`) > ascii('9') THEN 'other'
-                  WHEN `{text}` RLIKE r'\A-?[0-9]++(?:\.[0-9]++)?\z' THEN 'number'
-                  WHEN `{text}` RLIKE r'\A[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}\z' THEN 'date'
+                  WHEN `{text}` RLIKE r'\A-?\d+(?:\.\d+)?\z' THEN 'number'
+                  WHEN `{text}` RLIKE r'\A{DAY_SHAPE}\z' THEN 'date'
                   ELSE 'other' END"""
     )

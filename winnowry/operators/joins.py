@@ -8,6 +8,7 @@ themselves. Whether a side is broadcast is left to Spark's own size check.
 from __future__ import annotations
 
 import math
+import operator
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -71,15 +72,28 @@ def mark_matches(
     like: DataFrame | None = None,
 ) -> DataFrame:
     """Add a never-null ``flag`` that tells whether some row of ``table`` has the row's key."""
-    present = table.select(*key_list(on)).distinct().withColumn(flag, F.lit(True))
-    return lookup(rows, present, on, null_safe=null_safe, like=like).withColumn(flag, F.isnotnull(flag))
+    keys = key_list(on)
+    present = table.select(*keys)
+    if skew.will_broadcast(present):
+        # An existence join stops at the first match, so the keys need no shuffle to make them distinct.
+        equals = F.equal_null if null_safe else operator.eq
+        condition = reduce(operator.and_, [equals(F.col(key), F.col(_other(key)).outer()) for key in keys])
+        # The subquery would take an outer column that has the name of one of its own for that one.
+        outer = rows.selectExpr("*", *[f"`{key}` AS `{_other(key)}`" for key in keys])
+        return outer.withColumn(flag, present.where(condition).exists()).drop(*map(_other, keys))
+    marked = lookup(rows, present.distinct().withColumn(flag, F.lit(True)), keys, null_safe=null_safe, like=like)
+    return marked.withColumn(flag, F.isnotnull(flag))
+
+
+def _other(key: str) -> str:
+    return f"_other_{key}"
 
 
 def _join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, null_safe: bool) -> DataFrame:
-    other = {key: f"_other_{key}" for key in keys}
     equals = "<=>" if null_safe else "="
-    condition = F.expr(" AND ".join(f"`{key}` {equals} `{other[key]}`" for key in keys))
-    return rows.join(table.withColumnsRenamed(other), condition, how).drop(*other.values())
+    condition = F.expr(" AND ".join(f"`{key}` {equals} `{_other(key)}`" for key in keys))
+    renamed = table.withColumnsRenamed({key: _other(key) for key in keys})
+    return rows.join(renamed, condition, how).drop(*map(_other, keys))
 
 
 def _salted(

@@ -17,8 +17,11 @@ from winnowry.sources.scratch import materialize
 
 _UNITS_PER_CENT = 10 ** (SCALE - 2)
 
-# Units are split at this size so that no product leaves 64 bits and no sum leaves 38 digits.
-_LIMB = 10**9
+# An amount has under 60 bits. It is squared in two halves and summed in four pieces, so that up to
+# 2^48 rows need nothing wider than a bigint. Wide decimals would double the cost of the scan.
+_HALF_BITS = 30
+_PIECE_BITS = 15
+_PIECES = 4
 
 
 @dataclass(frozen=True)
@@ -64,16 +67,22 @@ class Moments:
     @staticmethod
     def aggregate(units: str, weight: str | None = None) -> Column:
         """The aggregate that :meth:`from_sums` reads; ``weight`` says how often each row counts."""
-        high, low = f"(`{units}` div {_LIMB})", f"(`{units}` % {_LIMB})"
-        terms = [f"nvl2(`{units}`, 1, 0)", f"`{units}`", f"{high} * {high}", f"{high} * {low}", f"{low} * {low}"]
-        factor = f" * CAST(`{weight}` AS DECIMAL(18,0))" if weight else ""
-        sums = ", ".join(f"sum(CAST({term} AS DECIMAL({18 if weight else 28},0)){factor})" for term in terms)
-        return F.expr(f"array({sums})")
+        high, low = f"shiftright(`{units}`, {_HALF_BITS})", f"(`{units}` & {2**_HALF_BITS - 1})"
+        pieces = [f"nvl2(`{units}`, 1, 0)"]
+        for term in (f"`{units}`", f"{high} * {high}", f"{high} * {low}", f"{low} * {low}"):
+            *lower, signed = (f"shiftright({term}, {index * _PIECE_BITS})" for index in range(_PIECES))
+            pieces += [*(f"({piece} & {2**_PIECE_BITS - 1})" for piece in lower), signed]
+        factor = f" * `{weight}`" if weight else ""
+        return F.expr(f"array({', '.join(f'sum({piece}{factor})' for piece in pieces)})")
 
     @classmethod
-    def from_sums(cls, sums: Sequence[Decimal | None]) -> Moments:
-        count, total, high, mixed, low = (int(value or 0) for value in sums)
-        return cls(count, total, high * _LIMB**2 + 2 * mixed * _LIMB + low)
+    def from_sums(cls, sums: Sequence[int | None]) -> Moments:
+        count, *pieces = (value or 0 for value in sums)
+        total, high, mixed, low = (
+            sum(piece << index * _PIECE_BITS for index, piece in enumerate(pieces[start : start + _PIECES]))
+            for start in range(0, len(pieces), _PIECES)
+        )
+        return cls(count, total, (high << 2 * _HALF_BITS) + (2 * mixed << _HALF_BITS) + low)
 
     def plus(self, units: int, count: int) -> Moments:
         """These moments with ``count`` more values of one size, or fewer if it is negative."""

@@ -42,10 +42,19 @@ def cells(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) ->
     return rows.unpivot(list(keep), list(columns), "column_name", "value")
 
 
+def keep_computed(rows: DataFrame, condition: str) -> DataFrame:
+    """``rows.where(condition)`` for a condition on parsed columns.
+
+    Spark pushes a filter below the projection that it depends on, and then parses a column again each
+    time the condition mentions it. A generator that yields one row or none stays where it is put.
+    """
+    return rows.selectExpr("*", f"explode(IF({condition}, array(0), NULL)) AS _kept").drop("_kept")
+
+
 def flagged_rows(rows: DataFrame, flags: Mapping[str, Column]) -> DataFrame:
     """The rows that meet any of the conditions, with one never-null column for each."""
     marked = rows.withColumns({name: is_true(condition) for name, condition in flags.items()})
-    return marked.where(" OR ".join(flags))
+    return keep_computed(marked, " OR ".join(flags))
 
 
 def violations(rows: DataFrame, checks: Sequence[Check], keep: Sequence[Column | str]) -> DataFrame:

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from winnowry.operators.components import connected_components
 from winnowry.operators.dedup import duplicate_keys
 from winnowry.operators.joins import lookup
 from winnowry.session import shuffle_partitions
@@ -57,36 +57,6 @@ def _sharing_a_half(rows: DataFrame) -> DataFrame:
     return rows.join(sharing, "node", "semi")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """The ``component`` of every ``node`` that has an edge. Edges are pairs ``a``, ``b`` of bigints.
-
-    In each step every node takes the name of its first neighbour, itself included, in a fresh
-    pseudo-random order, and nodes of one name merge. That removes a constant share of the nodes
-    whatever the graph's shape, so even long chains take a logarithmic number of steps. See Łącki,
-    Mirrokni and Włodarczyk, "Connected Components at Scale via Local Contractions" (2018).
-    """
-    renamings = []
-    for step in count():
-        edges = materialize(edges, "edges")
-        if edges.isEmpty():
-            break
-        names = (
-            edges.selectExpr("explode(array(a, b)) AS node", f"IF(xxhash64({step}, a) < xxhash64({step}, b), a, b) first")
-            .groupBy("node")
-            .agg(F.expr(f"min_by(first, xxhash64({step}, first)) AS component"))
-        )
-        renamings.append(names)
-        renamed = lookup(edges, names.toDF("a", "new_a"), "a", "inner")
-        renamed = lookup(renamed, names.toDF("b", "new_b"), "b", "inner", like=edges)
-        edges = renamed.selectExpr("least(new_a, new_b) a", "greatest(new_a, new_b) b").where("a <> b").distinct()
-
-    components = renamings.pop() if renamings else edges.toDF("node", "component")
-    for names in reversed(renamings):
-        merged = lookup(names, components.toDF("component", "merged"), "component")
-        components = merged.selectExpr("node", "coalesce(merged, component) AS component")
-    return components
-
-
 def cluster_by_edits(texts: DataFrame, text: str, block: Sequence[str], min_length: int) -> DataFrame:
     """Add a ``cluster`` number that texts share if chains of single edits connect them within a block.
 

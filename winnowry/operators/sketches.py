@@ -137,16 +137,18 @@ def containment(columns: Mapping[str, DataFrame], sample_size: int = 8192) -> Da
         name: rows.selectExpr("name", "shiftrightunsigned(xxhash64(value), 1) AS hash")
         for name, rows in _stacked(columns).items()
     }
-    everything = union_all(hashes.values())
-    distinct = dict(everything.groupBy("name").agg(F.expr(_distinct_estimate("hash"))).collect())
+    sizes = [rows.selectExpr(f"{quoted(name)} name", f"{_distinct_estimate('hash')} n") for name, rows in hashes.items()]
+    distinct = dict(union_all(sizes).collect())
 
     def lowest(name: str) -> DataFrame:
         # Hashes are uniform, so the lowest lie under a known bound and the rest need not be shuffled.
-        bound = min(2**63 * 2 * sample_size // max(distinct.get(name, 0), 1), 2**63 - 1)
-        return hashes[name].where(f"hash <= {bound}L").distinct().orderBy("hash").limit(sample_size)
+        bound = min(int(2**63 * 1.1 * sample_size / max(distinct[name], 1)), 2**63 - 1)
+        return hashes[name].where(F.col("hash") <= bound)
 
-    samples = union_all(lowest(name) for name in columns).toDF("from_column", "hash")
-    found = everything.toDF("to_column", "hash").join(F.broadcast(samples), "hash").distinct()
+    rank = "row_number() OVER (PARTITION BY name ORDER BY hash) AS rank"
+    ranked = union_all(lowest(name) for name in columns).distinct().selectExpr("name AS from_column", "hash", rank)
+    samples = ranked.where(f"rank <= {sample_size}").drop("rank")
+    found = union_all(hashes.values()).toDF("to_column", "hash").join(F.broadcast(samples), "hash").distinct()
     pair = ["from_column", "to_column"]
     pairs = constant_table(found.sparkSession, product(columns, columns), "from_column string, to_column string")
     sampled = "max(IF(from_column = to_column, count, NULL)) OVER (PARTITION BY from_column)"

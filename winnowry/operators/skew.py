@@ -9,14 +9,13 @@ from pyspark.sql import functions as F
 
 from winnowry.session import shuffle_partitions
 
-# One task can take an input of this many bytes whole, so no key in it needs to be split.
-SMALL_INPUT_SETTING = "spark.winnowry.smallInputBytes"
-SMALL_INPUT_BYTES = 16 * 2**20
-
 _SAMPLE_BYTES = 2**20
 _SAMPLE_BYTES_PER_PARTITION = 4096
 _MIN_SIGHTINGS = 16
 
+_BYTES_PER_TASK = 2**19
+_RUN_BITS = 9
+
 
 def input_bytes(rows: DataFrame) -> int:
     """The stored size of the largest table that the rows are computed from."""
@@ -24,14 +23,30 @@ def input_bytes(rows: DataFrame) -> int:
     return max(int(sources.apply(index).computeStats().sizeInBytes()) for index in range(sources.size()))
 
 
+def _broadcast_threshold(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def is_small(rows: DataFrame) -> bool:
-    return input_bytes(rows) <= int(rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(SMALL_INPUT_BYTES)))
+    """Whether the rows come from tables that Spark would hand to a task whole. No key in them needs splitting."""
+    return input_bytes(rows) <= _broadcast_threshold(rows)
 
 
 def will_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate makes it broadcast these rows in a join."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= _broadcast_threshold(rows)
+
+
+def spread(rows: DataFrame, position: str) -> DataFrame:
+    """Deal a small table's rows over the cores before costly work; a large table is returned as it is.
+
+    A small Parquet file is one row group, which one task reads while the other cores idle. Rows travel
+    in runs of neighbouring ``position``, so that related rows stay together.
+    """
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, input_bytes(rows) // _BYTES_PER_TASK)
+    if tasks < 2 or not is_small(rows) or len(rows.inputFiles()) >= tasks:
+        return rows
+    return rows.repartition(tasks, F.shiftright(position, _RUN_BITS))
 
 
 def key_hash(keys: Sequence[str]) -> Column:

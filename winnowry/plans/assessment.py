@@ -19,6 +19,7 @@ from winnowry.operators.dedup import mark_repeats
 from winnowry.operators.joins import lookup, mark_matches
 from winnowry.operators.outliers import Limit, sigma_limits, winsorize_upper
 from winnowry.operators.profile import is_true, sequence_violations
+from winnowry.operators.skew import spread
 from winnowry.plans import catalog
 from winnowry.shop import CATEGORY_CORRECTIONS, CUSTOMERS, ITEMS, ORDERS, PAYMENTS, Relation, Table
 
@@ -36,7 +37,8 @@ class Assessment:
 
     @classmethod
     def of(cls, table: Table, rows: DataFrame) -> Assessment:
-        return cls(table, rows, rows.withColumn("outcome", F.lit(KEPT)))
+        dealt = rows if rows.isStreaming else spread(rows, "row_pos")
+        return cls(table, rows, dealt.withColumn("outcome", F.lit(KEPT)))
 
     def transform(self, step: Callable[..., DataFrame], *args) -> Assessment:
         return replace(self, rows=step(self.rows, *args))

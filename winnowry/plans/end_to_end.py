@@ -25,9 +25,9 @@ def _clean(store: TableStore, raw: Mapping[Table, DataFrame], run_date: date, po
     run.commit(marks)
 
 
-def _publish(store: TableStore, marks: Marks) -> None:
+def _publish(store: TableStore, policy: Policy, marks: Marks) -> None:
     staged = {table: store.read(table.staging) for table in TABLES}
-    publishing.publish(store, staged, store.read(ISSUE_LOG), marks)
+    publishing.publish(store, staged, store.read(ISSUE_LOG), marks, has_orphans=policy is Policy.RETAIN)
 
 
 def raw_to_clean(
@@ -43,7 +43,7 @@ def raw_to_clean(
     """
     store = TableStore(spark, output_dir)
     _clean(store, Inputs(spark, data_dir).raw_tables(), run_date, policy, marks=None)
-    _publish(store, marks=None)
+    _publish(store, policy, marks=None)
     return publishing.published_orders(store)
 
 
@@ -73,7 +73,7 @@ def csv_to_clean(
         "raw": lambda marks: loading.load_whole_files(store, read_deliveries(spark, data_dir), marks),
         "profile": profile,
         "staging": lambda marks: _clean(store, raw(), run_date, policy, marks),
-        "clean": lambda marks: _publish(store, marks),
+        "clean": lambda marks: _publish(store, policy, marks),
     }
     outdated = False
     for name, build in layers.items():

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,8 @@ from winnowry.operators.temporal import version_history
 from winnowry.plans.loading import QUARANTINE
 from winnowry.shop import CUSTOMERS, ORDERS, Table
 from winnowry.sources import deliveries
-from winnowry.sources.deliveries import ARRIVAL_ORDER, read_deliveries
+from winnowry.sources.constants import constant_table
+from winnowry.sources.deliveries import ARRIVAL_ORDER, FIELDS, read_deliveries
 from winnowry.sources.merged import MergedTable
 from winnowry.sources.store import TableStore, Update
 from winnowry.sources.tables import Inputs
@@ -36,7 +38,8 @@ class LatestVersions:
     def __init__(self, store: TableStore, table: Table):
         self.store = store
         self.table = table
-        self._merged = MergedTable(f"{table.name}_current", partial(keep_latest, key=table.key, version=ARRIVAL_ORDER))
+        latest = partial(keep_latest, key=table.record_id, version=ARRIVAL_ORDER)
+        self._merged = MergedTable(f"{table.name}_current", table.record_id, latest)
 
     def start_from(self, raw: DataFrame) -> DataFrame:
         """Store the oldest raw row of each id unless the table exists, and return those starting rows."""
@@ -113,13 +116,16 @@ def find_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return copies.toDF("file_name", "original_file", "records")
 
 
-def _class_counts(rows: DataFrame, table: Table, *by: str) -> DataFrame:
-    """For each column of the table, an array that ``counts`` its values of every class."""
-    classes = rows.withColumns({column: value_class(column) for column in table.columns})
-    tallies = {column: ", ".join(f"count_if({column} = '{kind}')" for kind in VALUE_CLASSES) for column in table.columns}
-    columns = ", ".join(f"'{column}', array({counts})" for column, counts in tallies.items())
-    counted = classes.groupBy(*by).agg(F.expr("count(*) AS total"), F.expr(f"map({columns}) AS columns"))
-    return counted.selectExpr(f"'{table.name}' AS feed", *by, "total", "explode(columns) AS (column_name, counts)")
+def _class_counts(tables: Sequence[DataFrame], *by: str) -> DataFrame:
+    """Per feed and field ``position``, an array that ``counts`` the values of every class.
+
+    Rows are first counted by the combination of their fields' classes, which leaves few to unpivot.
+    """
+    classes = [value_class(field).alias(field) for field in FIELDS]
+    combinations = union_all(tables).groupBy("feed", *by, *classes).count()
+    fields = combinations.selectExpr("feed", *by, "count", f"posexplode(array({', '.join(FIELDS)})) (position, class)")
+    counts = ", ".join(f"sum(IF(class = '{name}', count, 0))" for name in VALUE_CLASSES)
+    return fields.groupBy("feed", *by, "position").agg(F.expr("sum(count) total"), F.expr(f"array({counts}) counts"))
 
 
 def delivery_drift(spark: SparkSession, data_dir: str, min_records: int = 20, max_distance: float = 0.2) -> DataFrame:
@@ -129,17 +135,23 @@ def delivery_drift(spark: SparkSession, data_dir: str, min_records: int = 20, ma
     distance between the classes' shares in the file and in the raw table: 0 if alike, 1 if disjoint.
     """
     raw, records = Inputs(spark, data_dir).raw_tables(), read_deliveries(spark, data_dir)
-    files = union_all(_class_counts(deliveries.sound_records(records, table), table, "file_name") for table in raw)
+    files = _class_counts([deliveries.sound_fields(records)], "file_name")
+    loaded = [rows.selectExpr(f"'{table.name}' AS feed", *deliveries.as_fields(table)) for table, rows in raw.items()]
+    columns = [(table.name, position, name) for table in raw for position, name in enumerate(table.columns)]
     # One row per text column of the five tables.
-    usual = union_all(_class_counts(rows, table) for table, rows in raw.items())
-    usual = usual.selectExpr("feed", "column_name", "greatest(total, 1) AS usual_total", "counts AS usual_counts")
+    usual = (
+        constant_table(spark, columns, "feed string, position int, column_name string")
+        .join(_class_counts(loaded), ["feed", "position"], "left")
+        .selectExpr("feed", "position", "column_name", "coalesce(total, 1) AS usual_total", "counts AS usual_counts")
+    )
 
     # Shares are compared as exact fractions, so that a file right at the threshold is not flagged by rounding.
     differences = " + ".join(
-        f"abs(CAST(counts[{index}] AS DECIMAL(15)) * usual_total - CAST(usual_counts[{index}] AS DECIMAL(15)) * total)"
+        f"""abs(CAST(counts[{index}] AS DECIMAL(15)) * usual_total
+                - CAST(coalesce(usual_counts[{index}], 0) AS DECIMAL(15)) * total)"""
         for index in range(len(VALUE_CLASSES))
     )
-    compared = files.join(F.broadcast(usual), ["feed", "column_name"]).selectExpr(
+    compared = files.join(F.broadcast(usual), ["feed", "position"]).selectExpr(
         "*", f"{differences} AS moved", "2 * CAST(total AS DECIMAL(15)) * CAST(usual_total AS DECIMAL(15)) AS whole"
     )
     return compared.selectExpr(

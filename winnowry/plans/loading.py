@@ -20,6 +20,7 @@ from winnowry.shop import TABLES, Table
 from winnowry.sources import deliveries
 from winnowry.sources.constants import empty_table
 from winnowry.sources.csv_files import ingest_csv, lay_out
+from winnowry.sources.deliveries import as_fields
 from winnowry.sources.files import Folder
 from winnowry.sources.scratch import scratch_path
 from winnowry.sources.store import TableStore, Update
@@ -31,7 +32,6 @@ QUARANTINE = "quarantine"
 
 _FILE = ["feed", "file_name"]
 _ORIGIN = {"row_pos": "BIGINT", "loaded_at": "TIMESTAMP_NTZ", "file_name": "STRING", "record_no": "BIGINT"}
-_MAX_FIELDS = max(len(table.columns) for table in TABLES)
 
 
 def unloaded(store: TableStore, records: DataFrame) -> DataFrame:
@@ -110,16 +110,10 @@ def load_whole_files(store: TableStore, records: DataFrame, marks: Mapping[str,
     store.commit(append={**raw, LOADED_FILES: accepted, REJECTED_FILES: rejected}, marks=marks)
 
 
-def _as_fields(table: Table) -> list[str]:
-    """A table's text columns as ``field_1`` and so on, so that all five fit one listing."""
-    padded = [*table.columns, *["CAST(NULL AS STRING)"] * (_MAX_FIELDS - len(table.columns))]
-    return [f"{column} AS field_{number}" for number, column in enumerate(padded, 1)]
-
-
 def loaded_records(store: TableStore) -> DataFrame:
     """Every row of the five raw tables, by the file and record that it came from."""
     return union_all(
-        store.read(table.raw).selectExpr(f"'{table.name}' AS feed", "file_name", "record_no", *_as_fields(table))
+        store.read(table.raw).selectExpr(f"'{table.name}' AS feed", "file_name", "record_no", *as_fields(table))
         for table in TABLES
     )
 
@@ -153,6 +147,6 @@ def load_staging(spark: SparkSession, data_dir: str, output_dir: str | None = No
         checked = {table.staging: submit(inputs.read_checked, table.raw) for table in TABLES}
     store.commit(replace={name: rows.result() for name, rows in checked.items()})
     return union_all(
-        store.read(table.staging).selectExpr(f"'{table.staging}' AS table_name", "row_pos", *_as_fields(table))
+        store.read(table.staging).selectExpr(f"'{table.staging}' AS table_name", "row_pos", *as_fields(table))
         for table in TABLES
     )

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 from itertools import combinations
@@ -15,7 +15,7 @@ from winnowry.functions.amounts import parse_amount
 from winnowry.functions.dates import DAY_SHAPE, parse_day
 from winnowry.functions.literals import quoted
 from winnowry.operators import expectations, sketches
-from winnowry.operators.expectations import Expectation
+from winnowry.operators.expectations import Expectation, Tables
 from winnowry.operators.joins import union_all
 from winnowry.operators.percentiles import percentiles
 from winnowry.operators.profile import value_counts
@@ -127,13 +127,12 @@ def _is_key(facts: ColumnFacts, support: float) -> bool:
     return _is_code(facts, support) and facts.distinct >= support * facts.filled
 
 
-def _link_rules(values: DataFrame, columns: Sequence[ColumnFacts], support: float) -> Iterator[Expectation]:
+def _link_rules(tables: Tables, columns: Sequence[ColumnFacts], support: float) -> Iterator[Expectation]:
     """Keys, and relations from each column of codes to the most nearly unique column that contains it."""
     codes = {facts.name: facts for facts in columns if _is_code(facts, support)}
     if not codes:
         return
-    named = values.selectExpr("concat(table_name, '.', column_name) AS name", "value")
-    overlaps = sketches.containment({name: named.where(f"name = {quoted(name)}").select("value") for name in codes})
+    overlaps = sketches.containment({name: tables[facts.table].select(facts.column) for name, facts in codes.items()})
     contained = overlaps.where(f"containment >= {support}").collect()
 
     referring = []
@@ -151,7 +150,7 @@ def _link_rules(values: DataFrame, columns: Sequence[ColumnFacts], support: floa
             yield first.rule(expectations.Key, "I002", together_with=[second.column])
 
 
-def draft_rules(tables: Mapping[str, DataFrame], min_support: float = 0.9) -> DataFrame:
+def draft_rules(tables: Tables, min_support: float = 0.9) -> DataFrame:
     """Rules that at least ``min_support`` of the rows of some all-text tables obey.
 
     Candidates come from a profile of the columns. Each is then run on its whole table, so the counts
@@ -163,7 +162,7 @@ def draft_rules(tables: Mapping[str, DataFrame], min_support: float = 0.9) -> Da
     values = materialize(counted, "values")
     columns = _describe(values)
     rules = [rule for facts in columns for rule in _column_rules(facts, min_support)]
-    rules += _link_rules(values, columns, min_support)
+    rules += _link_rules(tables, columns, min_support)
 
     draft = constant_table(
         values.sparkSession,

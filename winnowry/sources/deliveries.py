@@ -7,6 +7,7 @@ the unparsed ``record_text``.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,9 @@ IS_DATA = "record_no > 0"
 # Of two records, the one that sorts last by these columns is the newer.
 ARRIVAL_ORDER = ("arrived_at", "file_name", "record_no")
 
+# Names for the fields by position, under which the rows of all feeds fit one frame.
+FIELDS = tuple(f"field_{number + 1}" for number in range(max(len(table.columns) for table in TABLES)))
+
 
 def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records in a folder that holds either a landing table or the CSV files themselves.
@@ -59,10 +63,24 @@ def data_records(records: DataFrame, table: Table) -> DataFrame:
 def sound_records(records: DataFrame, table: Table, keep: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
     """The well-formed data records of one feed: the table's text columns, then ``keep``."""
     sound = data_records(records, table).where(csv.is_well_formed("record_text", len(table.columns)))
-    fields = [csv.decode_field("_fields", index).alias(name) for index, name in enumerate(table.columns)]
+    return _decoded(sound, table.columns, keep)
+
+
+def sound_fields(records: DataFrame) -> DataFrame:
+    """The well-formed data records of all feeds: their :data:`FIELDS`, feed and place of arrival."""
+    return _decoded(records.where(IS_DATA).where(F.isnull(fault())), FIELDS, ["feed", *ARRIVAL_ORDER])
+
+
+def _decoded(sound: DataFrame, names: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    fields = [csv.decode_field("_fields", index).alias(name) for index, name in enumerate(names)]
     return sound.withColumn("_fields", csv.split_fields("record_text")).select(*fields, *keep)
 
 
+def as_fields(table: Table) -> list[str]:
+    """Expressions that give a table's text columns the names of :data:`FIELDS`."""
+    return [f"CAST({column or 'NULL'} AS STRING) AS {field}" for column, field in zip_longest(table.columns, FIELDS)]
+
+
 def refused_records(records: DataFrame, need_id: bool = False) -> DataFrame:
     """The malformed data records with their ``reason``; with ``need_id`` also those whose first field is null."""
     reason = fault()

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from winnowry.operators import skew
-from winnowry.operators.joins import union_all
+from winnowry.operators.joins import lookup, union_all
 from winnowry.sources.store import TableStore, Update, Written
 
 _MAX_PENDING_SHARE = 0.25
@@ -19,12 +19,13 @@ _MAX_PENDING_FOLDERS = 32
 class MergedTable:
     """A table whose rows and changes have the same columns, and that ``fold`` reduces to one row per key.
 
-    Folding in any order and grouping must give the same result. Rewriting a large table for every
-    small batch would cost far more than the batch, so such batches wait in a side table. They are
-    folded in on reading, and for good once they reach a quarter of the table's size.
+    Keys are never null, and folding in any order and grouping must give the same result. Rewriting a
+    large table for every small batch would cost far more than the batch, so such batches wait in a side
+    table. They are folded in on reading, and for good once they reach a quarter of the table's size.
     """
 
     name: str
+    key: str
     fold: Callable[[DataFrame], DataFrame]
 
     @property
@@ -37,18 +38,26 @@ class MergedTable:
     def read(self, store: TableStore) -> DataFrame:
         """The current rows, with all committed changes applied."""
         rows = store.read(self.name)
-        return self.fold(rows.unionByName(store.read(self._pending))) if self._pending_folders(store) else rows
+        return self._applied(rows, store.read(self._pending)) if self._pending_folders(store) else rows
+
+    def _applied(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        """While the changed keys can be broadcast, the rows that they leave alone are not shuffled."""
+        keys = changes.select(self.key)
+        if not skew.will_broadcast(keys):
+            return self.fold(stored.unionByName(changes))
+        touched = self.fold(lookup(stored, keys, self.key, "semi").unionByName(changes))
+        return lookup(stored, keys, self.key, "anti").unionByName(touched)
 
     def merge(self, store: TableStore, changes: DataFrame) -> Update:
         """The update that applies the changes."""
         if self.name not in store:
             return Update(replace={self.name: self.fold(changes)})
         stored = store.read(self.name)
-        waiting = [store.read(self._pending), changes] if self._pending_folders(store) else [changes]
-        waiting_bytes = sum(skew.input_bytes(rows) for rows in waiting)
-        if skew.is_small(stored) or waiting_bytes >= _MAX_PENDING_SHARE * skew.input_bytes(stored):
-            emptied = {self._pending: Written(store.spark, (), stored.schema)} if self._pending in store else {}
-            return Update(replace={self.name: self.fold(union_all([stored, *waiting])), **emptied})
+        added = store.write(self._pending, self.fold(changes))
+        waiting = Written.together([store.files(self._pending), added] if self._pending in store else [added]).read()
+        if skew.is_small(stored) or skew.input_bytes(waiting) >= _MAX_PENDING_SHARE * skew.input_bytes(stored):
+            emptied = Written(store.spark, (), added.schema)
+            return Update(replace={self.name: self._applied(stored, waiting), self._pending: emptied})
         if self._pending_folders(store) >= _MAX_PENDING_FOLDERS:
-            return Update(replace={self._pending: self.fold(union_all(waiting))})
-        return Update(append={self._pending: self.fold(changes)})
+            return Update(replace={self._pending: self.fold(waiting)})
+        return Update(append={self._pending: added})

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from winnowry.session import concurrently
 from winnowry.sources.constants import empty_table
 from winnowry.sources.files import Folder
-from winnowry.sources.scratch import scratch_path
+from winnowry.sources.scratch import PARQUET_OPTIONS, scratch_path
 
 
 @dataclass(frozen=True)
@@ -132,7 +132,7 @@ class TableStore:
     def write(self, name: str, rows: DataFrame) -> Written:
         """Write rows without exposing them, so that they can be checked before a commit."""
         path = self._new_path(name)
-        rows.write.parquet(path)
+        rows.write.options(**PARQUET_OPTIONS).parquet(path)
         return Written(self.spark, (path,), rows.schema)
 
     def write_split(self, name: str, rows: DataFrame, label: Column, drop: Sequence[str] = ()) -> Split:
@@ -141,7 +141,7 @@ class TableStore:
         ``drop`` names columns that only the label needs.
         """
         path = self._new_path(name)
-        rows.withColumn("part", label).drop(*drop).write.partitionBy("part").parquet(path)
+        rows.withColumn("part", label).drop(*drop).write.options(**PARQUET_OPTIONS).partitionBy("part").parquet(path)
         schema = StructType([column for column in rows.schema if column.name not in drop])
         return Split(self.spark, Folder(self.spark, path), schema)
 

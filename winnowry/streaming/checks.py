@@ -63,7 +63,7 @@ class PaymentMatcher(StreamJob):
     """
 
     name = "payment_matcher"
-    matches = MergedTable("payment_matches", _best_matches)
+    matches = MergedTable("payment_matches", "row_pos", _best_matches)
 
     def __init__(self, store: TableStore, reach: timedelta = timedelta(hours=24)):
         super().__init__(store)

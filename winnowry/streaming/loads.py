@@ -70,7 +70,7 @@ class CustomerDeduplicator(StreamJob):
     """Keeps the oldest row of each customer id, even if it arrives after a younger one."""
 
     name = "customer_deduplicator"
-    customers = MergedTable("customers_current", _oldest_customers)
+    customers = MergedTable("customers_current", "customer_id", _oldest_customers)
 
     def apply(self, batch: DataFrame) -> Update:
         identified = normalize(batch.where("customer_id IS NOT NULL"), CUSTOMERS)
