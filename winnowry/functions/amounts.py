@@ -21,6 +21,20 @@ def parse_amount(text: str) -> Column:
     return F.when(F.rlike(text, F.lit(_NUMBER)), F.col(text)).try_cast(AMOUNT)
 
 
+def respell_amount(text: str) -> Column:
+    """An amount written with a currency sign or a decimal comma, as text that :func:`parse_amount` reads.
+
+    Other text gives null. That includes ``1,234``, whose comma could as well separate thousands.
+    """
+    bare = rf"regexp_extract(`{text}`, r'\A *(?:R?\$ *)?([+-]?[0-9.,]+) *\z')"
+    return F.expr(
+        rf"""CASE WHEN NOT contains(`{text}`, ',') AND NOT contains(`{text}`, '$') THEN NULL
+                  WHEN {bare} RLIKE r'\A[+-]?(\d+|\d{{1,3}}(\.\d\d\d){{1,4}}),\d\d?\z'
+                       THEN replace(replace({bare}, '.'), ',', '.')
+                  WHEN {bare} RLIKE r'\A[+-]?\d+(\.\d\d?)?\z' THEN {bare} END"""
+    )
+
+
 def amount_literal(value: Decimal | None) -> Column:
     """A constant amount; null if there is no value or it is too large to be one."""
     return F.lit(None if value is None else str(value)).try_cast(AMOUNT)

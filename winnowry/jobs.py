@@ -17,8 +17,10 @@ from winnowry.plans import (
     profiling,
     proposals,
     publishing,
+    rescue,
     resumable,
     rule_sets,
+    settlement,
     suggestions,
 )
 from winnowry.streaming import checks, loads, metrics
@@ -52,7 +54,6 @@ JOBS = {
         estimates.approx_orphan_screen,
         estimates.approx_key_overlap,
         links.find_orphans,
-        links.repair_near_miss_keys,
         links.drop_technical_orphans,
         links.find_induced_orphans,
         links.orders_without_items,
@@ -92,9 +93,13 @@ JOBS = {
         monitoring.cleaning_impact,
         monitoring.text_change_log,
         monitoring.freight_audit_gaps,
-        monitoring.reconcile_payments,
         monitoring.converge_outlier_limits,
-        proposals.standardize_dates,
+        settlement.reconcile_payments,
+        settlement.find_doubled_payments,
+        rescue.repair_near_miss_keys,
+        rescue.standardize_dates,
+        rescue.standardize_amounts,
+        rescue.rescue_raw,
         proposals.winsorize_by_category,
         proposals.fill_missing_prices,
         proposals.cluster_misspellings,

@@ -143,8 +143,11 @@ def resolve_issues_except(
     log: DataFrame, resolutions: Sequence[Resolution], keep_open: DataFrame, run_date: date
 ) -> DataFrame:
     """:func:`resolve_issues`, sparing the findings whose ``record_id`` is in ``keep_open``."""
-    marked = mark_matches(log, keep_open, "record_id", "_spared")
-    return resolve_issues(marked, resolutions, run_date, unless="_spared").drop("_spared")
+    # Only the findings in scope take part in the join; the rest of the log is never shuffled.
+    in_scope = " OR ".join(f"({resolution.condition})" for resolution in resolutions)
+    marked = mark_matches(log.where(in_scope), keep_open, "record_id", "_spared")
+    settled = resolve_issues(marked, resolutions, run_date, unless="_spared").drop("_spared")
+    return log.where(f"({in_scope}) IS NOT TRUE").unionByName(settled)
 
 
 def resolved_records(log: DataFrame, issue_id: str, table: str) -> DataFrame:
@@ -210,17 +213,17 @@ def resolve_orphans(
     return _resolve_entries(marked, f"({pairs}) AND NOT _spared").drop("_spared")
 
 
-def reconcile_orphans(register: DataFrame, log: DataFrame) -> DataFrame:
+def reconcile_orphans(register: DataFrame, log: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """Resolve the open entries whose table and record have a resolved finding of any code."""
     resolved = as_orphan_keys(log.where(f"status = '{RESOLVED}'"))
-    marked = mark_matches(register, resolved, ["child_table", "child_record_id"], "_settled", null_safe=True)
+    marked = mark_matches(register, resolved, ["child_table", "child_record_id"], "_settled", null_safe=True, like=like)
     return _resolve_entries(marked, "_settled").drop("_settled")
 
 
 def prune_orphan_register(
-    register: DataFrame, log: DataFrame, issue_id: str, child_tables: Sequence[str]
+    register: DataFrame, log: DataFrame, issue_id: str, child_tables: Sequence[str], like: DataFrame | None = None
 ) -> DataFrame:
     """Delete the entries of some child tables whose record has no resolved finding of one code."""
     backing = as_orphan_keys(log.where(f"status = '{RESOLVED}' AND issue_id = {quoted(issue_id)}"))
-    marked = mark_matches(register, backing, ["child_table", "child_record_id"], "_backed", null_safe=True)
+    marked = mark_matches(register, backing, ["child_table", "child_record_id"], "_backed", null_safe=True, like=like)
     return marked.where(f"_backed OR child_table NOT IN ({quoted(*child_tables)})").drop("_backed")

@@ -21,7 +21,7 @@ from winnowry.sources.constants import constant_table
 
 Keys = str | Sequence[str]
 
-_SALTS_PER_PARTITION = 4
+_SALTS_PER_PARTITION = 32
 
 
 def key_list(keys: Keys) -> list[str]:
@@ -52,14 +52,17 @@ def lookup(
     only_filters = how in ("semi", "anti")
     if only_filters:
         table = table.select(*keys)
-    if not skew.will_broadcast(table):
-        if only_filters:
-            table = table.distinct()
-        sampled = rows if like is None else like
-        if not skew.is_small(sampled) and (shares := skew.hot_keys(sampled, keys)):
-            rows, table = _salted(rows, table, keys, shares)
-            return _join(rows, table, [*keys, "_salt"], how, null_safe).drop("_salt")
-    return _join(rows, table, keys, how, null_safe)
+    if skew.will_broadcast(table):
+        return _join(rows, table, keys, how, null_safe)
+
+    spare_the_sort = skew.fits_hash_tables(table)
+    if only_filters:
+        table = table.distinct()
+    sampled = rows if like is None else like
+    if not skew.is_small(sampled) and (shares := skew.hot_keys(sampled, keys)):
+        rows, table = _salted(rows, table, keys, shares)
+        keys = [*keys, "_salt"]
+    return _join(rows, table.hint("shuffle_hash") if spare_the_sort else table, keys, how, null_safe).drop("_salt")
 
 
 def mark_matches(
@@ -109,8 +112,11 @@ def _salted(
         counted = side.withColumn("_key", skew.key_hash(keys)).join(F.broadcast(hot), "_key", "left")
         return counted.withColumn("_salt", F.expr(salt)).drop("_key", "_salts")
 
-    # A row's salt is its partition and not a random number, so a retried task deals rows the same way.
+    # The salt is not random, so that a retried task deals its rows the same way again. It comes from the
+    # row's partition and, for a finer spread, its first bigint column, which is usually its id.
+    ids = [f"`{name}`" for name, kind in rows.dtypes if kind == "bigint" and name not in keys]
+    origin = ", ".join(["spark_partition_id()", *ids[:1]])
     return (
-        with_salt(rows, "spark_partition_id() % coalesce(_salts, 1)"),
+        with_salt(rows, f"pmod(hash({origin}), coalesce(_salts, 1))"),
         with_salt(table, "explode(sequence(0, coalesce(_salts, 1) - 1))"),
     )

@@ -137,7 +137,8 @@ def containment(columns: Mapping[str, DataFrame], sample_size: int = 8192) -> Da
         name: rows.selectExpr("name", "shiftrightunsigned(xxhash64(value), 1) AS hash")
         for name, rows in _stacked(columns).items()
     }
-    sizes = [rows.selectExpr(f"{quoted(name)} name", f"{_distinct_estimate('hash')} n") for name, rows in hashes.items()]
+    estimate = _distinct_estimate("hash")
+    sizes = [rows.selectExpr(f"{quoted(name)} AS name", f"{estimate} AS size") for name, rows in hashes.items()]
     distinct = dict(union_all(sizes).collect())
 
     def lowest(name: str) -> DataFrame:

@@ -23,6 +23,10 @@ def input_bytes(rows: DataFrame) -> int:
     return max(int(sources.apply(index).computeStats().sizeInBytes()) for index in range(sources.size()))
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def _broadcast_threshold(rows: DataFrame) -> int:
     return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
@@ -34,7 +38,12 @@ def is_small(rows: DataFrame) -> bool:
 
 def will_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate makes it broadcast these rows in a join."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= _broadcast_threshold(rows)
+    return _estimated_bytes(rows) <= _broadcast_threshold(rows)
+
+
+def fits_hash_tables(rows: DataFrame) -> bool:
+    """Whether each shuffle partition of these rows is, by Spark's estimate, as small as a broadcast."""
+    return _estimated_bytes(rows) <= _broadcast_threshold(rows) * shuffle_partitions(rows.sparkSession)
 
 
 def spread(rows: DataFrame, position: str) -> DataFrame:

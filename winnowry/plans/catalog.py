@@ -99,8 +99,8 @@ def _bad_dates(code: str, flag: str, description: str, remedy: str) -> Rule:
     return _rule(code, ORDERS, BOTH_DATES, flag, description, remedy, value)
 
 
-def _orphan(relation: Relation, flag: str, description: str, remedy: str = "Orphan removed.") -> Rule:
-    return _rule(ORPHAN, relation.child, relation.column, flag, description, remedy, parent=relation.parent)
+def _orphan(relation: Relation, flag: str, description: str) -> Rule:
+    return _rule(ORPHAN, relation.child, relation.column, flag, description, "Orphan removed.", parent=relation.parent)
 
 
 INVALID_PRICE = _invalid_amount("I006", ITEMS, "price", "Price set to null.")
@@ -123,7 +123,7 @@ UNKNOWN_PARENT = {
 
 # Induced orphans: cleaning removed the order.
 ORDER_REMOVED = {
-    relation: _orphan(relation, "order_removed", "order was removed by cleaning", "Removed with its order.")
+    relation: _orphan(relation, "order_removed", "order was removed by cleaning")
     for relation in (ITEM_ORDER, PAYMENT_ORDER)
 }
 

@@ -206,7 +206,7 @@ def dedup_keep_oldest(
 
     def deduplicate(table: Table, rows: DataFrame) -> DataFrame:
         ledger = run.add(reject_repeats(Assessment.of(table, rows)))
-        repeated = count_versions(ledger.evidence().select("row_pos", *table.columns), table.key, "row_pos", table.columns)
+        repeated = count_versions(ledger.evidence(), table.key, "row_pos", table.columns)
         single = ledger.parts.part("sound").read().selectExpr("row_pos", "0L AS removed", "0L AS conflicting")
         survivors = single.union(repeated.selectExpr("row_pos", "occurrences - 1", "conflicting"))
         return survivors.selectExpr(f"'{table.raw}' AS table_name", "*")

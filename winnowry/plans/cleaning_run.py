@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
 from enum import Enum
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from winnowry.functions.literals import quoted
 from winnowry.operators import audit
-from winnowry.operators.audit import Rule
+from winnowry.operators.audit import Resolution, Rule
 from winnowry.operators.joins import union_all
 from winnowry.plans import catalog, trail
 from winnowry.plans.assessment import (
@@ -114,7 +114,8 @@ class CleaningRun:
         """
 
         def assessed(table: Table) -> Assessment:
-            return assess_values(table, raw[table], self.run_date) if repair_values else Assessment.of(table, raw[table])
+            rows = raw[table]
+            return assess_values(table, rows, self.run_date) if repair_values else Assessment.of(table, rows)
 
         def add_orders(orders: Assessment) -> None:
             self.add(require_items(require_parent(orders, ORDER_CUSTOMER, raw[CUSTOMERS]), usable_items))
@@ -156,7 +157,8 @@ class CleaningRun:
         findings = union_all(audit.detect_issues(rows, rules, self.run_date) for rows, rules in evidence)
         with concurrently(self.store.spark) as submit:
             writes = {ISSUE_LOG: submit(trail.write_findings, self.store, findings)}
-            if entries := [self._entries(rows, rule) for rows, rules in evidence for rule in rules if rule.parent_table]:
+            entries = [self._entries(rows, rule) for rows, rules in evidence for rule in rules if rule.parent_table]
+            if entries:
                 writes[ORPHAN_REGISTER] = submit(trail.write_orphans, self.store, union_all(entries))
         self.store.commit(append={name: write.result() for name, write in writes.items()})
 
@@ -174,20 +176,30 @@ class CleaningRun:
         # These share their code, table and column with induced orphans, which must stay open for now.
         technical = [catalog.UNKNOWN_PARENT[link] for link, rule in catalog.ORDER_REMOVED.items() if rule in rules]
         retained = [catalog.EMPTY_ORDER] if self.policy is Policy.RETAIN else []
-        repaired = [rule.resolution for rule in rules if rule not in (*cascaded, *technical, *retained)]
+        repaired = _resolutions(rule for rule in rules if rule not in cascaded + technical + retained)
         log = audit.resolve_issues(self.store.read(ISSUE_LOG), repaired, self.run_date)
 
         relations = sorted({(rule.parent_table, rule.table) for rule in rules if rule.parent_table})
         if not relations:
             return {ISSUE_LOG: log}
-        induced = trail.induced_entries(log) if technical else None
-        register = audit.resolve_orphans(self.store.read(ORPHAN_REGISTER), relations, induced)
-        if technical:
-            resolutions = [rule.resolution for rule in technical]
-            log = audit.resolve_issues_except(log, resolutions, trail.removed_orders(log), self.run_date)
-        if cascaded and self.policy is Policy.PURGE:
-            # The findings of induced orphans are still open here, and that is what prunes their entries.
-            register = audit.reconcile_orphans(register, log)
-            register = audit.prune_orphan_register(register, log, catalog.ORPHAN, [ITEMS.staging, PAYMENTS.staging])
-            log = audit.resolve_issues(log, [rule.resolution for rule in cascaded], self.run_date)
-        return {ISSUE_LOG: log, ORPHAN_REGISTER: register}
+        stored = self.store.read(ORPHAN_REGISTER)
+        if not technical:
+            return {ISSUE_LOG: log, ORPHAN_REGISTER: audit.resolve_orphans(stored, relations)}
+
+        register = audit.resolve_orphans(stored, relations, keep_open=trail.induced_entries(log))
+        removed = trail.removed_orders(log)
+        induced_open = audit.resolve_issues_except(log, _resolutions(technical), removed, self.run_date)
+        if self.policy is Policy.RETAIN:
+            return {ISSUE_LOG: induced_open, ORPHAN_REGISTER: register}
+
+        # The register is pruned before the findings of induced orphans close; that is what removes their entries.
+        register = audit.reconcile_orphans(register, induced_open, like=stored)
+        children = [ITEMS.staging, PAYMENTS.staging]
+        return {
+            ORPHAN_REGISTER: audit.prune_orphan_register(register, induced_open, catalog.ORPHAN, children, like=stored),
+            ISSUE_LOG: audit.resolve_issues(log, _resolutions(technical + cascaded), self.run_date),
+        }
+
+
+def _resolutions(rules: Iterable[Rule]) -> list[Resolution]:
+    return [rule.resolution for rule in rules]

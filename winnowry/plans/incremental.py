@@ -101,7 +101,7 @@ def customer_history(spark: SparkSession, data_dir: str, output_dir: str | None
     delivered = deliveries.sound_records(read_deliveries(spark, data_dir), CUSTOMERS).where("customer_id IS NOT NULL")
     content = [fold_name(column) for column in CUSTOMERS.free_text]
     versions = version_history(union_all([loaded, delivered]), "customer_id", "arrived_at", ARRIVAL_ORDER[1:], content)
-    history = versions.selectExpr("customer_id", "version", *CUSTOMERS.free_text, "arrived_at AS valid_from", "valid_to")
+    history = versions.selectExpr("customer_id", "version", *CUSTOMERS.free_text, "arrived_at valid_from", "valid_to")
     return TableStore(spark, output_dir).save("customer_history", history)
 
 

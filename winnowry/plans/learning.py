@@ -82,7 +82,11 @@ def predict_delivery_days(
     inputs = Inputs(spark, data_dir)
     orders = _valid_dates(inputs.raw(ORDERS), run_date).where("purchased_at IS NOT NULL")
     examples = lookup(orders, _customer_cities(inputs.raw(CUSTOMERS)), "customer_id").selectExpr(
-        "row_pos", "order_id", "datediff(delivered_at, purchased_at) AS actual_days", "city", "month(purchased_at) month"
+        "row_pos",
+        "order_id",
+        "datediff(delivered_at, purchased_at) AS actual_days",
+        "city",
+        "month(purchased_at) AS month",
     )
     predicted = models.predict_by_factors(examples, "actual_days", "order_id", [["city"], ["month"]])
     predictions = predicted.selectExpr("row_pos", "order_id", "actual_days", "prediction AS predicted_days")
@@ -105,7 +109,8 @@ def predict_freight(spark: SparkSession, data_dir: str, output_dir: str | None =
     trusted = "IF(freight_value > 0 AND freight_value <= 2 * price, freight_value, NULL) AS trusted_freight"
     items = repair.promote_typed(raw_items, ITEMS.amounts).selectExpr("row_pos", *ITEMS.key, trusted)
     examples = lookup(lookup(items, categories, "product_id"), destinations, "order_id", like=raw_items)
-    predicted = models.predict_by_factors(examples, "trusted_freight", "order_id", [["category", "product_id"], ["city"]])
+    factors = [["category", "product_id"], ["city"]]
+    predicted = models.predict_by_factors(examples, "trusted_freight", "order_id", factors)
     predictions = predicted.selectExpr(*items.columns, "prediction AS predicted_freight")
     report = partial(models.error_report, actual="trusted_freight", predicted="predicted_freight")
     return _store_with_report(TableStore(spark, output_dir), "predicted_freight", predictions, report)

@@ -8,36 +8,22 @@ from pyspark.sql import functions as F
 from winnowry.operators import integrity
 from winnowry.operators.joins import lookup, mark_matches, union_all
 from winnowry.plans import trail
-from winnowry.shop import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, PRODUCTS, RELATIONS, Relation
+from winnowry.shop import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, PRODUCTS, RELATIONS
 from winnowry.sources.scratch import materialize
 from winnowry.sources.store import TableStore
 from winnowry.sources.tables import ISSUE_LOG, Inputs
 
 
-def _naming(link: Relation) -> list[str]:
-    return [f"'{link.child.raw}' AS child_table", f"'{link.column}' AS child_column", "row_pos"]
-
-
 def find_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every row whose customer, product or order is missing. An item can be an orphan twice."""
     raw = Inputs(spark, data_dir).raw_tables()
     return union_all(
         integrity.find_orphans(raw[link.child], raw[link.parent], link.column).selectExpr(
-            *_naming(link), "order_id", f"{link.column} AS missing_id"
-        )
-        for link in RELATIONS
-    )
-
-
-def repair_near_miss_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the orphans that miss a parent only by letter case or padding, so that they can be relinked.
-
-    ``repaired_id`` is the parent's id as stored, and null if several parents fit.
-    """
-    raw = Inputs(spark, data_dir).raw_tables()
-    return union_all(
-        integrity.find_near_misses(raw[link.child], raw[link.parent], link.column).selectExpr(
-            *_naming(link), f"{link.column} AS given_id", "candidates", "repaired_id"
+            f"'{link.child.raw}' AS child_table",
+            f"'{link.column}' AS child_column",
+            "row_pos",
+            "order_id",
+            f"{link.column} AS missing_id",
         )
         for link in RELATIONS
     )

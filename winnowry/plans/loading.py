@@ -55,7 +55,8 @@ def _inspect_files(store: TableStore, records: DataFrame) -> DataFrame:
             F.bool_or(deliveries.is_expected_header()).alias("header_ok"),
         )
     )
-    placed = OrderedGroups.of(files, ["feed"], ["arrived_at", "file_name"]).with_running_sum("end_pos", "last_record").rows
+    by_arrival = OrderedGroups.of(files, ["feed"], ["arrived_at", "file_name"])
+    placed = by_arrival.with_running_sum("end_pos", "last_record").rows
     if LOADED_FILES in store:
         used = store.read(LOADED_FILES).groupBy("feed").agg(F.expr("max(end_pos) AS used"))
         placed = placed.join(used, "feed", "left").withColumn("end_pos", F.expr("end_pos + coalesce(used, 0)"))
@@ -105,7 +106,7 @@ def load_whole_files(store: TableStore, records: DataFrame, marks: Mapping[str,
     first_faults = verdicts.part("rejected").read().selectExpr("file_name", "first_malformed AS record_no")
     rejected = deliveries.refused_records(lookup(records, first_faults, position, "semi"))
     if REJECTED_FILES in store:
-        rejected = rejected.join(store.read(REJECTED_FILES), [*position, "record_text"], "anti").select(*rejected.columns)
+        rejected = lookup(rejected, store.read(REJECTED_FILES), [*position, "record_text"], "anti")
     raw = {table.raw: _raw_layout(loaded_rows(table), table) for table in TABLES}
     store.commit(append={**raw, LOADED_FILES: accepted, REJECTED_FILES: rejected}, marks=marks)
 

@@ -78,7 +78,12 @@ def _calendar(spark: SparkSession, run_date: date) -> DataFrame:
     """Every valid day, and one member without a day for the dates that are unknown."""
     offsets = spark.range(-1, (run_date - EARLIEST_DAY).days + 1, numPartitions=1)
     return offsets.selectExpr(f"IF(id < 0, NULL, date_add(DATE'{EARLIEST_DAY}', CAST(id AS INT))) AS day").selectExpr(
-        _date_key("day"), "day", "year(day) year", "quarter(day) quarter", "month(day) month", "weekday(day) + 1 weekday"
+        _date_key("day"),
+        "day",
+        "year(day) AS year",
+        "quarter(day) AS quarter",
+        "month(day) AS month",
+        "weekday(day) + 1 AS weekday",
     )
 
 
@@ -146,9 +151,12 @@ def top_products(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RU
     sales = Sales(spark, data_dir, run_date)
     months = sales.orders().selectExpr("order_id", "trunc(purchased_at, 'month') AS purchase_month")
     sold = sales.items_with(months).where("price IS NOT NULL AND purchase_month IS NOT NULL")
-    totals = sold.groupBy("purchase_month", "product_id").agg(F.expr("sum(price) revenue"), F.expr("count(*) item_count"))
+    totals = sold.groupBy("purchase_month", "product_id").agg(
+        F.expr("sum(price) AS revenue"), F.expr("count(*) AS item_count")
+    )
     rank = "row_number() OVER (PARTITION BY purchase_month ORDER BY revenue DESC, product_id) AS rank_no"
-    return totals.selectExpr("purchase_month", rank, "product_id", "revenue", "item_count").where(f"rank_no <= {places}")
+    ranked = totals.selectExpr("purchase_month", rank, "product_id", "revenue", "item_count")
+    return ranked.where(f"rank_no <= {places}")
 
 
 def category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,7 +165,9 @@ def category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     categories = sales.members(PRODUCTS).select("product_id", "category")
     sold = sales.items_with(sales.orders().select("order_id"))
     return lookup(sold, categories, "product_id", "inner", like=sales.raw[ITEMS]).groupBy("category").agg(
-        F.expr("count(*) AS item_count"), F.expr("count(DISTINCT order_id) AS order_count"), F.expr("sum(price) revenue")
+        F.expr("count(*) AS item_count"),
+        F.expr("count(DISTINCT order_id) AS order_count"),
+        F.expr("sum(price) AS revenue"),
     )
 
 
@@ -206,7 +216,8 @@ def payment_mix(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN
         F.expr("count(*) AS payments"), F.expr("sum(payment_value) AS paid")
     )
     years = sales.orders_with_items().selectExpr("order_id", "year(purchased_at) AS purchase_year")
-    grain = "IF(grouping(purchase_year) = 0, nvl2(payment_type, 'year_type', 'year'), nvl2(payment_type, 'type', 'all'))"
+    grain = """CASE WHEN grouping(purchase_year) = 0 THEN nvl2(payment_type, 'year_type', 'year')
+                    ELSE nvl2(payment_type, 'type', 'all') END"""
     return (
         lookup(per_order, years, "order_id", "inner", like=raw)
         .groupingSets([["purchase_year", "payment_type"], ["payment_type"]], "purchase_year", "payment_type")

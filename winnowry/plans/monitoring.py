@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from winnowry.functions.amounts import AMOUNT, TOTAL
 from winnowry.functions.text import is_missing, loses_content
 from winnowry.operators import integrity, repair
-from winnowry.operators.dedup import dedup_keep_first, mark_repeats
+from winnowry.operators.dedup import mark_repeats
 from winnowry.operators.joins import mark_matches, union_all
 from winnowry.operators.outliers import repeat_capping, sigma_limits, winsorize_upper
 from winnowry.operators.profile import any_of, below_bound, flagged_rows, is_true, ratio_violations, sequence_violations
@@ -88,8 +88,9 @@ def cleaning_impact(spark: SparkSession, data_dir: str) -> DataFrame:
         rows = rows.selectExpr("*", f"{column} AS capped", f"IF(kept, {column}, NULL) AS purged")
         sizes = {"raw": "count(*)", "nulled": "count(*)", "capped": "count(*)", "purged": "count_if(kept)"}
         summaries = ", ".join(
-            f"""struct('{column}' AS column_name, '{stage}' AS stage, {size} AS row_count, count({stage}) AS value_count,
-                       sum({stage}) AS total, max({stage}) AS maximum, stddev_samp({stage}) AS stddev)"""
+            f"""struct('{column}' AS column_name, '{stage}' AS stage, {size} AS row_count,
+                       count({stage}) AS value_count, sum({stage}) AS total, max({stage}) AS maximum,
+                       stddev_samp({stage}) AS stddev)"""
             for stage, size in sizes.items()
         )
         return rows.selectExpr(f"array({summaries}) AS stages").selectExpr("inline(stages)")
@@ -144,40 +145,6 @@ def freight_audit_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def reconcile_payments(spark: SparkSession, data_dir: str, tolerance: float = 0.01) -> DataFrame:
-    """Compare what each order cost, freight included, with what was paid for it.
-
-    A repeated item counts once and a repeated payment every time. An order with an unusable amount is
-    ``incomplete`` and is not judged.
-    """
-    inputs = Inputs(spark, data_dir)
-    items = repair.nullify_non_positive(repair.promote_typed(inputs.raw(ITEMS), ITEMS.amounts), "price")
-    items = items.withColumn("freight", F.expr("IF(freight_value >= 0, freight_value, NULL)"))
-    payments = repair.positive_amounts(inputs.raw(PAYMENTS), "payment_value")
-    # One aggregation over all three tables does the work of two joins.
-    entries = union_all(
-        [
-            inputs.raw(ORDERS).selectExpr("order_id", "true AS is_order"),
-            dedup_keep_first(items, ITEMS.key, "row_pos").selectExpr(
-                "order_id", "true AS is_item", "price", "freight", "price IS NULL OR freight IS NULL AS unusable"
-            ),
-            payments.selectExpr("order_id", "true AS is_payment", "payment_value", "payment_value IS NULL AS unusable"),
-        ]
-    )
-    orders = entries.where("order_id IS NOT NULL").groupBy("order_id").agg(
-        F.expr(f"CAST(coalesce(sum(price), 0) + coalesce(sum(freight), 0) AS {TOTAL}) AS due"),
-        F.expr(f"CAST(coalesce(sum(payment_value), 0) AS {TOTAL}) AS paid"),
-        *[F.expr(f"bool_or({flag}) AS {flag}") for flag in ("is_order", "is_item", "is_payment", "unusable")],
-    )
-    verdict = f"""CASE WHEN is_item IS NULL THEN 'no_items'
-                       WHEN is_payment IS NULL THEN 'no_payments'
-                       WHEN unusable THEN 'incomplete'
-                       WHEN due - paid > {tolerance} THEN 'underpaid'
-                       WHEN paid - due > {tolerance} THEN 'overpaid'
-                       ELSE 'balanced' END AS verdict"""
-    return orders.where("is_order").selectExpr("order_id", "due", "paid", verdict)
-
-
 def converge_outlier_limits(spark: SparkSession, data_dir: str, max_passes: int = 100) -> DataFrame:
     """Cap prices and payments again and again, to show how far cleaning already cleaned data lowers the limits."""
     inputs = Inputs(spark, data_dir)

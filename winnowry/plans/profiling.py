@@ -63,7 +63,8 @@ def _excessive_freight(name: str) -> Check:
 
 def _row_checks(table: Table, parsed: DataFrame, run_date: date) -> list[Check]:
     typed = table.amounts + table.dates
-    checks = [Check(column, "null", F.isnull(f"{column}_text" if column in typed else column)) for column in table.columns]
+    texts = {column: f"{column}_text" if column in typed else column for column in table.columns}
+    checks = [Check(column, "null", F.isnull(text)) for column, text in texts.items()]
     for column in table.amounts:
         if column == "freight_value":
             too_high = _excessive_freight("too_high")

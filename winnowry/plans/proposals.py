@@ -2,41 +2,28 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from winnowry.functions import dates
 from winnowry.functions.text import fold_name
 from winnowry.operators import profile
 from winnowry.operators.joins import lookup, union_all
 from winnowry.operators.outliers import winsorize_by_group
 from winnowry.operators.percentiles import percentiles
-from winnowry.operators.repair import nullify_invalid_dates, positive_amounts
+from winnowry.operators.repair import positive_amounts
 from winnowry.operators.similarity import cluster_by_edits
 from winnowry.plans.assessment import normalize
 from winnowry.plans.incremental import oldest_rows
-from winnowry.shop import CUSTOMERS, DEFAULT_RUN_DATE, ITEMS, ORDERS, PRODUCTS
+from winnowry.shop import CUSTOMERS, ITEMS, PRODUCTS
 from winnowry.sources.scratch import materialize
 from winnowry.sources.store import TableStore
 from winnowry.sources.tables import Inputs
 
 
-def standardize_dates(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
-    """Rescue order dates written in other layouts, which cleaning would blank.
-
-    ``standard_date`` is null unless the text names a real day from 2000 to the run date.
-    """
-    cells = profile.cells(Inputs(spark, data_dir).raw(ORDERS), ORDERS.dates, ["row_pos"])
-    misshapen = cells.where(~dates.is_day_shaped("value")).withColumn("layout", dates.layout_of("value"))
-    parsed = misshapen.withColumn("standard_date", dates.parse_layout("value", "layout"))
-    return nullify_invalid_dates(parsed, ["standard_date"], run_date)
-
-
 def product_categories(products: DataFrame) -> DataFrame:
     """Each product's normalized ``category``, from its oldest row; null if it has none."""
-    return normalize(oldest_rows(PRODUCTS, products), PRODUCTS).selectExpr("product_id", "nullif(category, '') category")
+    normalized = normalize(oldest_rows(PRODUCTS, products), PRODUCTS)
+    return normalized.selectExpr("product_id", "nullif(category, '') AS category")
 
 
 def winsorize_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +94,9 @@ def link_duplicate_customers(spark: SparkSession, data_dir: str, min_length: int
         F.expr("min(struct(row_pos, customer_id)) AS oldest"), F.expr("count(*) AS ids")
     )
     clustered = cluster_by_edits(identities, "name", ["city"], min_length)
-    people = clustered.groupBy("cluster").agg(F.expr("min(oldest).customer_id master_id"), F.expr("sum(ids) linked_ids"))
+    people = clustered.groupBy("cluster").agg(
+        F.expr("min(oldest).customer_id AS master_id"), F.expr("sum(ids) AS linked_ids")
+    )
     masters = lookup(clustered, people, "cluster", "inner").select("city", "name", "master_id", "linked_ids")
     linked = lookup(customers.where(linkable), masters, ["city", "name"], "inner")
     alone = customers.where(f"NOT {linkable}").selectExpr("customer_id", "customer_id", "1L")

@@ -47,5 +47,6 @@ def run_rule_set(
         "rule_name string, issue_id string, table_name string, column_name string, severity string",
     )
     stamps = {"status": F.lit(OPEN), "detected_at": run_time(run_date), "pipeline_stage": F.lit("RULE_SET")}
-    findings = expectations.find_failures(tables, expected).join(F.broadcast(described), "rule_name").withColumns(stamps)
+    failures = expectations.find_failures(tables, expected)
+    findings = failures.join(F.broadcast(described), "rule_name").withColumns(stamps)
     return expectations.summarize(tables, expected, TableStore(spark, output_dir).save("rule_findings", findings))

@@ -1,6 +1,7 @@
 WITH files AS (
     SELECT file_name,
-           count(*) FILTER (record_no = 0 AND regexp_replace(record_text, '^\x{FEFF}', '') = array_to_string(names, ','))
+           count(*) FILTER (record_no = 0
+               AND regexp_replace(record_text, '^\x{FEFF}', '') = array_to_string(names, ','))
                > 0 AS header_ok
     FROM landing_records LEFT JOIN feeds USING (feed) GROUP BY file_name
 )

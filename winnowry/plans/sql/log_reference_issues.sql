@@ -6,7 +6,8 @@ WITH findings(issue_id, table_name, column_name, record_id, detected_value) AS (
     FROM repaired_items WHERE known_product AND NOT has_good_order
     UNION ALL SELECT 'I011', 'payments_staging', 'order_id', order_id, order_id
     FROM repaired_payments WHERE NOT has_good_order
-    UNION ALL SELECT 'I017', 'orders_staging', 'order_id', order_id, order_id FROM repaired_orders WHERE NOT has_good_item
+    UNION ALL SELECT 'I017', 'orders_staging', 'order_id', order_id, order_id FROM repaired_orders
+    WHERE NOT has_good_item
     UNION ALL SELECT 'I020', 'payments_staging', 'order_id', order_id, order_id
     FROM repaired_payments WHERE known_order AND NOT has_good_item
 )

@@ -13,8 +13,10 @@ verdicts(feed, column_name, check_name, hit) AS (
     UNION ALL SELECT feed, column_name, 'unreadable', value IS NOT NULL AND amount IS NULL FROM amount_cells
     UNION ALL SELECT feed, column_name, 'too_low', if(column_name = 'freight_value', amount < 0, amount <= 0)
     FROM amount_cells
-    UNION ALL SELECT feed, column_name, 'too_high', amount > exact_limit FROM limited WHERE column_name <> 'freight_value'
-    UNION ALL SELECT 'order_items', 'freight_value', 'too_high', read_price > 0 AND read_freight - read_price > read_price
+    UNION ALL SELECT feed, column_name, 'too_high', amount > exact_limit FROM limited
+    WHERE column_name <> 'freight_value'
+    UNION ALL SELECT 'order_items', 'freight_value', 'too_high', read_price > 0
+        AND read_freight - read_price > read_price
     FROM repaired_items
     UNION ALL SELECT feed, column_name, 'misshapen', NOT shaped FROM date_cells
     UNION ALL SELECT feed, column_name, 'impossible', shaped AND real_day IS NULL FROM date_cells

@@ -1,7 +1,8 @@
 WITH decided AS (
     SELECT *, status = 'OPEN' AND EXISTS (
                FROM issue_log l
-               WHERE l.status = 'RESOLVED' AND table_name = child_table AND record_id IS NOT DISTINCT FROM child_record_id
+               WHERE l.status = 'RESOLVED' AND table_name = child_table AND record_id IS NOT DISTINCT
+               FROM child_record_id
            ) AS changed
     FROM orphan_records
 )

@@ -1,19 +1 @@
-WITH items AS (
-    SELECT order_id, if(read_price > 0, read_price, NULL) AS price, if(read_freight >= 0, read_freight, NULL) AS freight
-    FROM repaired_items QUALIFY row_pos = min(row_pos) OVER (PARTITION BY order_id, product_id)
-),
-costs AS (
-    SELECT order_id, coalesce(sum(price), 0) + coalesce(sum(freight), 0) AS cost,
-           count(price) + count(freight) < 2 * count(*) AS cost_unsure
-    FROM items GROUP BY ALL
-),
-receipts AS (
-    SELECT order_id, sum(read_value) FILTER (read_value > 0) AS received, count(payment_value) < count(*) AS paid_unsure
-    FROM repaired_payments GROUP BY ALL
-)
-SELECT order_id, coalesce(cost, 0)::DECIMAL(28, 4) AS due, coalesce(received, 0)::DECIMAL(28, 4) AS paid,
-       CASE WHEN cost_unsure IS NULL THEN 'no_items' WHEN paid_unsure IS NULL THEN 'no_payments'
-            WHEN cost_unsure OR paid_unsure THEN 'incomplete' WHEN due - paid > 0.01 THEN 'underpaid'
-            WHEN paid - due > 0.01 THEN 'overpaid' ELSE 'balanced' END AS verdict
-FROM (SELECT DISTINCT order_id FROM orders_raw WHERE order_id IS NOT NULL)
-LEFT JOIN costs USING (order_id) LEFT JOIN receipts USING (order_id)
+SELECT order_id, due, paid, verdict FROM balances

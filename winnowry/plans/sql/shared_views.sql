@@ -72,7 +72,8 @@ spellings AS (
            regexp_replace(value, '[^A-Za-zÁÉÍÓÚÂÊÔÃÕÀÜÇáéíóúâêôãõàüç0-9'' ]', '', 'g') AS allowed,
            if(has_digits, allowed, regexp_replace(allowed, '[0-9]', '', 'g')) AS kept,
            lower(strip_accents(trim(regexp_replace(kept, ' +', ' ', 'g')))) AS folded,
-           array_to_string([upper(w[1]) || w[2:] FOR w IN regexp_extract_all(folded, '[^ '']*[ '']?')], '') AS normalized
+           array_to_string([upper(w[1]) || w[2:] FOR w IN regexp_extract_all(folded, '[^ '']*[ '']?')],
+               '') AS normalized
     FROM (
         SELECT value, feed = 'products' AS has_digits
         FROM cells WHERE column_name IN ('customer_name', 'customer_city', 'product_name', 'category')
@@ -145,7 +146,8 @@ relations(feed, column_name, parent) AS (
            ('order_items', 'order_id', 'orders'), ('payments', 'order_id', 'orders')
 ),
 parent_ids AS (SELECT feed AS parent, fields[1] AS value, min(loaded_at) AS loaded_at FROM raw_rows GROUP BY ALL),
-orphan_cells AS (SELECT * FROM cells JOIN relations USING (feed, column_name) ANTI JOIN parent_ids USING (parent, value)),
+orphan_cells AS (SELECT * FROM cells JOIN relations USING (feed, column_name)
+    ANTI JOIN parent_ids USING (parent, value)),
 
 -- The rows that reach the clean layer.
 final_orders AS (
@@ -157,6 +159,31 @@ final_items AS (
     QUALIFY row_pos = min(row_pos) OVER (PARTITION BY order_id, product_id)
 ),
 
+-- What each order cost and what was paid for it.
+balances AS (
+    WITH items AS (
+        SELECT order_id, if(read_price > 0, read_price, NULL) AS price,
+               if(read_freight >= 0, read_freight, NULL) AS freight
+        FROM repaired_items QUALIFY row_pos = min(row_pos) OVER (PARTITION BY order_id, product_id)
+    ),
+    costs AS (
+        SELECT order_id, coalesce(sum(price), 0) + coalesce(sum(freight), 0) AS cost,
+               count(price) + count(freight) < 2 * count(*) AS cost_unsure
+        FROM items GROUP BY ALL
+    ),
+    receipts AS (
+        SELECT order_id, sum(read_value) FILTER (read_value > 0) AS received,
+               count(payment_value) < count(*) AS paid_unsure
+        FROM repaired_payments GROUP BY ALL
+    )
+    SELECT order_id, coalesce(cost, 0)::DECIMAL(28, 4) AS due, coalesce(received, 0)::DECIMAL(28, 4) AS paid,
+           CASE WHEN cost_unsure IS NULL THEN 'no_items' WHEN paid_unsure IS NULL THEN 'no_payments'
+                WHEN cost_unsure OR paid_unsure THEN 'incomplete' WHEN due - paid > 0.01 THEN 'underpaid'
+                WHEN paid - due > 0.01 THEN 'overpaid' ELSE 'balanced' END AS verdict
+    FROM (SELECT DISTINCT order_id FROM orders_raw WHERE order_id IS NOT NULL)
+    LEFT JOIN costs USING (order_id) LEFT JOIN receipts USING (order_id)
+),
+
 -- The orders that an earlier cleaning run removed.
 removed_orders AS (
     SELECT DISTINCT record_id FROM issue_log

@@ -4,7 +4,8 @@ WITH laid_out AS (
                 WHEN regexp_full_match(bare, '\d{4}/\d\d?/\d\d?') THEN 'slashed'
                 WHEN regexp_full_match(bare, '\d\d?/\d\d?/\d{4}') THEN 'day_first'
                 WHEN regexp_full_match(bare, '\d{8}') THEN 'compact'
-                WHEN regexp_matches(bare, '^\d{4}-\d\d-\d\d[T ]\d\d:\d\d') THEN 'with_time' ELSE 'unknown' END AS layout,
+                WHEN regexp_matches(bare, '^\d{4}-\d\d-\d\d[T ]\d\d:\d\d') THEN 'with_time'
+                ELSE 'unknown' END AS layout,
            CASE layout WHEN 'unknown' THEN NULL WHEN 'compact' THEN [bare[1:4], bare[5:6], bare[7:8]]
                 WHEN 'day_first' THEN list_reverse(n) ELSE n[1:3] END AS parts,
            try_cast(array_to_string(parts, '-') AS DATE) AS named_day

@@ -87,7 +87,8 @@ def _describe(values: DataFrame) -> list[ColumnFacts]:
     tails = {"low": _TAIL_PERCENT, "high": 100 - _TAIL_PERCENT}
     ranges = percentiles(values.groupBy(*_COLUMN, magnitude).agg(total), _COLUMN, "magnitude", "occurrences", tails)
     with concurrently(values.sparkSession) as submit:
-        summaries = [submit(rows.collect) for rows in (sizes, shapes, ranges, _top(values, "value", _MAX_ALLOWED_VALUES))]
+        frequent = _top(values, "value", _MAX_ALLOWED_VALUES)
+        summaries = [submit(rows.collect) for rows in (sizes, shapes, ranges, frequent)]
     size_rows, shape_rows, range_rows, value_rows = (summary.result() for summary in summaries)
 
     facts = {row[:2]: ColumnFacts(*row) for row in sorted(size_rows)}
@@ -157,7 +158,8 @@ def draft_rules(tables: Tables, min_support: float = 0.9) -> DataFrame:
     are exact. ``config`` is the rule as :func:`~winnowry.plans.rule_sets.run_rule_set` takes it.
     """
     counted = union_all(
-        value_counts(rows, rows.columns).selectExpr(f"{quoted(name)} AS table_name", "*") for name, rows in tables.items()
+        value_counts(rows, rows.columns).selectExpr(f"{quoted(name)} AS table_name", "*")
+        for name, rows in tables.items()
     )
     values = materialize(counted, "values")
     columns = _describe(values)

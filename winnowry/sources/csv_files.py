@@ -32,6 +32,8 @@ def ingest_csv(
         schema=", ".join(f"`{column}` string" for column in columns),
         header=header,
         escape='"',
+        # Left at its default, this would swallow a NUL next to a quote.
+        charToEscapeQuoteEscaping='"',
         multiLine=True,
         lineSep=line_end,
         mode="FAILFAST",

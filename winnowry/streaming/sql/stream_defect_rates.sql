@@ -4,6 +4,7 @@ WITH judged AS (
            (read_price > 0) IS NOT TRUE AS no_price, (read_freight >= 0) IS NOT TRUE AS no_freight
     FROM repaired_items
 )
-SELECT window_start, count(*) AS row_count, count(*) FILTER (no_id) AS missing_id, count(*) FILTER (no_price) AS bad_price,
+SELECT window_start, count(*) AS row_count, count(*) FILTER (no_id) AS missing_id,
+       count(*) FILTER (no_price) AS bad_price,
        count(*) FILTER (no_freight) AS bad_freight, avg((no_id OR no_price OR no_freight)::INT) AS defect_rate
 FROM judged GROUP BY ALL
