@@ -81,10 +81,9 @@ def upsert_issue_catalog(catalog: DataFrame, entries: DataFrame, run_date: date)
 
 
 def _per_broken_rule(rows: DataFrame, records: Sequence[tuple[Rule, str]], keep: Sequence[str]) -> DataFrame:
-    """For every rule that a row breaks, one row with the fields of the rule's SQL struct."""
+    """For every rule that a row breaks, one row whose struct ``_hit`` has the SQL fields given for the rule."""
     hits = ", ".join(f"IF(`{rule.flag}`, struct({fields}), NULL)" for rule, fields in records)
-    found = rows.selectExpr(*keep, f"explode(array({hits})) AS _hit").where("_hit IS NOT NULL")
-    return found.select(*keep, "_hit.*")
+    return rows.selectExpr(*keep, f"explode(array({hits})) AS _hit").where("_hit IS NOT NULL")
 
 
 def detect_issues(
@@ -104,14 +103,14 @@ def detect_issues(
         )
         for rule in rules
     ]
-    return _per_broken_rule(rows, records, keep).withColumns(
-        {
-            "status": F.lit(OPEN),
-            "detected_at": run_time(run_date),
-            "pipeline_stage": F.lit(stage),
-            "analyst_note": F.lit("Raised by an automatic check."),
-            "resolved_at": F.expr("CAST(NULL AS TIMESTAMP_NTZ)"),
-        }
+    return _per_broken_rule(rows, records, keep).select(
+        "_hit.*",
+        F.expr(f"'{OPEN}' AS status"),
+        run_time(run_date).alias("detected_at"),
+        F.expr(f"{quoted(stage)} AS pipeline_stage"),
+        F.expr("'Raised by an automatic check.' AS analyst_note"),
+        F.expr("CAST(NULL AS TIMESTAMP_NTZ) AS resolved_at"),
+        *keep,
     )
 
 
@@ -180,9 +179,13 @@ def detect_orphans(rows: DataFrame, rules: Sequence[Rule], run_date: date) -> Da
         )
         for rule in rules
     ]
-    stamps = {"detected_at": run_time(run_date), "pipeline_stage": F.lit(CLEANING_STAGE), "status": F.lit(OPEN)}
-    entries = _per_broken_rule(rows, records, ()).withColumns(stamps)
-    return entries.selectExpr("* EXCEPT (analyst_note)", "analyst_note")
+    return _per_broken_rule(rows, records, ()).select(
+        F.expr("_hit.* EXCEPT (analyst_note)"),
+        run_time(run_date).alias("detected_at"),
+        F.expr(f"'{CLEANING_STAGE}' AS pipeline_stage"),
+        F.expr(f"'{OPEN}' AS status"),
+        "_hit.analyst_note",
+    )
 
 
 def unregistered_orphans(entries: DataFrame, register: DataFrame) -> DataFrame:

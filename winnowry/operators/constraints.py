@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from winnowry.operators.dedup import duplicate_keys
 from winnowry.operators.joins import Keys, key_list, lookup, union_all
+from winnowry.operators.skew import sized
 
 
 class ConstraintViolation(ValueError):
@@ -27,7 +28,7 @@ def _holds_null(key: Keys) -> str:
 def check_key(rows: DataFrame, key: Keys, nullable: bool = False) -> DataFrame:
     """Every row of a repeated key and, unless the key is ``nullable``, every row with a null in it."""
     complete = rows.where(f"NOT ({_holds_null(key)})")
-    repeated = lookup(complete, duplicate_keys(complete, key), key, "semi")
+    repeated = lookup(complete, sized(duplicate_keys(complete, key)), key, "semi")
     return repeated if nullable else repeated.unionByName(rows.where(_holds_null(key)))
 
 
@@ -41,6 +42,11 @@ def check_foreign_key(child: DataFrame, parent: DataFrame, on: str) -> DataFrame
     return lookup(child.where(f"`{on}` IS NOT NULL"), parent, on, "anti")
 
 
+def dangling_keys(child: DataFrame, parent: DataFrame, on: str) -> DataFrame:
+    """The references, null included, that match no parent. Cheaper than finding the rows that hold them."""
+    return child.select(on).distinct().join(parent.select(on).distinct(), on, "anti")
+
+
 def require(checks: Mapping[str, DataFrame]) -> None:
     """Run the named checks as one job, and raise :class:`ConstraintViolation` if any returns rows."""
     found = union_all(rows.select(F.lit(name).alias("name")) for name, rows in checks.items())

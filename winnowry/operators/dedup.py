@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from winnowry.operators.joins import Keys, key_list, lookup
+from winnowry.operators.skew import sized
 
 
 def dedup_keep_first(rows: DataFrame, key: Keys, order: str, also: Sequence[Column] = ()) -> DataFrame:
@@ -51,7 +52,7 @@ def duplicate_keys(rows: DataFrame, key: Keys, also: Sequence[Column] = ()) -> D
 def mark_repeats(rows: DataFrame, key: Keys, order: str) -> DataFrame:
     """Add ``key_repeats``, true on all rows of a repeated key, and ``is_repeat``, true on all but its oldest."""
     repeated = duplicate_keys(rows, key, [F.expr(f"min(`{order}`) AS _oldest")]).drop("occurrences")
-    return lookup(rows, repeated, key, null_safe=True).selectExpr(
+    return lookup(rows, sized(repeated), key, null_safe=True).selectExpr(
         "* EXCEPT (_oldest)",
         "_oldest IS NOT NULL AS key_repeats",
         f"coalesce(`{order}` > _oldest, false) AS is_repeat",

@@ -22,6 +22,7 @@ from winnowry.sources.constants import constant_table
 Keys = str | Sequence[str]
 
 _SALTS_PER_PARTITION = 32
+_LOPSIDED = 10
 
 
 def key_list(keys: Keys) -> list[str]:
@@ -56,6 +57,9 @@ def lookup(
         return _join(rows, table, keys, how, null_safe)
 
     spare_the_sort = skew.fits_hash_tables(table)
+    if skew.input_bytes(table) > _LOPSIDED * skew.input_bytes(rows) and skew.will_broadcast(rows.select(*keys)):
+        # A few rows, such as one batch of a stream, must not cost a shuffle of the whole table.
+        table = _join(table, rows.select(*keys), keys, "semi", null_safe)
     if only_filters:
         table = table.distinct()
     sampled = rows if like is None else like

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import combinations_with_replacement
+from itertools import chain, combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from winnowry.functions.literals import quoted
 from winnowry.operators.joins import lookup
+from winnowry.operators.skew import sized
+from winnowry.session import concurrently
 from winnowry.sources.scratch import materialize
 
 FOLDS = 5
@@ -48,14 +50,16 @@ def predict_by_factors(
     examples = materialize(rows.withColumns({"_fold": _fold(group), "_y": logged}), "examples")
     statistics = [_held_out_sums("_y", "_sums"), _held_out_sums("nvl2(_y, 1, 0)", "_counts")]
 
-    sums, counts = examples.agg(*statistics).collect()[0]
+    with concurrently(rows.sparkSession) as submit:
+        fitted = {level: submit(sized, examples.groupBy(level).agg(*statistics)) for level in chain(*factors)}
+        sums, counts = examples.agg(*statistics).collect()[0]
     typical = ", ".join(f"{total / max(count, 1)}D" for total, count in zip(sums, counts))
     scored = examples.selectExpr("*", f"array({typical})[_fold] AS _typical", "0D AS _effects")
     shrunk = F.expr(f"(_sums[_fold] + {prior_rows}D * _mean) / (_counts[_fold] + {prior_rows}D)")
     for levels in factors:
         scored = scored.withColumn("_mean", F.col("_typical"))
         for level in levels:
-            scored = lookup(scored, examples.groupBy(level).agg(*statistics), level, null_safe=True, like=examples)
+            scored = lookup(scored, fitted[level].result(), level, null_safe=True, like=examples)
             scored = scored.withColumn("_mean", shrunk).drop("_sums", "_counts")
         scored = scored.withColumn("_effects", F.expr("_effects + _mean - _typical"))
     prediction = f"greatest(expm1((_typical + _effects) / {_FIXED_POINT}), 0D) AS prediction"
@@ -97,7 +101,7 @@ def classify_by_words(rows: DataFrame, row_id: str, words: str, label: str, grou
     def occurrences(source: DataFrame) -> DataFrame:
         return source.selectExpr(row_id, label, "_fold", f"explode(`{words}`) AS word")
 
-    votes = best_labels(occurrences(labelled), "word").where("weight > 0")
+    votes = sized(best_labels(occurrences(labelled), "word").where("weight > 0"))
     winners = (
         lookup(occurrences(examples), votes, ["word", "_fold"], "inner")
         .groupBy(row_id, "vote")
@@ -123,17 +127,17 @@ class Ellipsoid:
 
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str], min_spread: float = 0.05) -> Ellipsoid:
-        """Fit means and covariances in one pass. No direction gets a spread under ``min_spread``."""
+        """Fit to the rows that have all features, in one pass. No direction gets a spread under ``min_spread``."""
         size = len(features)
         pairs = list(combinations_with_replacement(range(size), 2))
         means = [f"avg(`{name}`)" for name in features]
-        covariances = [f"covar_pop(`{features[i]}`, `{features[j]}`)" for i, j in pairs]
-        fitted = rows.selectExpr(*means, *covariances).collect()[0]
+        products = [f"avg(`{features[i]}` * `{features[j]}`)" for i, j in pairs]
+        fitted = rows.dropna(subset=list(features)).selectExpr(*means, *products).collect()[0]
         # Rounding hides the last digits, which depend on the order that partitions are added in.
         values = np.round([value or 0.0 for value in fitted], 6)
         covariance = np.zeros((size, size))
         for (i, j), value in zip(pairs, values[size:]):
-            covariance[i, j] = covariance[j, i] = value
+            covariance[i, j] = covariance[j, i] = value - values[i] * values[j]
         variances, axes = np.linalg.eigh(covariance)
         precision = axes @ np.diag(1 / np.maximum(variances, min_spread**2)) @ axes.T
         return cls(tuple(features), values[:size], precision)

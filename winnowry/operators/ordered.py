@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from winnowry.operators import skew
-from winnowry.session import shuffle_partitions
+from winnowry.session import parallelism, shuffle_partitions
 from winnowry.sources.constants import constant_table
 from winnowry.sources.scratch import materialize
 
@@ -149,7 +149,6 @@ def add_unique_id(rows: DataFrame, name: str, above: int = 0) -> DataFrame:
     Ids may have gaps and follow no order; they are stable once the rows are written. Partitions
     take turns in the id range, so repeated appends use it up slowly.
     """
-    spark = rows.sparkSession
-    lanes = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    lanes = parallelism(rows.sparkSession)
     number = F.expr(f"{above + 1} + _id % {2**_ROW_BITS} * {lanes} + shiftright(_id, {_ROW_BITS}) AS `{name}`")
     return rows.coalesce(lanes).withColumn("_id", F.monotonically_increasing_id()).select(number, *rows.columns)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from winnowry.functions.amounts import AMOUNT, SCALE, amount_literal, from_units, to_units
 from winnowry.operators.joins import lookup
+from winnowry.operators.skew import sized
 from winnowry.sources.scratch import materialize
 
 _UNITS_PER_CENT = 10 ** (SCALE - 2)
@@ -125,7 +126,7 @@ def winsorize_by_group(rows: DataFrame, amount: str, group: str, sigmas: float =
         }
     )
     capped = F.expr(f"IF(`{amount}` > _limit, upper_limit, `{amount}`)")
-    return lookup(rows, limits, group, null_safe=True).withColumn(f"capped_{amount}", capped).drop("_limit")
+    return lookup(rows, sized(limits), group, null_safe=True).withColumn(f"capped_{amount}", capped).drop("_limit")
 
 
 @dataclass(frozen=True)

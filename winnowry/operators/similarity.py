@@ -10,51 +10,60 @@ from pyspark.sql import functions as F
 from winnowry.operators.components import connected_components
 from winnowry.operators.dedup import duplicate_keys
 from winnowry.operators.joins import lookup
-from winnowry.session import shuffle_partitions
+from winnowry.operators.skew import sized
 from winnowry.sources.scratch import materialize
 
+_SEGMENTS = 4
+
 
 def one_edit_links(texts: DataFrame, node: str, text: str, block: Sequence[str]) -> DataFrame:
     """Edges ``a``, ``b`` that connect all texts of a block that are one edit apart.
 
-    Texts must be ASCII, and distinct within their block. Each is written out with a wildcard in place
-    of every character and in every gap. Two texts share such a pattern exactly when one insertion,
-    deletion or substitution turns one into the other. No more texts can share a pattern than the
-    alphabet has letters, plus one, so no group grows with the data and no pairs are compared.
+    Texts must be ASCII, and distinct within their block. Two texts are one insertion, deletion or
+    substitution apart exactly when they agree on everything before and after some hole of at most one
+    character. No more texts can agree around such a hole than the alphabet has letters, plus one. So
+    grouping by what surrounds each hole finds all links, in groups that do not grow with the data.
+
+    Most texts have no neighbour. Wide holes are therefore tried first, and only those whose
+    surroundings several texts share are searched character by character.
     """
-    rows = texts.selectExpr(
+    whole = texts.selectExpr(
         f"`{node}` AS node",
-        f"CAST(`{text}` AS BINARY) AS text",
-        f"length(`{text}`) AS size",
-        f"xxhash64({', '.join(block)}) AS seed_1",
-        f"xxhash64(1, {', '.join(block)}) AS seed_2",
+        f"CAST(`{text}` AS BINARY) AS hole",
+        f"xxhash64({', '.join(block)}) AS around_1",
+        f"xxhash64(1, {', '.join(block)}) AS around_2",
     )
-    patterns = (
-        _sharing_a_half(rows)
-        .repartition(shuffle_partitions(texts.sparkSession), "node")
-        .selectExpr("*", "explode(sequence(0, 2 * size)) AS cut")
-        .selectExpr("*", "substring(text, 1, shiftright(cut, 1)) AS head")
-        .selectExpr("*", "substring(text, shiftright(cut + 1, 1) + 1) AS tail")
-        # Two independent hashes stand for the pattern, so long texts do not make wide rows.
-        .selectExpr("node", "xxhash64(seed_1, head, tail) AS key_1", "xxhash64(seed_2, tail, head) AS key_2")
+    # Two neighbours must cut at the same places, so each text also cuts as one a character shorter would.
+    segments = _narrowed(
+        whole.selectExpr("*", "explode(array(length(hole) - 1, length(hole))) AS size").selectExpr(
+            "*", f"explode(sequence(0, {_SEGMENTS - 1})) AS segment"
+        ),
+        before=f"size * segment div {_SEGMENTS}",
+        after=f"size - size * (segment + 1) div {_SEGMENTS}",
+        tags=["size", "segment"],
     )
-    groups = patterns.groupBy("key_1", "key_2").agg(F.expr("collect_list(node) AS nodes")).where("size(nodes) > 1")
-    return groups.selectExpr("array_min(nodes) AS a", "explode(nodes) AS b").where("a <> b").distinct()
-
-
-def _sharing_a_half(rows: DataFrame) -> DataFrame:
-    """The texts that could have a neighbour at all: one edit leaves a text's first or last half intact."""
-    halves = (
-        rows.selectExpr("*", "explode(array(size - 1, size)) AS shorter")
-        .selectExpr("*", "shiftright(shorter, 1) AS half")
-        .selectExpr(
-            "node",
-            """explode(array(xxhash64(seed_1, shorter, 0, substring(text, 1, half)),
-                             xxhash64(seed_1, shorter, 1, substring(text, size - half + 1)))) AS key""",
-        )
+    shared = lookup(segments, sized(duplicate_keys(segments, "around_1")), "around_1", "semi")
+
+    # Even cuts are the gaps between characters, and odd cuts the characters.
+    cuts = shared.selectExpr("*", "explode(sequence(0, 2 * length(hole))) AS cut")
+    spots = _narrowed(cuts, before="cut div 2", after="length(hole) - (cut + 1) div 2")
+    links = spots.selectExpr("min(node) OVER (PARTITION BY around_1, around_2) AS a", "node AS b")
+    return links.where("a <> b").distinct()
+
+
+def _narrowed(holes: DataFrame, before: str, after: str, tags: Sequence[str] = ()) -> DataFrame:
+    """Move some bytes from both ends of each hole into its surroundings.
+
+    Two independent hashes stand for the surroundings, so long texts do not make wide rows.
+    """
+    ends = holes.selectExpr("*", f"CAST({before} AS INT) AS before", f"CAST({after} AS INT) AS after")
+    moved = [*tags, "substring(hole, 1, before)", "substring(hole, length(hole) - after + 1)"]
+    return ends.selectExpr(
+        "node",
+        "substring(hole, before + 1, length(hole) - before - after) AS hole",
+        f"xxhash64(around_1, {', '.join(moved)}) AS around_1",
+        f"xxhash64(around_2, {', '.join(reversed(moved))}) AS around_2",
     )
-    sharing = lookup(halves, duplicate_keys(halves, "key"), "key", "semi")
-    return rows.join(sharing, "node", "semi")
 
 
 def cluster_by_edits(texts: DataFrame, text: str, block: Sequence[str], min_length: int) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from winnowry.functions.amounts import AMOUNT
 from winnowry.functions.literals import quoted
 from winnowry.operators.joins import lookup, union_all
+from winnowry.session import parallelism
 from winnowry.sources.constants import constant_table
 
 # 2^14 registers give a standard error of 0.8%.
@@ -39,6 +40,11 @@ def _stacked(columns: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
+def _in_few_tasks(rows: DataFrame) -> DataFrame:
+    """One task merges the sketches of all others, so their number must follow the cluster and not the data."""
+    return rows.coalesce(parallelism(rows.sparkSession))
+
+
 def _distinct_estimate(column: str) -> str:
     # The sketch would skip empty text, so it is given hashes.
     return f"hll_sketch_estimate(hll_sketch_agg(nvl2(`{column}`, xxhash64(`{column}`), NULL), {_HLL_REGISTER_BITS}))"
@@ -51,7 +57,7 @@ def distinct_estimates(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         f"{_distinct_estimate(column)} AS distinct_estimate)"
         for column in columns
     ]
-    return rows.selectExpr(f"array({', '.join(profiles)}) AS profiles").selectExpr("inline(profiles)")
+    return _in_few_tasks(rows).selectExpr(f"array({', '.join(profiles)}) AS profiles").selectExpr("inline(profiles)")
 
 
 def amount_percentiles(columns: Mapping[str, DataFrame], percents: Sequence[int], accuracy: int = 5000) -> DataFrame:
@@ -59,7 +65,7 @@ def amount_percentiles(columns: Mapping[str, DataFrame], percents: Sequence[int]
     stacked = _stacked(columns)
     shares = ", ".join(f"{percent / 100}D" for percent in percents)
     sketches = union_all(
-        column.toDF("value").selectExpr(
+        _in_few_tasks(column.toDF("value")).selectExpr(
             f"{quoted(name)} AS name",
             "count(value) AS value_count",
             f"percentile_approx(CAST(value AS DOUBLE), array({shares}), {accuracy}) AS estimates",
@@ -137,8 +143,8 @@ def containment(columns: Mapping[str, DataFrame], sample_size: int = 8192) -> Da
         name: rows.selectExpr("name", "shiftrightunsigned(xxhash64(value), 1) AS hash")
         for name, rows in _stacked(columns).items()
     }
-    estimate = _distinct_estimate("hash")
-    sizes = [rows.selectExpr(f"{quoted(name)} AS name", f"{estimate} AS size") for name, rows in hashes.items()]
+    size = f"{_distinct_estimate('hash')} AS size"
+    sizes = [_in_few_tasks(rows).selectExpr(f"{quoted(name)} AS name", size) for name, rows in hashes.items()]
     distinct = dict(union_all(sizes).collect())
 
     def lowest(name: str) -> DataFrame:

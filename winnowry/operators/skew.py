@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from winnowry.session import shuffle_partitions
+from winnowry.sources.scratch import materialize
 
 _SAMPLE_BYTES = 2**20
 _SAMPLE_BYTES_PER_PARTITION = 4096
@@ -46,6 +47,15 @@ def fits_hash_tables(rows: DataFrame) -> bool:
     return _estimated_bytes(rows) <= _broadcast_threshold(rows) * shuffle_partitions(rows.sparkSession)
 
 
+def sized(summary: DataFrame) -> DataFrame:
+    """A summary of a large table, computed now so that joins can be planned by its real size.
+
+    Spark estimates an aggregate to be about as large as its input. It would shuffle the other side of a
+    join before it learns that the summary could have been broadcast.
+    """
+    return summary if is_small(summary) else materialize(summary, "summary")
+
+
 def spread(rows: DataFrame, position: str) -> DataFrame:
     """Deal a small table's rows over the cores before costly work; a large table is returned as it is.
 

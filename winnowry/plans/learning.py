@@ -19,9 +19,8 @@ from winnowry.operators.dedup import dedup_keep_first
 from winnowry.operators.joins import lookup
 from winnowry.operators.ordered import add_surrogate_key
 from winnowry.operators.outliers import sigma_limits
-from winnowry.operators.profile import any_of, ratio_violations
-from winnowry.plans import catalog
-from winnowry.plans.assessment import assess_values, normalize
+from winnowry.operators.profile import any_of, keep_computed, ratio_violations
+from winnowry.plans.assessment import normalize
 from winnowry.plans.incremental import oldest_rows
 from winnowry.plans.proposals import product_categories
 from winnowry.session import concurrently
@@ -129,13 +128,13 @@ def _item_totals(raw: DataFrame) -> DataFrame:
     )
 
 
-def _payment_totals(raw: DataFrame, run_date: date) -> DataFrame:
-    uncapped = raw.selectExpr("*", "payment_value AS paid")
-    payments = repair.positive_amounts(assess_values(PAYMENTS, uncapped, run_date).rows, "paid")
+def _payment_totals(raw: DataFrame) -> DataFrame:
+    payments = repair.positive_amounts(raw, "payment_value")
+    outlying = sigma_limits(payments, PAYMENTS.amounts)["payment_value"].is_exceeded_by("payment_value")
     return payments.groupBy("order_id").agg(
         F.expr("count(*) AS payment_count"),
-        F.expr("sum(paid) AS paid_total"),
-        F.expr(f"bool_or(paid IS NULL OR {catalog.OUTLYING_PAYMENT.flag}) AS payments_caught"),
+        F.expr("sum(payment_value) AS paid_total"),
+        F.bool_or(F.isnull("payment_value") | outlying).alias("payments_caught"),
     )
 
 
@@ -149,7 +148,7 @@ def score_order_anomalies(spark: SparkSession, data_dir: str, run_date: date = D
     inputs = Inputs(spark, data_dir)
     with concurrently(spark) as submit:
         items = submit(_item_totals, inputs.raw(ITEMS))
-        payments = submit(_payment_totals, inputs.raw(PAYMENTS), run_date)
+        payments = submit(_payment_totals, inputs.raw(PAYMENTS))
     dated = oldest_rows(ORDERS, _valid_dates(inputs.raw(ORDERS), run_date))
     described = (
         dated.selectExpr("order_id", "datediff(delivered_at, purchased_at) AS delivery_days")
@@ -162,10 +161,10 @@ def score_order_anomalies(spark: SparkSession, data_dir: str, run_date: date = D
         )
     )
     features = list(_ORDER_FEATURES)
-    orders = materialize(described, "orders").withColumns({name: F.expr(sql) for name, sql in _ORDER_FEATURES.items()})
+    orders = materialize(described.withColumns({name: F.expr(sql) for name, sql in _ORDER_FEATURES.items()}), "orders")
 
     sound = orders.where("NOT caught_by_rule")
-    ordinary = models.Ellipsoid.fit(sound, features).measure(sound).where(f"distance <= {_ORDINARY_DISTANCE}")
+    ordinary = keep_computed(models.Ellipsoid.fit(sound, features).measure(sound), f"distance <= {_ORDINARY_DISTANCE}")
     measured = models.Ellipsoid.fit(ordinary, features).measure(orders)
     scored = measured.selectExpr("order_id", "round(distance, 4) anomaly_score", "main_feature", *described.columns[1:])
     return add_surrogate_key(scored, "anomaly_rank", ["caught_by_rule", F.desc("anomaly_score"), "order_id"])

@@ -116,7 +116,7 @@ def build_star_schema(
     checks = {}
     for name, key in _DIMENSION_KEYS.items():
         checks[f"pk_{name}"] = constraints.broken_keys(dimensions[name], key)
-        checks[f"fk_{name}"] = integrity.find_orphans(facts, dimensions[name], key)
+        checks[f"fk_{name}"] = constraints.dangling_keys(facts, dimensions[name], key)
         described = lookup(described, dimensions[name], key, "inner", like=facts)
     constraints.require(checks)
     store.commit(replace=written)

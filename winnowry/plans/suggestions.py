@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date, timedelta
 from itertools import combinations
 
@@ -20,7 +21,6 @@ from winnowry.operators.joins import union_all
 from winnowry.operators.percentiles import percentiles
 from winnowry.operators.profile import value_counts
 from winnowry.plans.catalog import severity_of
-from winnowry.session import concurrently
 from winnowry.sources.constants import constant_table
 from winnowry.sources.scratch import materialize
 from winnowry.sources.store import TableStore
@@ -30,7 +30,7 @@ from winnowry.sources.tables import Inputs
 UNCATALOGUED = "DRAFT"
 
 _MAX_ALLOWED_VALUES = 20
-_MIN_ALLOWED_SHARE = 0.01
+_COMMON_SHARE = 0.01
 
 # A range reaches this far into a column's values from either end; the rest is taken for dirt.
 _TAIL_PERCENT = 1
@@ -49,7 +49,7 @@ _SHAPE = rf"""CASE WHEN value RLIKE r'\A{DAY_SHAPE}\z' THEN r'{DAY_SHAPE}'
 
 @dataclass
 class ColumnFacts:
-    """What one column's values are like. ``frequent`` holds its commonest values with their counts."""
+    """What one column's values are like. ``common`` holds its common values with their counts."""
 
     table: str
     column: str
@@ -60,53 +60,57 @@ class ColumnFacts:
     shaped: int = 0
     low: float | None = None
     high: float | None = None
-    frequent: Sequence[tuple[str, int]] = ()
+    common: dict[str, int] = field(default_factory=dict)
 
     @property
     def name(self) -> str:
         return f"{self.table}.{self.column}"
 
+    @property
+    def min_common(self) -> int:
+        return math.ceil(_COMMON_SHARE * self.filled)
+
     def rule(self, kind: type[Expectation], issue_id: str, **fields) -> Expectation:
         return kind(name=f"{self.name}:{kind.kind}", table=self.table, column=self.column, issue_id=issue_id, **fields)
 
 
-def _top(rows: DataFrame, value: str, count: int) -> DataFrame:
-    rank = f"row_number() OVER (PARTITION BY table_name, column_name ORDER BY occurrences DESC, {value})"
-    ranked = rows.where(f"{value} IS NOT NULL").selectExpr(*_COLUMN, value, "occurrences", f"{rank} AS rank")
-    return ranked.where(f"rank <= {count}").drop("rank")
-
-
 def _describe(values: DataFrame) -> list[ColumnFacts]:
     """The facts of every column, from its distinct values. Only a few rows per column are collected."""
-    sizes = values.groupBy(*_COLUMN).agg(
-        F.sum("occurrences"), F.expr("sum(nvl2(value, occurrences, 0))"), F.count("value")
-    )
     total = F.expr("sum(occurrences) AS occurrences")
-    shapes = _top(values.groupBy(*_COLUMN, F.expr(f"{_SHAPE} AS shape")).agg(total), "shape", 1)
-    magnitude = F.coalesce(F.unix_date(parse_day("value")), parse_amount("value")).cast("double").alias("magnitude")
-    tails = {"low": _TAIL_PERCENT, "high": 100 - _TAIL_PERCENT}
-    ranges = percentiles(values.groupBy(*_COLUMN, magnitude).agg(total), _COLUMN, "magnitude", "occurrences", tails)
-    with concurrently(values.sparkSession) as submit:
-        frequent = _top(values, "value", _MAX_ALLOWED_VALUES)
-        summaries = [submit(rows.collect) for rows in (sizes, shapes, ranges, frequent)]
-    size_rows, shape_rows, range_rows, value_rows = (summary.result() for summary in summaries)
-
-    facts = {row[:2]: ColumnFacts(*row) for row in sorted(size_rows)}
-    for row in shape_rows:
-        facts[row[:2]].shape, facts[row[:2]].shaped = row[2:]
-    for row in range_rows:
-        facts[row[:2]].low, facts[row[:2]].high = row[2:]
-    for key, column in facts.items():
-        column.frequent = [row[2:] for row in value_rows if row[:2] == key]
+    shapes = values.groupBy(*_COLUMN, F.expr(f"{_SHAPE} AS shape")).agg(
+        total, F.expr("sum(nvl2(value, occurrences, 0)) AS filled"), F.expr("count(value) AS different")
+    )
+    sizes = shapes.groupBy(*_COLUMN).agg(
+        F.sum("occurrences"),
+        F.sum("filled"),
+        F.sum("different"),
+        F.expr("max(struct(nvl2(shape, filled, 0), shape)).shape"),
+        F.expr("max(nvl2(shape, filled, 0))"),
+    )
+    facts = {row[:2]: ColumnFacts(*row) for row in sorted(sizes.collect())}
+
+    def of_column(column: ColumnFacts) -> str:
+        return f"table_name = {quoted(column.table)} AND column_name = {quoted(column.column)}"
+
+    common = [f"{of_column(column)} AND occurrences >= {column.min_common}" for column in facts.values()]
+    for row in values.where("value IS NOT NULL").where(" OR ".join(common) or "false").collect():
+        facts[row["table_name"], row["column_name"]].common[row["value"]] = row["occurrences"]
+
+    if ordered := [of_column(column) for column in facts.values() if column.shape in (DAY_SHAPE, _NUMBER_SHAPE)]:
+        magnitude = F.coalesce(F.unix_date(parse_day("value")), parse_amount("value")).cast("double").alias("magnitude")
+        histogram = values.where(" OR ".join(ordered)).groupBy(*_COLUMN, magnitude).agg(total)
+        tails = {"low": _TAIL_PERCENT, "high": 100 - _TAIL_PERCENT}
+        for row in percentiles(histogram, _COLUMN, "magnitude", "occurrences", tails).collect():
+            facts[row[:2]].low, facts[row[:2]].high = row[2:]
     return list(facts.values())
 
 
 def _column_rules(facts: ColumnFacts, support: float) -> Iterator[Expectation]:
     if facts.filled >= support * facts.rows:
         yield facts.rule(expectations.NotNull, "I016" if _is_key(facts, support) else "I001")
-    common = {value: count for value, count in facts.frequent if count >= _MIN_ALLOWED_SHARE * facts.filled}
-    if common and sum(common.values()) >= support * facts.filled and not _is_key(facts, support):
-        yield facts.rule(expectations.AllowedValues, UNCATALOGUED, values=sorted(common))
+    few_values = 0 < len(facts.common) <= _MAX_ALLOWED_VALUES and not _is_key(facts, support)
+    if few_values and sum(facts.common.values()) >= support * facts.filled:
+        yield facts.rule(expectations.AllowedValues, UNCATALOGUED, values=sorted(facts.common))
     elif facts.shape and facts.shaped >= support * facts.filled:
         yield facts.rule(expectations.Format, "I009" if facts.shape == DAY_SHAPE else UNCATALOGUED, pattern=facts.shape)
         if facts.shape == DAY_SHAPE and facts.low is not None:

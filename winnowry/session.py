@@ -31,6 +31,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def parallelism(spark: SparkSession) -> int:
+    """Enough tasks to keep every core busy."""
+    return max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+
+
 @contextmanager
 def concurrently(spark: SparkSession) -> Iterator[Callable[..., Future]]:
     """Yield a ``submit(function, *args)`` whose Spark jobs overlap and keep the caller's job group.

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +14,8 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 # With a small dictionary, columns of ids give up on it early, which makes writing a third faster.
 PARQUET_OPTIONS = {"parquet.dictionary.page.size": str(32 * 1024)}
 
+_folders: dict[tuple[str, str], str] = {}
+
 
 def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
@@ -25,14 +26,16 @@ def _shared_folder(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
-@cache
-def _application_folder(spark: SparkSession, shared_folder: str) -> str:
-    return Folder(spark, shared_folder).create_temporary("winnowry")
+def _application_folder(spark: SparkSession) -> str:
+    owner = (spark.sparkContext.applicationId, _shared_folder(spark))
+    if owner not in _folders:
+        _folders[owner] = Folder(spark, owner[1]).create_temporary("winnowry")
+    return _folders[owner]
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path that all executors can reach and that lasts until the application ends."""
-    return f"{_application_folder(spark, _shared_folder(spark))}/{label}-{uuid.uuid4().hex[:12]}"
+    return f"{_application_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
