@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 EARLIEST_DAY = date(2000, 1, 1)
 
+_EPOCH = "TIMESTAMP_NTZ'1970-01-01'"
+
 # In Spark's regular expressions a digit is an ASCII digit.
 DAY_SHAPE = r"\d\d\d\d-\d\d-\d\d"
 
@@ -43,6 +45,15 @@ def run_time(run_date: date) -> Column:
     return F.expr(f"TIMESTAMP_NTZ'{run_date}'")
 
 
+def to_microseconds(time: str) -> Column:
+    """A time without zone as microseconds since 1970, whatever the session's zone."""
+    return F.expr(f"timestampdiff(MICROSECOND, {_EPOCH}, `{time}`)")
+
+
+def from_microseconds(count: str) -> Column:
+    return F.expr(f"timestampadd(MICROSECOND, `{count}`, {_EPOCH})")
+
+
 def _padded(pattern: str) -> str:
     return rf"\A[ \t\r\n]*+{pattern}[ \t\r\n]*+\z"
 

@@ -45,13 +45,8 @@ class OrderedGroups:
         ranges = rows.where(is_hot).repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
         # Range bounds come from a sample, so chunks are fixed on disk before two plans rely on them.
         chunks = materialize(ranges.withColumn("_chunk", F.spark_partition_id()), "chunks")
-        whole = rows.where(~is_hot)
-        return cls.in_chunks(whole.unionByName(chunks, allowMissingColumns=True), keys, "_chunk", order)
-
-    @classmethod
-    def in_chunks(cls, rows: DataFrame, keys: Sequence[str], chunk: str, order: Sequence[str]) -> OrderedGroups:
-        """Group rows that already come in chunks: sorted by ``chunk`` first, then by ``order``."""
-        placed = rows.withColumn("_place", F.struct(*keys, F.col(chunk).alias("_chunk"))).drop(chunk)
+        placed = rows.where(~is_hot).unionByName(chunks, allowMissingColumns=True)
+        placed = placed.withColumn("_place", F.struct(*keys, "_chunk")).drop("_chunk")
         return cls(placed, tuple(keys), tuple(order), chunked=True)
 
     @property

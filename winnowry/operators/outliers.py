@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from winnowry.functions.amounts import AMOUNT, SCALE, amount_literal, from_units, to_units
 from winnowry.operators.joins import lookup
+from winnowry.operators.profile import cells
 from winnowry.operators.skew import sized
 from winnowry.sources.scratch import materialize
 
@@ -105,6 +106,16 @@ def sigma_limits(rows: DataFrame, amounts: Sequence[str], sigmas: float = 2) ->
     return {amount: Moments.from_sums(values).limit(sigmas) for amount, values in zip(amounts, sums)}
 
 
+def sigma_outliers(rows: DataFrame, amounts: Sequence[str], keep: Sequence[str], sigmas: float = 2) -> DataFrame:
+    """Each ``amount`` strictly above its column's limit, with ``column_name``, ``keep`` and the ``upper_limit``."""
+    caps = [
+        F.when((F.col("column_name") == amount) & limit.is_exceeded_by("value"), limit.cap)
+        for amount, limit in sigma_limits(rows, amounts, sigmas).items()
+    ]
+    found = cells(rows, amounts, keep).withColumn("upper_limit", F.coalesce(*caps)).where("upper_limit IS NOT NULL")
+    return found.selectExpr("column_name", *keep, "value AS amount", "upper_limit")
+
+
 def winsorize_upper(rows: DataFrame, amount: str, limit: Limit | None = None) -> DataFrame:
     """Replace amounts above the limit, by default their own column's, with it rounded to cents."""
     limit = limit or sigma_limits(rows, [amount])[amount]

@@ -8,6 +8,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from winnowry.functions.dates import to_microseconds
 from winnowry.operators.ordered import OrderedGroups
 
 
@@ -40,16 +41,13 @@ def least_within(
     """
     reach_us = reach // timedelta(microseconds=1)
     block_us = max(2 * reach_us, 1)
-    instant = f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01', `{time}`)"
+    instant = to_microseconds(time)
 
     # At equal times the span's start sorts first and its end last, so both bounds are included.
-    bounds = rows.selectExpr("*", "explode(array(-1, 1)) AS _side").selectExpr(
-        on, "_side", f"{instant} + _side * {reach_us}L AS _at", f"struct({', '.join(rows.columns)}) AS _row"
-    )
-    points = (
-        others.where(f"`{on}` IS NOT NULL")
-        .selectExpr(on, "0 AS _side", f"{instant} AS _at", f"`{value}` AS _value")
-    )
+    sides = rows.select(on, instant.alias("_at"), F.struct("*").alias("_row"), F.expr("explode(array(-1, 1)) AS _side"))
+    bounds = sides.withColumn("_at", F.expr(f"_at + _side * {reach_us}L"))
+    keyed = others.where(F.isnotnull(on))
+    points = keyed.select(on, instant.alias("_at"), F.expr("0 AS _side"), F.col(value).alias("_value"))
     events = bounds.unionByName(points, allowMissingColumns=True)
     events = events.withColumn("_block", F.expr(f"_at - pmod(_at, {block_us}L)"))
     return (

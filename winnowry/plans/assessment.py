@@ -21,7 +21,8 @@ from winnowry.operators.outliers import Limit, sigma_limits, winsorize_upper
 from winnowry.operators.profile import is_true, sequence_violations
 from winnowry.operators.skew import spread
 from winnowry.plans import catalog
-from winnowry.shop import CATEGORY_CORRECTIONS, CUSTOMERS, ITEMS, ORDERS, PAYMENTS, Relation, Table
+from winnowry.plans.entities import normalize
+from winnowry.shop import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, Relation, Table
 
 KEPT = "kept"
 
@@ -53,13 +54,6 @@ class Assessment:
         return replace(self, rows=self.rows.withColumn("outcome", decided))
 
 
-def normalize(rows: DataFrame, table: Table) -> DataFrame:
-    """Normalize a table's free text and correct known category misspellings. This is not logged."""
-    normalized = repair.normalize_text(rows, table.free_text, table.text_has_digits)
-    has_categories = "category" in table.columns
-    return repair.remap_values(normalized, "category", CATEGORY_CORRECTIONS) if has_categories else normalized
-
-
 def assess_values(table: Table, rows: DataFrame, run_date: date) -> Assessment:
     """Apply all rules that need no other table."""
     assessment = Assessment.of(table, rows)

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from winnowry.functions.text import VALUE_CLASSES, fold_name, value_class
 from winnowry.operators.copies import find_copies
-from winnowry.operators.dedup import dedup_keep_first, keep_latest
+from winnowry.operators.dedup import keep_latest
 from winnowry.operators.joins import lookup, union_all
 from winnowry.operators.temporal import version_history
+from winnowry.plans.entities import oldest_rows
 from winnowry.plans.loading import QUARANTINE
 from winnowry.shop import CUSTOMERS, ORDERS, Table
 from winnowry.sources import deliveries
@@ -23,11 +24,6 @@ from winnowry.sources.store import TableStore, Update
 from winnowry.sources.tables import Inputs
 
 
-def oldest_rows(table: Table, rows: DataFrame) -> DataFrame:
-    """The oldest row of each non-null id."""
-    return dedup_keep_first(rows.where(f"{table.record_id} IS NOT NULL"), table.record_id, "row_pos")
-
-
 class LatestVersions:
     """``<table>_current``: one row per id, in which the last delivered record replaces all before it.
 

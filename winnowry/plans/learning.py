@@ -20,9 +20,7 @@ from winnowry.operators.joins import lookup
 from winnowry.operators.ordered import add_surrogate_key
 from winnowry.operators.outliers import sigma_limits
 from winnowry.operators.profile import any_of, keep_computed, ratio_violations
-from winnowry.plans.assessment import normalize
-from winnowry.plans.incremental import oldest_rows
-from winnowry.plans.proposals import product_categories
+from winnowry.plans.entities import normalize, oldest_rows, product_categories, with_valid_dates
 from winnowry.session import concurrently
 from winnowry.shop import CUSTOMERS, DEFAULT_RUN_DATE, ITEMS, ORDERS, PAYMENTS, PRODUCTS
 from winnowry.sources.scratch import materialize
@@ -55,10 +53,6 @@ def _customer_cities(customers: DataFrame) -> DataFrame:
     return oldest_rows(CUSTOMERS, customers).select("customer_id", fold_name("customer_city").alias("city"))
 
 
-def _valid_dates(orders: DataFrame, run_date: date) -> DataFrame:
-    return repair.nullify_out_of_sequence(repair.nullify_invalid_dates(orders, ORDERS.dates, run_date), *ORDERS.dates)
-
-
 def predict_category(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Predict each product's category from its name, to fill missing categories and question given ones."""
     products = Inputs(spark, data_dir).raw(PRODUCTS)
@@ -79,7 +73,7 @@ def predict_delivery_days(
 ) -> DataFrame:
     """Predict the days to delivery from city and season, to estimate delivery dates that are missing."""
     inputs = Inputs(spark, data_dir)
-    orders = _valid_dates(inputs.raw(ORDERS), run_date).where("purchased_at IS NOT NULL")
+    orders = with_valid_dates(inputs.raw(ORDERS), run_date).where("purchased_at IS NOT NULL")
     examples = lookup(orders, _customer_cities(inputs.raw(CUSTOMERS)), "customer_id").selectExpr(
         "row_pos",
         "order_id",
@@ -149,7 +143,7 @@ def score_order_anomalies(spark: SparkSession, data_dir: str, run_date: date = D
     with concurrently(spark) as submit:
         items = submit(_item_totals, inputs.raw(ITEMS))
         payments = submit(_payment_totals, inputs.raw(PAYMENTS))
-    dated = oldest_rows(ORDERS, _valid_dates(inputs.raw(ORDERS), run_date))
+    dated = oldest_rows(ORDERS, with_valid_dates(inputs.raw(ORDERS), run_date))
     described = (
         dated.selectExpr("order_id", "datediff(delivered_at, purchased_at) AS delivery_days")
         .join(items.result(), "order_id", "left")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from winnowry.functions.csv import BAD_QUOTING, WRONG_FIELD_COUNT
+from winnowry.functions.dates import from_microseconds, to_microseconds
 from winnowry.operators.joins import lookup, union_all
 from winnowry.operators.ordered import OrderedGroups
 from winnowry.session import concurrently
@@ -31,7 +32,7 @@ REJECTED_FILES = "rejected_files"
 QUARANTINE = "quarantine"
 
 _FILE = ["feed", "file_name"]
-_ORIGIN = {"row_pos": "BIGINT", "loaded_at": "TIMESTAMP_NTZ", "file_name": "STRING", "record_no": "BIGINT"}
+_ORIGIN = ("row_pos", "loaded_at", "file_name", "record_no")
 
 
 def unloaded(store: TableStore, records: DataFrame) -> DataFrame:
@@ -70,15 +71,14 @@ def _positioned(records: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def _raw_layout(rows: DataFrame, table: Table) -> DataFrame:
-    position, *origin = (f"CAST({name} AS {kind}) AS {name}" for name, kind in _ORIGIN.items())
-    return rows.selectExpr(position, *table.columns, *origin)
+    return rows.select("row_pos", *table.columns, "loaded_at", "file_name", "record_no")
 
 
 def load_sound_records(store: TableStore, records: DataFrame) -> Update:
     """The update that loads every sound record and quarantines every malformed one."""
     files = store.write(LOADED_FILES, _inspect_files(store, records))
     positioned = _positioned(records, files.read())
-    raw = {t.raw: _raw_layout(deliveries.sound_records(positioned, t, list(_ORIGIN)), t) for t in TABLES}
+    raw = {t.raw: _raw_layout(deliveries.sound_records(positioned, t, _ORIGIN), t) for t in TABLES}
     return Update(append={**raw, LOADED_FILES: files, QUARANTINE: deliveries.refused_records(records)})
 
 
@@ -94,13 +94,18 @@ def load_whole_files(store: TableStore, records: DataFrame, marks: Mapping[str,
     accepted = verdicts.part("accepted")
 
     folder = Folder(spark, scratch_path(spark, "csv"))
-    lay_out(_positioned(records, accepted.read()), folder.path, list(_ORIGIN))
+    # A time is much cheaper to print and to parse as a number.
+    positioned = _positioned(records, accepted.read()).withColumn("loaded_at", to_microseconds("loaded_at"))
+    lay_out(positioned, folder.path, _ORIGIN)
 
     def loaded_rows(table: Table) -> DataFrame:
         columns, feed = [*_ORIGIN, *table.columns], f"feed={table.name}"
-        if not folder.contains(feed):
-            return empty_table(spark, ", ".join(f"{column} string" for column in columns))
-        return ingest_csv(spark, f"{folder.path}/{feed}", columns, header=False, line_end="\n")
+        if folder.contains(feed):
+            rows = ingest_csv(spark, f"{folder.path}/{feed}", columns, header=False, line_end="\n")
+        else:
+            rows = empty_table(spark, ", ".join(f"{column} string" for column in columns))
+        numbers = rows.withColumns({name: F.col(name).cast("bigint") for name in ("row_pos", "loaded_at", "record_no")})
+        return numbers.withColumn("loaded_at", from_microseconds("loaded_at"))
 
     position = ["file_name", "record_no"]
     first_faults = verdicts.part("rejected").read().selectExpr("file_name", "first_malformed AS record_no")

@@ -18,8 +18,7 @@ from winnowry.operators.dedup import dedup_keep_first
 from winnowry.operators.joins import lookup
 from winnowry.operators.outliers import winsorize_upper
 from winnowry.operators.percentiles import percentiles
-from winnowry.plans.assessment import normalize
-from winnowry.plans.incremental import oldest_rows
+from winnowry.plans.entities import normalize, oldest_rows, with_valid_dates
 from winnowry.session import concurrently
 from winnowry.shop import CUSTOMERS, DEFAULT_RUN_DATE, ITEMS, ORDERS, PAYMENTS, PRODUCTS, Table
 from winnowry.sources.store import TableStore
@@ -49,8 +48,7 @@ class Sales:
 
     def orders(self) -> DataFrame:
         """Per order id, the oldest row that has a known customer, with invalid dates blanked."""
-        dated = repair.nullify_invalid_dates(self.raw[ORDERS], ORDERS.dates, self.run_date)
-        dated = repair.nullify_out_of_sequence(dated, *ORDERS.dates)
+        dated = with_valid_dates(self.raw[ORDERS], self.run_date)
         return oldest_rows(ORDERS, integrity.drop_orphans(dated, self.raw[CUSTOMERS], "customer_id"))
 
     def items(self) -> DataFrame:

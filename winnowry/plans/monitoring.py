@@ -16,7 +16,7 @@ from winnowry.operators.dedup import mark_repeats
 from winnowry.operators.joins import mark_matches, union_all
 from winnowry.operators.outliers import repeat_capping, sigma_limits, winsorize_upper
 from winnowry.operators.profile import any_of, below_bound, flagged_rows, is_true, ratio_violations, sequence_violations
-from winnowry.plans.assessment import normalize
+from winnowry.plans.entities import normalize
 from winnowry.session import concurrently
 from winnowry.shop import CUSTOMERS, DEFAULT_RUN_DATE, ITEMS, MAY_BE_ZERO, ORDERS, PAYMENTS, PRODUCTS, RELATIONS, Table
 from winnowry.sources.constants import constant_table

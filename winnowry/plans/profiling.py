@@ -5,14 +5,13 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from winnowry.functions import dates
 from winnowry.functions.text import NAME_ALPHABET, PRODUCT_ALPHABET
-from winnowry.operators import dedup, integrity, profile
+from winnowry.operators import dedup, integrity, outliers, profile
 from winnowry.operators.joins import union_all
-from winnowry.operators.outliers import sigma_limits
 from winnowry.operators.profile import Check
 from winnowry.operators.repair import keep_text, promote_typed
 from winnowry.session import concurrently
@@ -44,7 +43,7 @@ def _parsed(table: Table, rows: DataFrame) -> DataFrame:
     return promote_typed(keep_text(rows, table.amounts + table.dates), table.amounts, table.dates)
 
 
-def _check(column: str, name: str, broken) -> Check:
+def _check(column: str, name: str, broken: Column | str) -> Check:
     """A check on a typed column of :func:`_parsed` rows, which reports the original text."""
     return Check(column, name, F.expr(broken) if isinstance(broken, str) else broken, F.expr(f"{column}_text"))
 
@@ -69,7 +68,8 @@ def _row_checks(table: Table, parsed: DataFrame, run_date: date) -> list[Check]:
         if column == "freight_value":
             too_high = _excessive_freight("too_high")
         else:
-            too_high = _check(column, "too_high", sigma_limits(parsed, [column])[column].is_exceeded_by(column))
+            limit = outliers.sigma_limits(parsed, [column])[column]
+            too_high = _check(column, "too_high", limit.is_exceeded_by(column))
         checks += [_unreadable(column), _too_low(column, "too_low"), too_high]
     for column in table.dates:
         unparsed, shaped = F.isnull(column), dates.is_day_shaped(f"{column}_text")
@@ -203,21 +203,11 @@ def amount_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sigma_outliers(spark: SparkSession, data_dir: str, sigmas: float = 2) -> DataFrame:
     """List the amounts more than two sample standard deviations above the mean of their column."""
-
-    def outliers(table: Table, rows: DataFrame) -> DataFrame:
-        amounts = promote_typed(rows, table.amounts)
-        limits = sigma_limits(amounts, table.amounts, sigmas)
-        caps = [
-            F.when(F.expr(f"column_name = '{column}'") & limit.is_exceeded_by("value"), limit.cap)
-            for column, limit in limits.items()
-        ]
-        cells = profile.cells(amounts, table.amounts, ["row_pos", "order_id"])
-        return cells.withColumn("upper_limit", F.coalesce(*caps)).where("upper_limit IS NOT NULL")
-
+    raw = Inputs(spark, data_dir).raw_tables([ITEMS, PAYMENTS])
+    keep = ["row_pos", "order_id"]
     with concurrently(spark) as submit:
-        found = [submit(outliers, *table) for table in Inputs(spark, data_dir).raw_tables([ITEMS, PAYMENTS]).items()]
-    listed = union_all(rows.result() for rows in found)
-    return listed.selectExpr("column_name", "row_pos", "order_id", "value AS amount", "upper_limit")
+        found = [submit(outliers.sigma_outliers, _parsed(t, rows), t.amounts, keep, sigmas) for t, rows in raw.items()]
+    return union_all(rows.result() for rows in found)
 
 
 def bad_date_formats(spark: SparkSession, data_dir: str) -> DataFrame:

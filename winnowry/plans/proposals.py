@@ -12,20 +12,13 @@ from winnowry.operators.outliers import winsorize_by_group
 from winnowry.operators.percentiles import percentiles
 from winnowry.operators.repair import positive_amounts
 from winnowry.operators.similarity import cluster_by_edits
-from winnowry.plans.assessment import normalize
-from winnowry.plans.incremental import oldest_rows
+from winnowry.plans.entities import oldest_rows, product_categories
 from winnowry.shop import CUSTOMERS, ITEMS, PRODUCTS
 from winnowry.sources.scratch import materialize
 from winnowry.sources.store import TableStore
 from winnowry.sources.tables import Inputs
 
 
-def product_categories(products: DataFrame) -> DataFrame:
-    """Each product's normalized ``category``, from its oldest row; null if it has none."""
-    normalized = normalize(oldest_rows(PRODUCTS, products), PRODUCTS)
-    return normalized.selectExpr("product_id", "nullif(category, '') AS category")
-
-
 def winsorize_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cap outlying prices within each category, so that one global limit does not flatten dear categories.
 

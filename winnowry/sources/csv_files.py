@@ -8,13 +8,16 @@ written by :func:`lay_out`, go through :func:`ingest_csv`.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from winnowry.operators.joins import lookup
-from winnowry.operators.ordered import OrderedGroups
 from winnowry.sources.scratch import materialize
 
 MAX_RECORD_BYTES = 64 * 2**20
@@ -48,53 +51,95 @@ def lay_out(records: DataFrame, path: str, leading: Sequence[str]) -> None:
     Each record is preceded by the ``leading`` columns, which must not be null. They let a record keep
     its origin, so every task can write its own file however large or small the deliveries were.
     """
-    fields = [F.expr(f"""concat('"', replace(CAST(`{name}` AS STRING), '"', '""'), '"')""") for name in leading]
+    types = dict(records.dtypes)
+    fields = [
+        F.expr(f"""concat('"', replace(`{name}`, '"', '""'), '"')""") if types[name] == "string" else name
+        for name in leading
+    ]
     records.select("feed", F.concat_ws(",", *fields, "record_text")).write.partitionBy("feed").text(path)
 
 
 def split_records(spark: SparkSession, path: str, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
     """Cut the CSV files in a folder into ``file_name``, ``record_no``, ``arrived_at`` and ``record_text``.
 
-    A line starts a record if an even number of quotes precedes it in its file. Both that count and
-    the record's number are running sums, so each file split only needs a carry from the splits
-    before it. The header is record 0, and a file arrived when it was last modified.
+    A line starts a record if an even number of quotes precedes it in its file. A task cannot know that
+    for its split, so it numbers the records for both cases, and a carry over the splits picks one. Only
+    the lines of multi-line records are shuffled. The header is record 0, and a file arrived when it was
+    last modified.
 
     An unclosed quote runs on to the next stray quote or the end of the file. If that is further than
     ``max_record_bytes``, the record's first line stands for it, and is reported as badly quoted.
     """
-    lines = spark.read.text(path, lineSep="\n", pathGlobFilter="*.{csv,csv.*}").selectExpr(
-        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
-        "CAST(_metadata.file_modification_time AS TIMESTAMP_NTZ) AS arrived_at",
-        "_metadata.file_block_start AS split",
-        "monotonically_increasing_id() AS line_id",
+    text = spark.read.text(path, lineSep="\n", pathGlobFilter="*.{csv,csv.*}").selectExpr(
         "value AS line",
-        """octet_length(value) - octet_length(replace(value, '"')) AS quotes""",
+        "_metadata.file_name AS file",
+        "_metadata.file_block_start AS split",
+        "unix_micros(_metadata.file_modification_time) AS modified",
     )
-    numbered = (
-        OrderedGroups.in_chunks(lines.withColumn("chunk", F.col("split")), ["file_name"], "chunk", ["line_id"])
-        .with_running_sum("quotes_so_far", "quotes")
-        .transform(lambda rows: rows.withColumn("starts", F.expr("1 - (quotes_so_far - quotes) % 2")))
-        .with_running_sum("records_so_far", "starts")
-        .rows.selectExpr(
-            "file_name",
-            "records_so_far - 1 AS record_no",
-            "arrived_at",
-            "struct(split, line_id, line) AS piece",
-            "starts = 1 AS is_first",
-            "starts = 1 AND quotes % 2 = 0 AS is_whole",
-        )
+    lines = materialize(_count_quotes(text), "lines")
+    pieces = lookup(lines, materialize(_carries(lines), "carries"), ["file", "split"], "inner").selectExpr(
+        "file_name",
+        "first_record + IF(outside = 0, even_lines, odd_lines) AS record_no",
+        "arrived_at",
+        "line",
+        "struct(split, even_lines + odd_lines AS line_no, line) AS piece",
+        "parity = outside AS is_first",
+        "parity = outside AND flips = 0 AS is_whole",
     )
-    pieces = materialize(numbered, "lines")
 
     record = ["file_name", "record_no", "arrived_at"]
-    partial = pieces.where("NOT is_whole")
+    partial = materialize(pieces.where("NOT is_whole").drop("line"), "pieces")
     sizes = partial.groupBy(*record).agg(F.expr("sum(octet_length(piece.line) + 1) AS size"))
     joined = (
         lookup(partial, sizes.where(f"size > {max_record_bytes}"), record)
         .where("size IS NULL OR is_first")
         .groupBy(*record)
-        .agg(F.expr(r"array_join(sort_array(collect_list(piece)).line, '\n') AS record_text"))
+        .agg(F.expr(r"array_join(sort_array(collect_list(piece)).line, '\n') AS line"))
+    )
+    records = pieces.where("is_whole").select(*record, "line").unionByName(materialize(joined, "joined"))
+    return records.selectExpr(*record, r"IF(endswith(line, '\r'), left(line, length(line) - 1), line) AS record_text")
+
+
+def _count_quotes(lines: DataFrame) -> DataFrame:
+    """Add whether a line ``flips`` between inside and outside quotes, and counts that run through its task.
+
+    ``parity`` is that of the quotes before the line. ``even_lines`` and ``odd_lines`` count the lines
+    of each parity up to and including it.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = flipped = odd = 0
+        for batch in batches:
+            flips = pc.count_substring(batch["line"], '"').to_numpy().astype(np.int64) % 2
+            parity = (flipped + np.cumsum(flips) - flips) % 2
+            odd_lines = odd + np.cumsum(parity)
+            even_lines = seen + np.arange(1, len(flips) + 1) - odd_lines
+            seen, flipped, odd = seen + len(flips), flipped + flips.sum(), odd + parity.sum()
+            yield pa.record_batch([*batch.columns, flips, parity, even_lines, odd_lines], names)
+
+    added = ["flips", "parity", "even_lines", "odd_lines"]
+    names = lines.columns + added
+    return lines.mapInArrow(count, StructType([*lines.schema, *(StructField(name, LongType()) for name in added)]))
+
+
+def _carries(lines: DataFrame) -> DataFrame:
+    """Per split, which ``parity`` means ``outside`` quotes, and what turns a count of such lines into a record number.
+
+    The windows run over one row per split of a file.
+    """
+    splits = lines.groupBy("file", "split").agg(
+        F.expr("min(modified) AS modified"),
+        F.expr("sum(flips) AS flips"),
+        F.expr("min_by(parity, even_lines + odd_lines) AS first_parity"),
+        F.expr("array(sum(1 - parity), sum(parity)) AS own"),
+        F.expr("array(max(even_lines), max(odd_lines)) AS counted"),
+    )
+    so_far = "OVER (PARTITION BY file ORDER BY split)"
+    return splits.selectExpr("*", f"int((first_parity + sum(flips) {so_far} - flips) % 2) AS outside").selectExpr(
+        "file",
+        "split",
+        "outside",
+        f"sum(own[outside]) {so_far} - counted[outside] - 1 AS first_record",
+        "url_decode(replace(file, '+', '%2B')) AS file_name",
+        "CAST(timestamp_micros(modified) AS TIMESTAMP_NTZ) AS arrived_at",
     )
-    records = pieces.where("is_whole").selectExpr(*record, "piece.line AS record_text").unionByName(joined)
-    without_return = r"IF(endswith(record_text, '\r'), left(record_text, length(record_text) - 1), record_text)"
-    return records.withColumn("record_text", F.expr(without_return))

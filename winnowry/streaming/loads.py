@@ -12,7 +12,8 @@ from winnowry.operators.dedup import dedup_keep_first
 from winnowry.operators.ordered import add_unique_id
 from winnowry.operators.outliers import Limit, sigma_limits, winsorize_upper
 from winnowry.plans import loading, trail
-from winnowry.plans.assessment import KEPT, Assessment, normalize, require_parent
+from winnowry.plans.assessment import KEPT, Assessment, require_parent
+from winnowry.plans.entities import normalize
 from winnowry.plans.incremental import LatestVersions
 from winnowry.shop import CUSTOMERS, DEFAULT_RUN_DATE, ITEM_ORDER, ITEM_PRODUCT, ITEMS, ORDERS, PRODUCTS
 from winnowry.sources.deliveries import read_deliveries
