@@ -46,6 +46,11 @@ def test_a_key_with_half_the_rows_is_spread_over_all_tasks(spark, at_scale):
     assert max(sizes) < 1.5 * 20_000 / 8
 
 
+def test_rows_are_only_partitioned_by_a_key_that_is_not_hot(children, at_scale):
+    assert skew.clustered(children, "key") is children
+    assert skew.clustered(children, "pos").rdd.getNumPartitions() == 8
+
+
 def test_the_oldest_row_survives_whole(table):
     versions = [(9, "a", "later"), (2, "a", None), (5, None, "x"), (7, None, "y")]
     rows = table(versions, "pos bigint, key string, v string")

@@ -55,6 +55,15 @@ def test_appending_other_columns_is_refused(spark, store):
         store.commit(append={"a": spark.range(1).toDF("other")})
 
 
+def test_compaction_merges_small_appends_and_leaves_a_large_folder_alone(spark, store):
+    for start, end in [(0, 50_000), (50_000, 50_001), (50_001, 50_002), (50_002, 50_003)]:
+        store.commit(append={"a": spark.range(start, end)})
+    large = store.files("a").folders[0]
+    store.compact(max_folders=3)
+    assert len(store.files("a").folders) == 2 and store.files("a").folders[0] == large
+    assert rows_of(store.read("a"), "count(*)", "count(DISTINCT id)") == [(50_003, 50_003)]
+
+
 def test_a_split_has_an_empty_part_for_an_unused_label(spark, store):
     parts = store.write_split("numbers", spark.range(4), F.expr("IF(id < 3, 'low', 'high')"))
     store.commit(replace={"low": parts.part("low"), "none": parts.part("middle")})

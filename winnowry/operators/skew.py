@@ -1,8 +1,9 @@
-"""Finding the keys that would overload one task."""
+"""How large and how skewed rows are, and partitioning them accordingly."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ _MIN_SIGHTINGS = 16
 _BYTES_PER_TASK = 2**19
 _RUN_BITS = 9
 
+_probed: WeakKeyDictionary[DataFrame, dict] = WeakKeyDictionary()
+
 
 def input_bytes(rows: DataFrame) -> int:
     """The stored size of the largest table that the rows are computed from."""
@@ -77,8 +80,15 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
     """The share of rows, by :func:`key_hash`, of each key that would fill half a shuffle partition.
 
     Shares come from a sample of the key columns. They add up to one, so there are at most twice as
-    many hot keys as partitions.
+    many hot keys as partitions. They are remembered for as long as the frame lives.
     """
+    known = _probed.setdefault(rows, {})
+    if tuple(keys) not in known:
+        known[tuple(keys)] = _sample_shares(rows, keys)
+    return known[tuple(keys)]
+
+
+def _sample_shares(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
     partitions = shuffle_partitions(rows.sparkSession)
     sample_bytes = _SAMPLE_BYTES + partitions * _SAMPLE_BYTES_PER_PARTITION
     counts = (
@@ -94,3 +104,12 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
     total = sightings.pop(None, 0)
     threshold = max(total / (2 * partitions), _MIN_SIGHTINGS)
     return {key: count / total for key, count in sightings.items() if count >= threshold}
+
+
+def clustered(rows: DataFrame, key: str, like: DataFrame | None = None) -> DataFrame:
+    """Partition by ``key``, so that all later steps that group or join by it and more share one shuffle.
+
+    If a key is hot the rows stay as they are, and each of those steps aggregates or salts for itself.
+    """
+    sampled = rows if like is None else like
+    return rows.repartition(key) if is_small(sampled) or not hot_keys(sampled, [key]) else rows

@@ -5,10 +5,13 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from winnowry.operators import repair
 from winnowry.operators.dedup import dedup_keep_first
-from winnowry.shop import CATEGORY_CORRECTIONS, ORDERS, PRODUCTS, Table
+from winnowry.operators.outliers import Limit, winsorize_upper
+from winnowry.operators.skew import clustered
+from winnowry.shop import CATEGORY_CORRECTIONS, ITEMS, ORDERS, PRODUCTS, Table
 
 
 def oldest_rows(table: Table, rows: DataFrame) -> DataFrame:
@@ -32,3 +35,20 @@ def product_categories(products: DataFrame) -> DataFrame:
 def with_valid_dates(orders: DataFrame, run_date: date) -> DataFrame:
     """Orders with their dates typed, and null where they are invalid or delivery precedes purchase."""
     return repair.nullify_out_of_sequence(repair.nullify_invalid_dates(orders, ORDERS.dates, run_date), *ORDERS.dates)
+
+
+def with_repaired_amounts(items: DataFrame, price_limit: Limit) -> DataFrame:
+    """Items with their amounts typed, bad prices blanked, outlying ones capped, and freight held to twice the price."""
+    priced = repair.nullify_non_positive(repair.promote_typed(items, ITEMS.amounts), "price")
+    return repair.cap_by_ratio(winsorize_upper(priced, "price", price_limit), "freight_value", "price")
+
+
+def distinct_items(items: DataFrame) -> DataFrame:
+    """The oldest item per order and product, with its amounts typed and null where unusable. Nothing is capped.
+
+    Where no order is hot the result is partitioned by order, so that summing it up needs no second shuffle.
+    """
+    ordered = clustered(items.where("order_id IS NOT NULL"), "order_id")
+    priced = repair.nullify_non_positive(repair.promote_typed(ordered, ITEMS.amounts), "price")
+    usable = priced.withColumn("freight_value", F.expr("IF(freight_value >= 0, freight_value, NULL)"))
+    return dedup_keep_first(usable, ITEMS.key, "row_pos")

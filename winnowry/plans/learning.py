@@ -20,7 +20,7 @@ from winnowry.operators.joins import lookup
 from winnowry.operators.ordered import add_surrogate_key
 from winnowry.operators.outliers import sigma_limits
 from winnowry.operators.profile import any_of, keep_computed, ratio_violations
-from winnowry.plans.entities import normalize, oldest_rows, product_categories, with_valid_dates
+from winnowry.plans.entities import distinct_items, normalize, oldest_rows, product_categories, with_valid_dates
 from winnowry.session import concurrently
 from winnowry.shop import CUSTOMERS, DEFAULT_RUN_DATE, ITEMS, ORDERS, PAYMENTS, PRODUCTS
 from winnowry.sources.scratch import materialize
@@ -112,13 +112,12 @@ def predict_freight(spark: SparkSession, data_dir: str, output_dir: str | None =
 def _item_totals(raw: DataFrame) -> DataFrame:
     items = repair.nullify_non_positive(repair.promote_typed(raw, ITEMS.amounts), "price")
     outlying = [limit.is_exceeded_by(column) for column, limit in sigma_limits(items, ITEMS.amounts).items()]
-    unusable = F.expr("price IS NULL OR freight_value IS NULL OR freight_value < 0")
-    marked = items.withColumn("caught", any_of([unusable, ratio_violations("freight_value", "price"), *outlying]))
-    return dedup_keep_first(marked, ITEMS.key, "row_pos").groupBy("order_id").agg(
+    unusable = F.expr("price IS NULL OR freight_value IS NULL")
+    return distinct_items(raw).groupBy("order_id").agg(
         F.expr("count(*) AS item_count"),
         F.expr("sum(price) AS price_total"),
-        F.expr("sum(IF(freight_value >= 0, freight_value, NULL)) AS freight_total"),
-        F.expr("bool_or(caught) AS items_caught"),
+        F.expr("sum(freight_value) AS freight_total"),
+        F.bool_or(any_of([unusable, ratio_violations("freight_value", "price"), *outlying])).alias("items_caught"),
     )
 
 

@@ -16,10 +16,10 @@ from winnowry.functions.dates import EARLIEST_DAY
 from winnowry.operators import constraints, integrity, repair
 from winnowry.operators.dedup import dedup_keep_first
 from winnowry.operators.joins import lookup
-from winnowry.operators.outliers import winsorize_upper
+from winnowry.operators.outliers import sigma_limits
 from winnowry.operators.percentiles import percentiles
-from winnowry.plans.entities import normalize, oldest_rows, with_valid_dates
-from winnowry.session import concurrently
+from winnowry.operators.skew import clustered
+from winnowry.plans.entities import normalize, oldest_rows, with_repaired_amounts, with_valid_dates
 from winnowry.shop import CUSTOMERS, DEFAULT_RUN_DATE, ITEMS, ORDERS, PAYMENTS, PRODUCTS, Table
 from winnowry.sources.store import TableStore
 from winnowry.sources.tables import Inputs
@@ -41,6 +41,7 @@ class Sales:
         self.inputs = Inputs(spark, data_dir)
         self.raw = self.inputs.raw_tables([CUSTOMERS, PRODUCTS, ORDERS, ITEMS])
         self.run_date = run_date
+        self._ordered_items = self.raw[ITEMS].where("order_id IS NOT NULL")
 
     def members(self, table: Table) -> DataFrame:
         """The oldest row of each customer or product, with its text normalized."""
@@ -51,16 +52,23 @@ class Sales:
         dated = with_valid_dates(self.raw[ORDERS], self.run_date)
         return oldest_rows(ORDERS, integrity.drop_orphans(dated, self.raw[CUSTOMERS], "customer_id"))
 
-    def items(self) -> DataFrame:
-        """Per order and known product, the oldest item, with its amounts repaired."""
-        priced = winsorize_upper(repair.positive_amounts(self.raw[ITEMS], "price"), "price")
-        repaired = repair.cap_by_ratio(repair.promote_typed(priced, ITEMS.amounts), "freight_value", "price")
-        known = integrity.drop_orphans(repaired, self.raw[PRODUCTS], "product_id")
-        return dedup_keep_first(known, ITEMS.key, "row_pos").select(*ITEMS.columns)
+    def items(self, products: DataFrame | None = None) -> DataFrame:
+        """Per order and known product, the oldest item, with its amounts repaired.
 
-    def items_with(self, orders: DataFrame) -> DataFrame:
-        """The clean items, with the columns of their row in ``orders``."""
-        return lookup(self.items(), orders, "order_id", "inner", like=self.raw[ITEMS])
+        Given one row per product, the items also get that row's columns.
+        """
+        limit = sigma_limits(repair.positive_amounts(self.raw[ITEMS], "price"), ["price"])["price"]
+        if products is None:
+            known = integrity.drop_orphans(self._ordered_items, self.raw[PRODUCTS], "product_id")
+        else:
+            known = lookup(self._ordered_items, products, "product_id", "inner")
+        repaired = with_repaired_amounts(clustered(known, "order_id", like=self._ordered_items), limit)
+        key = ITEMS.key if products is None else ["order_id", *products.columns]
+        return dedup_keep_first(repaired, key, "row_pos").select(*key, *ITEMS.amounts)
+
+    def with_orders(self, items: DataFrame, orders: DataFrame) -> DataFrame:
+        """Those of :meth:`items` that have a row in ``orders``, with its columns."""
+        return lookup(items, orders, "order_id", "inner", like=self._ordered_items)
 
     def orders_with_items(self) -> DataFrame:
         """The clean orders."""
@@ -98,14 +106,11 @@ def build_star_schema(
         "dim_product": sales.members(PRODUCTS).selectExpr("row_pos AS product_key", *PRODUCTS.columns),
         "dim_date": _calendar(spark, run_date),
     }
-    with concurrently(spark) as submit:
-        items = submit(sales.items)
-        written = store.write_all(dimensions)
+    written = store.write_all(dimensions)
     dimensions = {name: files.read() for name, files in written.items()}
 
     orders = lookup(sales.orders(), dimensions["dim_customer"], "customer_id", "inner", like=sales.raw[ORDERS])
-    sold = lookup(items.result(), dimensions["dim_product"], "product_id", "inner", like=sales.raw[ITEMS])
-    sold = lookup(sold, orders, "order_id", "inner", like=sales.raw[ITEMS])
+    sold = sales.with_orders(sales.items(dimensions["dim_product"].select("product_id", "product_key")), orders)
     written[FACTS] = store.write(
         FACTS, sold.selectExpr("order_id", "customer_key", "product_key", _date_key("purchased_at"), *ITEMS.amounts)
     )
@@ -148,7 +153,7 @@ def top_products(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RU
     """Rank the best-selling products of each month by revenue. Ties go to the lower product id."""
     sales = Sales(spark, data_dir, run_date)
     months = sales.orders().selectExpr("order_id", "trunc(purchased_at, 'month') AS purchase_month")
-    sold = sales.items_with(months).where("price IS NOT NULL AND purchase_month IS NOT NULL")
+    sold = sales.with_orders(sales.items(), months).where("price IS NOT NULL AND purchase_month IS NOT NULL")
     totals = sold.groupBy("purchase_month", "product_id").agg(
         F.expr("sum(price) AS revenue"), F.expr("count(*) AS item_count")
     )
@@ -161,8 +166,8 @@ def category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report items, orders and revenue per normalized product category."""
     sales = Sales(spark, data_dir)
     categories = sales.members(PRODUCTS).select("product_id", "category")
-    sold = sales.items_with(sales.orders().select("order_id"))
-    return lookup(sold, categories, "product_id", "inner", like=sales.raw[ITEMS]).groupBy("category").agg(
+    sold = sales.with_orders(sales.items(categories), sales.orders().select("order_id"))
+    return sold.groupBy("category").agg(
         F.expr("count(*) AS item_count"),
         F.expr("count(DISTINCT order_id) AS order_count"),
         F.expr("sum(price) AS revenue"),

@@ -9,33 +9,30 @@ from pyspark.sql import functions as F
 
 from winnowry.functions.amounts import TOTAL
 from winnowry.operators import repair
-from winnowry.operators.dedup import dedup_keep_first, duplicate_keys
-from winnowry.operators.joins import union_all
+from winnowry.operators.dedup import duplicate_keys
+from winnowry.plans.entities import distinct_items
 from winnowry.shop import ITEMS, ORDERS, PAYMENTS, Table
 from winnowry.sources.tables import Inputs
 
 
 def _balances(raw: Mapping[Table, DataFrame]) -> DataFrame:
     """Per order id, the usable amounts ``due`` and ``paid``, and whether it has items, payments or unusable amounts."""
-    items = repair.nullify_non_positive(repair.promote_typed(raw[ITEMS], ITEMS.amounts), "price")
-    items = items.withColumn("freight", F.expr("IF(freight_value >= 0, freight_value, NULL)"))
-    payments = repair.positive_amounts(raw[PAYMENTS], "payment_value")
-    # One aggregation over all three tables does the work of two joins.
-    entries = union_all(
-        [
-            raw[ORDERS].selectExpr("order_id", "true AS is_order"),
-            dedup_keep_first(items, ITEMS.key, "row_pos").selectExpr(
-                "order_id", "true AS has_items", "price", "freight", "price IS NULL OR freight IS NULL AS unusable"
-            ),
-            payments.selectExpr("order_id", "true AS has_payments", "payment_value", "payment_value IS NULL unusable"),
-        ]
+    costs = distinct_items(raw[ITEMS]).groupBy("order_id").agg(
+        F.expr("coalesce(sum(price), 0) + coalesce(sum(freight_value), 0) AS due"),
+        F.expr("bool_or(price IS NULL OR freight_value IS NULL) AS unusable_cost"),
     )
-    orders = entries.where("order_id IS NOT NULL").groupBy("order_id").agg(
-        F.expr(f"CAST(coalesce(sum(price), 0) + coalesce(sum(freight), 0) AS {TOTAL}) AS due"),
-        F.expr(f"CAST(coalesce(sum(payment_value), 0) AS {TOTAL}) AS paid"),
-        *[F.expr(f"count_if({flag}) > 0 AS {flag}") for flag in ("is_order", "has_items", "has_payments", "unusable")],
+    receipts = repair.positive_amounts(raw[PAYMENTS], "payment_value").groupBy("order_id").agg(
+        F.expr("sum(payment_value) AS paid"), F.expr("bool_or(payment_value IS NULL) AS unusable_payment")
+    )
+    orders = raw[ORDERS].select("order_id").dropna().distinct()
+    return orders.join(costs, "order_id", "left").join(receipts, "order_id", "left").selectExpr(
+        "order_id",
+        f"CAST(coalesce(due, 0) AS {TOTAL}) AS due",
+        f"CAST(coalesce(paid, 0) AS {TOTAL}) AS paid",
+        "unusable_cost IS NOT NULL AS has_items",
+        "unusable_payment IS NOT NULL AS has_payments",
+        "(unusable_cost OR unusable_payment) IS TRUE AS unusable",
     )
-    return orders.where("is_order")
 
 
 def reconcile_payments(spark: SparkSession, data_dir: str, tolerance: float = 0.01) -> DataFrame:

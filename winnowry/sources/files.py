@@ -21,6 +21,10 @@ class Folder:
     def contains(self, name: str) -> bool:
         return self._system.exists(self._resolve(name))
 
+    def size(self, name: str) -> int:
+        """The bytes in a file, or in all files under a folder."""
+        return self._system.getContentSummary(self._resolve(name)).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._resolve(name))
         try:

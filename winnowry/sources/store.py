@@ -178,6 +178,23 @@ class TableStore:
         self.folder.create_text(self._manifest(self.version + 1), json.dumps(manifest))
         self.version, self._tables, self.marks = self.version + 1, tables, manifest["marks"]
 
+    def compact(self, max_folders: int = 64) -> None:
+        """Merge the newest folders of each table that appends have split into more than ``max_folders``.
+
+        Older folders that outweigh all that follow them are left alone, so a row is rewritten only a
+        logarithmic number of times however long the appends go on.
+        """
+        compacted = {}
+        for name in self.names():
+            files = self.files(name)
+            if len(files.folders) > max_folders:
+                sizes = [self.folder.size(self.relative(folder)) for folder in files.folders]
+                cut = next((index for index, size in enumerate(sizes) if size <= sum(sizes[index + 1 :])), 0)
+                merged = self.write(name, Written(self.spark, files.folders[cut:], files.schema).read())
+                compacted[name] = Written(self.spark, files.folders[:cut] + merged.folders, files.schema)
+        if compacted:
+            self.commit(replace=compacted)
+
     def create_missing(self, tables: Changes) -> None:
         """Give tables their first content. Those that already exist are left as they are."""
         if missing := {name: rows for name, rows in tables.items() if name not in self}:

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from winnowry.operators import audit, repair
 from winnowry.operators.dedup import dedup_keep_first
 from winnowry.operators.ordered import add_unique_id
-from winnowry.operators.outliers import Limit, sigma_limits, winsorize_upper
+from winnowry.operators.outliers import Limit, sigma_limits
 from winnowry.plans import loading, trail
 from winnowry.plans.assessment import KEPT, Assessment, require_parent
-from winnowry.plans.entities import normalize
+from winnowry.plans.entities import normalize, with_repaired_amounts
 from winnowry.plans.incremental import LatestVersions
 from winnowry.shop import CUSTOMERS, DEFAULT_RUN_DATE, ITEM_ORDER, ITEM_PRODUCT, ITEMS, ORDERS, PRODUCTS
 from winnowry.sources.deliveries import read_deliveries
@@ -99,8 +99,7 @@ class ItemRouter(StreamJob):
         self.run_date = run_date
 
     def plan(self, items: DataFrame) -> DataFrame:
-        priced = repair.nullify_non_positive(repair.promote_typed(items, ITEMS.amounts), "price")
-        return repair.cap_by_ratio(winsorize_upper(priced, "price", self.limit), "freight_value", "price")
+        return with_repaired_amounts(items, self.limit)
 
     def apply(self, batch: DataFrame) -> Update:
         items = Assessment.of(ITEMS, batch)

@@ -48,6 +48,7 @@ class StreamJob(ABC):
         if number > self.store.marks.get(mark, -1):
             update = self.apply(batch)
             self.store.commit(update.replace, update.append, marks={mark: number})
+            self.store.compact()
         elif self.state_partitions:
             # Spark only saves the state of a batch that has been computed.
             batch.write.format("noop").mode("append").save()
