@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from winnowry.functions.text import fold_accents, fold_name
 from winnowry.operators import models, repair
-from winnowry.operators.dedup import dedup_keep_first
 from winnowry.operators.joins import lookup
 from winnowry.operators.ordered import add_surrogate_key
 from winnowry.operators.outliers import sigma_limits

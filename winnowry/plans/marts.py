@@ -16,7 +16,7 @@ from winnowry.functions.dates import EARLIEST_DAY
 from winnowry.operators import constraints, integrity, repair
 from winnowry.operators.dedup import dedup_keep_first
 from winnowry.operators.joins import lookup
-from winnowry.operators.outliers import sigma_limits
+from winnowry.operators.outliers import sigma_limits, winsorize_upper
 from winnowry.operators.percentiles import percentiles
 from winnowry.operators.skew import clustered
 from winnowry.plans.entities import normalize, oldest_rows, with_repaired_amounts, with_valid_dates
