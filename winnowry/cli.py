@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Sequence
 from datetime import date
 from pathlib import Path
@@ -44,6 +45,8 @@ def _run(parser: argparse.ArgumentParser, arguments: argparse.Namespace) -> None
     defaults = {"output_dir": arguments.output, "run_date": date.today()}
     options = {name: value for name, value in {**defaults, **given}.items() if name in parameters}
 
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("winnowry").setLevel(logging.INFO)
     spark = build_session()
     result = job(spark, arguments.input, **options)
     TableStore(spark, arguments.output).save(f"{arguments.job}_result", result).show(truncate=40)

@@ -70,10 +70,14 @@ def fold_accents(text: Column | str) -> Column:
     return F.lower(F.translate(unmarked, letters, _base_letters(letters)))
 
 
-def loose_id(text: Column | str) -> Column:
+def loose_id(text: str) -> Column:
     """An id without outer spaces and with ASCII letters in upper case; null if nothing is left."""
-    upper = F.translate(F.trim(text), string.ascii_lowercase, string.ascii_uppercase)
-    return F.nullif(upper, F.lit(""))
+    # Few ids have a lower-case letter, and looking for one is cheaper than translating.
+    return F.expr(
+        f"""CASE WHEN `{text}` RLIKE '[a-z]'
+                 THEN translate(trim(`{text}`), '{string.ascii_lowercase}', '{string.ascii_uppercase}')
+                 WHEN trim(`{text}`) <> '' THEN trim(`{text}`) END"""
+    )
 
 
 def is_blank(text: str) -> Column:

@@ -48,7 +48,7 @@ def _local_leaders(edges: DataFrame, seed: int) -> DataFrame:
     """For each ``node`` in a run of edges, the ``leader`` of lowest hash that those edges connect it to."""
 
     # Being local, this function is sent to the executors whole, so they need not have the package.
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while graph := list(islice(batches, _BATCHES_PER_GRAPH)):
             a, b, rank_a, rank_b = (column.to_numpy() for column in pa.Table.from_batches(graph).columns)
             _, first, ends = np.unique(np.concatenate([rank_a, rank_b]), return_index=True, return_inverse=True)
@@ -63,4 +63,4 @@ def _local_leaders(edges: DataFrame, seed: int) -> DataFrame:
 
     # With a fixed seed, no two bigints have the same hash.
     ranked = edges.selectExpr("a", "b", f"xxhash64({seed}, a) AS rank_a", f"xxhash64({seed}, b) AS rank_b")
-    return ranked.mapInArrow(contract, "node bigint, leader bigint")
+    return ranked.mapInArrow(find_leaders, "node bigint, leader bigint")

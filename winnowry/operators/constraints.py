@@ -43,7 +43,7 @@ def check_foreign_key(child: DataFrame, parent: DataFrame, on: str) -> DataFrame
 
 
 def dangling_keys(child: DataFrame, parent: DataFrame, on: str) -> DataFrame:
-    """The references, null included, that match no parent. Cheaper than finding the rows that hold them."""
+    """The child ids, null included, that match no parent. Cheaper than finding the rows that hold them."""
     return child.select(on).distinct().join(parent.select(on).distinct(), on, "anti")
 
 

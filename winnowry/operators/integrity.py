@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from winnowry.functions.text import loose_id
 from winnowry.operators.joins import lookup, union_all
+from winnowry.operators.skew import sized
 
 
 def find_orphans(child: DataFrame, parent: DataFrame, on: str) -> DataFrame:
@@ -74,11 +75,9 @@ def find_near_misses(child: DataFrame, parent: DataFrame, on: str) -> DataFrame:
 
     ``candidates`` counts such parent ids. ``repaired_id`` is that id if there is just one.
     """
-    forms = (
-        parent.select(on)
-        .distinct()
-        .groupBy(loose_id(on).alias("_form"))
-        .agg(F.expr("count(*) AS candidates"), F.expr(f"IF(count(*) = 1, min(`{on}`), NULL) AS repaired_id"))
+    orphans = sized(find_orphans(child, parent, on)).withColumn("_form", loose_id(on))
+    resembling = lookup(parent.select(on, loose_id(on).alias("_form")), orphans, "_form", "semi")
+    forms = resembling.distinct().groupBy("_form").agg(
+        F.expr("count(*) AS candidates"), F.expr(f"IF(count(*) = 1, min(`{on}`), NULL) AS repaired_id")
     )
-    orphans = find_orphans(child, parent, on).withColumn("_form", loose_id(on))
-    return lookup(orphans, forms, "_form", "inner", like=child.select(loose_id(on).alias("_form"))).drop("_form")
+    return lookup(orphans, forms, "_form", "inner").drop("_form")

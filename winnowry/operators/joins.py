@@ -85,7 +85,7 @@ def mark_matches(
         # An existence join stops at the first match, so the keys need no shuffle to make them distinct.
         equals = F.equal_null if null_safe else operator.eq
         condition = reduce(operator.and_, [equals(F.col(key), F.col(_other(key)).outer()) for key in keys])
-        # The subquery would take an outer column that has the name of one of its own for that one.
+        # The outer keys need names of their own, or the subquery would resolve them to its own columns.
         outer = rows.selectExpr("*", *[f"`{key}` AS `{_other(key)}`" for key in keys])
         return outer.withColumn(flag, present.where(condition).exists()).drop(*map(_other, keys))
     marked = lookup(rows, present.distinct().withColumn(flag, F.lit(True)), keys, null_safe=null_safe, like=like)

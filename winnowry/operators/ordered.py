@@ -58,7 +58,7 @@ class OrderedGroups:
         return replace(self, frame=step(self.frame))
 
     def with_previous(self, name: str, value: str, backwards: bool = False) -> OrderedGroups:
-        """Add the value of the row before, or going ``backwards`` of the row after. It is never null."""
+        """Add a non-null value of the row before, or going ``backwards`` of the row after; null if there is none."""
         at_edge = (F.min_by if backwards else F.max_by)(value, F.struct(*self.order))
         return self._scan(
             name,

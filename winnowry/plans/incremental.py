@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from winnowry.functions.dates import to_microseconds
 from winnowry.functions.text import VALUE_CLASSES, fold_name, value_class
 from winnowry.operators.copies import find_copies
 from winnowry.operators.dedup import keep_latest
@@ -64,17 +65,25 @@ class LatestVersions:
         return self._merged.read(self.store)
 
 
+def _by_arrival(records: DataFrame, spans: int) -> list[DataFrame]:
+    """All the records, divided into consecutive spans of arrival time."""
+    arrival = to_microseconds("arrived_at")
+    first, last = (bound or 0 for bound in records.agg(F.min(arrival), F.max(arrival)).collect()[0])
+    width = (last - first) // spans + 1
+    return [records.where(arrival.between(start, start + width - 1)) for start in range(first, last + 1, width)]
+
+
 def upsert_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None, runs: int = 2) -> DataFrame:
     """Merge delivered orders into the stored ones, and list every order with what happened to it.
 
-    The files are merged in several ``runs``, each committed by itself. ``action`` is ``inserted``,
-    ``updated`` or ``unchanged``, compared with the order before any delivery.
+    The deliveries are merged in several ``runs``, one for each equal span of arrival time, and each is
+    committed by itself. ``action`` is ``inserted``, ``updated`` or ``unchanged``, compared with the order
+    before any delivery.
     """
     orders = LatestVersions(TableStore(spark, output_dir), ORDERS)
     start = orders.start_from(Inputs(spark, data_dir).raw(ORDERS))
-    records = read_deliveries(spark, data_dir)
-    for run in range(runs):
-        update = orders.merge(records.where(f"pmod(xxhash64(file_name), {runs}) = {run}"))
+    for records in _by_arrival(deliveries.data_records(read_deliveries(spark, data_dir), ORDERS), runs):
+        update = orders.merge(records)
         orders.store.commit(update.replace, update.append)
 
     content = f"struct({', '.join(ORDERS.columns)})"

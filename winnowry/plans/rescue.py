@@ -13,7 +13,8 @@ from winnowry.functions.amounts import parse_amount, respell_amount
 from winnowry.operators import integrity, profile
 from winnowry.operators.joins import union_all
 from winnowry.operators.repair import nullify_invalid_dates, promote_typed
-from winnowry.shop import DEFAULT_RUN_DATE, ITEMS, ORDERS, PAYMENTS, RELATIONS, Table
+from winnowry.session import concurrently
+from winnowry.shop import DEFAULT_RUN_DATE, ITEMS, ORDERS, PAYMENTS, RELATIONS, Relation, Table
 from winnowry.sources.store import TableStore
 from winnowry.sources.tables import Inputs
 
@@ -23,8 +24,9 @@ Raw = Mapping[Table, DataFrame]
 
 
 def _near_misses(raw: Raw) -> DataFrame:
-    return union_all(
-        integrity.find_near_misses(raw[link.child], raw[link.parent], link.column).selectExpr(
+    def along(link: Relation) -> DataFrame:
+        children = raw[link.child].select("row_pos", link.column)
+        return integrity.find_near_misses(children, raw[link.parent], link.column).selectExpr(
             f"'{link.child.raw}' AS child_table",
             f"'{link.column}' AS child_column",
             "row_pos",
@@ -32,8 +34,10 @@ def _near_misses(raw: Raw) -> DataFrame:
             "candidates",
             "repaired_id",
         )
-        for link in RELATIONS
-    )
+
+    with concurrently(raw[ORDERS].sparkSession) as submit:
+        found = [submit(along, link) for link in RELATIONS]
+    return union_all(rows.result() for rows in found)
 
 
 def repair_near_miss_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ A store has one writer at a time.
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from bisect import bisect_left
 from collections.abc import Mapping, Sequence
@@ -23,6 +24,8 @@ from winnowry.sources.constants import empty_table
 from winnowry.sources.files import Folder
 from winnowry.sources.scratch import PARQUET_OPTIONS, scratch_path
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Written:
@@ -177,6 +180,7 @@ class TableStore:
         manifest = {"tables": tables, "marks": {**self.marks, **(marks or {})}}
         self.folder.create_text(self._manifest(self.version + 1), json.dumps(manifest))
         self.version, self._tables, self.marks = self.version + 1, tables, manifest["marks"]
+        _log.info("%s, version %d: %s", self.folder.path, self.version, ", ".join([*replace, *append]) or "marks")
 
     def compact(self, max_folders: int = 64) -> None:
         """Merge the newest folders of each table that appends have split into more than ``max_folders``.

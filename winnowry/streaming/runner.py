@@ -62,15 +62,17 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.store.folder.path}/_checkpoints/{self.name}")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         )
+        if not self.state_partitions:
+            return writer.start()
         with _partitions(self.store.spark, self.state_partitions):
             return writer.start()
 
 
 @contextmanager
-def _partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
+def _partitions(spark: SparkSession, count: int) -> Iterator[None]:
     """A query copies the session's settings when it starts, so they need only differ for that moment."""
     usual = spark.conf.get(_SHUFFLE_PARTITIONS)
-    spark.conf.set(_SHUFFLE_PARTITIONS, count or usual)
+    spark.conf.set(_SHUFFLE_PARTITIONS, count)
     try:
         yield
     finally:
