@@ -71,6 +71,11 @@ def test_a_split_has_an_empty_part_for_an_unused_label(spark, store):
     assert store.read("none").collect() == [] and store.read("none").columns == ["id"]
 
 
+def test_a_split_refuses_to_lose_rows_without_a_label(spark, store):
+    with pytest.raises(Exception, match="has no label"):
+        store.write_split("numbers", spark.range(2), F.expr("IF(id = 0, 'zero', NULL)"))
+
+
 def test_small_changes_wait_beside_a_large_table_until_they_add_up(spark, store, at_scale):
     totals = MergedTable("totals", "id", lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")))
 

@@ -41,7 +41,7 @@ def _update_register(
     store = TableStore(spark, output_dir)
     register, log = (trail.current(store, data_dir, name) for name in (ORPHAN_REGISTER, ISSUE_LOG))
     updated = change(register.selectExpr("*", "status AS old_status"), log)
-    parts = store.write_split(ORPHAN_REGISTER, updated, F.expr("status <> old_status"), drop=["old_status"])
+    parts = store.write_split(ORPHAN_REGISTER, updated, F.expr("NOT status <=> old_status"), drop=["old_status"])
     store.commit(replace={ORPHAN_REGISTER: parts.part("true", "false")})
     return union_all(parts.part(flag).read().selectExpr("*", f"{flag} AS changed") for flag in ("true", "false"))
 

@@ -17,6 +17,7 @@ from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from winnowry.session import concurrently
@@ -144,7 +145,9 @@ class TableStore:
         ``drop`` names columns that only the label needs.
         """
         path = self._new_path(name)
-        rows.withColumn("part", label).drop(*drop).write.options(**PARQUET_OPTIONS).partitionBy("part").parquet(path)
+        # No part would ever return a row without a label.
+        part = F.coalesce(label, F.raise_error(F.lit(f"a row of {name} has no label")))
+        rows.withColumn("part", part).drop(*drop).write.options(**PARQUET_OPTIONS).partitionBy("part").parquet(path)
         schema = StructType([column for column in rows.schema if column.name not in drop])
         return Split(self.spark, Folder(self.spark, path), schema)
 
