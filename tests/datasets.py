@@ -161,6 +161,7 @@ def odd_rows() -> dict[str, list[tuple]]:
     for table in TABLES:
         header = ",".join(table.columns)
         sound = [[to_record(makers[table.name](), quote_all) for _ in range(40)] for quote_all in (False, True, False)]
+        sound[2].append(to_record([None] * len(table.columns)))
         malformed = ["", "a,b", "a,b,c,d,", 'a,b"c,d', 'a,"b"c,d', 'a,"b', 'c",d', "a,b\nc,d"]
         files[f"{table.name}_1.csv"] = (table.name, [header, *sound[0]])
         files[f"{table.name}_1_again.csv"] = (table.name, [header.upper(), *sound[0]])

@@ -105,7 +105,7 @@ def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    context = SimpleNamespace(master="yarn", applicationId="application_1", getCheckpointDir=lambda: None)
     cluster = SimpleNamespace(conf={}, sparkContext=context)
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_DIR):
         scratch.scratch_path(cluster, "rows")

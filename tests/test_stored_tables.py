@@ -8,7 +8,7 @@ from tests.comparing import in_order, rows_of
 from winnowry.plans import cleaning, incremental, issue_log, marts, profiling
 from winnowry.shop import TABLES
 from winnowry.sources.constants import empty_table
-from winnowry.sources.tables import ISSUE_LOG, ORPHAN_REGISTER, SCHEMAS
+from winnowry.sources.tables import ISSUE_LOG, ORPHAN_REGISTER, SCHEMAS, Inputs
 
 
 def test_every_hit_of_the_profile_has_its_offending_row(run):
@@ -20,17 +20,18 @@ def test_every_hit_of_the_profile_has_its_offending_row(run):
 
 
 @pytest.mark.parametrize(
-    ("job", "codes"),
+    ("job", "source", "codes"),
     [
-        (cleaning.clean_orders, ["I009", "I010", "I011"]),
-        (cleaning.clean_order_items, ["I006", "I007", "I011"]),
-        (cleaning.clean_payments, ["I007", "I011", "I014"]),
+        (cleaning.clean_orders, "orders_raw", ["I009", "I010", "I011"]),
+        (cleaning.clean_order_items, "order_items_raw", ["I006", "I007", "I011"]),
+        (cleaning.clean_payments, "payments_raw", ["I007", "I011", "I014"]),
     ],
 )
-def test_cleaning_one_table_resolves_its_findings_and_registers_each_removed_row(spark, run, job, codes):
+def test_cleaning_one_table_resolves_its_findings_and_registers_each_removed_row(spark, run, data, job, source, codes):
     remaining, store = run(job, "odd_rows")
+    removed = Inputs(spark, data("odd_rows")).read(source).count() - remaining.count()
     assert set(rows_of(store.read(ISSUE_LOG), "issue_id", "status")) == {(code, "RESOLVED") for code in codes}
-    assert rows_of(store.read(ORPHAN_REGISTER), "status") == [("RESOLVED",)] * (200 - remaining.count())
+    assert rows_of(store.read(ORPHAN_REGISTER), "status") == [("RESOLVED",)] * removed
     for name in (ISSUE_LOG, ORPHAN_REGISTER):
         assert store.read(name).dtypes == empty_table(spark, SCHEMAS[name]).dtypes
 
