@@ -43,8 +43,10 @@ def distinct_chunks(texts: pa.Array) -> tuple[pa.StringArray, pa.ListArray]:
         return np.frombuffer(data.translate(table), bool)
 
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = where(_IS_LETTER)[:-1] & where(_IS_OTHER_ASCII)[1:]
-    is_cut[:-2] |= (np.frombuffer(data, np.uint8)[:-1] == ord(" ")) & where(_IS_VISIBLE)[1:]
+    is_cut[:-2] = (np.frombuffer(data, np.uint8)[:-1] == ord(" ")) & where(_IS_VISIBLE)[1:]
+    # Nothing follows the last byte of a text, whatever the next text starts with.
+    is_cut[bounds - 1] = False
+    is_cut[1:-1] |= where(_IS_LETTER)[:-1] & where(_IS_OTHER_ASCII)[1:]
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut).astype(np.int32)
     chunks = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
