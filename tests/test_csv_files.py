@@ -2,6 +2,7 @@
 
 import gzip
 import random
+import re
 
 import pytest
 
@@ -30,10 +31,43 @@ def test_records_are_recovered_across_file_splits(spark, tmp_path, tiny_splits,
     )
 
 
-def test_a_runaway_quote_is_not_gathered_in_one_task(spark, tmp_path):
-    (tmp_path / "a.csv.gz").write_bytes(gzip.compress(b'header\nok\n"never closed\n' + b"more\n" * 100))
-    records = split_records(spark, str(tmp_path), max_record_bytes=50)
-    assert rows_of(records, "record_no", "record_text") == [(0, "header"), (1, "ok"), (2, '"never closed')]
+def test_a_quote_that_never_closes_spoils_only_its_line_and_one_that_does_may_be_long(spark, tmp_path):
+    records = ["header", '"' + "long\n" * 25_000 + '"', '"never closed', *["more"] * 25_000]
+    (tmp_path / "a.csv.gz").write_bytes(gzip.compress("\n".join(records).encode()))
+    assert rows_of(split_records(spark, str(tmp_path)), "record_no", "record_text") == in_order(enumerate(records))
+
+
+def test_any_mix_of_quotes_is_cut_as_a_plain_reader_cuts_it(spark, tmp_path, tiny_splits):
+    field = '(?:"(?:[^"]|"")*"|[^",\n]*)'
+    is_record = re.compile(f"{field}(?:,{field})*").fullmatch
+    rng, expected = random.Random(10), []
+    for name, plain_lines in {"dense.csv": 1, "mixed.csv": 20, "sparse.csv": 400}.items():
+        quoting = ['"', 'a,"b', 'c",d', '",x,"', '""', '32",x', '"a"b', '"a","b"', '",']
+        lines = rng.choices(quoting + ["plain,line"] * plain_lines, k=400)
+        (tmp_path / name).write_text("".join(f"{line}\n" for line in lines))
+        records = []
+        while lines:
+            size = next((size for size in range(1, len(lines) + 1) if is_record("\n".join(lines[:size]))), 1)
+            records.append("\n".join(lines[:size]))
+            lines = lines[size:]
+        expected += [(name, number, record) for number, record in enumerate(records)]
+    assert rows_of(split_records(spark, str(tmp_path)), "file_name", "record_no", "record_text") == in_order(expected)
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_every_line_around_stray_quotes_is_loaded_or_quarantined(spark, tmp_path, tiny_splits, line_end):
+    sound = [f"P{number},Mesa,Moveis" for number in range(100)]
+    broken = ['P100,TV 32",Eletronicos', 'P101,"cut off']
+    lines = ["header", broken[0], *sound[:50], broken[1], *sound[50:], 'P102,"Cabo, 2m",Eletronicos']
+    for name in ("Products.CSV", "products.csv.bak"):
+        (tmp_path / name).write_bytes("".join(line + line_end for line in lines).encode())
+
+    report = loading.load_csv_quarantine(spark, str(tmp_path), f"{tmp_path}/_output")
+    assert rows_of(report) == [("Products.CSV", 103, 2, 0, 101, False)]
+    store = TableStore(spark, f"{tmp_path}/_output")
+    assert rows_of(store.read(loading.QUARANTINE), "record_text") == in_order(zip(broken))
+    assert rows_of(store.read("products_raw"), "product_id") == in_order((f"P{n}",) for n in [*range(100), 102])
+    assert rows_of(store.read(loading.IGNORED_FILES)) == [("products.csv.bak",)]
 
 
 def test_laid_out_records_are_read_back_exactly(spark, table, tmp_path):

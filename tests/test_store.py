@@ -1,3 +1,4 @@
+from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow as pa
@@ -76,21 +77,29 @@ def test_a_split_refuses_to_lose_rows_without_a_label(spark, store):
         store.write_split("numbers", spark.range(2), F.expr("IF(id = 0, 'zero', NULL)"))
 
 
-def test_small_changes_wait_beside_a_large_table_until_they_add_up(spark, store, at_scale):
-    totals = MergedTable("totals", "id", lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")))
+def test_a_merge_makes_a_large_table_current_by_rewriting_only_the_files_it_touches(spark, store, at_scale):
+    totals = MergedTable("totals", "id", lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")), keep="n < 3")
 
-    def add(count: int) -> None:
+    def add(count: int) -> list[tuple]:
         update = totals.merge(store, spark.range(count).selectExpr("id", "1L AS n"))
         store.commit(update.replace, update.append)
+        store.compact(max_folders=2)
+        return rows_of(reopened(store).read("totals"), "count(*)", "sum(n)")
 
     add(20_000)
-    files = store.files("totals")
-    add(3)
-    assert store.files("totals") == files
-    assert rows_of(totals.read(store), "count(*)", "sum(n)") == [(20_000, 20_003)]
-    add(15_000)
-    assert rows_of(store.read("totals"), "count(*)", "sum(n)") == [(20_000, 35_003)]
-    assert rows_of(totals.read(store), "sum(n)") == [(35_003,)]
+    files = set(store.read("totals").inputFiles())
+    assert add(1) == [(20_000, 20_001)]
+    assert len(files) > 3 and len(files - set(store.read("totals").inputFiles())) == 1
+    assert add(25_000) == [(24_999, 44_998)]
+
+
+def test_the_last_id_is_looked_for_only_in_folders_that_are_new(spark, store):
+    store.commit(append={"log": spark.range(10)})
+    assert (store.last_id("log", "id"), store.last_id("absent", "id")) == (9, 0)
+    store.commit(append={"log": spark.range(3)})
+    for file in Path(store.files("log").folders[0]).glob("*.parquet"):
+        file.write_text("made unreadable for the test")
+    assert reopened(store).last_id("log", "id") == 9
 
 
 def test_a_raw_table_without_its_columns_is_refused(spark, tmp_path):

@@ -1,3 +1,4 @@
+import os
 from collections import defaultdict
 from datetime import date
 
@@ -5,6 +6,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.comparing import connect, in_order, rows_of
+from tests.datasets import LOADED_AT
+from winnowry.plans import cleaning, loading
 from winnowry.shop import CUSTOMERS, ITEMS
 from winnowry.sources.store import TableStore
 from winnowry.sources.tables import Inputs
@@ -69,6 +72,47 @@ def test_a_job_follows_a_live_folder(spark, data, tmp_path):
     assert names == [("Joana Dup", 1), ("Joana D'Arc", 2)]
 
 
+def test_a_stream_ranks_rows_like_a_batch_load_and_takes_new_files_once(spark, tmp_path):
+    inbox, streamed = tmp_path / "inbox", f"{tmp_path}/streamed"
+    inbox.mkdir()
+    files = {"customers_b.csv": [f"C{number},{name},Rio" for name in ("Old", "New") for number in range(50)]}
+    files |= {f"customers_a{n}.csv": [f"C{50 + n // 2},{'New' if n % 2 else 'Old'},Rio"] for n in range(20)}
+    for age, (name, records) in enumerate(files.items()):
+        (inbox / name).write_text("\n".join(["header", *records]))
+        os.utime(inbox / name, (age + 1, age + 1))
+    loads.stream_load_csv(spark, str(inbox), streamed)
+    loading.load_raw_csv(spark, str(inbox), f"{tmp_path}/batch")
+    for folder in (streamed, f"{tmp_path}/batch"):
+        assert rows_of(cleaning.clean_customers(spark, folder), "customer_name") == [("Old",)] * 60
+
+    (inbox / "customers_late.csv").write_text("header\nC0,Late,Rio")
+    assert [loads.stream_load_csv(spark, str(inbox), streamed).count() for _ in range(2)] == [121, 121]
+    customers = TableStore(spark, streamed).read("customers_raw")
+    assert rows_of(customers, "count(DISTINCT row_pos)", "max_by(customer_name, row_pos)") == [(121, "Late")]
+
+
+def test_large_merged_tables_are_current_after_every_batch(spark, table, tmp_path, at_scale):
+    store = TableStore(spark, str(tmp_path))
+    matcher, deduplicator = checks.PaymentMatcher(store), loads.CustomerDeduplicator(store)
+
+    def rows(*ids: tuple[int, str]):
+        return table([(*row, LOADED_AT) for row in ids], "row_pos bigint, order_id string, loaded_at timestamp_ntz")
+
+    batches = [
+        (rows((1, "O1"), (2, "O2")), rows((7, "O1")), [(2,)], [("O1", 7)]),
+        (rows((3, "O3")), rows((8, "O2"), (5, "O1")), [(3,)], [("O1", 5), ("O2", 8)]),
+        (rows(), rows((9, "O3")), [], [("O1", 5), ("O2", 8), ("O3", 9)]),
+    ]
+    for number, (payments, orders, unmatched, oldest) in enumerate(batches):
+        matcher.process(matcher.plan(payments, orders), number)
+        customers = orders.selectExpr("row_pos", "order_id customer_id", "'' customer_name", "'' customer_city")
+        deduplicator.process(customers, number)
+        stored = TableStore(spark, str(tmp_path))
+        assert rows_of(stored.read("unmatched_payments"), "row_pos") == unmatched
+        assert rows_of(stored.read("payment_matches").dropna(), "order_id", "order_row_pos") == oldest
+        assert rows_of(stored.read("customers_current"), "customer_id", "row_pos") == oldest
+
+
 def test_what_streams_refuse_is_stored(run):
     routed, store = run(loads.stream_route_items, "odd_rows")
     rejected = rows_of(routed.where("route <> 'accepted'"), "order_id", "replace(route, 'unknown_') || '_id'")

@@ -82,28 +82,48 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
     Shares come from a sample of the key columns. They add up to one, so there are at most twice as
     many hot keys as partitions. They are remembered for as long as the frame lives.
     """
-    known = _probed.setdefault(rows, {})
-    if tuple(keys) not in known:
-        known[tuple(keys)] = _sample_shares(rows, keys)
-    return known[tuple(keys)]
+    probe(rows, keys)
+    return _probed[rows][tuple(keys)]
 
 
-def _sample_shares(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
+def probe(rows: DataFrame, *keys: Sequence[str]) -> None:
+    """Find the :func:`hot_keys` under several keys from one sample, ahead of the steps that will ask for them."""
+    known = _probed.setdefault(rows, {})
+    if not (wanted := [key for key in map(tuple, keys) if key not in known]):
+        return
     partitions = shuffle_partitions(rows.sparkSession)
     sample_bytes = _SAMPLE_BYTES + partitions * _SAMPLE_BYTES_PER_PARTITION
     counts = (
         rows.sample(fraction=min(1.0, sample_bytes / max(input_bytes(rows), 1)), seed=0)
-        .select(key_hash(keys).alias("key"))
-        .rollup("key")
+        .select(F.posexplode(F.array(*map(key_hash, wanted))).alias("which", "key"))
+        .groupingSets([["which", "key"], []], "which", "key")
         .count()
         .orderBy(F.desc("count"), "key")
-        .limit(2 * partitions + 1)
+        .limit(2 * partitions * len(wanted) + 1)
         .collect()
     )
-    sightings = dict(counts)
-    total = sightings.pop(None, 0)
-    threshold = max(total / (2 * partitions), _MIN_SIGHTINGS)
-    return {key: count / total for key, count in sightings.items() if count >= threshold}
+    total = counts[0]["count"] / len(wanted) if counts else 0
+    hot = [row for row in counts if row["count"] >= max(total / (2 * partitions), _MIN_SIGHTINGS)]
+    for index, key in enumerate(wanted):
+        known[key] = {value: count / total for which, value, count in hot if which == index}
+
+
+def known_balanced(rows: DataFrame, key: str) -> DataFrame:
+    """The rows, on record as having no hot ``key``, so that nothing samples them for one."""
+    _probed.setdefault(rows, {})[key,] = {}
+    return rows
+
+
+def split_hot(rows: DataFrame, key: str, like: DataFrame | None = None) -> tuple[DataFrame, Column | None]:
+    """The rows of ordinary keys partitioned by ``key``, and the condition for the hot keys if there are any.
+
+    All later steps that group or join the ordinary rows by that key and more share their one shuffle.
+    """
+    sampled = rows if like is None else like
+    if is_small(sampled) or not (hot := hot_keys(sampled, [key])):
+        return known_balanced(rows.repartition(key), key), None
+    is_hot = key_hash([key]).isin(*hot)
+    return known_balanced(rows.where(~is_hot).repartition(key), key), is_hot
 
 
 def clustered(rows: DataFrame, key: str, like: DataFrame | None = None) -> DataFrame:

@@ -56,11 +56,15 @@ def csv_to_clean(
 ) -> DataFrame:
     """Take delivered CSV files through the raw, staging and clean layers, with profile and audit trail.
 
-    Each layer is committed with a mark of the run date. Started again for the same date, the job goes
-    on after the last finished layer. For a new date it loads the new files and rebuilds the layers
-    above. Returns the number of rows that each feed has in each layer.
+    Every start loads the files that are new. Each layer above is committed with a mark of what it was built
+    from, and is rebuilt only if the loads, the run date or the policy differ. So a stopped job goes on after
+    the last finished layer. Returns the number of rows that each feed has in each layer.
     """
-    store = TableStore(spark, output_dir)
+    store, records = TableStore(spark, output_dir), read_deliveries(spark, data_dir)
+    loading.report_ignored_files(store, data_dir)
+    if loading.LOADED_FILES not in store or not loading.unloaded(store, records).isEmpty():
+        loading.load_whole_files(store, records)
+    basis = f"{store.read(loading.LOADED_FILES).count()} files as of {run_date}"
 
     def raw() -> dict[Table, DataFrame]:
         return Inputs(spark, store.folder.path).raw_tables()
@@ -69,17 +73,14 @@ def csv_to_clean(
         catalog = issue_log.updated_catalog(store.read(ISSUE_CATALOG, SCHEMAS[ISSUE_CATALOG]), run_date)
         store.commit(replace={**profiling.write_profile(store, raw(), run_date), ISSUE_CATALOG: catalog}, marks=marks)
 
-    layers: dict[str, Callable[[Marks], None]] = {
-        "raw": lambda marks: loading.load_whole_files(store, read_deliveries(spark, data_dir), marks),
-        "profile": profile,
-        "staging": lambda marks: _clean(store, raw(), run_date, policy, marks),
-        "clean": lambda marks: _publish(store, policy, marks),
-    }
-    outdated = False
-    for name, build in layers.items():
-        outdated = outdated or store.marks.get(name) != str(run_date)
-        if outdated:
-            build({name: str(run_date)})
+    layers: list[tuple[str, str, Callable[[Marks], None]]] = [
+        ("profile", basis, profile),
+        ("staging", f"{basis}, {policy.value}", lambda marks: _clean(store, raw(), run_date, policy, marks)),
+        ("clean", f"{basis}, {policy.value}", lambda marks: _publish(store, policy, marks)),
+    ]
+    for name, mark, build in layers:
+        if store.marks.get(name) != mark:
+            build({name: mark})
 
     sizes = union_all(
         store.read(name).selectExpr(f"'{table.name}' AS feed", f"count(*) AS {layer}_rows")

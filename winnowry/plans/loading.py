@@ -6,8 +6,7 @@ Positions follow the order of the loads, then of the files' arrival, then of the
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from typing import Any
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,17 +19,24 @@ from winnowry.session import concurrently
 from winnowry.shop import TABLES, Table
 from winnowry.sources import deliveries
 from winnowry.sources.constants import empty_table
-from winnowry.sources.csv_files import ingest_csv, lay_out
+from winnowry.sources.csv_files import ignored_files, ingest_csv, lay_out
 from winnowry.sources.deliveries import as_fields
 from winnowry.sources.files import Folder
 from winnowry.sources.scratch import scratch_path
 from winnowry.sources.store import TableStore, Update
-from winnowry.sources.tables import Inputs
+from winnowry.sources.tables import LANDING, Inputs
 
 LOADED_FILES = "loaded_files"
 REJECTED_FILES = "rejected_files"
+IGNORED_FILES = "ignored_files"
+FILE_POSITIONS = "file_positions"
 QUARANTINE = "quarantine"
 
+# The positions kept for a file of which a stream may not have seen the end yet.
+_OPEN_ENDED_ROOM = 2**36
+
+_log = logging.getLogger(__name__)
+
 _FILE = ["feed", "file_name"]
 _ORIGIN = ("row_pos", "loaded_at", "file_name", "record_no")
 
@@ -40,10 +46,20 @@ def unloaded(store: TableStore, records: DataFrame) -> DataFrame:
     return lookup(records, store.read(LOADED_FILES), "file_name", "anti") if LOADED_FILES in store else records
 
 
-def _inspect_files(store: TableStore, records: DataFrame) -> DataFrame:
-    """One row per file: what its records are like, and the positions ``(base_pos, end_pos]`` set aside for them."""
+def report_ignored_files(store: TableStore, data_dir: str) -> None:
+    """List in ``ignored_files`` whatever lies among delivered CSV files without being named like one."""
+    if LANDING in Inputs(store.spark, data_dir):
+        return
+    new = ignored_files(store.spark, str(data_dir)).subtract(store.read(IGNORED_FILES, "file_name string"))
+    if count := new.count():
+        _log.warning("%d files in %s are no CSV files; see the table %s", count, data_dir, IGNORED_FILES)
+        store.commit(append={IGNORED_FILES: new})
+
+
+def _inspect_files(records: DataFrame) -> DataFrame:
+    """One row per file: when it arrived, and what its records are like."""
     is_data = deliveries.IS_DATA
-    files = (
+    return (
         records.withColumn("fault", F.when(F.expr(is_data), deliveries.fault()))
         .groupBy(*_FILE)
         .agg(
@@ -56,10 +72,14 @@ def _inspect_files(store: TableStore, records: DataFrame) -> DataFrame:
             F.bool_or(deliveries.is_expected_header()).alias("header_ok"),
         )
     )
+
+
+def _placed(store: TableStore, files: DataFrame) -> DataFrame:
+    """Give inspected files the next free positions ``(base_pos, end_pos]``, in the order of their arrival."""
     by_arrival = OrderedGroups.of(files, ["feed"], ["arrived_at", "file_name"])
     placed = by_arrival.with_running_sum("end_pos", "last_record").rows
-    if LOADED_FILES in store:
-        used = store.read(LOADED_FILES).groupBy("feed").agg(F.expr("max(end_pos) AS used"))
+    if earlier := [store.read(name) for name in (LOADED_FILES, FILE_POSITIONS) if name in store]:
+        used = union_all(earlier).groupBy("feed").agg(F.expr("max(end_pos) AS used"))
         placed = placed.join(used, "feed", "left").withColumn("end_pos", F.expr("end_pos + coalesce(used, 0)"))
     return placed.withColumn("base_pos", F.expr("end_pos - last_record")).drop("used", "last_record")
 
@@ -74,21 +94,41 @@ def _raw_layout(rows: DataFrame, table: Table) -> DataFrame:
     return rows.select("row_pos", *table.columns, "loaded_at", "file_name", "record_no")
 
 
-def load_sound_records(store: TableStore, records: DataFrame) -> Update:
-    """The update that loads every sound record and quarantines every malformed one."""
-    files = store.write(LOADED_FILES, _inspect_files(store, records))
+def reserve_positions(store: TableStore, records: DataFrame) -> None:
+    """Give each new file one range of positions for good, so that its records may come in any number of batches."""
+    files = _inspect_files(records).selectExpr(
+        *_FILE, "arrived_at", f"greatest(last_record, {_OPEN_ENDED_ROOM}) AS last_record"
+    )
+    if FILE_POSITIONS in store:
+        files = files.join(store.read(FILE_POSITIONS), _FILE, "anti")
+        if files.isEmpty():
+            return
+    store.commit(append={FILE_POSITIONS: _placed(store, files).drop("arrived_at")})
+
+
+def load_sound_records(store: TableStore, records: DataFrame, whole_files: bool = True) -> Update:
+    """The update that loads every sound record and quarantines every malformed one.
+
+    Unless the records are ``whole_files``, positions are first reserved for the rest of their files.
+    """
+    if whole_files:
+        placed = _placed(store, _inspect_files(records))
+    else:
+        reserve_positions(store, records)
+        placed = _inspect_files(records).drop("last_record").join(store.read(FILE_POSITIONS), _FILE)
+    files = store.write(LOADED_FILES, placed)
     positioned = _positioned(records, files.read())
     raw = {t.raw: _raw_layout(deliveries.sound_records(positioned, t, _ORIGIN), t) for t in TABLES}
     return Update(append={**raw, LOADED_FILES: files, QUARANTINE: deliveries.refused_records(records)})
 
 
-def load_whole_files(store: TableStore, records: DataFrame, marks: Mapping[str, Any] | None = None) -> None:
+def load_whole_files(store: TableStore, records: DataFrame) -> None:
     """Load the new files whose data records are all sound, and report the others in ``rejected_files``.
 
     A rejected file is not remembered as loaded, so it can be delivered again under the same name.
     """
     spark = store.spark
-    files = _inspect_files(store, unloaded(store, records))
+    files = _placed(store, _inspect_files(unloaded(store, records)))
     files = files.withColumn("first_malformed", F.expr("min(first_malformed) OVER (PARTITION BY file_name)"))
     verdicts = store.write_split("delivered_files", files, F.expr("nvl2(first_malformed, 'rejected', 'accepted')"))
     accepted = verdicts.part("accepted")
@@ -113,7 +153,7 @@ def load_whole_files(store: TableStore, records: DataFrame, marks: Mapping[str,
     if REJECTED_FILES in store:
         rejected = lookup(rejected, store.read(REJECTED_FILES), [*position, "record_text"], "anti")
     raw = {table.raw: _raw_layout(loaded_rows(table), table) for table in TABLES}
-    store.commit(append={**raw, LOADED_FILES: accepted, REJECTED_FILES: rejected}, marks=marks)
+    store.commit(append={**raw, LOADED_FILES: accepted, REJECTED_FILES: rejected})
 
 
 def loaded_records(store: TableStore) -> DataFrame:
@@ -130,6 +170,7 @@ def load_raw_csv(spark: SparkSession, data_dir: str, output_dir: str | None = No
     Headers are skipped and fields go by position. No file name is loaded twice.
     """
     store = TableStore(spark, output_dir)
+    report_ignored_files(store, data_dir)
     load_whole_files(store, deliveries.read_deliveries(spark, data_dir))
     return loaded_records(store)
 
@@ -137,6 +178,7 @@ def load_raw_csv(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def load_csv_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the sound records of delivered CSV files, quarantine the rest, and account for every file."""
     store = TableStore(spark, output_dir)
+    report_ignored_files(store, data_dir)
     records = unloaded(store, deliveries.read_deliveries(spark, data_dir))
     store.commit(append=load_sound_records(store, records).append)
     return store.read(LOADED_FILES).groupBy("file_name").agg(

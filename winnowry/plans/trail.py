@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from winnowry.operators import audit
 from winnowry.operators.ordered import add_unique_id
@@ -33,25 +32,18 @@ def read_register(store: TableStore) -> DataFrame:
     return store.read(ORPHAN_REGISTER, if_absent=SCHEMAS[ORPHAN_REGISTER])
 
 
-def last_id(rows: DataFrame, column: str) -> int:
-    return max(rows.agg(F.max(column)).collect()[0][0] or 0, 0)
-
-
 def write_findings(store: TableStore, findings: DataFrame) -> Written:
     """Write the findings that the stored log lacks, under new ids, ready to be appended to it."""
-    above = 0
     if ISSUE_LOG in store:
-        log = store.read(ISSUE_LOG)
-        findings, above = audit.unlogged_issues(findings, log), last_id(log, "issue_log_id")
-    return store.write(ISSUE_LOG, add_unique_id(findings, "issue_log_id", above))
+        findings = audit.unlogged_issues(findings, store.read(ISSUE_LOG))
+    return store.write(ISSUE_LOG, add_unique_id(findings, "issue_log_id", store.last_id(ISSUE_LOG, "issue_log_id")))
 
 
 def write_orphans(store: TableStore, entries: DataFrame) -> Written:
     """Write the entries that the stored register lacks, under new ids, ready to be appended to it."""
-    above = 0
     if ORPHAN_REGISTER in store:
-        register = store.read(ORPHAN_REGISTER)
-        entries, above = audit.unregistered_orphans(entries, register), last_id(register, "orphan_id")
+        entries = audit.unregistered_orphans(entries, store.read(ORPHAN_REGISTER))
+    above = store.last_id(ORPHAN_REGISTER, "orphan_id")
     return store.write(ORPHAN_REGISTER, add_unique_id(entries, "orphan_id", above))
 
 

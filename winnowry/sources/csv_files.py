@@ -15,12 +15,23 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from winnowry.operators.joins import lookup
 from winnowry.sources.scratch import materialize
 
-MAX_RECORD_BYTES = 64 * 2**20
+# The extension in any case, and then perhaps that of a compression which Spark undoes.
+_CSV_NAMES = "*.[cC][sS][vV]{,.gz,.bz2,.deflate,.lz4,.snappy,.zst}"
+
+# Lines that leave a quoted field open, that go on with one and leave one open, and that end a record begun earlier.
+_QUOTED_TEXT = '(?:[^"]|"")*'
+_FIELD = rf'(?:"{_QUOTED_TEXT}"|[^",\r]*)'
+_OPENS = rf'\A(?:{_FIELD},)*"{_QUOTED_TEXT}\z'
+_STAYS_OPEN = rf'\A{_QUOTED_TEXT}(?:",(?:{_FIELD},)*"{_QUOTED_TEXT})?\z'
+_ENDS = rf'\A{_QUOTED_TEXT}"(?:,{_FIELD})*\r?\z'
+
+_CHUNK = ("file", "split", "chunk")
+_COUNTS = tuple(f"records_in_{case}" for case in range(4))
 
 
 def ingest_csv(
@@ -59,40 +70,45 @@ def lay_out(records: DataFrame, path: str, leading: Sequence[str]) -> None:
     records.select("feed", F.concat_ws(",", *fields, "record_text")).write.partitionBy("feed").text(path)
 
 
-def split_records(spark: SparkSession, path: str, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
+def ignored_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_name`` of each file in a folder that :func:`split_records` does not take for a CSV file."""
+
+    def names(pattern: str) -> DataFrame:
+        files = spark.read.format("binaryFile").load(path, pathGlobFilter=pattern)
+        return files.selectExpr(f"{_plain_name('_metadata.file_name')} AS file_name")
+
+    return names("*").subtract(names(_CSV_NAMES))
+
+
+def split_records(spark: SparkSession, path: str) -> DataFrame:
     """Cut the CSV files in a folder into ``file_name``, ``record_no``, ``arrived_at`` and ``record_text``.
 
-    A line starts a record if an even number of quotes precedes it in its file. A task cannot know that
-    for its split, so it numbers the records for both cases, and a carry over the splits picks one. Only
-    the lines of multi-line records are shuffled. The header is record 0, and a file arrived when it was
-    last modified.
+    Every line ends up in exactly one record. A record goes on past a line only inside a quote that starts a
+    field and that a later line closes properly. So a stray or unclosed quote spoils its own line and no other.
+    The header is record 0, and a file arrived when it was last modified.
 
-    An unclosed quote runs on to the next stray quote or the end of the file. If that is further than
-    ``max_record_bytes``, the record's first line stands for it, and is reported as badly quoted.
+    A task cannot know whether a chunk of lines starts inside a quote, nor whether one left open at its end gets
+    closed. It numbers the records for all four cases, and a carry over the chunks picks one. Only the lines of
+    multi-line records are shuffled.
     """
-    text = spark.read.text(path, lineSep="\n", pathGlobFilter="*.{csv,csv.*}").selectExpr(
+    text = spark.read.text(path, lineSep="\n", pathGlobFilter=_CSV_NAMES).selectExpr(
         "value AS line",
         "_metadata.file_name AS file",
         "_metadata.file_block_start AS split",
         "unix_micros(_metadata.file_modification_time) AS modified",
     )
-    lines = materialize(_count_quotes(text), "lines")
-    pieces = lookup(lines, materialize(_carries(lines), "carries"), ["file", "split"], "inner").selectExpr(
+    lines = materialize(_number_in_every_case(text), "lines")
+    pieces = lookup(lines, materialize(_carries(lines), "carries"), _CHUNK, "inner").selectExpr(
         "file_name",
-        "first_record + IF(outside = 0, even_lines, odd_lines) AS record_no",
+        f"records_before + array({', '.join(_COUNTS)})[true_case] - 1 AS record_no",
         "arrived_at",
         "line",
-        "struct(split, even_lines + odd_lines AS line_no, line) AS piece",
-        "parity = outside AS is_first",
-        "parity = outside AND flips = 0 AS is_whole",
+        "struct(split, chunk, line_no, line) AS piece",
+        "getbit(whole_in, true_case) = 1 AS is_whole",
     )
-
     record = ["file_name", "record_no", "arrived_at"]
-    partial = materialize(pieces.where("NOT is_whole").drop("line"), "pieces")
-    sizes = partial.groupBy(*record).agg(F.expr("sum(octet_length(piece.line) + 1) AS size"))
     joined = (
-        lookup(partial, sizes.where(f"size > {max_record_bytes}"), record)
-        .where("size IS NULL OR is_first")
+        pieces.where("NOT is_whole")
         .groupBy(*record)
         .agg(F.expr(r"array_join(sort_array(collect_list(piece)).line, '\n') AS line"))
     )
@@ -100,46 +116,75 @@ def split_records(spark: SparkSession, path: str, max_record_bytes: int = MAX_RE
     return records.selectExpr(*record, r"IF(endswith(line, '\r'), left(line, length(line) - 1), line) AS record_text")
 
 
-def _count_quotes(lines: DataFrame) -> DataFrame:
-    """Add whether a line ``flips`` between inside and outside quotes, and counts that run through its task.
+def _plain_name(encoded: str) -> str:
+    return f"url_decode(replace({encoded}, '+', '%2B'))"
 
-    ``parity`` is that of the quotes before the line. ``even_lines`` and ``odd_lines`` count the lines
-    of each parity up to and including it.
-    """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = flipped = odd = 0
-        for batch in batches:
-            flips = pc.count_substring(batch["line"], '"').to_numpy().astype(np.int64) % 2
-            parity = (flipped + np.cumsum(flips) - flips) % 2
-            odd_lines = odd + np.cumsum(parity)
-            even_lines = seen + np.arange(1, len(flips) + 1) - odd_lines
-            seen, flipped, odd = seen + len(flips), flipped + flips.sum(), odd + parity.sum()
-            yield pa.record_batch([*batch.columns, flips, parity, even_lines, odd_lines], names)
+def _number_in_every_case(lines: DataFrame) -> DataFrame:
+    """Add each line's ``chunk`` and ``line_no``, and per case how many records have started in the chunk so far.
 
-    added = ["flips", "parity", "even_lines", "odd_lines"]
-    names = lines.columns + added
-    return lines.mapInArrow(count, StructType([*lines.schema, *(StructField(name, LongType()) for name in added)]))
+    In case ``c``, bit 0 says that the chunk starts inside a quote, and bit 1 that the lines after it would close one.
+    Bit ``c`` of ``whole_in`` says that the line is a whole record, and of ``ends_open_in`` that its chunk ends inside
+    a quote. ``closes`` says whether the chunk would close a quote properly, and is null if it would leave it open.
+    """
 
+    # Being local, these functions are sent to the executors whole, so they need not have the package.
+    def is_open_after(from_outside: np.ndarray, from_inside: np.ndarray, starts_inside: int) -> np.ndarray:
+        """A line keeps, flips or sets the state. So it is the last one set, flipped as often as lines did since."""
+        flips = np.cumsum(from_outside & ~from_inside)
+        last_set = np.maximum.accumulate(np.where(from_outside == from_inside, np.arange(len(flips)), -1))
+        return (np.append(from_outside + flips, starts_inside)[last_set] + flips) % 2
+
+    def number(chunk: pa.RecordBatch, chunk_no: int) -> pa.RecordBatch:
+        opens, stays_open, ends = (
+            pc.match_substring_regex(chunk["line"].cast(pa.binary()), pattern).to_numpy(zero_copy_only=False)
+            for pattern in (_OPENS, _STAYS_OPEN, _ENDS)
+        )
+        line_no, deciding = np.arange(len(chunk)), np.flatnonzero(~stays_open)
+        next_deciding = np.searchsorted(deciding, line_no, "right")
+        counts, whole_in, ends_open_in = [], 0, 0
+        for case in range(len(_COUNTS)):
+            after = is_open_after(opens & np.append(ends[deciding], case >= 2)[next_deciding], stays_open, case % 2)
+            starts = 1 - np.append(case % 2, after[:-1])
+            counts.append(np.cumsum(starts))
+            whole_in += starts * (1 - after) << case
+            ends_open_in += int(after[-1]) << case
+        closes = pa.scalar(bool(ends[deciding[0]]) if len(deciding) else None, pa.bool_())
+        constants = [pa.repeat(value, len(chunk)) for value in (chunk_no, ends_open_in, closes)]
+        return pa.record_batch([*chunk.columns, line_no, *counts, whole_in, *constants], schema.names)
+
+    def number_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk_no, batch in enumerate(batches):
+            ends = np.union1d(*(pc.run_end_encode(batch[name]).run_ends.to_numpy() for name in ("file", "split")))
+            for start, end in zip([0, *ends], ends):
+                yield number(batch[start:end], chunk_no)
+
+    numbers = [f"{name} bigint" for name in ("line_no", *_COUNTS, "whole_in", "chunk", "ends_open_in")]
+    schema = StructType([*lines.schema, *StructType.fromDDL(", ".join([*numbers, "closes boolean"]))])
+    return lines.mapInArrow(number_all, schema)
 
-def _carries(lines: DataFrame) -> DataFrame:
-    """Per split, which ``parity`` means ``outside`` quotes, and what turns a count of such lines into a record number.
 
-    The windows run over one row per split of a file.
-    """
-    splits = lines.groupBy("file", "split").agg(
-        F.expr("min(modified) AS modified"),
-        F.expr("sum(flips) AS flips"),
-        F.expr("min_by(parity, even_lines + odd_lines) AS first_parity"),
-        F.expr("array(sum(1 - parity), sum(parity)) AS own"),
-        F.expr("array(max(even_lines), max(odd_lines)) AS counted"),
+def _carries(lines: DataFrame) -> DataFrame:
+    """Per chunk, its ``true_case`` and the ``records_before`` it. The windows see one row per chunk."""
+    chunks = lines.groupBy(*_CHUNK, "modified", "ends_open_in", "closes").agg(
+        F.array(*map(F.max, _COUNTS)).alias("counts")
+    )
+    earlier, later = (
+        f"OVER (PARTITION BY file ORDER BY split {way}, chunk {way} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+        for way in ("ASC", "DESC")
     )
-    so_far = "OVER (PARTITION BY file ORDER BY split)"
-    return splits.selectExpr("*", f"int((first_parity + sum(flips) {so_far} - flips) % 2) AS outside").selectExpr(
-        "file",
-        "split",
-        "outside",
-        f"sum(own[outside]) {so_far} - counted[outside] - 1 AS first_record",
-        "url_decode(replace(file, '+', '%2B')) AS file_name",
-        "CAST(timestamp_micros(modified) AS TIMESTAMP_NTZ) AS arrived_at",
+    last_set = f"last(IF(from_outside = from_inside, from_outside + flips, NULL), true) {earlier}"
+    return (
+        chunks.withColumn("true_case", F.expr(f"IF(last(closes, true) {later}, 2, 0)"))
+        .withColumn("from_outside", F.expr("getbit(ends_open_in, true_case)"))
+        .withColumn("from_inside", F.expr("getbit(ends_open_in, true_case + 1)"))
+        .withColumn("flips", F.expr(f"count_if(from_outside > from_inside) {earlier}"))
+        .withColumn("true_case", F.expr(f"true_case + int((coalesce({last_set}, 0) + flips) % 2)"))
+        .selectExpr(
+            *_CHUNK,
+            "true_case",
+            f"coalesce(sum(counts[true_case]) {earlier}, 0) AS records_before",
+            f"{_plain_name('file')} AS file_name",
+            "CAST(timestamp_micros(modified) AS TIMESTAMP_NTZ) AS arrived_at",
+        )
     )

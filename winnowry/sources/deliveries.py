@@ -30,13 +30,13 @@ FIELDS = tuple(f"field_{number + 1}" for number in range(max(len(table.columns)
 def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records in a folder that holds either a landing table or the CSV files themselves.
 
-    A file's name starts with its feed, as in ``orders.csv`` or ``orders_2024-12-03.csv``.
+    A file's name starts with its feed in any case, as in ``orders.csv`` or ``orders_2024-12-03.csv``.
     """
     inputs = Inputs(spark, data_dir)
     if LANDING in inputs:
         return inputs.read(LANDING)
     feeds = "|".join(table.name for table in TABLES)
-    feed = F.regexp_extract("file_name", f"^({feeds})(?![A-Za-z])", 1)
+    feed = F.regexp_extract(F.lower("file_name"), f"^({feeds})(?![a-z])", 1)
     return split_records(spark, str(data_dir)).withColumn("feed", feed)
 
 

@@ -3,61 +3,58 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
 from winnowry.operators import skew
 from winnowry.operators.joins import lookup
+from winnowry.sources.scratch import materialize
 from winnowry.sources.store import TableStore, Update, Written
 
-_MAX_PENDING_SHARE = 0.25
-_MAX_PENDING_FOLDERS = 32
+_SMALL_FILE_BYTES = 8 * 2**20
+_MAX_SMALL_FILES = 64
 
 
 @dataclass(frozen=True)
 class MergedTable:
     """A table whose rows and changes have the same columns, and that ``fold`` reduces to one row per key.
 
-    Keys are never null, and folding in any order and grouping must give the same result. Rewriting a
-    large table for every small batch would cost far more than the batch, so such batches wait in a side
-    table. They are folded in on reading, and for good once they reach a quarter of the table's size.
+    Keys are never null, and folding in any order and grouping must give the same result. A folded row that
+    fails the condition to ``keep`` leaves the table.
     """
 
     name: str
     key: str
     fold: Callable[[DataFrame], DataFrame]
-
-    @property
-    def _pending(self) -> str:
-        return f"{self.name}_pending"
-
-    def _pending_folders(self, store: TableStore) -> int:
-        return len(store.files(self._pending).folders) if self._pending in store else 0
+    keep: str = "true"
 
     def read(self, store: TableStore) -> DataFrame:
-        """The current rows, with all committed changes applied."""
-        rows = store.read(self.name)
-        return self._applied(rows, store.read(self._pending)) if self._pending_folders(store) else rows
-
-    def _applied(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        """While the changed keys can be broadcast, the rows that they leave alone are not shuffled."""
-        keys = changes.select(self.key)
-        if not skew.will_broadcast(keys):
-            return self.fold(stored.unionByName(changes))
-        touched = self.fold(lookup(stored, keys, self.key, "semi").unionByName(changes))
-        return lookup(stored, keys, self.key, "anti").unionByName(touched)
+        return store.read(self.name)
 
     def merge(self, store: TableStore, changes: DataFrame) -> Update:
-        """The update that applies the changes."""
-        if self.name not in store:
-            return Update(replace={self.name: self.fold(changes)})
-        stored = store.read(self.name)
-        added = store.write(self._pending, self.fold(changes))
-        waiting = Written.together([store.files(self._pending), added] if self._pending in store else [added]).read()
-        if skew.is_small(stored) or skew.input_bytes(waiting) >= _MAX_PENDING_SHARE * skew.input_bytes(stored):
-            emptied = Written(store.spark, (), added.schema)
-            return Update(replace={self.name: self._applied(stored, waiting), self._pending: emptied})
-        if self._pending_folders(store) >= _MAX_PENDING_FOLDERS:
-            return Update(replace={self._pending: self.fold(waiting)})
-        return Update(append={self._pending: added})
+        """The update after which the stored table is current. Of a large table, it rewrites only some files."""
+        stored = store.read(self.name, if_absent=changes.schema)
+        if self.name not in store or skew.is_small(stored):
+            return Update(replace={self.name: self.fold(stored.unionByName(changes)).where(self.keep)})
+        changes = materialize(self.fold(changes), "changes")
+        rewritten, untouched = self._divide_files(store, changes)
+        merged = store.write(self.name, self.fold(rewritten.read().unionByName(changes)).where(self.keep))
+        return Update(replace={self.name: Written.together([untouched, merged])})
+
+    def _divide_files(self, store: TableStore, changes: DataFrame) -> tuple[Written, Written]:
+        """The files that hold a changed key, with the small ones once they are many; and the other files."""
+        table = store.files(self.name)
+        keys = table.read().selectExpr(
+            self.key, "substring_index(_metadata.file_path, '/', -3) AS file", "_metadata.file_size AS bytes"
+        )
+        sizes = dict(keys.select("file", "bytes").distinct().collect())
+        touched = lookup(keys, changes, self.key, "semi", like=skew.known_balanced(keys, self.key))
+        rewritten = {file for (file,) in touched.select("file").distinct().collect()}
+        if len(small := {file for file, size in sizes.items() if size < _SMALL_FILE_BYTES}) > _MAX_SMALL_FILES:
+            rewritten |= small
+
+        def only(files: set[str]) -> Written:
+            return replace(table, folders=tuple(f"{store.folder.path}/{file}" for file in sorted(files)))
+
+        return only(rewritten), only(sizes.keys() - rewritten)

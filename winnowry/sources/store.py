@@ -30,7 +30,10 @@ _log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Written:
-    """Rows that are on disk, whether or not a commit has made them part of a table."""
+    """Rows that are on disk, whether or not a commit has made them part of a table.
+
+    After a merge has replaced part of a folder, ``folders`` lists the folder's other files one by one.
+    """
 
     spark: SparkSession
     folders: tuple[str, ...]
@@ -126,6 +129,23 @@ class TableStore:
             return empty_table(self.spark, if_absent)
         return self.files(name).read()
 
+    def last_id(self, name: str, column: str) -> int:
+        """The greatest id in a table, and at least 0.
+
+        The next commit records it with the newest folder that it covers, so only later folders are read again.
+        """
+        if name not in self:
+            return 0
+        mark, folders = f"last {column} of {name}", self._tables[name]["folders"]
+        covered, last = self.marks.get(mark, (None, 0))
+        files = self.files(name)
+        unread = files.folders[folders.index(covered) + 1 :] if covered in folders else files.folders
+        if unread:
+            found = Written(self.spark, unread, files.schema).read().agg(F.max(column)).collect()[0][0]
+            last = max(last, found or 0)
+            self.marks[mark] = [folders[-1], last]
+        return last
+
     def relative(self, path: str) -> str:
         """A path inside the store as manifests record it, so that the store can be moved."""
         return path.removeprefix(f"{self.folder.path}/")
@@ -194,7 +214,7 @@ class TableStore:
         compacted = {}
         for name in self.names():
             files = self.files(name)
-            if len(files.folders) > max_folders:
+            if sum(not folder.endswith(".parquet") for folder in files.folders) > max_folders:
                 sizes = [self.folder.size(self.relative(folder)) for folder in files.folders]
                 cut = next((index for index, size in enumerate(sizes) if size <= sum(sizes[index + 1 :])), 0)
                 merged = self.write(name, Written(self.spark, files.folders[cut:], files.schema).read())

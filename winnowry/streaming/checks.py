@@ -15,6 +15,7 @@ from winnowry.plans import trail
 from winnowry.plans.assessment import assess_values
 from winnowry.shop import DEFAULT_RUN_DATE, ORDERS, PAYMENTS
 from winnowry.sources.merged import MergedTable
+from winnowry.sources.scratch import materialize
 from winnowry.sources.store import TableStore, Update
 from winnowry.sources.tables import ISSUE_LOG, Inputs
 from winnowry.streaming.runner import StreamJob, replay
@@ -44,7 +45,7 @@ def stream_audit_orders(
     """Check order dates as rows stream in, and list the findings that this adds to the issue log."""
     inputs = Inputs(spark, data_dir)
     job = OrderAuditor(trail.store_with(spark, data_dir, output_dir, ISSUE_LOG), run_date)
-    last_old_id = trail.last_id(inputs.read(ISSUE_LOG), "issue_log_id")
+    last_old_id = inputs.read(ISSUE_LOG).selectExpr("greatest(max(issue_log_id), 0)").collect()[0][0]
     replay(job, inputs.raw(ORDERS))
     added = job.store.read(ISSUE_LOG).where(f"issue_log_id > {last_old_id}")
     return added.select("issue_id", "record_id", "severity", "status", "detected_value")
@@ -59,11 +60,12 @@ class PaymentMatcher(StreamJob):
 
     Either side may come first, or late. A batch matches its payments against all orders so far, and
     matches again the earlier payments of its orders. A match can only improve, so results merge by
-    taking the least.
+    taking the least. After every batch, ``unmatched_payments`` holds those that still have no order.
     """
 
     name = "payment_matcher"
     matches = MergedTable("payment_matches", "row_pos", _best_matches)
+    unmatched = MergedTable("unmatched_payments", "row_pos", _best_matches, keep="order_row_pos IS NULL")
 
     def __init__(self, store: TableStore, reach: timedelta = timedelta(hours=24)):
         super().__init__(store)
@@ -75,16 +77,20 @@ class PaymentMatcher(StreamJob):
 
     def apply(self, batch: DataFrame) -> Update:
         arrivals = self.store.write_split("arrivals", batch, F.col("side"), drop=["side"])
-        payments, orders = arrivals.part("payments").read(), arrivals.part("orders").read()
+        payments = arrivals.part("payments").read().selectExpr("*", "true AS is_new")
+        orders = arrivals.part("orders").read()
         if "seen_orders" in self.store:
             nearby = self._within_reach(arrivals.part("payments", "orders").read())
             earlier_payments = lookup(self.store.read("seen_payments").where(nearby), orders, "order_id", "semi")
             earlier_orders = lookup(self.store.read("seen_orders").where(nearby), payments, "order_id", "semi")
-            payments, orders = payments.union(earlier_payments), orders.union(earlier_orders)
+            payments, orders = payments.union(earlier_payments.selectExpr("*", "false")), orders.union(earlier_orders)
         candidates = orders.withColumnRenamed("row_pos", "order_row_pos")
         matched = least_within(payments, candidates, "order_id", "loaded_at", self.reach, "order_row_pos")
+        matched = materialize(matched, "matches")
+        # An earlier payment that finds no order in this batch may well have found one before.
+        news = matched.where("is_new OR order_row_pos IS NOT NULL").drop("is_new")
         seen = Update(append={f"seen_{side}": arrivals.part(side) for side in ("payments", "orders")})
-        return self.matches.merge(self.store, matched) + seen
+        return self.matches.merge(self.store, matched.drop("is_new")) + self.unmatched.merge(self.store, news) + seen
 
     def _within_reach(self, batch: DataFrame) -> str:
         """A condition on the times that the batch can match, by which Parquet skips the rest of the history."""
@@ -100,5 +106,4 @@ def stream_match_payments(spark: SparkSession, data_dir: str, output_dir: str |
     job = PaymentMatcher(TableStore(spark, output_dir))
     replay(job, *[rows.select("row_pos", "order_id", "loaded_at") for rows in raw.values()])
     matches = job.matches.read(job.store)
-    job.store.commit(replace={"unmatched_payments": matches.where("order_row_pos IS NULL")})
     return matches.selectExpr("row_pos", "order_id", "order_row_pos IS NOT NULL AS matched", "order_row_pos")

@@ -11,7 +11,7 @@ from winnowry.operators import audit, repair
 from winnowry.operators.dedup import dedup_keep_first
 from winnowry.operators.ordered import add_unique_id
 from winnowry.operators.outliers import Limit, sigma_limits
-from winnowry.plans import loading, trail
+from winnowry.plans import loading
 from winnowry.plans.assessment import KEPT, Assessment, require_parent
 from winnowry.plans.entities import normalize, with_repaired_amounts
 from winnowry.plans.incremental import LatestVersions
@@ -26,18 +26,24 @@ _RECORD_ID = ("file_name", "record_no")
 
 
 class CsvLoader(StreamJob):
-    """Appends delivered records to the raw tables, and quarantines the malformed ones."""
+    """Appends delivered records to the raw tables, and quarantines the malformed ones.
+
+    Within a file, ``row_pos`` follows the records however they fall into batches. Files rank by the batch
+    that first shows them, unless positions were reserved for them before, and then by their arrival.
+    """
 
     name = "csv_loader"
 
     def apply(self, batch: DataFrame) -> Update:
-        return loading.load_sound_records(self.store, batch)
+        return loading.load_sound_records(self.store, batch, whole_files=False)
 
 
 def stream_load_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load delivered CSV records as a stream, quarantining malformed ones, and list what is loaded."""
-    job = CsvLoader(TableStore(spark, output_dir))
-    replay(job, read_deliveries(spark, data_dir), row_id=_RECORD_ID)
+    job, records = CsvLoader(TableStore(spark, output_dir)), read_deliveries(spark, data_dir)
+    loading.report_ignored_files(job.store, data_dir)
+    loading.reserve_positions(job.store, records)
+    replay(job, records, row_id=_RECORD_ID)
     return loading.loaded_records(job.store)
 
 
@@ -112,7 +118,7 @@ class ItemRouter(StreamJob):
         # Each item arrives once, so no entry is held back for matching an earlier one. That would make
         # the register depend on which items of an order happen to share a batch.
         entries = audit.detect_orphans(parts.part("rejected").read(), items.rules, self.run_date)
-        entries = add_unique_id(entries, "orphan_id", trail.last_id(trail.read_register(self.store), "orphan_id"))
+        entries = add_unique_id(entries, "orphan_id", self.store.last_id(ORPHAN_REGISTER, "orphan_id"))
         columns = [*batch.columns, "route"]
         tables = {f"{part}_items": parts.part(part, columns=columns) for part in ("accepted", "rejected")}
         return Update(append={**tables, ORPHAN_REGISTER: entries})

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from winnowry.operators.joins import lookup
 from winnowry.session import concurrently
 from winnowry.sources.store import TableStore, Update
 
@@ -83,26 +85,38 @@ def replay(job: StreamJob, *tables: DataFrame, row_id: Sequence[str] = ("row_pos
     """Feed stored tables to a job as file streams, for a backfill or a trial.
 
     Rows are dealt into deliveries by a hash of their id, so they arrive in no order of time. Each
-    delivery is moved into the job's inbox, and the job is started, reads it and stops. A replay that
-    was interrupted goes on with the first delivery that was not read.
+    delivery is moved into the job's inbox, and the job is started, reads it and stops. A later replay
+    finishes the deliveries of an interrupted one, and then feeds the rows whose ids are new.
     """
     store, mark = job.store, f"{job.name} deliveries"
-    inboxes = [f"_inbox/{job.name}/{index}" for index in range(len(tables))]
-    if mark not in store.marks:
+    spark, folder = store.spark, store.folder
+    inboxes = {f"_inbox/{job.name}/{index}": rows for index, rows in enumerate(tables)}
+    streams = [spark.readStream.schema(rows.schema).parquet(f"{folder.path}/{box}/*") for box, rows in inboxes.items()]
+
+    def deliver() -> None:
+        for number in range(batches):
+            parts = {f"{outbox}/part={number}": inbox for outbox, inbox in zip(store.marks[mark], inboxes)}
+            waiting = list(filter(folder.contains, parts))
+            for part in waiting:
+                folder.rename(part, f"{parts[part]}/{uuid.uuid4().hex}")
+            if waiting or number == 0:
+                job.start(*streams).awaitTermination()
+
+    def undelivered(inbox: str) -> DataFrame:
+        rows = inboxes[inbox]
+        if not folder.contains(inbox):
+            return rows
+        return lookup(rows, spark.read.schema(rows.schema).parquet(f"{folder.path}/{inbox}/*"), row_id, "anti")
+
+    if mark in store.marks:
+        deliver()
+    new_rows = list(map(undelivered, inboxes))
+    if mark not in store.marks or not all(rows.isEmpty() for rows in new_rows):
         delivery = F.pmod(F.xxhash64(*row_id), F.lit(batches))
-        with concurrently(store.spark) as submit:
-            splits = [submit(store.write_split, "_outbox", rows, delivery) for rows in tables]
+        with concurrently(spark) as submit:
+            splits = [submit(store.write_split, "_outbox", rows, delivery) for rows in new_rows]
         store.commit(marks={mark: [store.relative(split.result().folder.path) for split in splits]})
-
-    streams = [
-        store.spark.readStream.schema(rows.schema).parquet(f"{store.folder.path}/{inbox}/*")
-        for rows, inbox in zip(tables, inboxes)
-    ]
-    for number in range(batches):
-        for outbox, inbox in zip(store.marks[mark], inboxes):
-            if store.folder.contains(f"{outbox}/part={number}"):
-                store.folder.rename(f"{outbox}/part={number}", f"{inbox}/{number}")
-        job.start(*streams).awaitTermination()
+        deliver()
     if f"{job.name} batch" not in store.marks:
         # A stream without rows has no batches, but its tables should exist all the same.
         update = job.apply(job.plan(*[rows.limit(0) for rows in tables]))
