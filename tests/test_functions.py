@@ -24,13 +24,17 @@ def test_amounts_allow_sign_exponent_and_outer_spaces(table):
         "1.5E+2": "150",
         "1.00005": "1.0001",
         "1e-9999": "0",
+        "1e00001": "10",
+        "1.5E+000000000002": "150",
+        "1e-999999999": "0",
+        "1e-" + "9" * 50: "0",
         "99999999999999.9999": "99999999999999.9999",
     }
     assert applied(table, parse_amount("v"), expected) == {given: Decimal(value) for given, value in expected.items()}
 
 
 def test_other_text_is_no_amount(table):
-    unreadable = [None, "", " ", ".", "1,5", "$ 1", "NaN", "1\n", "\t1", "1 1", "٣", "1e", "1d", "1e14", "1e-999999999"]
+    unreadable = [None, "", " ", ".", "1,5", "$ 1", "NaN", "1\n", "\t1", "1 1", "٣", "1e", "1d", "1e14", "1e" + "9" * 9]
     assert applied(table, parse_amount("v"), unreadable) == dict.fromkeys(unreadable)
 
 

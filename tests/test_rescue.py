@@ -13,6 +13,7 @@ def test_only_unambiguous_amounts_are_respelled(table):
         "34,90": "34.90",
         " R$ 1.234,5 ": "1234.5",
         "$ -7": "-7",
+        "$ 1,234.56": "1234.56",
         **dict.fromkeys(["1,234", "$ 1.234", "12.34,56", "1,2,3", "$", "free", None]),
     }
     texts = table([(text,) for text in expected], "v string")

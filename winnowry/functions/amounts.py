@@ -13,16 +13,21 @@ TOTAL = f"decimal(28,{SCALE})"
 
 # Spark's cast alone would also accept tabs, line breaks and the digits of other scripts.
 # The first alternative is the usual case, and is much quicker to match than the second.
-_NUMBER = r"\A(?:[0-9.]+\z| *[+-]?[0-9.]+(?:[eE][+-]?[0-9]{1,4})? *\z)"
+_NUMBER = r"\A(?:[0-9.]+\z| *[+-]?[0-9.]+(?:[eE][+-]?[0-9]+)? *\z)"
+
+# The cast would work out ten to such a power. A smaller one leaves the amount just as tiny or too large.
+_HUGE_EXPONENT = r"([eE][+-]?)0*+[0-9]{6,}"
 
 
 def parse_amount(text: str) -> Column:
     """The column's text as an amount: sign, exponent and outer spaces are allowed, else null."""
-    return F.when(F.rlike(text, F.lit(_NUMBER)), F.col(text)).try_cast(AMOUNT)
+    is_short = F.octet_length(text) < len("1e100000")
+    tamed = F.when(is_short, F.col(text)).otherwise(F.regexp_replace(text, _HUGE_EXPONENT, r"$1\99999"))
+    return F.when(F.rlike(text, F.lit(_NUMBER)), tamed).try_cast(AMOUNT)
 
 
 def respell_amount(text: str) -> Column:
-    """An amount written with a currency sign or a decimal comma, as text that :func:`parse_amount` reads.
+    """An amount written with a currency sign or with commas, as text that :func:`parse_amount` reads.
 
     Other text gives null. That includes ``1,234``, whose comma could as well separate thousands.
     """
@@ -31,6 +36,7 @@ def respell_amount(text: str) -> Column:
         rf"""CASE WHEN NOT contains(`{text}`, ',') AND NOT contains(`{text}`, '$') THEN NULL
                   WHEN {bare} RLIKE r'\A[+-]?(\d+|\d{{1,3}}(\.\d\d\d){{1,4}}),\d\d?\z'
                        THEN replace(replace({bare}, '.'), ',', '.')
+                  WHEN {bare} RLIKE r'\A[+-]?\d{{1,3}}(,\d\d\d){{1,4}}\.\d\d?\z' THEN replace({bare}, ',')
                   WHEN {bare} RLIKE r'\A[+-]?\d+(\.\d\d?)?\z' THEN {bare} END"""
     )
 
