@@ -33,7 +33,8 @@ class Rule:
 
     ``flag`` names the boolean column that marks them. ``record_id`` and ``value`` are SQL
     expressions for the id and the offending text. A rule with a ``parent_table`` is about orphans,
-    which are registered as well as logged.
+    which are registered as well as logged. The repair of one that ``settles_any_column`` also resolves
+    the findings of its code and table that name another column.
     """
 
     issue_id: str
@@ -46,10 +47,11 @@ class Rule:
     description: str
     remedy: str = ""
     parent_table: str | None = None
+    settles_any_column: bool = False
 
     @property
     def resolution(self) -> Resolution:
-        return Resolution(self.issue_id, self.table, self.column, self.remedy)
+        return Resolution(self.issue_id, self.table, None if self.settles_any_column else self.column, self.remedy)
 
 
 @dataclass(frozen=True)
@@ -70,10 +72,18 @@ class Resolution:
 def upsert_issue_catalog(catalog: DataFrame, entries: DataFrame, run_date: date) -> DataFrame:
     """Add or amend entries by ``issue_code``; amended ones keep their ``created_at``.
 
-    Types are unique, so an entry whose type the catalog holds under another code is refused.
+    Types are unique, so an entry is refused if another code holds its type and keeps it: a code without an
+    entry, or one whose own entry is refused. Types may move or swap among the others. Upserting the same
+    entries again changes nothing.
     """
-    held = catalog.selectExpr("issue_code AS held_code", "issue_type AS held_type")
-    accepted = entries.join(held, F.expr("issue_type = held_type AND issue_code <> held_code"), "anti")
+    wanted = dict(entries.select("issue_type", "issue_code").collect())
+    # All codes without an entry count as one, so the entries bound the rows that are fetched.
+    holder = F.when(F.col("issue_code").isin(*wanted.values()), F.col("issue_code"))
+    held = catalog.where(F.col("issue_type").isin(*wanted)).select("issue_type", holder).distinct().collect()
+    refused = set()
+    while blocked := {wanted[kind] for kind, code in held if code is None or code in refused} - refused:
+        refused |= blocked
+    accepted = entries.where(~F.col("issue_code").isin(*refused))
     ages = catalog.selectExpr("issue_code", "created_at", "true AS known")
     created_at = F.when(F.col("known"), F.col("created_at")).otherwise(run_time(run_date))
     upserted = accepted.join(ages, "issue_code", "left").withColumn("created_at", created_at).drop("known")
@@ -129,7 +139,12 @@ def resolve_issues(
     if not resolutions:
         return log
     notes = " ".join(f"WHEN {resolution.condition} THEN {quoted(resolution.note)}" for resolution in resolutions)
-    noted = log.withColumn("_note", F.expr(f"CASE WHEN {unless} THEN NULL {notes} END"))
+    return resolve_with_note(log, f"CASE WHEN {unless} THEN NULL {notes} END", run_date)
+
+
+def resolve_with_note(log: DataFrame, note: str, run_date: date) -> DataFrame:
+    """Resolve the findings for which the SQL expression ``note`` is not null."""
+    noted = log.withColumn("_note", F.expr(note))
     resolved = {
         "status": F.expr(f"nvl2(_note, '{RESOLVED}', status)"),
         "resolved_at": F.nvl2("_note", run_time(run_date), "resolved_at"),
@@ -164,7 +179,7 @@ def flag_valid(rows: DataFrame, key: str, log: DataFrame, like: DataFrame | None
     return marked.selectExpr("* EXCEPT (_has_issue)", "NOT _has_issue AS is_valid_for_analysis")
 
 
-def detect_orphans(rows: DataFrame, rules: Sequence[Rule], run_date: date) -> DataFrame:
+def detect_orphans(rows: DataFrame, rules: Sequence[Rule], run_date: date, keep: Sequence[str] = ()) -> DataFrame:
     """One open entry per row and orphan rule it breaks, in the register's layout but without an id."""
     records = [
         (
@@ -179,12 +194,13 @@ def detect_orphans(rows: DataFrame, rules: Sequence[Rule], run_date: date) -> Da
         )
         for rule in rules
     ]
-    return _per_broken_rule(rows, records, ()).select(
+    return _per_broken_rule(rows, records, keep).select(
         F.expr("_hit.* EXCEPT (analyst_note)"),
         run_time(run_date).alias("detected_at"),
         F.expr(f"'{CLEANING_STAGE}' AS pipeline_stage"),
         F.expr(f"'{OPEN}' AS status"),
         "_hit.analyst_note",
+        *keep,
     )
 
 
@@ -198,7 +214,8 @@ def as_orphan_keys(log: DataFrame) -> DataFrame:
     return log.selectExpr("table_name AS child_table", "column_name AS child_column", "record_id AS child_record_id")
 
 
-def _resolve_entries(register: DataFrame, settled: str) -> DataFrame:
+def resolve_entries(register: DataFrame, settled: str) -> DataFrame:
+    """Resolve the open entries that meet an SQL condition."""
     return register.withColumn("status", F.expr(f"IF(status = '{OPEN}' AND ({settled}), '{RESOLVED}', status)"))
 
 
@@ -211,16 +228,16 @@ def resolve_orphans(
     """
     pairs = " OR ".join(f"parent_table = {quoted(p)} AND child_table = {quoted(c)}" for p, c in relations)
     if keep_open is None:
-        return _resolve_entries(register, pairs)
+        return resolve_entries(register, pairs)
     marked = mark_matches(register, keep_open, ["parent_table", "child_record_id"], "_spared")
-    return _resolve_entries(marked, f"({pairs}) AND NOT _spared").drop("_spared")
+    return resolve_entries(marked, f"({pairs}) AND NOT _spared").drop("_spared")
 
 
 def reconcile_orphans(register: DataFrame, log: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """Resolve the open entries whose table and record have a resolved finding of any code."""
     resolved = as_orphan_keys(log.where(f"status = '{RESOLVED}'"))
     marked = mark_matches(register, resolved, ["child_table", "child_record_id"], "_settled", null_safe=True, like=like)
-    return _resolve_entries(marked, "_settled").drop("_settled")
+    return resolve_entries(marked, "_settled").drop("_settled")
 
 
 def prune_orphan_register(

@@ -46,6 +46,9 @@ ORPHAN = "I011"
 
 BOTH_DATES = "purchased_at / delivered_at"
 
+# An order has these problems once at most, whichever column an earlier run logged them under.
+_ABOUT_WHOLE_ORDERS = ("I009", "I010", ORPHAN, "I017")
+
 
 def severity_of(code: str) -> str:
     """The catalog's severity for a code. Codes that it does not know yet are of low severity."""
@@ -73,6 +76,7 @@ def _rule(
         description=description,
         remedy=remedy,
         parent_table=parent and parent.staging,
+        settles_any_column=table is ORDERS and code in _ABOUT_WHOLE_ORDERS,
     )
 
 

@@ -27,7 +27,7 @@ from winnowry.sources.constants import constant_table
 from winnowry.sources.store import TableStore
 from winnowry.sources.tables import ISSUE_CATALOG, ISSUE_LOG, ORPHAN_REGISTER, SUBMISSIONS, Inputs
 
-FINISHED_REPAIRS = (catalog.INVALID_PRICE.resolution, replace(catalog.INVALID_DATES.resolution, column=None))
+FINISHED_REPAIRS = (catalog.INVALID_PRICE.resolution, catalog.INVALID_DATES.resolution)
 
 
 def finding_columns(run_date: date) -> dict[str, ColumnRule]:
