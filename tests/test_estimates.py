@@ -67,9 +67,10 @@ def test_the_orphan_screen_accuses_no_sound_row_and_misses_few(run, dataset):
     assert len(missed) <= 3 and None not in missed
 
 
-@pytest.mark.parametrize("broadcast_words", [0, 10**6])
-def test_the_bloom_filter_lets_under_one_percent_through(spark, monkeypatch, at_scale, broadcast_words):
-    monkeypatch.setattr(sketches, "_MAX_BROADCAST_WORDS", broadcast_words)
+@pytest.mark.parametrize(("words", "probes"), [(0, 0), (0, 10**6), (10**6, 0)])
+def test_the_bloom_filter_lets_under_one_percent_through(spark, monkeypatch, at_scale, words, probes):
+    monkeypatch.setattr(sketches, "_MAX_BROADCAST_WORDS", words)
+    monkeypatch.setattr(sketches, "_MAX_BROADCAST_PROBES", probes)
     parents, children = (spark.range(size).selectExpr("string(id) AS key") for size in (10_000, 20_000))
     caught = [int(key) for (key,) in sketches.screen_orphans(children, parents, "key").collect()]
     assert min(caught) >= 10_000 and len(caught) > 9900

@@ -4,6 +4,8 @@ import re
 
 import pytest
 
+from tests.comparing import rows_of
+from winnowry.operators import sketches
 from winnowry.plans import estimates, issue_log, links, marts, monitoring, profiling, rescue
 
 
@@ -52,8 +54,12 @@ def test_each_amount_is_parsed_once(spark, data, capsys):
     assert plan_of(monitoring.freight_audit_gaps(spark, data("odd_rows")), capsys).count("RLIKE(price") == 1
 
 
-def test_the_orphan_screen_does_not_shuffle_the_children(spark, data, at_scale, capsys):
-    assert "BroadcastHashJoin" in plan_of(estimates.approx_orphan_screen(spark, data("odd_rows")), capsys)
+def test_the_orphan_screen_does_not_shuffle_the_children(spark, data, at_scale, capsys, monkeypatch):
+    screened = estimates.approx_orphan_screen(spark, data("odd_rows"))
+    assert "BroadcastHashJoin" in plan_of(screened, capsys)
+    monkeypatch.setattr(sketches, "_MAX_BROADCAST_WORDS", 0)
+    by_probes = estimates.approx_orphan_screen(spark, data("odd_rows"))
+    assert "hashpartitioning" not in plan_of(by_probes, capsys) and rows_of(by_probes) == rows_of(screened)
 
 
 @pytest.mark.parametrize("job", [profiling.spelling_variants, profiling.bad_date_formats])

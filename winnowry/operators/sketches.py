@@ -16,6 +16,7 @@ from winnowry.functions.literals import quoted
 from winnowry.operators.joins import lookup, union_all
 from winnowry.session import parallelism
 from winnowry.sources.constants import constant_table
+from winnowry.sources.scratch import materialize
 
 # 2^14 registers give a standard error of 0.8%.
 _HLL_REGISTER_BITS = 14
@@ -26,7 +27,11 @@ _EXPECTED_SIGHTINGS = 400
 # Three ids to a 64-bit word, six bits each, let about one unknown id in 400 pass for known.
 _IDS_PER_WORD = 3
 _BITS_PER_ID = 6
-_MAX_BROADCAST_WORDS = 4_000_000
+_WORDS_PER_ROW = 16
+
+# Either is about 150 MB as a broadcast.
+_MAX_BROADCAST_WORDS = 16_000_000
+_MAX_BROADCAST_PROBES = 3_000_000
 
 # A double keeps all four decimals of an amount below this.
 _EXACT_AS_DOUBLE = 1e11
@@ -112,8 +117,9 @@ def frequent_values(columns: Mapping[str, DataFrame], one_in: int) -> DataFrame:
 def screen_orphans(child: DataFrame, parent: DataFrame, on: str) -> DataFrame:
     """Nearly all orphans, and never a child that has a parent.
 
-    The parent's ids are packed into a blocked Bloom filter, a table of 64-bit words that is a
-    fraction of their size. It is broadcast if it is small enough, and joined by word otherwise.
+    The parent's ids are packed into a blocked Bloom filter, arrays of 64-bit words that are a fraction
+    of their size. It is broadcast if it is small enough. Otherwise only the children's distinct probes go to
+    the filter, and the few that fail are broadcast back. The children are shuffled only if those are too many.
     """
     words = parent.count() // _IDS_PER_WORD + 1
     # Each term sets one bit, chosen by six bits of the hash.
@@ -124,12 +130,21 @@ def screen_orphans(child: DataFrame, parent: DataFrame, on: str) -> DataFrame:
         word = f"nvl2(`{on}`, pmod(xxhash64(`{on}`), {words}), NULL)"
         return hashed.selectExpr("* EXCEPT (_hash)", f"{word} AS _word", f"{mask} AS _mask")
 
-    bloom = probes(parent.select(on)).groupBy("_word").agg(F.expr("bit_or(_mask) AS _bits"))
+    row, place = F.expr(f"_word div {_WORDS_PER_ROW} AS _row"), f"int(_word % {_WORDS_PER_ROW})"
+    packed = ", ".join(f"bit_or(IF({place} = {index}, _mask, 0))" for index in range(_WORDS_PER_ROW))
+    bloom = probes(parent.select(on)).groupBy(row).agg(F.expr(f"array({packed}) AS _bits"))
+
+    def failing(probed: DataFrame, bloom: DataFrame) -> DataFrame:
+        return probed.select("*", row).join(bloom, "_row", "left").where(f"NOT (_bits[{place}] & _mask) <=> _mask")
+
     if words <= _MAX_BROADCAST_WORDS:
-        probed = probes(child).join(F.broadcast(bloom), "_word", "left")
-    else:
-        probed = lookup(probes(child), bloom, "_word")
-    return probed.where("NOT (_bits & _mask) <=> _mask").select(*child.columns)
+        return failing(probes(child), F.broadcast(bloom)).select(*child.columns)
+    probe = F.struct("_word", "_mask").alias("_probe")
+    failed = materialize(failing(probes(child).select("_word", "_mask").distinct(), bloom).select(probe), "probes")
+    probed = probes(child).select(*child.columns, probe)
+    if failed.count() <= _MAX_BROADCAST_PROBES:
+        return probed.join(F.broadcast(failed), "_probe", "semi").drop("_probe")
+    return lookup(probed, failed, "_probe", "semi").drop("_probe")
 
 
 def containment(columns: Mapping[str, DataFrame], sample_size: int = 8192) -> DataFrame:
