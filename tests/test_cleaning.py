@@ -106,6 +106,13 @@ def test_every_row_is_published_set_aside_or_removed(spark, run, data):
     assert rows_of(store.read(ISSUE_LOG), "count(*) = count(DISTINCT issue_log_id)") == [(True,)]
 
 
+def test_publishing_sets_aside_every_row_that_it_leaves_out(spark, run, data):
+    store, inputs = run(publishing.publish_clean, "odd_rows").store, Inputs(spark, data("odd_rows"))
+    for table in TABLES:
+        published, set_aside = (rows_of(store.read(name), "row_pos") for name in (table.clean, table.set_aside))
+        assert set_aside and in_order(published + set_aside) == rows_of(inputs.raw(table), "row_pos")
+
+
 def test_csv_files_reach_the_clean_layer_across_a_failure_and_a_later_delivery(spark, tmp_path, monkeypatch):
     inbox, output = tmp_path / "inbox", str(tmp_path / "output")
     inbox.mkdir()
@@ -126,8 +133,12 @@ def test_csv_files_reach_the_clean_layer_across_a_failure_and_a_later_delivery(s
     assert_worked_example_is_published(TableStore(spark, output))
 
     deliver(inbox, "customers_late.csv", [("C9", "Late Comer", "Recife")])
-    counts = end_to_end.csv_to_clean(spark, str(inbox), output, date(2025, 1, 2))
+    counts = end_to_end.csv_to_clean(spark, str(inbox), output)
     assert {("customers", 5, 4, 4), ("orders", 7, 6, 6)} <= set(rows_of(counts))
+    assert ("orders", 7, 7, 7) in rows_of(end_to_end.csv_to_clean(spark, str(inbox), output, policy=Policy.RETAIN))
+
+    end_to_end.csv_to_clean(spark, str(inbox), output, date(2023, 1, 31), Policy.RETAIN)
+    assert rows_of(TableStore(spark, output).read("orders_clean"), "max(purchased_at)") == [(date(2023, 1, 5),)]
 
 
 def test_retaining_keeps_induced_orphans_open_and_flags_the_empty_order(spark, data, tmp_path):
@@ -147,6 +158,7 @@ def test_cleaning_builds_on_an_earlier_trail(spark, tmp_path):
         datasets.finding(11, "I011", ORDERS, "customer_id", "O8", "RESOLVED"),
         datasets.finding(12, "L101", ORDERS, "order_id", "O1", "OPEN"),
         datasets.finding(13, "I014", PAYMENTS, "payment_value", "O2", "PENDING"),
+        datasets.finding(9, "I009", ORDERS, "purchased_at", "O5", "OPEN"),
     ]
     relation = ("products_staging", "product_id", ITEMS, "product_id")
     entry = (5, *relation, "O4", "P9", datasets.LOADED_AT, "EARLIER", "OPEN", None)
@@ -154,7 +166,7 @@ def test_cleaning_builds_on_an_earlier_trail(spark, tmp_path):
     trail = cleaning.clean_with_audit_history(spark, datasets.write(tmp_path, tables))
 
     assert rows_of(trail.where("NOT is_new"), "entry_id", "status") == in_order(
-        [(10, "RESOLVED"), (11, "RESOLVED"), (12, "OPEN"), (13, "PENDING"), (5, "RESOLVED")]
+        [(9, "RESOLVED"), (10, "RESOLVED"), (11, "RESOLVED"), (12, "OPEN"), (13, "PENDING"), (5, "RESOLVED")]
     )
     # O8 was removed by the earlier run, so its payment is an induced orphan: logged twice, and pruned.
     logged_before = [("I006", ITEMS, "O2"), ("I014", PAYMENTS, "O2")]
@@ -187,6 +199,15 @@ def test_tables_that_fail_validation_are_never_exposed(spark, run, data):
     assert TableStore(spark, store.folder.path).version == 1
 
 
+def test_a_refresh_that_breaks_a_key_leaves_the_earlier_tables(spark, data, tmp_path):
+    store, staged = TableStore(spark, str(tmp_path)), Inputs(spark, data("worked_example")).raw_tables()
+    publishing.publish(store, staged)
+    store.commit(append={"orders_clean": store.read("orders_clean").limit(1)})
+    with pytest.raises(ConstraintViolation, match="pk_orders: 1"):
+        publishing.refresh(store, staged)
+    assert TableStore(spark, str(tmp_path)).version == 2
+
+
 def test_the_gate_publishes_all_tables_or_none(spark, run, tmp_path):
     assert run(publishing.constraint_gate, "odd_rows").store.names() == ["constraint_violations"]
     sound = datasets.raw_tables(**{feed: rows[:1] for feed, rows in datasets.WORKED_EXAMPLE.items()})

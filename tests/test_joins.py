@@ -34,6 +34,11 @@ def test_lookups_equal_a_dictionary(children, parents, any_scale, null_safe):
     )
 
 
+def test_the_rows_of_a_union_can_be_marked(spark):
+    marked = mark_matches(spark.range(2).union(spark.range(1)), spark.range(1), "id", "known")
+    assert rows_of(marked) == [(0, True), (0, True), (1, False)]
+
+
 def test_only_keys_with_a_large_share_are_hot(children, at_scale):
     assert sorted(skew.hot_keys(children, ["key"]).values()) == pytest.approx([1 / 3, 1 / 3])
 
@@ -64,6 +69,15 @@ def test_repeats_are_all_rows_but_the_oldest(children, any_scale):
     )
 
 
+def test_hot_and_ordinary_keys_are_marked_and_matched_alike(children, parents, any_scale):
+    marked = dedup.mark_repeats_and_match(
+        children, "key", "pos", lambda rows, among: mark_matches(rows, parents.where(among), "key", "known")
+    )
+    assert rows_of(marked) == in_order(
+        (pos, key, key is not None and key in PARENTS, KEYS.index(key) < pos) for pos, key in enumerate(KEYS)
+    )
+
+
 def test_a_null_reference_is_an_orphan_but_passes_a_foreign_key(children, parents):
     assert integrity.find_orphans(children, parents, "key").count() == 198
     assert check_foreign_key(children, parents, "key").count() == 98

@@ -1,17 +1,17 @@
 """Repeated keys. Null equals null here, and ``order`` is a column without ties; lower is older.
 
-Everything is an aggregation, so the copies of a key are combined before they are shuffled.
+The copies of a hot key are always combined by an aggregation before they are shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from winnowry.operators.joins import Keys, key_list, lookup
-from winnowry.operators.skew import sized
+from winnowry.operators.joins import Keys, key_list, lookup, union_all
+from winnowry.operators.skew import sized, split_hot
 
 
 def dedup_keep_first(rows: DataFrame, key: Keys, order: str, also: Sequence[Column] = ()) -> DataFrame:
@@ -38,9 +38,12 @@ def count_versions(rows: DataFrame, key: Keys, order: str, compared: Sequence[st
     counts those that differ from the oldest.
     """
     content = list(dict.fromkeys([*key_list(key), *compared]))
-    versions = dedup_keep_first(rows, content, order, [F.expr("count(*) AS _copies")])
     totals = [F.expr("sum(_copies) AS occurrences"), F.expr("count(*) AS versions")]
-    survivors = dedup_keep_first(versions, key, order, totals)
+    ordinary, is_hot = split_hot(rows, content[0])
+    survivors = union_all(
+        dedup_keep_first(dedup_keep_first(part, content, order, [F.expr("count(*) AS _copies")]), key, order, totals)
+        for part in ([ordinary] if is_hot is None else [ordinary, rows.where(is_hot)])
+    )
     return survivors.withColumn("conflicting", F.expr("occurrences - _copies")).drop("_copies")
 
 
@@ -57,3 +60,24 @@ def mark_repeats(rows: DataFrame, key: Keys, order: str) -> DataFrame:
         "_oldest IS NOT NULL AS key_repeats",
         f"coalesce(`{order}` > _oldest, false) AS is_repeat",
     )
+
+
+def mark_repeats_and_match(
+    rows: DataFrame,
+    key: Keys,
+    order: str,
+    match: Callable[[DataFrame, Column], DataFrame] = lambda rows, among: rows,
+    like: DataFrame | None = None,
+) -> DataFrame:
+    """Add ``is_repeat`` and let ``match`` join on the key's first column, all in one shuffle of the rows.
+
+    The rows of hot ids go apart, through :func:`mark_repeats`. So ``match`` is called for each part, with a
+    condition on the id by which it can narrow the other side.
+    """
+    keys = key_list(key)
+    ordinary, is_hot = split_hot(rows, keys[0], like)
+    is_repeat = F.row_number().over(Window.partitionBy(*keys).orderBy(order)) > 1
+    marked = match(ordinary, F.lit(True)).withColumn("is_repeat", is_repeat)
+    if is_hot is None:
+        return marked
+    return marked.unionByName(match(mark_repeats(rows.where(is_hot), keys, order), is_hot).drop("key_repeats"))

@@ -42,8 +42,9 @@ def lookup(
     *,
     null_safe: bool = False,
     like: DataFrame | None = None,
+    has_copies: bool = False,
 ) -> DataFrame:
-    """Join ``rows`` to a ``table`` that has one row per key.
+    """Join ``rows`` to a ``table`` that has one row per key, or ``has_copies`` of that row.
 
     For ``semi`` and ``anti`` joins the table may repeat keys. With ``null_safe``, null keys match
     each other. ``like`` is a cheaper frame with the keys distributed as in ``rows``, usually the
@@ -54,18 +55,19 @@ def lookup(
     if only_filters:
         table = table.select(*keys)
     if skew.will_broadcast(table):
-        return _join(rows, table, keys, how, null_safe)
+        return _join(rows, table.dropDuplicates(keys) if has_copies else table, keys, how, null_safe)
 
     spare_the_sort = skew.fits_hash_tables(table)
     if skew.input_bytes(table) > _LOPSIDED * skew.input_bytes(rows) and skew.will_broadcast(rows.select(*keys)):
         # A few rows, such as one batch of a stream, must not cost a shuffle of the whole table.
         table = _join(table, rows.select(*keys), keys, "semi", null_safe)
-    if only_filters:
-        table = table.distinct()
     sampled = rows if like is None else like
     if not skew.is_small(sampled) and (shares := skew.hot_keys(sampled, keys)):
         rows, table = _salted(rows, table, keys, shares)
         keys = [*keys, "_salt"]
+    if only_filters or has_copies:
+        # Coming after the salt, this shares its shuffle with the join.
+        table = table.dropDuplicates(keys)
     return _join(rows, table.hint("shuffle_hash") if spare_the_sort else table, keys, how, null_safe).drop("_salt")
 
 
@@ -81,17 +83,23 @@ def mark_matches(
     """Add a never-null ``flag`` that tells whether some row of ``table`` has the row's key."""
     keys = key_list(on)
     present = table.select(*keys)
-    if skew.will_broadcast(present):
+    if skew.will_broadcast(present) and not _has_union(rows):
         # An existence join stops at the first match, so the keys need no shuffle to make them distinct.
         equals = F.equal_null if null_safe else operator.eq
         condition = reduce(operator.and_, [equals(F.col(key), F.col(_other(key)).outer()) for key in keys])
         # The outer keys need names of their own, or the subquery would resolve them to its own columns.
         outer = rows.selectExpr("*", *[f"`{key}` AS `{_other(key)}`" for key in keys])
         return outer.withColumn(flag, present.where(condition).exists()).drop(*map(_other, keys))
-    marked = lookup(rows, present.distinct().withColumn(flag, F.lit(True)), keys, null_safe=null_safe, like=like)
+    marked = lookup(rows, present.withColumn(flag, F.lit(True)), keys, null_safe=null_safe, like=like, has_copies=True)
     return marked.withColumn(flag, F.isnotnull(flag))
 
 
+def _has_union(rows: DataFrame) -> bool:
+    """Spark's optimizer fails when it pushes a correlated subquery down into a union."""
+    patterns = getattr(rows.sparkSession._jvm, "org.apache.spark.sql.catalyst.trees.TreePattern")
+    return rows._jdf.queryExecution().analyzed().containsPattern(patterns.UNION())
+
+
 def _other(key: str) -> str:
     return f"_other_{key}"
 
@@ -117,9 +125,10 @@ def _salted(
         return counted.withColumn("_salt", F.expr(salt)).drop("_key", "_salts")
 
     # The salt is not random, so that a retried task deals its rows the same way again. It comes from the
-    # row's partition and, for a finer spread, its first bigint column, which is usually its id.
-    ids = [f"`{name}`" for name, kind in rows.dtypes if kind == "bigint" and name not in keys]
-    origin = ", ".join(["spark_partition_id()", *ids[:1]])
+    # row's partition and its first bigint column, which is usually its id, or else all its plain columns.
+    others = {f"`{name}`": kind for name, kind in rows.dtypes if name not in keys and "<" not in kind}
+    ids = [name for name, kind in others.items() if kind == "bigint"]
+    origin = ", ".join(["spark_partition_id()", *(ids[:1] or others)])
     return (
         with_salt(rows, f"pmod(hash({origin}), coalesce(_salts, 1))"),
         with_salt(table, "explode(sequence(0, coalesce(_salts, 1) - 1))"),

@@ -6,7 +6,7 @@ of the assessed rows, so each table is parsed and joined once.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 from datetime import date
 
@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 from winnowry.operators import repair
 from winnowry.operators.audit import Rule
 from winnowry.operators.dedup import mark_repeats
-from winnowry.operators.joins import lookup, mark_matches
+from winnowry.operators.joins import lookup, mark_matches, union_all
 from winnowry.operators.outliers import Limit, sigma_limits, winsorize_upper
 from winnowry.operators.profile import is_true, sequence_violations
 from winnowry.operators.skew import spread
 from winnowry.plans import catalog
 from winnowry.plans.entities import normalize
-from winnowry.shop import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, Relation, Table
+from winnowry.shop import CUSTOMERS, ITEMS, ORDERS, PAYMENT_ORDER, PAYMENTS, Relation, Table
 
 KEPT = "kept"
 
@@ -54,13 +54,22 @@ class Assessment:
         return replace(self, rows=self.rows.withColumn("outcome", decided))
 
 
-def assess_values(table: Table, rows: DataFrame, run_date: date) -> Assessment:
-    """Apply all rules that need no other table."""
+def amount_limits(table: Table, rows: DataFrame) -> dict[str, Limit]:
+    """The outlier limit of each amount of items or payments: over positive prices and payments, and all freight."""
+    amounts = repair.promote_typed(spread(rows, "row_pos"), table.amounts)
+    return sigma_limits(repair.nullify_non_positive(amounts, table.amounts[0]), table.amounts)
+
+
+def assess_values(
+    table: Table, rows: DataFrame, run_date: date, limits: Mapping[str, Limit] | None = None
+) -> Assessment:
+    """Apply all rules that need no other table. Outlier ``limits`` are the rows' own unless they are given."""
     assessment = Assessment.of(table, rows)
     if table is ITEMS:
-        return _assess_items(assessment)
+        return _assess_items(assessment, limits or amount_limits(table, rows))
     if table is PAYMENTS:
-        return cap_outliers(blank_invalid(read_amounts(assessment), catalog.INVALID_PAYMENT), catalog.OUTLYING_PAYMENT)
+        payments = blank_invalid(read_amounts(assessment), catalog.INVALID_PAYMENT)
+        return cap_outliers(payments, catalog.OUTLYING_PAYMENT, (limits or amount_limits(table, rows))["payment_value"])
     if table is ORDERS:
         return _assess_dates(assessment, run_date)
     if table is CUSTOMERS:
@@ -92,9 +101,8 @@ def cap_outliers(assessment: Assessment, rule: Rule, limit: Limit | None = None)
     return assessment.flag(rule, limit.is_exceeded_by(rule.column)).transform(winsorize_upper, rule.column, limit)
 
 
-def _assess_items(assessment: Assessment) -> Assessment:
+def _assess_items(assessment: Assessment, limits: Mapping[str, Limit]) -> Assessment:
     items = blank_invalid(read_amounts(assessment), catalog.INVALID_PRICE)
-    limits = sigma_limits(items.rows, ITEMS.amounts)
     # Freight is logged by its own limit but repaired by the capped price, so the two need not coincide.
     return (
         cap_outliers(items, catalog.OUTLYING_PRICE, limits["price"])
@@ -140,11 +148,16 @@ def follow_order(children: Assessment, relation: Relation, states: DataFrame) ->
     )
 
 
-def require_items(assessment: Assessment, usable_items: DataFrame) -> Assessment:
-    """Reject the orders that have no usable item, or the payments of such orders."""
-    marked = mark_matches(assessment.rows, usable_items, "order_id", "has_items", like=assessment.source)
-    assessment = replace(assessment, rows=marked)
-    if assessment.table is ORDERS:
-        return assessment.flag(catalog.EMPTY_ORDER, "NOT has_items").reject("no_items", "no_items")
-    flagged = assessment.flag(catalog.EMPTY_ORDER_PAID, "NOT has_items AND NOT unknown_order")
+def require_items(orders: Assessment, usable_items: DataFrame) -> Assessment:
+    """Reject the orders that have no usable item."""
+    marked = mark_matches(orders.rows, usable_items, "order_id", "has_items", like=orders.source)
+    return replace(orders, rows=marked).flag(catalog.EMPTY_ORDER, "NOT has_items").reject("no_items", "no_items")
+
+
+def follow_order_and_items(payments: Assessment, states: DataFrame, usable_items: DataFrame) -> Assessment:
+    """:func:`follow_order` for payments, which in the same join are rejected if their order has no usable item."""
+    facts = union_all([states, usable_items.selectExpr("order_id", "true AS is_item")]).groupBy("order_id")
+    states = facts.agg(F.expr("bool_or(has_customer) AS has_customer"), F.expr("count(is_item) > 0 AS has_items"))
+    followed = follow_order(payments, PAYMENT_ORDER, states)
+    flagged = followed.flag(catalog.EMPTY_ORDER_PAID, "NOT has_items AND NOT unknown_order")
     return flagged.reject("no_items", "order_removed")

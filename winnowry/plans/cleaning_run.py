@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from winnowry.functions.literals import quoted
-from winnowry.operators import audit
+from winnowry.operators import audit, skew
 from winnowry.operators.audit import Resolution, Rule
 from winnowry.operators.joins import union_all
 from winnowry.plans import catalog, trail
@@ -21,6 +21,7 @@ from winnowry.plans.assessment import (
     Assessment,
     assess_values,
     follow_order,
+    follow_order_and_items,
     order_states,
     require_items,
     require_parent,
@@ -28,12 +29,12 @@ from winnowry.plans.assessment import (
 from winnowry.session import concurrently
 from winnowry.shop import (
     CUSTOMERS,
+    ID_COLUMNS,
     ITEM_ORDER,
     ITEM_PRODUCT,
     ITEMS,
     ORDER_CUSTOMER,
     ORDERS,
-    PAYMENT_ORDER,
     PAYMENTS,
     PRODUCTS,
     TABLES,
@@ -121,13 +122,16 @@ class CleaningRun:
             self.add(require_items(require_parent(orders, ORDER_CUSTOMER, raw[CUSTOMERS]), usable_items))
 
         def add_payments(payments: Assessment) -> None:
-            self.add(require_items(follow_order(payments, PAYMENT_ORDER, states), usable_items))
+            self.add(follow_order_and_items(payments, states, usable_items))
 
         with concurrently(self.store.spark) as submit:
             items, orders, payments = (submit(assessed, table) for table in (ITEMS, ORDERS, PAYMENTS))
             if repair_values:
                 for table in (CUSTOMERS, PRODUCTS):
                     submit(self.add_values, table, raw[table])
+            for table in (ORDERS, ITEMS):
+                if not skew.is_small(raw[table]):
+                    skew.probe(raw[table], *([column] for column in table.columns if column in ID_COLUMNS))
             removed_earlier = trail.removed_orders(trail.read_log(self.store))
             states = materialize(order_states(raw[ORDERS], raw[CUSTOMERS], removed_earlier), "order-states")
             linked = follow_order(require_parent(items.result(), ITEM_PRODUCT, raw[PRODUCTS]), ITEM_ORDER, states)
@@ -135,18 +139,21 @@ class CleaningRun:
             submit(add_orders, orders.result())
             submit(add_payments, payments.result())
 
-    def commit(self, marks: Mapping[str, Any] | None = None) -> None:
-        """Log the findings, then expose ``<table>_staging`` and ``<table>_removed`` and resolve them."""
+    def commit(self, marks: Mapping[str, Any] | None = None, continues: bool = False) -> None:
+        """Log the findings, then expose ``<table>_staging`` and ``<table>_removed`` and resolve them.
+
+        A run that ``continues`` on an earlier one's staging adds to the rows that that one removed.
+        """
         ledgers = [self.ledgers[table] for table in TABLES if table in self.ledgers]
-        changes = {}
+        changes, removed = {}, {}
         if rules := [rule for ledger in ledgers for rule in self._logged(ledger)]:
             self._open_trail(ledgers)
             changes = self._settled_trail(rules)
         for ledger in ledgers:
             columns = ["row_pos", *ledger.table.columns, "loaded_at"]
             changes[ledger.table.staging] = ledger.parts.part("sound", "flagged", columns=columns)
-            changes[f"{ledger.table.name}_removed"] = ledger.parts.part("removed", columns=[*columns, "outcome"])
-        self.store.commit(replace=changes, marks=marks)
+            removed[f"{ledger.table.name}_removed"] = ledger.parts.part("removed", columns=[*columns, "outcome"])
+        self.store.commit(changes if continues else changes | removed, removed if continues else None, marks)
 
     def _logged(self, ledger: Ledger) -> list[Rule]:
         """While an empty order is retained, its payments have no issue of their own."""

@@ -6,13 +6,13 @@ from collections.abc import Mapping
 from dataclasses import astuple
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from winnowry.functions.amounts import AMOUNT, TOTAL
 from winnowry.functions.text import is_missing, loses_content
 from winnowry.operators import integrity, repair
-from winnowry.operators.dedup import mark_repeats
+from winnowry.operators.dedup import mark_repeats_and_match
 from winnowry.operators.joins import mark_matches, union_all
 from winnowry.operators.outliers import repeat_capping, sigma_limits, winsorize_upper
 from winnowry.operators.profile import any_of, below_bound, flagged_rows, is_true, ratio_violations, sequence_violations
@@ -42,11 +42,16 @@ def _defects(table: Table, raw: Mapping[Table, DataFrame], run_date: date) -> Da
         *([sequence_violations(*table.dates)] if table.dates else []),
     ]
     rows = rows.withColumn("invalid", is_true(any_of(invalid)))
+
+    def match_orders(items: DataFrame, among: Column) -> DataFrame:
+        return mark_matches(items, raw[ORDERS].where(among), "order_id", "in_orders") if table is ITEMS else items
+
     if table.key:
-        rows = mark_repeats(rows, table.key, "row_pos")
+        rows = mark_repeats_and_match(rows, table.key, "row_pos", match_orders, like=source)
     links = [link for link in RELATIONS if link.child is table]
     for link in links:
-        rows = mark_matches(rows, raw[link.parent], link.column, f"in_{link.parent.name}", like=source)
+        if (flag := f"in_{link.parent.name}") not in rows.columns:
+            rows = mark_matches(rows, raw[link.parent], link.column, flag, like=source)
     linked = " AND ".join(f"in_{link.parent.name}" for link in links) or "true"
     duplicated = "is_repeat" if table.key else "false"
     return rows.selectExpr("loaded_at", "incomplete", f"{duplicated} duplicated", "invalid", f"NOT ({linked}) orphaned")

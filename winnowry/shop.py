@@ -41,6 +41,10 @@ class Table:
     def clean(self) -> str:
         return f"{self.name}_clean"
 
+    @property
+    def set_aside(self) -> str:
+        return f"{self.name}_set_aside"
+
     @property
     def record_id(self) -> str:
         """The column by which the audit trail refers to a row."""

@@ -83,3 +83,13 @@ class Inputs:
 
     def raw_tables(self, tables: Iterable[Table] = TABLES) -> dict[Table, DataFrame]:
         return {table: self.raw(table) for table in tables}
+
+    def staged_tables(self) -> dict[Table, DataFrame]:
+        """The five staging tables, or none if the folder does not have them all."""
+        is_staged = all(table.staging in self for table in TABLES)
+        return {table: self.read(table.staging) for table in TABLES if is_staged}
+
+    def clean_tables(self) -> dict[Table, DataFrame]:
+        """The five published tables, or none if the folder does not have them all."""
+        is_published = all(table.clean in self for table in TABLES)
+        return {table: self.read(table.clean) for table in TABLES if is_published}
