@@ -4,9 +4,10 @@ from datetime import datetime
 
 import pytest
 
+from tests import datasets
 from tests.comparing import connect, in_order, rows_of
 from tests.datasets import LOADED_AT
-from winnowry.plans import incremental, issue_log, links, orphan_register
+from winnowry.plans import incremental, increments, issue_log, links, orphan_register, rechecks
 from winnowry.plans.catalog import CATALOG
 from winnowry.sources.store import TableStore
 
@@ -26,6 +27,22 @@ def test_the_catalog_is_amended_extended_and_otherwise_left_alone(run):
     assert store.read("issue_log").count() == store.read("orphan_records").count() == 0
 
 
+@pytest.mark.parametrize(
+    ("held", "refused"),
+    [
+        ({"I007": "OUTLIER_FREIGHT_VALUE", "I018": "OUTLIER_PRICE_VALUE"}, set()),
+        ({"L1": "OUTLIER_PRICE_VALUE", "I007": "OUTLIER_FREIGHT_VALUE"}, {"I007", "I018"}),
+    ],
+)
+def test_types_move_between_built_in_codes_unless_their_holder_keeps_them(spark, tmp_path, held, refused):
+    catalog = [(code, kind, None, "LOW", None, LOADED_AT) for code, kind in held.items()]
+    folder, output = datasets.write(tmp_path, {"issue_reference": catalog}), f"{tmp_path}/output"
+    expected = held | {code: kind.issue_type for code, kind in CATALOG.items() if code not in refused}
+    for source, target in ((folder, output), (folder, output), (output, None)):
+        entries = issue_log.setup_audit_tables(spark, source, target)
+        assert dict(rows_of(entries, "issue_code", "issue_type")) == expected
+
+
 @DATASETS
 def test_exactly_the_fitting_unlogged_findings_are_appended(run, data, dataset):
     expected = connect(data(dataset)).sql(
@@ -71,6 +88,9 @@ def test_exactly_the_unregistered_orphans_are_registered(run, data, dataset):
         orphan_register.reconcile_orphans,
         orphan_register.prune_orphan_register,
         incremental.upsert_orders,
+        increments.clean_increment,
+        rechecks.resolve_stale_issues,
+        rechecks.reprocess_recovered_orphans,
     ],
 )
 def test_a_second_run_changes_no_stored_table(spark, run, data, job):

@@ -1,7 +1,9 @@
 import pytest
 
+from tests.comparing import rows_of
 from winnowry.cli import main
 from winnowry.jobs import JOBS
+from winnowry.sources.store import TableStore
 
 
 def test_every_job_is_listed_with_a_sentence(capsys):
@@ -22,6 +24,40 @@ def test_a_run_stores_its_tables_and_its_result(spark, data, tmp_path, capsys):
     assert "OPEN" in capsys.readouterr().out
 
 
+def test_the_layers_chain_from_staging_to_a_report(spark, data, tmp_path):
+    staging, clean, reports = (f"{tmp_path}/{layer}" for layer in ("staging", "clean", "reports"))
+    main(["run", "clean_dataset", data("worked_example"), staging])
+    main(["run", "publish_clean", staging, clean])
+    fixed = TableStore(spark, staging)
+    fixed.save("orders_staging", fixed.read("orders_staging").where("order_id <> 'O6'"))
+    fixed.save("order_items_staging", fixed.read("order_items_staging").fillna({"price": 7}))
+    main(["run", "refresh_clean", staging, clean])
+    main(["run", "category_revenue", clean, reports])
+    report = TableStore(spark, reports).read("category_revenue_result")
+    assert rows_of(report) == [("Eletronicos", 5, 4, 327), ("Moveis", 1, 1, 7)]
+
+
+def test_steps_run_alone_and_reports_leave_out_flagged_orders(spark, data, tmp_path):
+    folder = str(tmp_path)
+    main(["run", "staging_to_clean", data("worked_example"), folder, "--steps", "staged"])
+    main(["run", "staging_to_clean", "unread", folder, "--steps", "cleaned", "cleaned", "published"])
+    main(["run", "customer_sales_mart", folder, folder])
+    store = TableStore(spark, folder)
+    assert rows_of(store.read("issue_log").where("status = 'OPEN'"), "record_id") == [("O3",), ("O3",), ("O4",)]
+    assert rows_of(store.read("customer_sales"), "customer_id", "valid_orders", "excluded_orders", "string(paid)") == [
+        ("C1", 2, 1, "280.0000"),
+        ("C2", 2, 0, "8101.2800"),
+        ("C3", 1, 0, "110.0000"),
+    ]
+
+    main(["run", "staging_to_clean", "unread", folder, "--steps", "fixed", "refreshed"])
+    store = TableStore(spark, folder)
+    assert rows_of(store.read("issue_log").select("status").distinct()) == [("RESOLVED",)]
+    assert rows_of(store.read("payments_removed"), "order_id") == [("O3",), ("O4",), ("O8",)]
+    payments = dict(rows_of(store.read("control_totals").where("feed = 'payments'"), "step", "row_count"))
+    assert payments == {"staged": 8, "cleaned": 7, "published": 6, "fixed": 5, "refreshed": 5}
+
+
 def test_an_option_that_the_job_does_not_take_is_an_error(capsys):
     with pytest.raises(SystemExit):
         main(["run", "column_profile", "in", "out", "--policy", "retain"])

@@ -2,10 +2,11 @@
 
 import pytest
 
-from tests.comparing import assert_matches_sql, connect
+from tests.comparing import assert_matches_sql, connect, rows_of
 from winnowry import plain_sql
 from winnowry.jobs import JOBS
-from winnowry.plans import cleaning, incremental, marts, monitoring, proposals, rescue
+from winnowry.plans import cleaning, incremental, marts, monitoring, profiling, proposals, rescue
+from winnowry.sources.store import TableStore
 
 STATED = [name for name, job in JOBS.items() if plain_sql.statement(job)]
 
@@ -25,6 +26,7 @@ def test_job_returns_what_its_sql_states(run, data, name, dataset):
         incremental.find_resent_files,
         marts.payment_mix,
         monitoring.quality_scorecard,
+        profiling.duplicate_keys,
         proposals.fill_missing_prices,
         rescue.repair_near_miss_keys,
     ],
@@ -32,3 +34,33 @@ def test_job_returns_what_its_sql_states(run, data, name, dataset):
 def test_plans_for_large_tables_give_the_same_rows(spark, data, at_scale, job):
     folder = data("odd_rows")
     assert_matches_sql(job(spark, folder), connect(folder), plain_sql.statement(job))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "raw_to_clean",
+        "publish_clean",
+        "refresh_clean",
+        "load_raw_csv",
+        "load_csv_quarantine",
+        "stream_load_csv",
+        "upsert_orders",
+        "stream_upsert_products",
+        "stream_dedup_customers",
+        "stream_match_payments",
+        "resolve_stale_issues",
+        "reprocess_recovered_orphans",
+    ],
+)
+def test_plans_for_large_tables_store_the_same_tables(spark, run, data, tmp_path, request, name):
+    job, folder = JOBS[name], data("odd_rows")
+    small = run(job, "odd_rows").store
+    request.getfixturevalue("at_scale")
+    assert_matches_sql(job(spark, folder, str(tmp_path)), connect(folder), plain_sql.statement(job))
+    large = TableStore(spark, str(tmp_path))
+    assert large.names() == small.names()
+    for table in small.names():
+        # New entries of the audit trail get unique ids in no particular order.
+        expected, stored = (rows_of(store.read(table).drop("issue_log_id", "orphan_id")) for store in (small, large))
+        assert stored == expected, table

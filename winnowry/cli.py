@@ -12,6 +12,7 @@ from pathlib import Path
 
 from winnowry.jobs import JOBS
 from winnowry.plans.cleaning_run import Policy
+from winnowry.plans.layers import STEPS
 from winnowry.session import build_session
 from winnowry.sources.store import TableStore
 
@@ -28,6 +29,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--run-date", type=date.fromisoformat, help="the day to take as today (default: today)")
     run.add_argument("--policy", type=Policy, metavar="{purge,retain}", help="for induced orphans and empty orders")
     run.add_argument("--rules", type=lambda path: json.loads(Path(path).read_text()), help="JSON file of rules")
+    run.add_argument("--steps", nargs="+", choices=STEPS, help="the steps of staging_to_clean to take (default: all)")
 
     show = commands.add_parser("show", help="list the tables of an output folder, or preview one")
     show.add_argument("output")
@@ -39,7 +41,8 @@ def _parser() -> argparse.ArgumentParser:
 def _run(parser: argparse.ArgumentParser, arguments: argparse.Namespace) -> None:
     job = JOBS[arguments.job]
     parameters = inspect.signature(job).parameters
-    given = {name: value for name in ("run_date", "policy", "rules") if (value := getattr(arguments, name)) is not None}
+    names = ("run_date", "policy", "rules", "steps")
+    given = {name: value for name in names if (value := getattr(arguments, name)) is not None}
     for name in given.keys() - parameters.keys():
         parser.error(f"{arguments.job} takes no --{name.replace('_', '-')}")
     defaults = {"output_dir": arguments.output, "run_date": date.today()}

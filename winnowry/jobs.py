@@ -7,7 +7,9 @@ from winnowry.plans import (
     end_to_end,
     estimates,
     incremental,
+    increments,
     issue_log,
+    layers,
     learning,
     links,
     loading,
@@ -17,6 +19,7 @@ from winnowry.plans import (
     profiling,
     proposals,
     publishing,
+    rechecks,
     rescue,
     resumable,
     rule_sets,
@@ -30,6 +33,8 @@ JOBS = {
     for job in (
         end_to_end.raw_to_clean,
         end_to_end.csv_to_clean,
+        layers.staging_to_clean,
+        increments.clean_increment,
         loading.load_raw_csv,
         loading.load_csv_quarantine,
         loading.load_staging,
@@ -89,6 +94,9 @@ JOBS = {
         orphan_register.reconcile_orphans,
         orphan_register.prune_orphan_register,
         orphan_register.recover_late_parents,
+        orphan_register.check_register_columns,
+        rechecks.resolve_stale_issues,
+        rechecks.reprocess_recovered_orphans,
         monitoring.quality_scorecard,
         monitoring.cleaning_impact,
         monitoring.text_change_log,
@@ -117,6 +125,7 @@ JOBS = {
         marts.delivery_times_by_city,
         marts.customer_recurrence,
         marts.payment_mix,
+        marts.customer_sales_mart,
         loads.stream_load_csv,
         loads.stream_upsert_products,
         loads.stream_dedup_customers,

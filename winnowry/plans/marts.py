@@ -1,7 +1,7 @@
 """The final layer: a star schema and the reports that dashboards draw on.
 
-The jobs apply the cleaning rules straight to the raw tables, without an audit trail. Spark then reads
-and repairs only the columns that a report needs.
+The jobs read a folder's published clean tables, and leave out the orders that are not valid for analysis.
+In a folder without a clean layer, they apply the cleaning rules straight to the raw tables.
 """
 
 from __future__ import annotations
@@ -13,14 +13,12 @@ from pyspark.sql import functions as F
 
 from winnowry.functions.amounts import TOTAL
 from winnowry.functions.dates import EARLIEST_DAY
-from winnowry.operators import constraints, integrity, repair
-from winnowry.operators.dedup import dedup_keep_first
-from winnowry.operators.joins import lookup
-from winnowry.operators.outliers import sigma_limits, winsorize_upper
+from winnowry.operators import constraints
+from winnowry.operators.joins import lookup, union_all
 from winnowry.operators.percentiles import percentiles
-from winnowry.operators.skew import clustered
-from winnowry.plans.entities import normalize, oldest_rows, with_repaired_amounts, with_valid_dates
-from winnowry.shop import CUSTOMERS, DEFAULT_RUN_DATE, ITEMS, ORDERS, PAYMENTS, PRODUCTS, Table
+from winnowry.plans import publishing
+from winnowry.plans.sales import VALID, read_sales
+from winnowry.shop import CUSTOMERS, DEFAULT_RUN_DATE, ITEMS, ORDERS, PAYMENTS, PRODUCTS
 from winnowry.sources.store import TableStore
 from winnowry.sources.tables import Inputs
 
@@ -30,52 +28,6 @@ UNKNOWN_DATE_KEY = 0
 _DIMENSION_KEYS = {"dim_customer": "customer_key", "dim_product": "product_key", "dim_date": "date_key"}
 
 
-class Sales:
-    """Cleaned views of the raw tables.
-
-    An order is clean if it has both a known customer and an item of a known product. :meth:`orders`
-    checks the first and :meth:`items` the second, so joining them leaves exactly the clean rows.
-    """
-
-    def __init__(self, spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE):
-        self.inputs = Inputs(spark, data_dir)
-        self.raw = self.inputs.raw_tables([CUSTOMERS, PRODUCTS, ORDERS, ITEMS])
-        self.run_date = run_date
-        self._ordered_items = self.raw[ITEMS].where("order_id IS NOT NULL")
-
-    def members(self, table: Table) -> DataFrame:
-        """The oldest row of each customer or product, with its text normalized."""
-        return normalize(oldest_rows(table, self.raw[table]), table)
-
-    def orders(self) -> DataFrame:
-        """Per order id, the oldest row that has a known customer, with invalid dates blanked."""
-        dated = with_valid_dates(self.raw[ORDERS], self.run_date)
-        return oldest_rows(ORDERS, integrity.drop_orphans(dated, self.raw[CUSTOMERS], "customer_id"))
-
-    def items(self, products: DataFrame | None = None) -> DataFrame:
-        """Per order and known product, the oldest item, with its amounts repaired.
-
-        Given one row per product, the items also get that row's columns.
-        """
-        limit = sigma_limits(repair.positive_amounts(self.raw[ITEMS], "price"), ["price"])["price"]
-        if products is None:
-            known = integrity.drop_orphans(self._ordered_items, self.raw[PRODUCTS], "product_id")
-        else:
-            known = lookup(self._ordered_items, products, "product_id", "inner")
-        repaired = with_repaired_amounts(clustered(known, "order_id", like=self._ordered_items), limit)
-        key = ITEMS.key if products is None else ["order_id", *products.columns]
-        return dedup_keep_first(repaired, key, "row_pos").select(*key, *ITEMS.amounts)
-
-    def with_orders(self, items: DataFrame, orders: DataFrame) -> DataFrame:
-        """Those of :meth:`items` that have a row in ``orders``, with its columns."""
-        return lookup(items, orders, "order_id", "inner", like=self._ordered_items)
-
-    def orders_with_items(self) -> DataFrame:
-        """The clean orders."""
-        usable = integrity.drop_orphans(self.raw[ITEMS], self.raw[PRODUCTS], "product_id")
-        return self.orders().join(usable.select("order_id").distinct(), "order_id", "semi")
-
-
 def _date_key(day: str) -> str:
     return f"coalesce(year({day}) * 10000L + month({day}) * 100 + day({day}), {UNKNOWN_DATE_KEY}) AS date_key"
 
@@ -100,7 +52,7 @@ def build_star_schema(
 
     A customer's or product's key is the position of its oldest raw row, so keys survive a rebuild.
     """
-    sales, store = Sales(spark, data_dir, run_date), TableStore(spark, output_dir)
+    sales, store = read_sales(spark, data_dir, run_date), TableStore(spark, output_dir)
     dimensions = {
         "dim_customer": sales.members(CUSTOMERS).selectExpr("row_pos AS customer_key", *CUSTOMERS.columns),
         "dim_product": sales.members(PRODUCTS).selectExpr("row_pos AS product_key", *PRODUCTS.columns),
@@ -109,7 +61,7 @@ def build_star_schema(
     written = store.write_all(dimensions)
     dimensions = {name: files.read() for name, files in written.items()}
 
-    orders = lookup(sales.orders(), dimensions["dim_customer"], "customer_id", "inner", like=sales.raw[ORDERS])
+    orders = lookup(sales.orders(), dimensions["dim_customer"], "customer_id", "inner", like=sales.tables[ORDERS])
     sold = sales.with_orders(sales.items(dimensions["dim_product"].select("product_id", "product_key")), orders)
     written[FACTS] = store.write(
         FACTS, sold.selectExpr("order_id", "customer_key", "product_key", _date_key("purchased_at"), *ITEMS.amounts)
@@ -133,7 +85,7 @@ def monthly_revenue(spark: SparkSession, data_dir: str, run_date: date = DEFAULT
 
     Revenue leaves out freight, and the average ticket leaves out orders that have no valid price.
     """
-    sales = Sales(spark, data_dir, run_date)
+    sales = read_sales(spark, data_dir, run_date)
     baskets = sales.items().groupBy("order_id").agg(F.expr("count(*) AS items"), F.expr("sum(price) AS ticket"))
     return (
         sales.orders()
@@ -151,7 +103,7 @@ def monthly_revenue(spark: SparkSession, data_dir: str, run_date: date = DEFAULT
 
 def top_products(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, places: int = 10) -> DataFrame:
     """Rank the best-selling products of each month by revenue. Ties go to the lower product id."""
-    sales = Sales(spark, data_dir, run_date)
+    sales = read_sales(spark, data_dir, run_date)
     months = sales.orders().selectExpr("order_id", "trunc(purchased_at, 'month') AS purchase_month")
     sold = sales.with_orders(sales.items(), months).where("price IS NOT NULL AND purchase_month IS NOT NULL")
     totals = sold.groupBy("purchase_month", "product_id").agg(
@@ -164,7 +116,7 @@ def top_products(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RU
 
 def category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report items, orders and revenue per normalized product category."""
-    sales = Sales(spark, data_dir)
+    sales = read_sales(spark, data_dir)
     categories = sales.members(PRODUCTS).select("product_id", "category")
     sold = sales.with_orders(sales.items(categories), sales.orders().select("order_id"))
     return sold.groupBy("category").agg(
@@ -176,10 +128,10 @@ def category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_times_by_city(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Report the mean, median and 90th percentile of the days to delivery per customer city."""
-    sales = Sales(spark, data_dir, run_date)
+    sales = read_sales(spark, data_dir, run_date)
     orders = sales.orders_with_items().selectExpr("customer_id", "datediff(delivered_at, purchased_at) AS days")
     cities = sales.members(CUSTOMERS).select("customer_id", "customer_city")
-    histogram = lookup(orders, cities, "customer_id", like=sales.raw[ORDERS]).groupBy("customer_city", "days").count()
+    histogram = lookup(orders, cities, "customer_id", like=sales.tables[ORDERS]).groupBy("customer_city", "days").count()
     timed = "sum(nvl2(days, count, 0))"
     totals = [
         F.expr("sum(count) AS order_count"),
@@ -192,7 +144,7 @@ def delivery_times_by_city(spark: SparkSession, data_dir: str, run_date: date =
 
 def customer_recurrence(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Measure how many of the customers who first bought in a month buy again in each later month."""
-    orders = Sales(spark, data_dir, run_date).orders_with_items().where("purchased_at IS NOT NULL")
+    orders = read_sales(spark, data_dir, run_date).orders_with_items().where("purchased_at IS NOT NULL")
     # Both windows run over one row per calendar month, however many orders a customer or cohort has.
     return (
         orders.groupBy("customer_id", F.expr("trunc(purchased_at, 'month') AS month"))
@@ -210,10 +162,9 @@ def payment_mix(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN
 
     ``grain`` tells a subtotal from a group whose year is unknown.
     """
-    sales = Sales(spark, data_dir, run_date)
-    raw = sales.inputs.raw(PAYMENTS)
-    payments = winsorize_upper(repair.positive_amounts(raw, "payment_value"), "payment_value")
-    payments = payments.withColumn("payment_type", F.expr("coalesce(nullif(lower(trim(payment_type)), ''), 'unknown')"))
+    sales = read_sales(spark, data_dir, run_date)
+    kind = F.expr("coalesce(nullif(lower(trim(payment_type)), ''), 'unknown')")
+    payments = sales.payments().withColumn("payment_type", kind)
     # One row per order and type, and one per order with a null type, turn distinct orders into plain counts.
     per_order = payments.groupingSets([["order_id", "payment_type"], ["order_id"]], "order_id", "payment_type").agg(
         F.expr("count(*) AS payments"), F.expr("sum(payment_value) AS paid")
@@ -222,7 +173,7 @@ def payment_mix(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN
     grain = """CASE WHEN grouping(purchase_year) = 0 THEN nvl2(payment_type, 'year_type', 'year')
                     ELSE nvl2(payment_type, 'type', 'all') END"""
     return (
-        lookup(per_order, years, "order_id", "inner", like=raw)
+        lookup(per_order, years, "order_id", "inner", like=sales.tables[PAYMENTS])
         .groupingSets([["purchase_year", "payment_type"], ["payment_type"]], "purchase_year", "payment_type")
         .agg(
             F.expr(f"{grain} AS grain"),
@@ -232,3 +183,34 @@ def payment_mix(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN
         )
         .select("grain", "purchase_year", "payment_type", "payment_count", "order_count", "total")
     )
+
+
+def customer_sales_mart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Sum up every published customer's orders, revenue and payments, and store that as ``customer_sales``.
+
+    Only the clean tables are read; an input without them is first published as it stands. Orders that are not
+    valid for analysis count only as ``excluded_orders`` and ``excluded_revenue``.
+    """
+    folder = TableStore(spark, output_dir).folder.path
+    if not (clean := Inputs(spark, data_dir).clean_tables()):
+        publishing.publish_clean(spark, data_dir, folder)
+        clean = Inputs(spark, folder).clean_tables()
+    amounts = union_all([clean[ITEMS].select("order_id", "price"), clean[PAYMENTS].select("order_id", "payment_value")])
+    per_order = amounts.groupBy("order_id").agg(F.expr("sum(price) AS prices"), F.expr("sum(payment_value) payments"))
+    valid = VALID if VALID in clean[ORDERS].columns else "true"
+    per_customer = (
+        clean[ORDERS]
+        .join(per_order, "order_id", "left")
+        .groupBy("customer_id")
+        .agg(
+            F.expr(f"count_if({valid}) AS valid_orders"),
+            F.expr(f"count_if(NOT {valid}) AS excluded_orders"),
+            F.expr(f"min(purchased_at) FILTER (WHERE {valid}) AS first_purchase"),
+            F.expr(f"max(purchased_at) FILTER (WHERE {valid}) AS last_purchase"),
+            F.expr(f"CAST(sum(prices) FILTER (WHERE {valid}) AS {TOTAL}) AS revenue"),
+            F.expr(f"CAST(sum(payments) FILTER (WHERE {valid}) AS {TOTAL}) AS paid"),
+            F.expr(f"CAST(sum(prices) FILTER (WHERE NOT {valid}) AS {TOTAL}) AS excluded_revenue"),
+        )
+    )
+    summary = clean[CUSTOMERS].select("customer_id").join(per_customer, "customer_id", "left")
+    return TableStore(spark, folder).save("customer_sales", summary.fillna(0, ["valid_orders", "excluded_orders"]))

@@ -12,28 +12,61 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from winnowry.operators import audit, integrity
+from winnowry.operators.constraints import ColumnRule, check_columns
 from winnowry.operators.joins import lookup, union_all
 from winnowry.plans import catalog, trail
 from winnowry.shop import CUSTOMERS, DEFAULT_RUN_DATE, ITEMS, ORDERS, PAYMENTS, PRODUCTS, RELATIONS
 from winnowry.sources.store import TableStore
 from winnowry.sources.tables import ISSUE_LOG, ORPHAN_REGISTER, Inputs
 
+# What a sound entry holds.
+ENTRY_COLUMNS = {
+    **dict.fromkeys(("child_record_id", "missing_parent_id"), ColumnRule(required=True, max_length=100)),
+    **dict.fromkeys(("parent_table", "parent_column", "child_table", "child_column"), ColumnRule(max_length=50)),
+    "pipeline_stage": ColumnRule(max_length=50),
+    "status": ColumnRule(max_length=20, allowed=(audit.OPEN, audit.RESOLVED)),
+}
+
+
+def _current_orphans(inputs: Inputs, run_date: date) -> DataFrame:
+    """An entry for every broken reference, with the ``source_table`` and ``source_id`` of the raw row."""
+    raw, entries = inputs.raw_tables(), []
+    for link, rule in catalog.UNKNOWN_PARENT.items():
+        orphans = integrity.find_orphans(raw[link.child], raw[link.parent], link.column)
+        source = [f"'{link.child.raw}' AS source_table", "row_pos AS source_id"]
+        flagged = orphans.selectExpr("*", f"true AS {rule.flag}", *source)
+        entries.append(audit.detect_orphans(flagged, [rule], run_date, keep=["source_table", "source_id"]))
+    return union_all(entries)
+
 
 def register_orphans(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """Register the current orphans of all four relations unless they are registered, and list the new entries."""
-    raw = Inputs(spark, data_dir).raw_tables()
     store = trail.store_with(spark, data_dir, output_dir, ORPHAN_REGISTER)
-    entries = []
-    for link, rule in catalog.UNKNOWN_PARENT.items():
-        orphans = integrity.find_orphans(raw[link.child], raw[link.parent], link.column)
-        entries.append(audit.detect_orphans(orphans.withColumn(rule.flag, F.lit(True)), [rule], run_date))
-    added = trail.write_orphans(store, union_all(entries))
+    entries = _current_orphans(Inputs(spark, data_dir), run_date).drop("source_table", "source_id")
+    added = trail.write_orphans(store, entries)
     store.commit(append={ORPHAN_REGISTER: added})
     return added.read().selectExpr("* EXCEPT (detected_at, pipeline_stage, analyst_note)", "detected_at")
 
 
+def check_register_columns(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """List the required, length and value rules broken by each register entry and each that today's orphans would add.
+
+    They are stored apart, as ``sound_entries`` and ``violating_entries``. The register stays as it is.
+    """
+    inputs, store = Inputs(spark, data_dir), TableStore(spark, output_dir)
+    registered = inputs.read(ORPHAN_REGISTER).withColumnRenamed("orphan_id", "source_id")
+    entries = [registered.withColumn("source_table", F.lit(ORPHAN_REGISTER)), _current_orphans(inputs, run_date)]
+    checked = check_columns(union_all(entries), ENTRY_COLUMNS)
+    parts = store.write_split("checked_entries", checked, F.expr("IF(size(violations) = 0, 'sound', 'violating')"))
+    store.commit(replace={f"{label}_entries": parts.part(label) for label in ("sound", "violating")})
+    shown = ["source_table", "source_id", "child_column", "child_record_id", "missing_parent_id", "violations"]
+    return parts.part("sound", "violating", columns=shown).read()
+
+
 def _update_register(
     spark: SparkSession, data_dir: str, output_dir: str | None, change: Callable[[DataFrame, DataFrame], DataFrame]
 ) -> DataFrame:
