@@ -29,12 +29,15 @@ from tokenizers import Tokenizer, pre_tokenizers
 from winnowry.llm import task_files
 from winnowry.llm.batches import lists_of, offsets_of, sized_blocks
 from winnowry.llm.words import distinct_chunks, expand
+from winnowry.operators.skew import input_bytes
 from winnowry.session import parallelism
 
 MANIFEST = "manifest"
+SHARD_BYTES = 2**26
 
-_BLOCK_BYTES = 2**24
-_CHUNKS_PER_CALL = 4096
+_BLOCK_BYTES = 2**23
+_REMEMBERED_BYTES = 2**24
+_CHUNKS_PER_CALL = 512
 _SEQUENCES_PER_BATCH = 512
 
 
@@ -44,6 +47,7 @@ def write_token_files(
     tokenizer_path: str,
     end_id: int,
     sequence_length: int = 2048,
+    shard_bytes: int = SHARD_BYTES,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> None:
@@ -52,17 +56,22 @@ def write_token_files(
     No special tokens are added, and their spellings in a text are ordinary text. A null or empty text is
     just the end id, and a long one runs on through as many sequences as it needs. Null ids come last, a hash
     of the text orders equal ids, and repeated rows are each written. An empty table gives no shards.
+
+    There is a shard for about every ``shard_bytes`` of stored input: at least one per core, and beyond that
+    at most one per shuffle partition.
     """
+    spark = docs.sparkSession
     rows = docs.select(F.col(id_column).cast("bigint").alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
     order = [F.asc_nulls_last("id"), F.xxhash64("text")]
     write = partial(
         _write_shard,
-        folder=task_files.qualified(docs.sparkSession, folder),
+        folder=task_files.qualified(spark, folder),
         definition=Path(tokenizer_path).read_text("utf-8"),
         end_id=end_id,
         length=sequence_length,
     )
-    shards = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranges = min(max(input_bytes(docs) // shard_bytes + 1, spark.sparkContext.defaultParallelism), parallelism(spark))
+    shards = rows.repartitionByRange(ranges, *order).sortWithinPartitions(*order)
     shards.mapInArrow(write, "file string, sequences bigint, tokens bigint").write.parquet(f"{folder}/{MANIFEST}")
 
 
@@ -85,22 +94,43 @@ def open_shard(folder: str, file: str) -> pa.Table:
     return pa.ipc.open_stream(task_files.open_seekable(folder, file)).read_all()
 
 
-def encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
-    """The ids of each text. A plain byte-level tokenizer treats every word by itself, and sees each only once."""
-    splitter = tokenizer.pre_tokenizer
-    is_byte_level = isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex
-    added_words = [token for token in tokenizer.get_added_tokens_decoder().values() if not token.special]
-    if not is_byte_level or splitter.add_prefix_space or tokenizer.normalizer is not None or added_words:
-        ids = [np.array(tokenizer.encode(text.as_py(), add_special_tokens=False).ids, np.int32) for text in texts]
-        return pa.array(ids, pa.list_(pa.int32()))
-    chunks, positions = distinct_chunks(texts)
-    ids, counts = [], []
-    for at in range(0, len(chunks) + 1, _CHUNKS_PER_CALL):
-        some = chunks[at : at + _CHUNKS_PER_CALL].to_pylist()
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(encoding.ids, np.int32))
-        counts.append(np.bincount(np.array(encoding.word_ids, np.intp), minlength=len(some)))
-    return expand(positions, lists_of(np.concatenate(ids), offsets_of(np.concatenate(counts))))
+class _Encoder:
+    """Encodes texts. A plain byte-level tokenizer treats every word by itself, so a task shows it each only once."""
+
+    def __init__(self, definition: str):
+        self.tokenizer = tokenizer = Tokenizer.from_str(definition)
+        tokenizer.encode_special_tokens = True
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        splitter = tokenizer.pre_tokenizer
+        self._goes_by_word = (
+            isinstance(splitter, pre_tokenizers.ByteLevel)
+            and splitter.use_regex
+            and not splitter.add_prefix_space
+            and tokenizer.normalizer is None
+            and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
+        )
+        self._known, self._known_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        if not self._goes_by_word:
+            encodings = (self.tokenizer.encode(text.as_py(), add_special_tokens=False) for text in texts)
+            return pa.array([np.array(encoding.ids, np.int32) for encoding in encodings], pa.list_(pa.int32()))
+        chunks, positions = distinct_chunks(texts)
+        places = pc.index_in(chunks, self._known).fill_null(-1).to_numpy().copy()
+        is_new = places < 0
+        new = chunks.filter(is_new)
+        places[is_new] = len(self._known) + np.arange(len(new))
+        parts = (new[at : at + _CHUNKS_PER_CALL].to_pylist() for at in range(0, len(new), _CHUNKS_PER_CALL))
+        ids = pa.concat_arrays([self._known_ids, *map(self._encode_chunks, parts)])
+        if self._known.nbytes < _REMEMBERED_BYTES:
+            self._known, self._known_ids = pa.concat_arrays([self._known, new]), ids
+        return expand(positions, ids.take(places))
+
+    def _encode_chunks(self, chunks: list[str]) -> pa.ListArray:
+        encoding = self.tokenizer.encode(chunks, is_pretokenized=True, add_special_tokens=False)
+        counts = np.bincount(encoding.word_ids, minlength=len(chunks))
+        return lists_of(np.array(encoding.ids, np.int32), offsets_of(counts))
 
 
 class _SequenceWriter:
@@ -145,16 +175,13 @@ def _write_shard(
 ) -> Iterator[pa.RecordBatch]:
     if (first := next(batches, None)) is None:
         return
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    dtype = np.min_scalar_type(max(tokenizer.get_vocab_size() - 1, end_id))
+    encoder = _Encoder(definition)
+    dtype = np.min_scalar_type(max(encoder.tokenizer.get_vocab_size() - 1, end_id))
     name = task_files.new_name(".arrows")
     with task_files.create(folder, name) as sink:
         writer = _SequenceWriter(sink, length, dtype)
         for block in sized_blocks(chain([first], batches), "text", _BLOCK_BYTES):
-            encoded = encode_texts(tokenizer, block["text"])
+            encoded = encoder.encode(block["text"])
             ends = encoded.offsets.to_numpy()[1:]
             ids = np.insert(encoded.values.to_numpy().astype(dtype), ends, end_id)
             writer.add(block["id"], ids, ends + np.arange(1, len(ends) + 1))
