@@ -79,7 +79,8 @@ def encode(
         partial(_look_up_words, vocabulary=vocabulary, table=table),
         StructType.fromDDL("runs array<array<int>>, rare array<binary>").add(rows.schema["kept"]),
     )
-    ids = F.zip_with("runs", "rare", lambda run, word: F.when(word.isNull(), run).otherwise(F.concat(run, fold(word))))
+    folded = F.transform("rare", fold)
+    ids = F.flatten(F.zip_with("runs", folded, lambda run, word: F.array(run, F.coalesce(word, F.array()))))
     # Coming out of a generator, the ids are computed once however often later steps use them.
     return parts.select("kept.*", F.explode(F.array(F.flatten(ids))).alias("ids"))
 
@@ -177,8 +178,14 @@ def _look_up_words(
     """Each text as ``runs`` of ids from the word table, and the ``rare`` word between each run and the next."""
     for block in sized_blocks(batches, "text", _BLOCK_BYTES):
         chunks, texts = distinct_chunks(block["text"])
-        words, chunk_words = _distinct_words(chunks, vocabulary.value)
-        coded = expand(texts, expand(chunk_words, _ids_or_gaps(words, table.value)))
+        # Most chunks are one word of the table, and need not be split.
+        found = _ids_in_table(chunks, table.value)
+        words, chunk_words = _distinct_words(chunks.filter(found.is_null()), vocabulary.value)
+        word_ids = _ids_in_table(words, table.value)
+        # In place of its ids, a rare word leaves a gap: one negative number, its inverted position.
+        unknown = pc.indices_nonzero(word_ids.is_null()).to_numpy().astype(np.int32)
+        word_ids = _fill_nulls(word_ids, lists_of(~unknown, np.arange(len(unknown) + 1)))
+        coded = expand(texts, _fill_nulls(found, expand(chunk_words, word_ids)))
         codes, bounds = coded.values.to_numpy(), coded.offsets.to_numpy()
         gaps = np.flatnonzero(codes < 0)
         gaps_before = np.searchsorted(gaps, bounds)
@@ -188,14 +195,19 @@ def _look_up_words(
         yield pa.record_batch({"runs": runs, "rare": rare, "kept": block["kept"]})
 
 
-def _ids_or_gaps(words: pa.BinaryArray, table: pa.RecordBatch) -> pa.ListArray:
-    """Each word's ids in the table. A word that is not there gets one negative number, its inverted position."""
-    positions = pc.index_in(table["word"], words)
-    found = table["ids"].filter(positions.is_valid())
-    choice = np.arange(len(words), dtype=np.int32)
-    gaps = lists_of(~choice, np.arange(len(words) + 1))
-    choice[positions.drop_null().to_numpy()] = len(words) + np.arange(len(found))
-    return pa.concat_arrays([gaps, found.cast(gaps.type)]).take(choice)
+def _ids_in_table(words: pa.Array, table: pa.RecordBatch) -> pa.ListArray:
+    """The ids of each of some distinct words, or null. The words are far fewer than the table's, so they are hashed."""
+    positions = pc.index_in(table["word"], words.cast(pa.binary()))
+    rows = np.full(len(words), -1)
+    rows[positions.drop_null().to_numpy()] = pc.indices_nonzero(positions.is_valid())
+    return table["ids"].take(pa.array(rows, mask=rows < 0))
+
+
+def _fill_nulls(lists: pa.ListArray, others: pa.ListArray) -> pa.ListArray:
+    """The lists, with the ``others`` in the places of the null ones."""
+    choice = np.arange(len(lists))
+    choice[pc.indices_nonzero(lists.is_null()).to_numpy()] = len(lists) + np.arange(len(others))
+    return pa.concat_arrays([lists.cast(others.type), others]).take(choice)
 
 
 def _distinct_words(chunks: pa.StringArray, ranks: Ranks) -> tuple[pa.BinaryArray, pa.ListArray]:
