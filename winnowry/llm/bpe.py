@@ -28,9 +28,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from winnowry.llm import task_files
 from winnowry.llm.batches import lists_of, sized_blocks
 from winnowry.llm.words import WORD_PATTERN, distinct_chunks, expand
 from winnowry.operators.skew import input_bytes
+from winnowry.sources.scratch import scratch_path
 
 Ranks = Mapping[bytes, int]
 
@@ -71,12 +73,10 @@ def encode(
     in about ``TABLE_SAMPLE_BYTES`` of stored input. It only saves work: the ids do not depend on it.
     """
     rows = docs.select(F.struct(*keep).alias("kept"), F.coalesce(text_column, F.lit("")).alias("text"))
-    context = docs.sparkSession.sparkContext
-    vocabulary = context.broadcast(ranks)
-    fold = word_fold(ranks)
-    table = context.broadcast(_word_table(rows.select("text"), vocabulary, fold, table_words))
+    vocabulary, fold = docs.sparkSession.sparkContext.broadcast(ranks), word_fold(ranks)
+    table_folder = _write_word_table(rows.select("text"), vocabulary, fold, table_words)
     parts = rows.mapInArrow(
-        partial(_look_up_words, vocabulary=vocabulary, table=table),
+        partial(_look_up_words, vocabulary=vocabulary, table_folder=table_folder),
         StructType.fromDDL("runs array<array<int>>, rare array<binary>").add(rows.schema["kept"]),
     )
     folded = F.transform("rare", fold)
@@ -153,14 +153,22 @@ def _literal(value: list, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value, ensure_ascii=False, separators=(",", ":"))), data_type)
 
 
-def _word_table(texts: DataFrame, vocabulary: Broadcast, fold: Callable[[Column], Column], size: int) -> pa.RecordBatch:
-    """The ``ids`` of each ``word`` that is a token by itself, and of the ``size`` most widespread others."""
+def _write_word_table(texts: DataFrame, vocabulary: Broadcast, fold: Callable[[Column], Column], size: int) -> str:
+    """Fold the ``size`` most widespread words into a shared table of ``word`` and ``ids``, and return its folder."""
+    spark = texts.sparkSession
     sample = texts.sample(fraction=min(1.0, TABLE_SAMPLE_BYTES / max(input_bytes(texts), 1)), seed=0)
     counts = sample.mapInArrow(partial(_list_words, vocabulary=vocabulary), "word binary").groupBy("word").count()
-    words = counts.orderBy(F.desc("count")).limit(size).repartition(texts.sparkSession.sparkContext.defaultParallelism)
-    folded = words.select("word", fold(F.col("word")).alias("ids")).toArrow()
-    tokens = pa.table([list(vocabulary.value), [[rank] for rank in vocabulary.value.values()]], schema=folded.schema)
-    return pa.concat_batches(pa.concat_tables([tokens, folded]).to_batches())
+    words = counts.orderBy(F.desc("count")).limit(size).repartition(spark.sparkContext.defaultParallelism)
+    folder = scratch_path(spark, "words")
+    words.select("word", fold(F.col("word")).alias("ids")).write.parquet(folder)
+    return task_files.qualified(spark, folder)
+
+
+def _read_word_table(folder: str, ranks: Ranks) -> pa.RecordBatch:
+    """The folded words, and those that are a token by themselves."""
+    schema = pa.schema({"word": pa.binary(), "ids": pa.list_(pa.int32())})
+    tokens = pa.record_batch([list(ranks), [[rank] for rank in ranks.values()]], schema=schema)
+    return pa.concat_batches([tokens, *task_files.read_small_table(folder).cast(schema).to_batches()])
 
 
 def _list_words(batches: Iterator[pa.RecordBatch], vocabulary: Broadcast) -> Iterator[pa.RecordBatch]:
@@ -173,15 +181,16 @@ def _list_words(batches: Iterator[pa.RecordBatch], vocabulary: Broadcast) -> Ite
 
 
 def _look_up_words(
-    batches: Iterator[pa.RecordBatch], vocabulary: Broadcast, table: Broadcast
+    batches: Iterator[pa.RecordBatch], vocabulary: Broadcast, table_folder: str
 ) -> Iterator[pa.RecordBatch]:
     """Each text as ``runs`` of ids from the word table, and the ``rare`` word between each run and the next."""
+    table = _read_word_table(table_folder, vocabulary.value)
     for block in sized_blocks(batches, "text", _BLOCK_BYTES):
         chunks, texts = distinct_chunks(block["text"])
         # Most chunks are one word of the table, and need not be split.
-        found = _ids_in_table(chunks, table.value)
+        found = _ids_in_table(chunks, table)
         words, chunk_words = _distinct_words(chunks.filter(found.is_null()), vocabulary.value)
-        word_ids = _ids_in_table(words, table.value)
+        word_ids = _ids_in_table(words, table)
         # In place of its ids, a rare word leaves a gap: one negative number, its inverted position.
         unknown = pc.indices_nonzero(word_ids.is_null()).to_numpy().astype(np.int32)
         word_ids = _fill_nulls(word_ids, lists_of(~unknown, np.arange(len(unknown) + 1)))

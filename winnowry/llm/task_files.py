@@ -9,6 +9,7 @@ from __future__ import annotations
 import uuid
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import SparkSession
@@ -36,3 +37,9 @@ def open_seekable(folder: str, name: str) -> pa.NativeFile:
     system, path = fs.FileSystem.from_uri(folder)
     path = f"{path}/{name}"
     return pa.memory_map(path) if isinstance(system, fs.LocalFileSystem) else system.open_input_file(path)
+
+
+def read_small_table(folder: str) -> pa.Table:
+    """A whole Parquet table that Spark has written, for a task that needs all of it."""
+    system, path = fs.FileSystem.from_uri(folder)
+    return pq.read_table(path, filesystem=system, use_threads=False)
