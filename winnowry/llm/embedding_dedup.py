@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from winnowry.llm.batches import lists_of
 from winnowry.llm.groups import share_first, unite
 from winnowry.llm.product_grid import ProductGrid
+from winnowry.llm.sampling import lowest_hashes
 from winnowry.operators.joins import lookup
 from winnowry.session import parallelism
 from winnowry.sources.scratch import materialize
@@ -101,7 +102,7 @@ def plan_search(nodes: DataFrame, threshold: float, target_recall: float, cell_s
         return None
     side = min(math.ceil(math.sqrt(count / cell_size)), MAX_CODEBOOK_SIZE)
     vectors = nodes.select("vector")
-    sample = vectors.orderBy(F.xxhash64("vector")).limit(SAMPLE_PER_CENTROID * side + RECALL_QUERIES).toArrow()
+    sample = lowest_hashes(vectors, "vector", SAMPLE_PER_CENTROID * side + RECALL_QUERIES, count).toArrow()
     usual_length = pc.mode(pc.list_value_length(sample["vector"]))[0]["mode"].as_py()
     sample = _unit_rows(sample["vector"], max(usual_length, 2))
     grid, queries = ProductGrid.fit(sample, side), sample[:RECALL_QUERIES]

@@ -22,6 +22,7 @@ from winnowry.llm.batches import offsets_of, sized_blocks
 from winnowry.llm.html_blocks import Block, leaf_blocks
 from winnowry.llm.lstm import SequenceLabeller
 from winnowry.llm.page_labels import LabelledPage, generate_pages, label_by_markup
+from winnowry.llm.sampling import lowest_hashes
 
 SAMPLE_PAGES = 300
 SAMPLE_PAGE_BYTES = 2**17
@@ -66,12 +67,12 @@ def train(
 ) -> BlockLabeller:
     """Fit a labeller on a bounded sample of the pages, on generated layouts and on any hand-``labelled`` pages.
 
-    The sample is the ``sample_pages`` pages of lowest hash among those of up to ``SAMPLE_PAGE_BYTES``, so it does
-    not depend on the order of the rows. Without any page, the generated layouts alone train the labeller.
+    The sample has at most ``sample_pages`` pages of up to ``SAMPLE_PAGE_BYTES``, chosen by a hash. Without any
+    page, the generated layouts alone train the labeller.
     """
     fitting = pages.select(F.col(html_column).alias("html")).where(F.octet_length("html") <= SAMPLE_PAGE_BYTES)
-    lowest = fitting.withColumn("draw", F.xxhash64("html")).orderBy("draw").limit(sample_pages)
-    examples = [label_by_markup(leaf_blocks(page)) for page in dict(lowest.collect())]
+    sample = lowest_hashes(fitting, "html", sample_pages, pages.count()).collect()
+    examples = [label_by_markup(leaf_blocks(page.html)) for page in sample]
     words = [word for page in examples for block in page.blocks for word in block.text.split()]
     return fit_labeller([*examples, *labelled, *generate_pages(words, GENERATED_PAGES, seed)], seed)
 

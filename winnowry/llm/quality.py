@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from winnowry.llm.batches import lists_of
 from winnowry.llm.boosting import Forest, fit_forest
+from winnowry.llm.sampling import lowest_hashes
 
 MAX_TRAINING_ROWS = 50_000
 
@@ -66,7 +67,7 @@ def train(
     texts = docs.select(ids, F.col(text_column).alias("text"))
     usable = labels.select(ids, F.col(label_column).try_cast("double").alias("label")).where("label IN (0, 1)")
     known = usable.groupBy("id").agg(F.avg("label").alias("label")).join(texts.select("id").distinct(), "id", "semi")
-    chosen = known.orderBy(F.xxhash64("id"), "id").limit(max_rows)
+    chosen = lowest_hashes(known, "id", max_rows, known.count())
     examples = texts.join(F.broadcast(chosen), "id").select("id", "label", statistics(F.col("text")).alias("row"))
     sample = examples.distinct().orderBy(F.xxhash64("id"), "row").limit(max_rows).toArrow()
     rows = sample["row"].combine_chunks().flatten().to_numpy().reshape(-1, len(STATISTICS))
