@@ -49,15 +49,25 @@ def test_links_near_the_threshold_are_found_and_none_is_invented(table):
     assert 0.9 <= search.recall < 1 and search.visits < search.grid.side**2 / 10
 
 
-def test_a_crowded_cell_is_compared_in_tiles_without_losing_or_doubling_a_link(table, at_scale):
+def test_tiles_and_cores_neither_lose_nor_double_a_link(table, at_scale):
     dice = np.random.default_rng(2)
-    vectors = np.concatenate([dice.normal(size=(200, 16)), 1 + dice.normal(0, 0.2, (150, 16)), np.ones((20, 16))])
+    crowd = 1 + dice.normal(size=(200, 16)) * dice.uniform(0.05, 0.5, (200, 1))
+    vectors = np.concatenate([dice.normal(size=(200, 16)), crowd, -crowd[:100], np.ones((20, 16))])
     links, ids = true_links(vectors), list(range(len(vectors)))
     groups = smallest_reachable(ids, lambda one, other: links[one, other])
     result = group_near_vectors(table(enumerate(vectors.tolist()), EMBEDDINGS), target_recall=1, tile_rows=40)
     assert rows_of(result.drop("kept")) == in_order(zip(ids, links.sum(axis=1).tolist(), groups))
 
 
+def test_a_group_with_a_third_of_all_rows_is_counted_and_not_compared(spark, at_scale):
+    noise = "transform(sequence(1, 16), at -> hash(id, at) / 2147483648)"
+    embedding = f"transform({noise}, value -> IF(id % 3 = 0, 1 + value / 10, value - 0.2)) AS embedding"
+    embeddings = spark.range(15_000).selectExpr("id AS vec_id", embedding)
+    assert len(plan_search(embeddings.selectExpr("embedding AS vector"), 0.95, 0.9, 128).centres) == 1
+    group = group_near_vectors(embeddings).where("vec_id % 3 = 0")
+    assert rows_of(group.groupBy("n_links", "component_id").count()) == [(4999, 0, 5000)]
+
+
 def test_the_traversal_visits_all_cells_from_near_to_far():
     vectors = np.random.default_rng(3).normal(size=(100, 7))
     grid = ProductGrid.fit(vectors, side=6)

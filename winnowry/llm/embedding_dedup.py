@@ -3,6 +3,10 @@
 Every distinct vector lives in its nearest cell of a product grid, and visits as many of its nearest cells as
 the target recall needs. In each cell the visitors are compared with the residents. Tasks return link counts and
 spanning edges, never pairs, and a crowded cell is compared tile by tile.
+
+A very large group of near copies would still cost the square of its size. But all vectors within half the
+threshold's angle of its centre link with each other, so they are only counted. This core leaves the grid for a
+cell of its own, which every other vector that could reach it visits.
 """
 
 from __future__ import annotations
@@ -20,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from winnowry.llm.batches import lists_of
+from winnowry.llm.batches import lists_of, offsets_of
 from winnowry.llm.groups import share_first, unite
 from winnowry.llm.product_grid import ProductGrid
 from winnowry.llm.sampling import lowest_hashes
@@ -35,6 +39,7 @@ TILE_ROWS = 2048
 
 _ROWS_AT_ONCE = 1024
 _PAIRS_AT_ONCE = 2**19
+_ROUNDING = 1e-9
 _DIGEST = ["high", "low"]
 
 logger = logging.getLogger(__name__)
@@ -42,11 +47,12 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Search:
-    """A ``grid``, the cells that each vector ``visits``, and the ``recall`` measured against brute force."""
+    """A ``grid``, the cells that each vector ``visits``, the measured ``recall``, and large groups' ``centres``."""
 
     grid: ProductGrid
     visits: int
     recall: float
+    centres: np.ndarray
 
 
 def group_near_vectors(
@@ -74,7 +80,7 @@ def group_near_vectors(
     nodes = rows.groupBy(*_DIGEST, vector).agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
     nodes = materialize(nodes.where(_is_usable(vector)).withColumn("node", F.monotonically_increasing_id()), "vectors")
 
-    if search := plan_search(nodes, threshold, target_recall, cell_size):
+    if search := plan_search(nodes, threshold, target_recall, cell_size, tile_rows):
         found = materialize(_verify(nodes, search, threshold, tile_rows), "links")
         edges = found.where("node <> leader").selectExpr("node AS a", "leader AS b")
         counts = found.groupBy("node").agg(F.sum("links").alias("links"))
@@ -90,7 +96,9 @@ def group_near_vectors(
     )
 
 
-def plan_search(nodes: DataFrame, threshold: float, target_recall: float, cell_size: int) -> Search | None:
+def plan_search(
+    nodes: DataFrame, threshold: float, target_recall: float, cell_size: int, tile_rows: int = TILE_ROWS
+) -> Search | None:
     """Fit a grid to a column ``vector`` of usable vectors, and find how many cells each must visit. None if empty.
 
     Codebooks have at most ``MAX_CODEBOOK_SIZE`` centroids, fitted on ``SAMPLE_PER_CENTROID`` vectors for each
@@ -110,13 +118,14 @@ def plan_search(nodes: DataFrame, threshold: float, target_recall: float, cell_s
     compare = partial(_true_neighbours, grid=grid, queries=queries, threshold=threshold)
     truth = vectors.mapInArrow(compare, "query bigint, cell bigint, neighbours bigint").groupBy("query", "cell")
     askers, cells, neighbours = (column.to_numpy() for column in truth.sum("neighbours").toArrow().columns)
+    centres = _group_centres(queries[np.bincount(askers, neighbours, len(queries)) > tile_rows], threshold)
     # Each query has found itself, in its own cell.
     wanted, met = neighbours.sum() - len(queries), -len(queries)
     trial_cells, trials_met = grid.home_cells(_at_cosine(queries, threshold)), 0
     for visits, visited in enumerate(grid.traverse(queries), start=1):
         met += neighbours[visited[askers] == cells].sum()
         trials_met += np.count_nonzero(visited == trial_cells)
-        search = Search(grid, visits, float(met / wanted) if wanted > 0 else 1.0)
+        search = Search(grid, visits, float(met / wanted) if wanted > 0 else 1.0, centres)
         if min(search.recall, trials_met / len(queries)) >= target_recall:
             break
     logger.info("visiting %d of %d cells has a recall of %.4f", search.visits, grid.side**2, search.recall)
@@ -150,9 +159,46 @@ def _at_cosine(vectors: np.ndarray, cosine: float) -> np.ndarray:
     return cosine * vectors + math.sqrt(1 - cosine**2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
 
 
-def _slices(vectors: pa.Array, grid: ProductGrid) -> Iterator[np.ndarray]:
-    for start in range(0, len(vectors), _ROWS_AT_ONCE):
-        yield _unit_rows(vectors[start : start + _ROWS_AT_ONCE], grid.dimensions)
+def _cosine_at(share: float, threshold: float) -> float:
+    """The cosine of some multiple of the threshold's angle."""
+    return math.cos(min(share * math.acos(threshold), math.pi))
+
+
+def _group_centres(crowded: np.ndarray, threshold: float) -> np.ndarray:
+    """The mean directions of groups of unit vectors, so far apart that no two cores can link."""
+    centres = crowded[:0]
+    for vector in crowded:
+        centre = crowded[crowded @ vector >= threshold - _ROUNDING].mean(axis=0)
+        centre /= np.linalg.norm(centre)
+        if (centres @ centre < _cosine_at(2, threshold) - _ROUNDING).all():
+            centres = np.vstack([centres, centre])
+    return centres
+
+
+def _route(vectors: pa.Array, search: Search, threshold: float) -> pa.StructArray:
+    """Each vector's nearest ``cells``, and its ``stops``: the cell where it lives, and then those that it visits.
+
+    The core of centre ``n`` lives in cell ``-1 - n`` and visits none.
+    """
+    rows = _unit_rows(vectors, search.grid.dimensions)
+    cells = np.stack(list(islice(search.grid.traverse(rows), search.visits)), axis=1)
+    is_comparable = pc.list_value_length(vectors).to_numpy()[:, None] == search.grid.dimensions
+    cosines = np.where(is_comparable, rows @ search.centres.T, -np.inf)
+    in_core = cosines >= _cosine_at(0.5, threshold) + _ROUNDING
+    is_outside = ~in_core.any(axis=1, keepdims=True)
+    in_reach = is_outside & (cosines >= _cosine_at(1.5, threshold) - _ROUNDING)
+    cores = np.broadcast_to(-1 - np.arange(len(search.centres)), cosines.shape)
+    stops = np.hstack([cells[:, :1], cells, cores]).astype(np.int32)
+    is_taken = np.hstack([np.repeat(is_outside, 1 + search.visits, axis=1), in_core | in_reach])
+    lists = {
+        "cells": lists_of(cells.astype(np.int32).ravel(), search.visits * np.arange(len(rows) + 1)),
+        "stops": lists_of(stops[is_taken], offsets_of(is_taken.sum(axis=1))),
+    }
+    return pa.record_batch(lists).to_struct_array()
+
+
+def _slices(vectors: pa.Array) -> list[pa.Array]:
+    return [vectors[start : start + _ROWS_AT_ONCE] for start in range(0, len(vectors), _ROWS_AT_ONCE)]
 
 
 def _true_neighbours(
@@ -160,7 +206,7 @@ def _true_neighbours(
 ) -> Iterator[pa.RecordBatch]:
     """How many ``neighbours`` each ``query`` has in each ``cell``, by comparing it with every row."""
     for batch in batches:
-        for rows in _slices(batch["vector"], grid):
+        for rows in (_unit_rows(vectors, grid.dimensions) for vectors in _slices(batch["vector"])):
             askers, near = np.nonzero(queries @ rows.T >= threshold)
             places, counts = np.unique(askers * grid.side**2 + grid.home_cells(rows)[near], return_counts=True)
             askers, cells = np.divmod(places, grid.side**2)
@@ -170,22 +216,24 @@ def _true_neighbours(
 def _verify(nodes: DataFrame, search: Search, threshold: float, tile_rows: int) -> DataFrame:
     """For each tile and each ``node`` with a link there: its ``links`` in the tile, and a ``leader`` they lead to."""
 
-    @F.arrow_udf("array<int>")
-    def nearest_cells(vectors: pa.Array) -> pa.Array:
-        walks = (islice(search.grid.traverse(rows), search.visits) for rows in _slices(vectors, search.grid))
-        cells = np.concatenate([np.stack(list(walk), axis=1) for walk in walks]).astype(np.int32)
-        return lists_of(cells.ravel(), search.visits * np.arange(len(vectors) + 1))
+    @F.arrow_udf("cells array<int>, stops array<int>")
+    def route(vectors: pa.Array) -> pa.Array:
+        return pa.concat_arrays([_route(some, search, threshold) for some in _slices(vectors)])
+
+    routed = nodes.withColumn("route", route("vector")).select("node", "copies", "vector", "route.*")
+    stays = materialize(routed, "routes").selectExpr("* EXCEPT (stops)", "posexplode(stops) AS (stop, cell)")
+    members = stays.where("stop = 0 AND cell < 0").select("node", "copies", "cell")
+    cores = members.groupBy("cell").agg(F.min("node").alias("leader"), F.sum("copies").alias("size"))
+    # There are at most as many cores as recall queries.
+    inside = members.join(F.broadcast(cores), "cell").selectExpr("node", "leader", "size - copies AS links")
 
-    routed = materialize(nodes.select("node", "copies", "vector", nearest_cells("vector").alias("cells")), "routes")
-    # Stop 0 is the vector's stay as a resident of its nearest cell, which it visits as well.
-    stays = routed.selectExpr("*", "posexplode(array_prepend(cells, cells[0])) AS (stop, cell)")
+    sides = {"resident": "stop = 0", "visitor": "stop > 0"}
     tiles = stays.groupBy("cell").agg(
-        F.expr(f"int(ceil(greatest(count_if(stop = 0), 1) / {tile_rows})) AS resident_tiles"),
-        F.expr(f"int(ceil(count_if(stop > 0) / {tile_rows})) AS visitor_tiles"),
+        *[F.expr(f"int(count_if({is_own}) div {tile_rows} + 1) AS {side}_tiles") for side, is_own in sides.items()]
     )
     crowded = materialize(tiles.where("resident_tiles > 1 OR visitor_tiles > 1"), "crowded-cells")
     stays = lookup(stays, crowded, "cell").fillna(1, ["resident_tiles", "visitor_tiles"])
-    for side, is_own in (("resident", "stop = 0"), ("visitor", "stop > 0")):
+    for side, is_own in sides.items():
         own_or_all = f"if({is_own}, array(pmod(hash(node), {side}_tiles)), sequence(0, {side}_tiles - 1))"
         stays = stays.withColumn(f"{side}_tile", F.expr(f"explode({own_or_all})")).drop(f"{side}_tiles")
 
@@ -194,7 +242,7 @@ def _verify(nodes: DataFrame, search: Search, threshold: float, tile_rows: int)
 
     tile = ["cell", "resident_tile", "visitor_tile", "length"]
     stays = stays.withColumn("length", F.size("vector")).repartition(parallelism(nodes.sparkSession), *tile)
-    return stays.groupBy(tile).applyInArrow(link, "node bigint, leader bigint, links bigint")
+    return stays.groupBy(tile).applyInArrow(link, "node bigint, leader bigint, links bigint").unionByName(inside)
 
 
 def _link_tile(tile: pa.Table, threshold: float) -> pa.Table:
@@ -202,14 +250,15 @@ def _link_tile(tile: pa.Table, threshold: float) -> pa.Table:
     vectors = _unit_rows(tile["vector"], tile["length"][0].as_py())
     cells = pc.list_flatten(tile["cells"]).to_numpy().reshape(len(tile), -1)
     residents, visitors = np.flatnonzero(stops == 0), np.flatnonzero(stops > 0)
-    visiting = vectors[visitors].T
+    visiting, is_on_grid = vectors[visitors].T, tile["cell"][0].as_py() >= 0
     links, leaders = np.zeros(len(tile), np.int64), np.arange(len(tile))
     for part in np.array_split(residents, len(residents) * len(visitors) // _PAIRS_AT_ONCE + 1):
         hosts, guests = np.nonzero(vectors[part] @ visiting >= threshold)
         hosts, guests = part[hosts], visitors[guests]
-        # Two vectors that visit each other's cells meet twice. Their link counts where the lower node is the guest.
-        counts_here = (nodes[guests] < nodes[hosts]) | (cells[hosts] != cells[guests, :1]).all(axis=1)
-        hosts, guests = hosts[counts_here], guests[counts_here]
+        if is_on_grid:
+            # Two vectors that visit each other's cells meet twice. Their link counts where the lower node is the guest.
+            counts_here = (nodes[guests] < nodes[hosts]) | (cells[hosts] != cells[guests, :1]).all(axis=1)
+            hosts, guests = hosts[counts_here], guests[counts_here]
         np.add.at(links, hosts, copies[guests])
         np.add.at(links, guests, copies[hosts])
         unite(leaders, hosts, guests)
