@@ -74,9 +74,12 @@ def test_everything_around_an_article_goes(labeller):
         <section id="comments"><article><p>{other}</p></article></section></main><footer>{other}</footer>"""
     unnamed = f"""<div><a>Home</a> | <a>News</a></div><div><h1>Title</h1><p>{first}<p>{second}</div>
         <div><ul><li><a>Older story</a><li><a>Newer story</a></ul></div><div>© All rights reserved.</div>"""
+    tabled = f"""<table><tr><td><a>Home</a><br><a>News</a></td><td><h1>Title</h1>{first}<br><br>{second}</td>
+        <td><a>Older story</a></td></tr></table><div class="sitefooter">{other}</div>"""
     long = "<article>" + f"<p>{first}</p>" * 5000
-    assert labeller.main_texts([named, unnamed]) == [f"Title {first} {second}"] * 2
-    assert labeller.main_texts([long, "bare text", "<nav><a>x</a></nav>"]) == [" ".join([first] * 5000), "bare text", ""]
+    assert labeller.main_texts([named, unnamed, tabled]) == [f"Title {first} {second}"] * 3
+    assert labeller.main_texts([long]) == [" ".join([first] * 5000)]
+    assert labeller.main_texts(["bare text", "<nav><a>x</a></nav>"]) == ["bare text", ""]
 
 
 def test_the_sample_pages_give_their_articles(spark, table, data, tmp_path):
@@ -84,7 +87,8 @@ def test_the_sample_pages_give_their_articles(spark, table, data, tmp_path):
     rows += [(None, None, rows[0][2]), (900, "u", None), (901, "u", ""), rows[0]]
 
     def article(page: str) -> str:
-        return " ".join(html.unescape(re.sub("<[^>]*>", " ", "".join(re.findall("(?s)<article>.*</article>", page)))).split())
+        markup = "".join(re.findall("(?s)<article>.*</article>", page))
+        return " ".join(html.unescape(re.sub("<[^>]*>", " ", markup)).split())
 
     result = queries.page_texts(spark, write_tables(tmp_path, pages=table(rows, PAGES)))
     expected = [(page_id, url, article(page or "")) for page_id, url, page in rows]

@@ -37,7 +37,8 @@ def test_neighbours_equal_brute_force_with_ties_copies_and_odd_rows(table, any_s
 def test_every_twentieth_embedding_is_searched_by_its_signs(spark, table, tmp_path):
     vectors = np.random.default_rng(0).normal(size=(200, 21))
     odd = [(200, None), (220, []), (240, [None] * 21), (260, [math.nan] * 21)]
-    folder = write_tables(tmp_path, embeddings=table([*enumerate(vectors.tolist()), *odd], "vec_id bigint, embedding array<float>"))
+    embeddings = table([*enumerate(vectors.tolist()), *odd], "vec_id bigint, embedding array<float>")
+    folder = write_tables(tmp_path, embeddings=embeddings)
     corpus = [(number, np.packbits(vector > 0).tobytes()) for number, vector in enumerate(vectors)]
     assert rows_of(queries.hamming_neighbours(spark, folder)) == brute_force(corpus[::20], corpus, 10)
 
@@ -45,7 +46,7 @@ def test_every_twentieth_embedding_is_searched_by_its_signs(spark, table, tmp_pa
 @pytest.mark.parametrize(("size", "width", "k"), [(1, 1, 1), (300, 1, 300), (5000, 8, 10), (500, 33, 3)])
 def test_a_shard_is_searched_exactly_in_small_portions(monkeypatch, size, width, k):
     monkeypatch.setattr(hamming_search, "_CANDIDATES_AT_ONCE", 500)
-    codes, asked = (np.random.default_rng(rows).integers(256, size=(rows, width), dtype=np.uint8) for rows in (size, 40))
+    codes, asked = np.split(np.random.default_rng(0).integers(256, size=(size + 40, width), dtype=np.uint8), [size])
     distances = np.unpackbits(asked[:, None] ^ codes, axis=2).sum(axis=2, dtype=np.int64)
     assert (SegmentTables(codes).search(asked, k) == np.sort(distances * size + np.arange(size))[:, :k]).all()
 

@@ -18,7 +18,7 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, table, tmp_
     junk = {number: texts[number].upper().replace(" ", "!! ") for number in range(3, 120, 4)}
     planted = {200: texts[0], 201: f"{texts[1]}\n{passage}\n{prose(201, 900)}", 202: f"{prose(202, 300)}\n{passage}"}
     texts |= junk | planted | dict(enumerate(ODD_TEXTS, 300))
-    rows = [(number, text, None, "b" if number % 8 else "a", text and len(text) or None) for number, text in texts.items()]
+    rows = [(number, text, None, "b" if number % 8 else "a", len(text or "")) for number, text in texts.items()]
     rows += [(None, prose(400, 150), "en", None, None), rows[2]]
     labels = [(number, int(number not in junk)) for number in range(120)]
     folder = write_tables(tmp_path, documents=table(rows, SCHEMA), labels=table(labels, LABELS))

@@ -39,7 +39,8 @@ def test_held_out_documents_are_classified_without_their_labels(spark, table, tm
 
 
 def test_held_out_accuracy_on_the_sample_corpus(spark, data):
-    scores = queries.quality_scores(spark, data("sf0.01")).join(queries.read_table(spark, data("sf0.01"), "labels"), "doc_id")
+    labels = queries.read_table(spark, data("sf0.01"), "labels")
+    scores = queries.quality_scores(spark, data("sf0.01")).join(labels, "doc_id")
     assert rows_of(scores.where("held_out"), "avg(int(predicted = quality))")[0][0] >= 0.95
 
 
@@ -59,7 +60,8 @@ def test_flat_trees_learn_an_interaction_and_equal_a_plain_descent():
     def leaf(tree: int, row: np.ndarray, node: int = 0) -> float:
         if node >= 15:
             return forest.leaves[tree, node - 15]
-        return leaf(tree, row, 2 * node + (2 if row[forest.features[tree, node]] > forest.thresholds[tree, node] else 1))
+        goes_right = row[forest.features[tree, node]] > forest.thresholds[tree, node]
+        return leaf(tree, row, 2 * node + (2 if goes_right else 1))
 
     margins = [forest.prior + sum(leaf(tree, row) for tree in range(60)) for row in rows[:20]]
     assert np.allclose(forest.predict(rows[:20]), sigmoid(np.array(margins)))

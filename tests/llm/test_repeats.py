@@ -49,7 +49,8 @@ def test_long_passages_go_wherever_they_stand_and_the_rest_stays(spark, table, t
         (51, f"{prose(51, 100_000)}\n{in_lines}"),
     ]
     clean = [(60, f"{short}\n{prose(60, 80)}"), *[(61, prose(61, 80))] * 2, (None, "x"), *enumerate(ODD_TEXTS, 70)]
-    result = queries.repeated_passages(spark, write_tables(tmp_path, documents=table(rows + clean, DOCUMENTS))).collect()
+    folder = write_tables(tmp_path, documents=table(rows + clean, DOCUMENTS))
+    result = queries.repeated_passages(spark, folder).collect()
 
     assert in_order(row[:2] for row in result if not row.removed) == in_order([rows[0], *clean])
     cut = {row.doc_id: row for row in result if row.removed}

@@ -52,7 +52,8 @@ def test_crowded_buckets_are_covered_again_without_losing_a_link(table, at_scale
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(table):
-    docs = with_clashing_columns(table([(2, "a b"), (1, "A B"), (1, "A B"), (None, "c"), (4, None), (3, "")], DOCUMENTS))
+    rows = [(2, "a b"), (1, "A B"), (1, "A B"), (None, "c"), (4, None), (3, "")]
+    docs = with_clashing_columns(table(rows, DOCUMENTS))
     kept = simhash.drop_near_copies(docs)
     assert kept.dtypes == docs.dtypes
     assert rows_of(kept, "doc_id", "text") == in_order([(1, "A B"), (None, "c"), (3, "")])

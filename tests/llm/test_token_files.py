@@ -24,7 +24,8 @@ def test_places_and_checksums_follow_the_order_of_ids(spark, table, tmp_path, at
     starts = np.cumsum([0, *map(len, ids)])
     result = queries.token_file_round_trip(spark, write_tables(tmp_path, documents=table(ROWS[::-1], DOCUMENTS)))
     assert sorted(map(tuple, result.collect()), key=lambda row: row[1]) == [
-        (doc_id, start, len(own), zlib.crc32(np.array(own, "<u4"))) for (doc_id, _), start, own in zip(ROWS, starts, ids)
+        (doc_id, start, len(own), zlib.crc32(np.array(own, "<u4")))
+        for (doc_id, _), start, own in zip(ROWS, starts, ids)
     ]
 
 

@@ -30,8 +30,8 @@ GENERATED_PAGES = 2000
 
 _PATH_MARKS = 256
 _WORD_BUCKETS = 256
-_MEASURES = 3
-_TRAINING_STEPS = 400
+_MEASURES = 4
+_TRAINING_STEPS = 500
 _TRAINING_BLOCKS = 96
 _PAGES_PER_STEP = 24
 _BLOCKS_AT_ONCE = 4096
@@ -120,7 +120,7 @@ def fit_labeller(pages: Sequence[LabelledPage], seed: int = 0) -> BlockLabeller:
 
 
 def _vectors(blocks: Sequence[Block], marks: Mapping[str, int]) -> np.ndarray:
-    """Per block: its known path marks, its words' shares by hash, its length, link share and final full stop."""
+    """Per block: its known path marks, its words' shares by hash, and a few measures of its text."""
     vectors = np.zeros((len(blocks), _PATH_MARKS + _WORD_BUCKETS + _MEASURES), np.float32)
     rows = np.arange(len(blocks))
     paths = [[marks[mark] for mark in block.path if mark in marks] for block in blocks]
@@ -132,6 +132,7 @@ def _vectors(blocks: Sequence[Block], marks: Mapping[str, int]) -> np.ndarray:
     bags = np.bincount(np.repeat(rows, counts) * _WORD_BUCKETS + buckets, minlength=len(blocks) * _WORD_BUCKETS)
     vectors[:, _PATH_MARKS:-_MEASURES] = bags.reshape(-1, _WORD_BUCKETS) / (counts[:, None] + 2)
 
+    vectors[:, -4] = [block.family_share for block in blocks]
     vectors[:, -3] = np.log1p(np.minimum(counts, 150)) / 3
     vectors[:, -2] = [block.link_share for block in blocks]
     vectors[:, -1] = [block.text.endswith((".", "!", "?")) for block in blocks]

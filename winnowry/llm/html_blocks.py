@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from html.parser import HTMLParser
+from itertools import count
 from typing import NamedTuple
 
 # Elements whose content is not text of the page.
@@ -34,6 +35,8 @@ _ENDS = {
 
 _NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Words that are often run together with others, as in mainmenu or commentlist.
+_NAME_STEM = re.compile("advert|banner|comment(?!ary)|cookie|footer|header|menu|newsletter|sidebar|sponsor")
 # Class names such as has-sidebar or tag-social describe what lies around an element or what it is about.
 _ASIDE_NAME = re.compile(r"(?<!\S)(?:has|no|with|tag|category)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -45,11 +48,13 @@ class Block(NamedTuple):
     """``path`` marks the enclosing tags as ``<tag>`` and the words in their class names, ids and roles as ``.word``.
 
     It also tells the innermost element, and how many elements were left and entered since the block before.
+    ``family_share`` is the unlinked text of the block and its siblings, relative to the page's largest such family.
     """
 
     text: str
     path: frozenset[str]
     link_share: float
+    family_share: float = 0.0
 
 
 class _Element(NamedTuple):
@@ -59,6 +64,8 @@ class _Element(NamedTuple):
     # Of the elements at or above this one that make blocks, the nearest one's place in the stack, and their number.
     holder: int
     depth: int
+    # The serial numbers of that nearest one and of the one above it.
+    lineage: tuple[int, int]
 
 
 def leaf_blocks(html: str) -> list[Block]:
@@ -66,14 +73,24 @@ def leaf_blocks(html: str) -> list[Block]:
     reader = _BlockReader()
     reader.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
     reader.close()
-    return reader.blocks
+    sizes = Counter()
+    for block, family in reader.blocks:
+        sizes[family] += len(block.text) * (1 - block.link_share)
+    largest = max(sizes.values(), default=0) or 1
+    return [Block(*block[:-1], sizes[family] / largest) for block, family in reader.blocks]
+
+
+def _name_marks(attributes: dict[str, str | None]) -> list[str]:
+    names = _ASIDE_NAME.sub("", " ".join(filter(None, map(attributes.get, _NAMING_ATTRIBUTES))))
+    return [f".{part.lower()}" for pattern in (_NAME_PART, _NAME_STEM) for part in pattern.findall(names)]
 
 
 class _BlockReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
-        self.blocks: list[Block] = []
-        self._stack = [_Element("body", frozenset(), True, 0, 0)]
+        self.blocks: list[tuple[Block, int]] = []
+        self._stack = [_Element("body", frozenset(), True, 0, 0, (0, 0))]
+        self._serials = count(1)
         self._open = Counter()
         self._pieces: list[tuple[str, frozenset[str]]] = []
         self._last_depth = self._least_depth = 0
@@ -93,10 +110,11 @@ class _BlockReader(HTMLParser):
         marks = parent.marks
         # Bounding the marks keeps endlessly nested pages linear.
         if len(marks) < _MAX_MARKS:
-            names = _ASIDE_NAME.sub("", " ".join(filter(None, map(named.get, _NAMING_ATTRIBUTES))))
-            marks = marks.union([f"<{tag}>"], [f".{part.lower()}" for part in _NAME_PART.findall(names)])
-        holder = len(self._stack) if breaks else parent.holder
-        self._stack.append(_Element(tag, marks, parent.is_shown and not is_hidden, holder, parent.depth + breaks))
+            marks = marks.union([f"<{tag}>"], _name_marks(named) if named else ())
+        place = parent.holder, parent.depth, parent.lineage
+        if breaks:
+            place = len(self._stack), parent.depth + 1, (next(self._serials), parent.lineage[0])
+        self._stack.append(_Element(tag, marks, parent.is_shown and not is_hidden, *place))
         self._open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -140,5 +158,6 @@ class _BlockReader(HTMLParser):
         path = frozenset.intersection(*(marks for _, marks in visible))
         path |= {f"in {holder.tag}", f"left {left}", f"entered {entered}"}
         link_share = sum(size for size, marks in visible if "<a>" in marks) / sum(size for size, _ in visible)
-        self.blocks.append(Block(" ".join("".join(piece for piece, _ in pieces).split()), path, link_share))
+        text = " ".join("".join(piece for piece, _ in pieces).split())
+        self.blocks.append((Block(text, path, link_share), holder.lineage[1]))
         self._last_depth = self._least_depth = holder.depth

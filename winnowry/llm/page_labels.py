@@ -30,28 +30,34 @@ class _Part(NamedTuple):
 
 # The parts of a page around its main text: their usual elements, words in their class names, and stock phrases.
 _SURROUNDINGS = {
-    "header": _Part("header", "header masthead banner topbar branding logo", "Skip to content|Sign in|Welcome to"),
+    "header": _Part("header", "header masthead banner topbar branding logo hdr", "Skip to content|Sign in|Welcome to"),
     "menu": _Part(
-        "nav menu", "nav navbar navigation menu breadcrumb breadcrumbs crumbs pagination pager", "Home|About|Contact"
+        "nav menu",
+        "nav navbar navigation topnav subnav menu breadcrumb breadcrumbs crumbs pagination pager",
+        "Home|About|Contact",
     ),
     "notice": _Part(
         "dialog",
-        "cookie cookies consent gdpr notice alert popup modal overlay dialog disclaimer paywall",
+        "cookie consent gdpr notice notification announcement alert popup modal overlay dialog disclaimer paywall",
         "We use cookies to improve your experience.|This site uses cookies.|By continuing you agree|Accept all cookies",
     ),
     "advert": _Part(
-        "aside", "ad ads advert adverts advertisement advertising sponsor sponsored promo", "Advertisement|Sponsored"
+        "aside", "ad ads adv adbox adslot advert sponsor promo promoted promotion cta", "Advertisement|Sponsored"
+    ),
+    "sidebar": _Part(
+        "aside", "sidebar side aside widget widgets rail complementary popular trending", "Most read|Popular|Archives"
     ),
-    "sidebar": _Part("aside", "sidebar side aside widget rail complementary", "Most read|Popular posts|Archives"),
     "links": _Part(
-        "aside nav", "related recommended share sharing social tags toolbar", "Share this|Related articles|Read more"
+        "aside nav",
+        "related recommended teaser share sharing social tags toolbar",
+        "Share this|Related articles|Read more",
     ),
     "form": _Part("form", "form newsletter subscribe signup search login", "Subscribe to our newsletter|Your email"),
     "comments": _Part(
         "", "comment comments discussion replies reply respond responses thread", "Comments|Reply|wrote:|says:|days ago"
     ),
     "footer": _Part(
-        "footer", "footer foot copyright colophon legal contentinfo", "©|Copyright|All rights reserved.|Privacy policy"
+        "footer", "footer foot ftr copyright colophon legal contentinfo", "©|©|Copyright|All rights reserved.|Privacy"
     ),
 }
 _ARTICLE = _Part("article article main", "article post entry story content text body prose main")
@@ -107,7 +113,7 @@ class _Layouts:
         if self._chance(0.08):
             return self._repeat(self._fragment, 1, self._dice.choice([1, 3]))
         # How likely each part of this page is to have a tag or name that tells what it is.
-        self._telling = self._dice.choice([1.0, 1.0, 0.7, 0.0])
+        self._telling = self._dice.choice([1.0, 1.0, 0.7, 0.0, 0.0])
         fullness = self._dice.choice([0.0, 0.2, 0.5, 0.5, 0.8, 0.8])
 
         def some(*parts: str) -> str:
@@ -138,6 +144,8 @@ class _Layouts:
         return f'<{tag} class="{"-".join(names)}">{content}</{tag}>' if names else f"<{tag}>{content}</{tag}>"
 
     def _maybe_boxed(self, content: str, tags: Sequence[str] = ("div",)) -> str:
+        if self._chance(0.04):
+            return f"<table><tr><td>{content}</td></tr></table>"
         return self._element(tags, content, ["main"] * self._chance(0.1)) if self._chance(0.35) else content
 
     def _wrap(self, part: _Part, content: str, is_told: bool) -> str:
@@ -167,16 +175,17 @@ class _Layouts:
         part, is_told = _SURROUNDINGS[name], is_told or self._chance(self._telling)
 
         def stock(most_words: int) -> str:
-            phrase = self._dice.choice(part.phrases.split("|")) if self._chance(0.4 if is_told else 0.8) else ""
+            phrase = self._dice.choice(part.phrases.split("|")) if self._chance(0.3 if is_told else 0.5) else ""
             return f"{phrase} {self._prose(0 if phrase else 1, most_words)}" + "." * self._chance(most_words / 30)
 
         def paragraph(most_words: int) -> str:
             return self._element(["p", "p", "div"], self._sentences(3, most_words))
 
         def comment() -> str:
-            author = self._element(["div", "b", "span", "h4", "p"], stock(2)) * (not is_told or self._chance(0.5))
+            author = self._element(["div", "b", "span", "a", "h4", "p"], stock(2)) * (not is_told or self._chance(0.5))
+            reply = f"<a>{stock(1)}</a>" * self._chance(0.3)
             names = ["comment"] * (is_told and self._chance(0.5))
-            return self._element(["div", "div", "li"] + ["article"] * is_told, author + paragraph(70), names)
+            return self._element(["div", "div", "li"] + ["article"] * is_told, author + paragraph(70) + reply, names)
 
         heading = self._element(["h2", "h3", "h4"], stock(2)) if self._chance(0.5) else ""
         if is_told and self._chance(0.25):
@@ -223,8 +232,8 @@ class _Layouts:
         }
         length = self._dice.choice([0, 1, 2, 4, 6, 9, 14, 24])
         body = paragraph() + "".join(make() for make in self._dice.choices(list(makers), makers.values(), k=length))
-        if self._chance(0.05):
-            body = _MAIN + self._sentences(1, self._dice.choice([4, 200]))
+        if self._chance(0.1):
+            body = self._repeat(lambda: f"{_MAIN}{self._sentences(1, 120)}<br>", 1, 4)
         title = self._element(["h1", "h1", "h1", "h2"], text(1, 12)) if self._chance(0.75) else ""
         ending = "".join(self._surrounding(part, True) for part in ("footer", "comments") if self._chance(0.1))
         if title.startswith("<h1") and self._chance(0.15 * self._telling):
