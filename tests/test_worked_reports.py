@@ -81,7 +81,7 @@ def delivery(name: str, feed: str, hour: int, records: list[str]) -> list[tuple]
 
 
 def entry(number: int, child: str, record: str | None, status: str = "OPEN", missing: str | None = "X") -> tuple:
-    return (number, "orders_staging", "order_id", child, "order_id", record, missing, LOADED_AT, "EARLIER", status, None)
+    return (number, "orders_staging", "order_id", child, "order_id", record, missing, LOADED_AT, "OLD", status, None)
 
 
 @pytest.fixture
@@ -214,7 +214,8 @@ def test_an_order_balances_within_one_cent(result):
         payments=[(order, "pix", value) for order, value in paid.items()],
     )
     assert result(settlement.reconcile_payments, tables) == in_order(
-        (order, 0 if order == "no_items" else 10, Decimal(paid.get(order, 0)), order) for order in [*paid, "no_payments"]
+        (order, 0 if order == "no_items" else 10, Decimal(paid.get(order, 0)), order)
+        for order in [*paid, "no_payments"]
     )
 
 

@@ -131,7 +131,8 @@ def delivery_times_by_city(spark: SparkSession, data_dir: str, run_date: date =
     sales = read_sales(spark, data_dir, run_date)
     orders = sales.orders_with_items().selectExpr("customer_id", "datediff(delivered_at, purchased_at) AS days")
     cities = sales.members(CUSTOMERS).select("customer_id", "customer_city")
-    histogram = lookup(orders, cities, "customer_id", like=sales.tables[ORDERS]).groupBy("customer_city", "days").count()
+    located = lookup(orders, cities, "customer_id", like=sales.tables[ORDERS])
+    histogram = located.groupBy("customer_city", "days").count()
     timed = "sum(nvl2(days, count, 0))"
     totals = [
         F.expr("sum(count) AS order_count"),

@@ -1,6 +1,7 @@
 WITH children AS (
     SELECT feed || '_staging' AS table_name, row_pos, fields[1] AS order_id, fields[2] AS reference,
-           EXISTS (FROM orphan_records WHERE child_table = feed || '_staging' AND child_record_id = fields[1]) AS covered
+           EXISTS (FROM orphan_records
+                   WHERE child_table = feed || '_staging' AND child_record_id = fields[1]) AS covered
     FROM raw_rows WHERE feed IN ('orders', 'order_items', 'payments')
 ),
 staged_orders AS (
