@@ -5,7 +5,7 @@ of the plan. The corpus's distinct words are folded once, into a table of bounde
 are put together. A word too rare for that table is folded where it stands. No text is shuffled, so a
 frequent word cannot overload a task.
 
-While a word is being merged, each of its tokens is one four-byte character whose code point follows the
+While a word is being merged, each of its tokens is one fixed-width character whose code point follows the
 token's rank. A pair is then a slice of the word's byte array, the best pair is an ``array_min``, and merging
 it everywhere from left to right is a ``replace``.
 """
@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import base64
 import json
+import operator
 import zlib
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
@@ -40,9 +41,10 @@ TABLE_WORDS = 2**20
 TABLE_WORD_BYTES = 32
 TABLE_SAMPLE_BYTES = 2**27
 
+# Blocks of code points that are equally long in UTF-8: three bytes and four.
+_ALPHABETS = (range(0x800, 0xD800), range(0x10000, 0x110000))
+
 _BLOCK_BYTES = 2**23
-_FIRST_SYMBOL = 0x10000
-_SYMBOL_BYTES = 4
 _PAIRS_PER_BUCKET = 4
 _LONG_WORD = 512
 
@@ -97,15 +99,17 @@ def decode(ids: Column | str, ranks: Ranks) -> Column:
 
 def word_fold(ranks: Ranks) -> Callable[[Column], Column]:
     """An expression for the ids of a non-empty binary word: its best pair is merged until no pair has a rank."""
-    merge_of = _rank_map(ranks)
-    byte_symbols = "".join(_symbol(ranks[bytes([byte])]) for byte in range(256))
+    alphabet = next(block for block in _ALPHABETS if len(block) > max(ranks.values()))
+    width = len(chr(alphabet.start).encode())
+    merge_of = _rank_map(ranks, alphabet)
+    byte_symbols = "".join(chr(alphabet[ranks[bytes([byte])]]) for byte in range(256))
 
-    def slices(symbols: Column, width: int) -> Column:
-        starts = F.sequence(F.lit(1), F.length(symbols) - (width - 1) * _SYMBOL_BYTES, F.lit(_SYMBOL_BYTES))
-        return F.transform(starts, lambda at: F.substring(symbols, at, width * _SYMBOL_BYTES).cast("string"))
+    def each_run(symbols: Column, count: int, result: Callable[[Column], Column]) -> Column:
+        starts = F.sequence(F.lit(1), F.length(symbols) - (count - 1) * width, F.lit(width))
+        return F.transform(starts, lambda at: result(F.substring(symbols, at, count * width).cast("string")))
 
     def with_best_merge(symbols: Column) -> Column:
-        best = F.when(F.length(symbols) > _SYMBOL_BYTES, F.array_min(F.transform(slices(symbols, 2), merge_of)))
+        best = F.when(F.length(symbols) > width, F.array_min(each_run(symbols, 2, merge_of)))
         return F.struct(symbols.alias("symbols"), best.alias("merge"))
 
     def merge_once(state: Column, _: Column) -> Column:
@@ -114,7 +118,7 @@ def word_fold(ranks: Ranks) -> Callable[[Column], Column]:
         return F.when(merge.isNull(), state).otherwise(F.transform(F.array(merged.cast("binary")), with_best_merge)[0])
 
     def token_ids(state: Column) -> Column:
-        return F.transform(slices(state["symbols"], 1), lambda symbol: F.ascii(symbol) - _FIRST_SYMBOL)
+        return each_run(state["symbols"], 1, lambda symbol: F.ascii(symbol) - alphabet.start)
 
     def fold(word: Column) -> Column:
         unmerged = F.translate(F.decode(word, "ISO-8859-1"), bytes(range(256)).decode("latin-1"), byte_symbols)
@@ -126,26 +130,30 @@ def word_fold(ranks: Ranks) -> Callable[[Column], Column]:
     return fold
 
 
-def _symbol(rank: int) -> str:
-    return chr(_FIRST_SYMBOL + rank)
-
-
-def _rank_map(ranks: Ranks) -> Callable[[Column], Column]:
+def _rank_map(ranks: Ranks, alphabet: range) -> Callable[[Column], Column]:
     """A lookup from a pair of symbols to the symbol that they merge into followed by the pair, or null.
 
     Spark searches a map from its start, so the literal is an array of very small maps, chosen by a hash.
     """
-    merges = {
-        _symbol(left) + _symbol(right): _symbol(rank)
-        for token, rank in ranks.items()
-        for cut in range(1, len(token))
-        if (left := ranks.get(token[:cut])) is not None and (right := ranks.get(token[cut:])) is not None
-    }
-    buckets = [{} for _ in range(len(merges) // _PAIRS_PER_BUCKET + 1)]
-    for pair, merged in merges.items():
-        buckets[zlib.crc32(pair.encode()) % len(buckets)][pair] = merged + pair
-    table = _literal(buckets, "array<map<string, string>>")
-    return lambda pair: table[(F.crc32(pair) % len(buckets)).cast("int")][pair]
+    buckets = [{} for _ in range(len(ranks) // _PAIRS_PER_BUCKET)]
+    for token, rank in ranks.items():
+        if len(halves := _halves(token, ranks)) == 2:
+            pair = "".join(chr(alphabet[ranks[half]]) for half in halves)
+            buckets[zlib.crc32(pair.encode()) % len(buckets)][pair] = chr(alphabet[rank]) + pair
+    table, count = _literal(buckets, "array<map<string, string>>"), len(buckets)
+    return lambda pair: table[(F.crc32(pair) % count).cast("int")][pair]
+
+
+def _halves(token: bytes, ranks: Ranks) -> list[bytes]:
+    """The pair that a token is merged from, which rank files do not record. Wherever it forms, it is the same."""
+    parts = [token[at : at + 1] for at in range(len(token))]
+    while len(parts) > 2:
+        known = [(ranks[both], at) for at, both in enumerate(map(operator.add, parts, parts[1:])) if both in ranks]
+        if not known:
+            break
+        _, at = min(known)
+        parts[at : at + 2] = [parts[at] + parts[at + 1]]
+    return parts
 
 
 def _literal(value: list, data_type: str) -> Column:
