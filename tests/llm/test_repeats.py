@@ -68,3 +68,9 @@ def test_an_empty_table_has_no_rows_and_an_impossible_rule_is_refused(table):
     assert remove_repeats(table([], DOCUMENTS)).collect() == []
     with pytest.raises(ValueError):
         RepeatRule(min_words=60)
+
+
+def test_bytes_that_are_no_utf8_are_read_as_the_replacement_character(spark):
+    # The broken byte is made up for the test.
+    docs = spark.range(2).selectExpr("id AS doc_id", "concat('same\\n', id, string(X'FF')) AS text")
+    assert rows_of(remove_repeats(docs, EVERY_LINE), "hex(text)") == [("31EFBFBD",), ("73616D650A30FF",)]

@@ -13,9 +13,9 @@ from winnowry.llm.words import tokenizer_file
 ROWS = [(-5, prose(1, 20_000)), *enumerate(ODD_TEXTS), (20, "twice"), (20, "twice"), (None, "no id")]
 
 
-def expected_ids(name: str, end_id: int) -> list[list[int]]:
+def expected_ids(name: str, end_id: int, specials_as_text: bool = False) -> list[list[int]]:
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = specials_as_text
     return [[*tokenizer.encode(text or "", add_special_tokens=False).ids, end_id] for _, text in ROWS]
 
 
@@ -32,8 +32,9 @@ def test_places_and_checksums_follow_the_order_of_ids(spark, table, tmp_path, at
 @pytest.mark.parametrize(("name", "length"), [("byte_bpe_50k.json", 16), ("word_bpe_49k.json", 1)])
 def test_shards_hold_all_ids_in_equal_sequences(spark, table, tmp_path, at_scale, name, length):
     folder = str(tmp_path / "with space")
-    token_files.write_token_files(table(ROWS[::-1], DOCUMENTS), folder, tokenizer_file(name), 7, length)
-    ids = expected_ids(name, 7)
+    docs = table(ROWS[::-1], DOCUMENTS)
+    token_files.write_token_files(docs, folder, tokenizer_file(name), 7, length, specials_as_text=True)
+    ids = expected_ids(name, 7, specials_as_text=True)
     assert [row.ids for row in token_files.read_documents(spark, folder).orderBy("start").collect()] == ids
 
     files = rows_of(spark.read.parquet(f"{folder}/manifest"), "file")

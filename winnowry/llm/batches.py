@@ -56,3 +56,10 @@ def ranges_of(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The members of many integer ranges, one range after the other."""
     offsets = offsets_of(lengths)
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
+
+
+def fill_nulls(lists: pa.ListArray, others: pa.ListArray) -> pa.ListArray:
+    """The lists, with the ``others`` in the places of the null ones."""
+    choice = np.arange(len(lists))
+    choice[pc.indices_nonzero(lists.is_null()).to_numpy()] = len(lists) + np.arange(len(others))
+    return pa.concat_arrays([lists.cast(others.type), others]).take(choice)

@@ -29,8 +29,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from winnowry.llm import task_files
-from winnowry.llm.batches import lists_of, sized_blocks
+from winnowry.llm import documents, task_files
+from winnowry.llm.batches import fill_nulls, lists_of, sized_blocks
 from winnowry.llm.words import WORD_PATTERN, distinct_chunks, expand
 from winnowry.operators.skew import input_bytes
 from winnowry.sources.scratch import scratch_path
@@ -69,12 +69,12 @@ def encode(
 
     No token is special. As in any trained vocabulary, a token must rank after the two that it is made of.
     A null or empty text has no ids, kept columns may be null, repeated rows are each encoded, and an empty
-    table gives no rows. A text or word may have any length.
+    table gives no rows. A text or word may have any length. Bytes that are no UTF-8 become U+FFFD.
 
     The word table holds at most ``table_words`` words of up to ``TABLE_WORD_BYTES``, the most widespread
     in about ``TABLE_SAMPLE_BYTES`` of stored input. It only saves work: the ids do not depend on it.
     """
-    rows = docs.select(F.struct(*keep).alias("kept"), F.coalesce(text_column, F.lit("")).alias("text"))
+    rows = docs.select(F.struct(*keep).alias("kept"), documents.readable(text_column).alias("text"))
     vocabulary, fold = docs.sparkSession.sparkContext.broadcast(ranks), word_fold(ranks)
     table_folder = _write_word_table(rows.select("text"), vocabulary, fold, table_words)
     parts = rows.mapInArrow(
@@ -201,8 +201,8 @@ def _look_up_words(
         word_ids = _ids_in_table(words, table)
         # In place of its ids, a rare word leaves a gap: one negative number, its inverted position.
         unknown = pc.indices_nonzero(word_ids.is_null()).to_numpy().astype(np.int32)
-        word_ids = _fill_nulls(word_ids, lists_of(~unknown, np.arange(len(unknown) + 1)))
-        coded = expand(texts, _fill_nulls(found, expand(chunk_words, word_ids)))
+        word_ids = fill_nulls(word_ids, lists_of(~unknown, np.arange(len(unknown) + 1)))
+        coded = expand(texts, fill_nulls(found, expand(chunk_words, word_ids)))
         codes, bounds = coded.values.to_numpy(), coded.offsets.to_numpy()
         gaps = np.flatnonzero(codes < 0)
         gaps_before = np.searchsorted(gaps, bounds)
@@ -220,13 +220,6 @@ def _ids_in_table(words: pa.Array, table: pa.RecordBatch) -> pa.ListArray:
     return table["ids"].take(pa.array(rows, mask=rows < 0))
 
 
-def _fill_nulls(lists: pa.ListArray, others: pa.ListArray) -> pa.ListArray:
-    """The lists, with the ``others`` in the places of the null ones."""
-    choice = np.arange(len(lists))
-    choice[pc.indices_nonzero(lists.is_null()).to_numpy()] = len(lists) + np.arange(len(others))
-    return pa.concat_arrays([lists.cast(others.type), others]).take(choice)
-
-
 def _distinct_words(chunks: pa.StringArray, ranks: Ranks) -> tuple[pa.BinaryArray, pa.ListArray]:
     """The distinct words of the chunks, and each chunk as positions among them."""
     find_words = regex.compile(WORD_PATTERN).findall

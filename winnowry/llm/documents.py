@@ -1,4 +1,4 @@
-"""Telling documents apart and ranking them, also where ids are null or repeated."""
+"""Reading documents, telling them apart and ranking them, also where ids are null or repeated."""
 
 from __future__ import annotations
 
@@ -13,6 +13,11 @@ def key_columns(id_column: str, text_column: str) -> list[Column]:
     return [F.col(id_column).cast("bigint").alias("doc_id"), F.xxhash64(text_column).alias("text_hash")]
 
 
+def readable(text: Column | str) -> Column:
+    """The text as Python can take it: empty for null, with the replacement character for bytes that are no UTF-8."""
+    return F.coalesce(F.make_valid_utf8(text), F.lit(""))
+
+
 def rank(id_column: str, *ties: str) -> Column:
     """A struct that sorts by the id, null last, and then by ``ties``."""
     return F.struct(F.isnull(id_column).alias("no_id"), id_column, *ties)

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from winnowry.llm.batches import offsets_of, sized_blocks
+from winnowry.llm.documents import readable
 from winnowry.llm.html_blocks import Block, leaf_blocks
 from winnowry.llm.lstm import SequenceLabeller
 from winnowry.llm.page_labels import LabelledPage, generate_pages, label_by_markup
@@ -91,7 +92,7 @@ def main_text(labeller: BlockLabeller, html: Column) -> Column:
         texts = (labeller.main_texts(part["html"].to_pylist()) for part in parts)
         return pa.concat_arrays([pa.array(some, pa.string()) for some in texts])
 
-    return extract_main_text(F.coalesce(html, F.lit("")))
+    return extract_main_text(readable(html))
 
 
 def fit_labeller(pages: Sequence[LabelledPage], seed: int = 0) -> BlockLabeller:

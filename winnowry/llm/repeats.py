@@ -68,7 +68,7 @@ def remove_repeats(
     empty table gives no rows.
     """
     key = documents.key_columns(id_column, text_column)
-    texts = docs.select(*key, F.col(text_column).alias("text"))
+    texts = docs.select(*key, documents.readable(text_column).alias("text"))
     spans = (
         _later_occurrences(texts.mapInArrow(partial(_hash_units, rule=rule), _UNITS))
         .groupBy(documents.join_key(*documents.KEY))
@@ -77,7 +77,8 @@ def remove_repeats(
     )
     rows = documents.packed(docs, *key).join(spans, "key", "left")
     text = F.col("row")[text_column]
-    cut = rows.withColumn("cut", _cut_column(F.when(F.isnotnull("spans"), text), F.col("spans"), rule))
+    affected = F.when(F.isnotnull("spans"), documents.readable(text))
+    cut = rows.withColumn("cut", _cut_column(affected, F.col("spans"), rule))
     rest = F.coalesce("cut.text", text).alias("text")
     return cut.select("key.doc_id", "row", rest, "cut.removed", "cut.removed_words")
 
@@ -101,7 +102,7 @@ def _hash_units(batches: Iterator[pa.RecordBatch], rule: RepeatRule) -> Iterator
         block = block.sort_by([(name, "ascending") for name in documents.KEY])
         keys = block.select(documents.KEY)
         distinct = list({tuple(key.values()): row for row, key in enumerate(keys.to_pylist())}.values())
-        digests, ranges = zip(*(_units(block["text"][row].as_py() or "", rule) for row in distinct))
+        digests, ranges = zip(*(_units(block["text"][row].as_py(), rule) for row in distinct))
         rows = np.repeat(distinct, [len(own) for own in ranges])
         high, low = np.frombuffer(b"".join(digests), "<i8").reshape(-1, 2).T
         start, end = np.concatenate(ranges).T

@@ -6,6 +6,7 @@ lists it. What a lost or repeated attempt leaves behind is therefore never read.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 import pyarrow as pa
@@ -16,9 +17,10 @@ from pyspark.sql import SparkSession
 
 
 def qualified(spark: SparkSession, folder: str) -> str:
-    """The folder's full URI, so that tasks resolve it as Spark does."""
+    """The folder's full URI, so that tasks resolve it as Spark does. Arrow has its own scheme for S3."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(folder))
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toUri().toASCIIString()
+    uri = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toUri().toASCIIString()
+    return re.sub("^s3a:", "s3:", uri)
 
 
 def new_name(suffix: str) -> str:

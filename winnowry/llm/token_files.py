@@ -13,8 +13,9 @@ The batches are not compressed, so a mapped shard gives any sequence without cop
 
 from __future__ import annotations
 
+import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import chain
 from pathlib import Path
@@ -26,8 +27,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
-from winnowry.llm import task_files
-from winnowry.llm.batches import lists_of, offsets_of, sized_blocks
+from winnowry.llm import documents, task_files
+from winnowry.llm.batches import fill_nulls, lists_of, offsets_of, sized_blocks
 from winnowry.llm.words import distinct_chunks, expand
 from winnowry.operators.skew import input_bytes
 from winnowry.session import parallelism
@@ -48,25 +49,27 @@ def write_token_files(
     end_id: int,
     sequence_length: int = 2048,
     shard_bytes: int = SHARD_BYTES,
+    specials_as_text: bool = False,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> None:
     """Encode every whole text, append ``end_id``, and write a new dataset with one shard per range of ids.
 
-    No special tokens are added, and their spellings in a text are ordinary text. A null or empty text is
-    just the end id, and a long one runs on through as many sequences as it needs. Null ids come last, a hash
-    of the text orders equal ids, and repeated rows are each written. An empty table gives no shards.
+    No special tokens are added. One that a text spells out gets its id, as the tokenizer does by default,
+    unless ``specials_as_text`` is set. A null or empty text is just the end id, and a long one runs on through
+    as many sequences as it needs. Null ids come last, a hash of the text orders equal ids, and repeated rows
+    are each written. An empty table gives no shards.
 
     There is a shard for about every ``shard_bytes`` of stored input: at least one per core, and beyond that
     at most one per shuffle partition.
     """
     spark = docs.sparkSession
-    rows = docs.select(F.col(id_column).cast("bigint").alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
+    rows = docs.select(F.col(id_column).cast("bigint").alias("id"), documents.readable(text_column).alias("text"))
     order = [F.asc_nulls_last("id"), F.xxhash64("text")]
     write = partial(
         _write_shard,
         folder=task_files.qualified(spark, folder),
-        definition=Path(tokenizer_path).read_text("utf-8"),
+        new_encoder=partial(_Encoder, Path(tokenizer_path).read_text("utf-8"), specials_as_text),
         end_id=end_id,
         length=sequence_length,
     )
@@ -97,9 +100,9 @@ def open_shard(folder: str, file: str) -> pa.Table:
 class _Encoder:
     """Encodes texts. A plain byte-level tokenizer treats every word by itself, so a task shows it each only once."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, specials_as_text: bool):
         self.tokenizer = tokenizer = Tokenizer.from_str(definition)
-        tokenizer.encode_special_tokens = True
+        tokenizer.encode_special_tokens = specials_as_text
         tokenizer.no_truncation()
         tokenizer.no_padding()
         splitter = tokenizer.pre_tokenizer
@@ -108,14 +111,24 @@ class _Encoder:
             and splitter.use_regex
             and not splitter.add_prefix_space
             and tokenizer.normalizer is None
-            and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
         )
+        self._added = "|".join(re.escape(token.content) for token in tokenizer.get_added_tokens_decoder().values())
         self._known, self._known_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         if not self._goes_by_word:
-            encodings = (self.tokenizer.encode(text.as_py(), add_special_tokens=False) for text in texts)
-            return pa.array([np.array(encoding.ids, np.int32) for encoding in encodings], pa.list_(pa.int32()))
+            return self._encode_whole(texts)
+        ids = self._encode_by_word(texts)
+        # An added token may span several words.
+        if self._added and (has_added := pc.match_substring_regex(texts, self._added)).true_count:
+            return fill_nulls(pc.if_else(has_added, None, ids), self._encode_whole(texts.filter(has_added)))
+        return ids
+
+    def _encode_whole(self, texts: pa.Array) -> pa.ListArray:
+        encodings = (self.tokenizer.encode(text.as_py(), add_special_tokens=False) for text in texts)
+        return pa.array([np.array(encoding.ids, np.int32) for encoding in encodings], pa.list_(pa.int32()))
+
+    def _encode_by_word(self, texts: pa.Array) -> pa.ListArray:
         chunks, positions = distinct_chunks(texts)
         places = pc.index_in(chunks, self._known).fill_null(-1).to_numpy().copy()
         is_new = places < 0
@@ -171,11 +184,11 @@ class _SequenceWriter:
 
 
 def _write_shard(
-    batches: Iterator[pa.RecordBatch], folder: str, definition: str, end_id: int, length: int
+    batches: Iterator[pa.RecordBatch], folder: str, new_encoder: Callable[[], _Encoder], end_id: int, length: int
 ) -> Iterator[pa.RecordBatch]:
     if (first := next(batches, None)) is None:
         return
-    encoder = _Encoder(definition)
+    encoder = new_encoder()
     dtype = np.min_scalar_type(max(encoder.tokenizer.get_vocab_size() - 1, end_id))
     name = task_files.new_name(".arrows")
     with task_files.create(folder, name) as sink:
