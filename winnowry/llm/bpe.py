@@ -44,7 +44,7 @@ TABLE_SAMPLE_BYTES = 2**27
 # Blocks of code points that are equally long in UTF-8: three bytes and four.
 _ALPHABETS = (range(0x800, 0xD800), range(0x10000, 0x110000))
 
-_BLOCK_BYTES = 2**23
+_BLOCK_BYTES = 2**22
 _PAIRS_PER_BUCKET = 4
 _LONG_WORD = 512
 
@@ -172,11 +172,11 @@ def _write_word_table(texts: DataFrame, vocabulary: Broadcast, fold: Callable[[C
     return task_files.qualified(spark, folder)
 
 
-def _read_word_table(folder: str, ranks: Ranks) -> pa.RecordBatch:
+def _read_word_table(folder: str, ranks: Ranks) -> pa.Table:
     """The folded words, and those that are a token by themselves."""
     schema = pa.schema({"word": pa.binary(), "ids": pa.list_(pa.int32())})
     tokens = pa.record_batch([list(ranks), [[rank] for rank in ranks.values()]], schema=schema)
-    return pa.concat_batches([tokens, *task_files.read_small_table(folder).cast(schema).to_batches()])
+    return pa.Table.from_batches([tokens, *(batch.cast(schema) for batch in task_files.read_batches(folder))])
 
 
 def _list_words(batches: Iterator[pa.RecordBatch], vocabulary: Broadcast) -> Iterator[pa.RecordBatch]:
@@ -212,12 +212,12 @@ def _look_up_words(
         yield pa.record_batch({"runs": runs, "rare": rare, "kept": block["kept"]})
 
 
-def _ids_in_table(words: pa.Array, table: pa.RecordBatch) -> pa.ListArray:
+def _ids_in_table(words: pa.Array, table: pa.Table) -> pa.ListArray:
     """The ids of each of some distinct words, or null. The words are far fewer than the table's, so they are hashed."""
     positions = pc.index_in(table["word"], words.cast(pa.binary()))
-    rows = np.full(len(words), -1)
-    rows[positions.drop_null().to_numpy()] = pc.indices_nonzero(positions.is_valid())
-    return table["ids"].take(pa.array(rows, mask=rows < 0))
+    found, rows = table["ids"].filter(positions.is_valid()).combine_chunks(), np.full(len(words), -1)
+    rows[positions.drop_null().to_numpy()] = np.arange(len(found))
+    return found.take(pa.array(rows, mask=rows < 0))
 
 
 def _distinct_words(chunks: pa.StringArray, ranks: Ranks) -> tuple[pa.BinaryArray, pa.ListArray]:

@@ -38,8 +38,20 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 TOKENIZER_FILE = "byte_bpe_50k.json"
 CAPTURED_AT = datetime(2025, 1, 1, tzinfo=timezone.utc)
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Send Python workers a few megabytes at a time, unless the session has its own setting.
+
+    Spark's default suits short rows. Of whole texts, it makes both the JVM and every worker hold hundreds of megabytes.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 2**22)
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    use_small_batches(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

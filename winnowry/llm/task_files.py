@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -41,7 +42,10 @@ def open_seekable(folder: str, name: str) -> pa.NativeFile:
     return pa.memory_map(path) if isinstance(system, fs.LocalFileSystem) else system.open_input_file(path)
 
 
-def read_small_table(folder: str) -> pa.Table:
+def read_batches(folder: str) -> Iterator[pa.RecordBatch]:
     """A whole Parquet table that Spark has written, for a task that needs all of it."""
     system, path = fs.FileSystem.from_uri(folder)
-    return pq.read_table(path, filesystem=system, use_threads=False)
+    for file in system.get_file_info(fs.FileSelector(path)):
+        if file.extension == "parquet":
+            with pq.ParquetFile(file.path, filesystem=system) as source:
+                yield from source.iter_batches(use_threads=False)
