@@ -1,5 +1,6 @@
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -7,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import rows_of
+from winnowry.session import concurrently
 from winnowry.sources import scratch
 from winnowry.sources.merged import MergedTable
 from winnowry.sources.store import TableStore
@@ -113,6 +115,15 @@ def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):
     assert scratch.scratch_path(spark, "rows").startswith(shared)
 
 
+def test_only_the_scratch_tables_of_a_scope_go_with_it(spark):
+    lasting = scratch.materialize(spark.range(2), "rows")
+    with scratch.scope(spark), concurrently(spark) as submit:
+        [file] = submit(scratch.materialize, spark.range(1, numPartitions=1), "rows").result().inputFiles()
+        assert Path(urlparse(file).path).exists()
+    assert not Path(urlparse(file).path).exists()
+    assert lasting.count() == scratch.materialize(lasting, "rows").count() == 2
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", applicationId="application_1", getCheckpointDir=lambda: None)
     cluster = SimpleNamespace(conf={}, sparkContext=context)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -57,3 +59,13 @@ class Folder:
         self._system.mkdirs(self._resolve(name))
         self._system.deleteOnExit(self._resolve(name))
         return f"{self.path}/{name}"
+
+    @contextmanager
+    def workspace(self, prefix: str) -> Iterator[str]:
+        """Make a new, uniquely named subfolder that lasts until the block ends."""
+        name = f"{prefix}-{uuid.uuid4().hex}"
+        self._system.mkdirs(self._resolve(name))
+        try:
+            yield f"{self.path}/{name}"
+        finally:
+            self._system.delete(self._resolve(name), True)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +16,9 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 # With a small dictionary, columns of ids give up on it early, which makes writing a third faster.
 PARQUET_OPTIONS = {"parquet.dictionary.page.size": str(32 * 1024)}
 
+# A local property, unlike a thread-local variable, reaches the threads that a job starts.
+_SCOPE = "winnowry.scratch.scope"
+
 _folders: dict[tuple[str, str], str] = {}
 
 
@@ -34,8 +39,22 @@ def _application_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path that all executors can reach and that lasts until the application ends."""
-    return f"{_application_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    """An unused path that all executors can reach. It lasts until the application or the :func:`scope` ends."""
+    lasting = _application_folder(spark)
+    return f"{spark.sparkContext.getLocalProperty(_SCOPE) or lasting}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def scope(spark: SparkSession) -> Iterator[None]:
+    """Let the scratch tables that are made inside the block go when it ends."""
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_SCOPE)
+    with Folder(spark, _application_folder(spark)).workspace("scope") as folder:
+        context.setLocalProperty(_SCOPE, folder)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_SCOPE, outer)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from winnowry.operators.joins import lookup
 from winnowry.session import concurrently
+from winnowry.sources import scratch
 from winnowry.sources.store import TableStore, Update
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -48,8 +49,9 @@ class StreamJob(ABC):
     def process(self, batch: DataFrame, number: int) -> None:
         mark = f"{self.name} batch"
         if number > self.store.marks.get(mark, -1):
-            update = self.apply(batch)
-            self.store.commit(update.replace, update.append, marks={mark: number})
+            with scratch.scope(self.store.spark):
+                update = self.apply(batch)
+                self.store.commit(update.replace, update.append, marks={mark: number})
             self.store.compact()
         elif self.state_partitions:
             # Spark only saves the state of a batch that has been computed.
