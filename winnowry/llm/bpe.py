@@ -33,7 +33,7 @@ from winnowry.llm import documents, task_files
 from winnowry.llm.batches import fill_nulls, lists_of, sized_blocks
 from winnowry.llm.words import WORD_PATTERN, distinct_chunks, expand
 from winnowry.operators.skew import input_bytes
-from winnowry.sources.scratch import scratch_path
+from winnowry.sources.scratch import materialize, scratch_path
 
 Ranks = Mapping[bytes, int]
 
@@ -44,7 +44,7 @@ TABLE_SAMPLE_BYTES = 2**27
 # Blocks of code points that are equally long in UTF-8: three bytes and four.
 _ALPHABETS = (range(0x800, 0xD800), range(0x10000, 0x110000))
 
-_BLOCK_BYTES = 2**22
+_BLOCK_BYTES = 2**21
 _PAIRS_PER_BUCKET = 4
 _LONG_WORD = 512
 
@@ -167,8 +167,9 @@ def _write_word_table(texts: DataFrame, vocabulary: Broadcast, fold: Callable[[C
     sample = texts.sample(fraction=min(1.0, TABLE_SAMPLE_BYTES / max(input_bytes(texts), 1)), seed=0)
     counts = sample.mapInArrow(partial(_list_words, vocabulary=vocabulary), "word binary").groupBy("word").count()
     words = counts.orderBy(F.desc("count")).limit(size).repartition(spark.sparkContext.defaultParallelism)
-    folder = scratch_path(spark, "words")
-    words.select("word", fold(F.col("word")).alias("ids")).write.parquet(folder)
+    folder = scratch_path(spark, "word-table")
+    # Spark prints a plan anew after each of its shuffles, so the large literal gets a plan without any.
+    materialize(words, "words").select("word", fold(F.col("word")).alias("ids")).write.parquet(folder)
     return task_files.qualified(spark, folder)
 
 
