@@ -1,5 +1,6 @@
 """The junk texts here are made up for the tests."""
 
+import re
 from collections import Counter
 
 import corpus_pipeline
@@ -38,6 +39,15 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, table, tmp_
     assert encoded == mixed
 
 
+def test_no_stage_shuffles_or_cuts_the_texts_twice(spark, data, at_scale, capsys):
+    docs = queries.read_table(spark, data("sf0.001"), "documents")
+    for stage in (corpus_pipeline.drop_near_copies, corpus_pipeline.cut_repeats, corpus_pipeline.mix_sources):
+        stage(spark, docs, data("sf0.001")).explain("formatted")
+        plan = capsys.readouterr().out
+        assert len(re.findall(r"\) Exchange\nInput.*\b(?:row|valueSet)#", plan)) == 1
+        assert plan.count(") ArrowEvalPython") <= 1
+
+
 def test_an_empty_corpus_gives_no_rows(spark, table, tmp_path):
     folder = write_tables(tmp_path, documents=table([], SCHEMA), labels=table([], LABELS))
     assert corpus_pipeline.run(spark, folder).collect() == []

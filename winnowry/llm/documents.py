@@ -23,9 +23,13 @@ def rank(id_column: str, *ties: str) -> Column:
     return F.struct(F.isnull(id_column).alias("no_id"), id_column, *ties)
 
 
-def join_key(*columns: Column | str) -> Column:
-    """The columns as one struct ``key``. Its null fields match in a join, which shares a grouping's shuffle."""
-    return F.struct(*columns).alias("key")
+def join_key(doc_id: Column | str, text_hash: Column | str, *labels: Column | str) -> Column:
+    """The columns as one struct ``key``, whose null fields match in a join.
+
+    With exactly the same type on both sides, the join shares the shuffle of a grouping by that key.
+    """
+    fields = ["doc_id bigint", "text_hash bigint", *(f"label_{number} string" for number in range(len(labels)))]
+    return F.struct(doc_id, text_hash, *labels).cast(f"struct<{', '.join(fields)}>").alias("key")
 
 
 def packed(docs: DataFrame, *key: Column) -> DataFrame:

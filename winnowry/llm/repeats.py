@@ -140,7 +140,8 @@ def _cut_column(text: Column, spans: Column, rule: RepeatRule) -> Column:
     def cut_repeats(texts: pa.Array, ranges: pa.Array) -> pa.Array:
         return pa.array([_cut(one.as_py(), own.as_py(), rule) for one, own in zip(texts, ranges)], _CUT)
 
-    return cut_repeats(text, spans)
+    # Otherwise a filter on the result would be pushed below it, and cut every text a second time.
+    return cut_repeats.asNondeterministic()(text, spans)
 
 
 def _stretches(ranges: list[list[int]], min_words: int) -> list[list[int]]:
