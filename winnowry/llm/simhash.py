@@ -47,7 +47,8 @@ def group_near_copies(
     prints = materialize(docs.select(*documents.key_columns(id_column, text_column), node), "fingerprints")
     nodes = prints.groupBy("node").agg(F.min(documents.rank(*documents.KEY)).alias("first"))
     nodes = materialize(nodes, "distinct-fingerprints")
-    grouped = share_first(nodes, spanning_links(nodes.select("node"), radius))
+    # Finding the links and contracting them in one task would take two Python workers for every core.
+    grouped = share_first(nodes, materialize(spanning_links(nodes.select("node"), radius), "links"))
     return lookup(prints, grouped, "node", "inner").select(
         *documents.KEY,
         F.col("node").alias("fingerprint"),
