@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from winnowry.session import shuffle_partitions
 from winnowry.sources.scratch import materialize
 
-_SAMPLE_BYTES = 2**20
+_SAMPLE_BYTES = 2**18
 _SAMPLE_BYTES_PER_PARTITION = 4096
 _MIN_SIGHTINGS = 16
 

@@ -129,12 +129,18 @@ def require_parent(children: Assessment, relation: Relation, parent: DataFrame)
     return flagged.transform(lambda rows: rows.drop("has_parent")).reject(rule.flag, outcome=rule.flag)
 
 
-def order_states(orders: DataFrame, customers: DataFrame, removed_earlier: DataFrame | None = None) -> DataFrame:
-    """Every order id that exists or existed, and whether a row of it ``has_customer``."""
-    rows = mark_matches(orders, customers, "customer_id", "has_customer").select("order_id", "has_customer")
-    if removed_earlier is not None:
-        rows = rows.union(removed_earlier.selectExpr("*", "false"))
-    return rows.groupBy("order_id").agg(F.expr("bool_or(has_customer) AS has_customer"))
+def order_states(orders: Assessment, removed_earlier: DataFrame, usable_items: DataFrame | None = None) -> DataFrame:
+    """Per order id, whether a row of it ``has_customer``, which is null if it never had a row.
+
+    Given the usable items, also whether it ``has_items``.
+    """
+    rows = orders.rows.selectExpr("order_id", "NOT unknown_customer AS has_customer")
+    rows = rows.union(removed_earlier.selectExpr("*", "false"))
+    facts = [F.expr("bool_or(has_customer) AS has_customer")]
+    if usable_items is not None:
+        rows = union_all([rows, usable_items.selectExpr("order_id", "true AS is_item")])
+        facts.append(F.expr("count(is_item) > 0 AS has_items"))
+    return rows.groupBy("order_id").agg(*facts)
 
 
 def follow_order(children: Assessment, relation: Relation, states: DataFrame) -> Assessment:
@@ -154,10 +160,8 @@ def require_items(orders: Assessment, usable_items: DataFrame) -> Assessment:
     return replace(orders, rows=marked).flag(catalog.EMPTY_ORDER, "NOT has_items").reject("no_items", "no_items")
 
 
-def follow_order_and_items(payments: Assessment, states: DataFrame, usable_items: DataFrame) -> Assessment:
+def follow_order_and_items(payments: Assessment, states: DataFrame) -> Assessment:
     """:func:`follow_order` for payments, which in the same join are rejected if their order has no usable item."""
-    facts = union_all([states, usable_items.selectExpr("order_id", "true AS is_item")]).groupBy("order_id")
-    states = facts.agg(F.expr("bool_or(has_customer) AS has_customer"), F.expr("count(is_item) > 0 AS has_items"))
     followed = follow_order(payments, PAYMENT_ORDER, states)
     flagged = followed.flag(catalog.EMPTY_ORDER_PAID, "NOT has_items AND NOT unknown_order")
     return flagged.reject("no_items", "order_removed")

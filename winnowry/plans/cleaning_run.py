@@ -118,14 +118,8 @@ class CleaningRun:
             rows = raw[table]
             return assess_values(table, rows, self.run_date) if repair_values else Assessment.of(table, rows)
 
-        def add_orders(orders: Assessment) -> None:
-            self.add(require_items(require_parent(orders, ORDER_CUSTOMER, raw[CUSTOMERS]), usable_items))
-
-        def add_payments(payments: Assessment) -> None:
-            self.add(follow_order_and_items(payments, states, usable_items))
-
         with concurrently(self.store.spark) as submit:
-            items, orders, payments = (submit(assessed, table) for table in (ITEMS, ORDERS, PAYMENTS))
+            items, payments = (submit(assessed, table) for table in (ITEMS, PAYMENTS))
             if repair_values:
                 for table in (CUSTOMERS, PRODUCTS):
                     submit(self.add_values, table, raw[table])
@@ -133,11 +127,12 @@ class CleaningRun:
                 if not skew.is_small(raw[table]):
                     skew.probe(raw[table], *([column] for column in table.columns if column in ID_COLUMNS))
             removed_earlier = trail.removed_orders(trail.read_log(self.store))
-            states = materialize(order_states(raw[ORDERS], raw[CUSTOMERS], removed_earlier), "order-states")
+            orders = require_parent(assessed(ORDERS), ORDER_CUSTOMER, raw[CUSTOMERS]).transform(materialize, "orders")
+            states = order_states(orders, removed_earlier)
             linked = follow_order(require_parent(items.result(), ITEM_PRODUCT, raw[PRODUCTS]), ITEM_ORDER, states)
             usable_items = self.add(linked).all_rows().where("NOT unknown_product")
-            submit(add_orders, orders.result())
-            submit(add_payments, payments.result())
+            submit(self.add, require_items(orders, usable_items))
+            self.add(follow_order_and_items(payments.result(), order_states(orders, removed_earlier, usable_items)))
 
     def commit(self, marks: Mapping[str, Any] | None = None, continues: bool = False) -> None:
         """Log the findings, then expose ``<table>_staging`` and ``<table>_removed`` and resolve them.
