@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 
 from winnowry.operators.components import connected_components
 from winnowry.operators.joins import lookup
+from winnowry.operators.skew import input_bytes
+from winnowry.session import shuffle_partitions
 from winnowry.sources.scratch import materialize
 
+_FILE_BYTES = 2**24
+
 
 def unite(leaders: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
     """Merge the groups of the positions ``a`` and ``b``, pair by pair. ``leaders`` holds each group's lowest."""
@@ -20,9 +24,16 @@ def unite(leaders: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
             leaders[:] = above
 
 
+def store_narrow(rows: DataFrame, label: str) -> DataFrame:
+    """Materialize a few columns of numbers in files of a useful size, not in a tiny one per shuffle partition."""
+    spark = rows.sparkSession
+    files = max(input_bytes(rows) // _FILE_BYTES, spark.sparkContext.defaultParallelism)
+    return materialize(rows.repartition(files) if files < shuffle_partitions(spark) else rows, label)
+
+
 def share_first(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """The rows of ``nodes``, with ``first`` replaced by its least value in the ``node``'s connected component."""
-    linked = materialize(nodes.select("node", "first").join(connected_components(edges), "node"), "linked")
+    linked = store_narrow(nodes.select("node", "first").join(connected_components(edges), "node"), "linked")
     firsts = linked.groupBy("component").agg(F.min("first").alias("shared"))
     shared = lookup(linked.select("node", "component"), firsts, "component", "inner").drop("component")
     return nodes.join(shared, "node", "left").withColumn("first", F.coalesce("shared", "first")).drop("shared")

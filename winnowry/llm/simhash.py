@@ -21,7 +21,7 @@ from xxhash import xxh64_intdigest
 
 from winnowry.llm import documents
 from winnowry.llm.batches import whole_groups
-from winnowry.llm.groups import share_first, unite
+from winnowry.llm.groups import share_first, store_narrow, unite
 from winnowry.operators.joins import lookup, union_all
 from winnowry.sources.scratch import materialize
 
@@ -46,9 +46,9 @@ def group_near_copies(
     node = fingerprint(F.col(text_column), shingle_words).alias("node")
     prints = materialize(docs.select(*documents.key_columns(id_column, text_column), node), "fingerprints")
     nodes = prints.groupBy("node").agg(F.min(documents.rank(*documents.KEY)).alias("first"))
-    nodes = materialize(nodes, "distinct-fingerprints")
+    nodes = store_narrow(nodes, "distinct-fingerprints")
     # Finding the links and contracting them in one task would take two Python workers for every core.
-    grouped = share_first(nodes, materialize(spanning_links(nodes.select("node"), radius), "links"))
+    grouped = share_first(nodes, store_narrow(spanning_links(nodes.select("node"), radius), "links"))
     return lookup(prints, grouped, "node", "inner").select(
         *documents.KEY,
         F.col("node").alias("fingerprint"),
