@@ -75,7 +75,8 @@ def write_token_files(
     )
     ranges = min(max(input_bytes(docs) // shard_bytes + 1, spark.sparkContext.defaultParallelism), parallelism(spark))
     shards = rows.repartitionByRange(ranges, *order).sortWithinPartitions(*order)
-    shards.mapInArrow(write, "file string, sequences bigint, tokens bigint").write.parquet(f"{folder}/{MANIFEST}")
+    manifest = shards.mapInArrow(write, "file string, sequences bigint, tokens bigint")
+    manifest.repartition(1).write.parquet(f"{folder}/{MANIFEST}")
 
 
 def read_documents(spark: SparkSession, folder: str, with_ids: bool = True) -> DataFrame:
