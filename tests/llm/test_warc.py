@@ -76,3 +76,9 @@ def test_a_bundle_is_plain_zstandard_whose_frames_stand_alone(spark, table, tmp_
 
 def test_an_empty_table_gives_an_empty_archive(spark, table, tmp_path):
     assert queries.warc_round_trip(spark, write_tables(tmp_path, pages=table([], PAGES))).collect() == []
+
+
+def test_bytes_of_a_url_that_are_no_utf8_are_percent_encoded(spark, tmp_path):
+    pages = spark.sql("SELECT 1 AS page_id, concat('http://a.example/caf', string(X'E9')) AS url, '' AS html")
+    warc.write_archive(pages, str(tmp_path), queries.CAPTURED_AT)
+    assert rows_of(warc.read_archive(spark, str(tmp_path)), "page_id", "url") == [(1, "http://a.example/caf%E9")]

@@ -84,7 +84,7 @@ def write_archive(
     """
     page_id, url, content = map(F.col, columns)
     payload = F.coalesce(content.cast("binary"), F.lit(b""))
-    rows = pages.select(page_id.cast("bigint").alias("page_id"), url.alias("url"), payload.alias("payload"))
+    rows = pages.select(page_id.cast("bigint"), url.cast("binary"), payload).toDF("page_id", "url", "payload")
     # Payloads are compared by SHA-256, as SHA-1 collisions can be made at will.
     rows = rows.withColumn("content", F.sha2("payload", 256))
     rows = rows.withColumn("name", F.md5(F.to_json(F.struct("page_id", "url", "content"))))
