@@ -48,6 +48,19 @@ def test_an_empty_table_has_no_rows_and_unknown_ids_have_no_bytes(spark, table):
     assert [row[0] for row in ids.select(bpe.decode(F.col("ids"), ranks)).collect()] == [b"hi\xc3", b"!", b""]
 
 
+def test_a_plan_holds_the_rank_map_once_and_in_a_few_characters_per_token(table, capsys):
+    ranks = bpe.read_ranks(tokenizer_file(queries.RANKS_FILE))
+    table([(b"word",)], "word binary").repartition(1).select(bpe.word_fold(ranks)(F.col("word")).alias("ids")).explain()
+    assert len(ranks) < len(capsys.readouterr().out) < 6 * len(ranks)
+
+
+def test_the_signs_of_the_rank_map_are_ordinary_bytes_also_among_very_high_ranks(table):
+    ranks = {bytes([byte]): byte for byte in range(256)} | {b"~=": 70_000, b"  ": 70_001, b"~=~=": 70_002}
+    words = table([(b"~",), (b"  ",), (b"=~=~=~=   ",)], "word binary")
+    folded = {bytes(word): ids for word, ids in words.withColumn("ids", bpe.word_fold(ranks)(F.col("word"))).collect()}
+    assert folded == {b"~": [126], b"  ": [70_001], b"=~=~=~=   ": [61, 70_002, 70_000, 70_001, 32]}
+
+
 def test_a_vocabulary_without_all_bytes_is_refused(tmp_path):
     (tmp_path / "small.tiktoken").write_text("YQ== 0\n")
     with pytest.raises(ValueError, match="byte-level"):

@@ -44,6 +44,9 @@ TABLE_SAMPLE_BYTES = 2**27
 # Blocks of code points that are equally long in UTF-8: three bytes and four.
 _ALPHABETS = (range(0x800, 0xD800), range(0x10000, 0x110000))
 
+# The signs before a pair and before its merged symbol in the rank map. The second sorts before the first.
+_ENTRY, _MERGES_TO = "~", "="
+
 _BLOCK_BYTES = 2**21
 _PAIRS_PER_BUCKET = 4
 _LONG_WORD = 512
@@ -106,24 +109,26 @@ def word_fold(ranks: Ranks) -> Callable[[Column], Column]:
 
     def each_run(symbols: Column, count: int, result: Callable[[Column], Column]) -> Column:
         starts = F.sequence(F.lit(1), F.length(symbols) - (count - 1) * width, F.lit(width))
-        return F.transform(starts, lambda at: result(F.substring(symbols, at, count * width).cast("string")))
+        return F.transform(starts, lambda at: result(F.substring(symbols, at, count * width)))
 
-    def with_best_merge(symbols: Column) -> Column:
-        best = F.when(F.length(symbols) > width, F.array_min(each_run(symbols, 2, merge_of)))
-        return F.struct(symbols.alias("symbols"), best.alias("merge"))
+    def with_merges(symbols: Column) -> Column:
+        merges = F.when(F.length(symbols) > width, each_run(symbols, 2, merge_of))
+        return F.struct(symbols.alias("symbols"), merges.alias("merges"))
 
     def merge_once(state: Column, _: Column) -> Column:
-        merge = state["merge"]
-        merged = F.replace(state["symbols"].cast("string"), F.substring(merge, 2, 2), F.substring(merge, 1, 1))
-        return F.when(merge.isNull(), state).otherwise(F.transform(F.array(merged.cast("binary")), with_best_merge)[0])
+        symbols, best = state["symbols"].cast("string"), F.array_min(state["merges"])
+        pair = F.substring(symbols, F.array_position(state["merges"], best).cast("int"), 2)
+        merged = F.replace(symbols, pair, F.substring(best, 2, 1)).cast("binary")
+        return F.when(best.startswith(_MERGES_TO), F.transform(F.array(merged), with_merges)[0]).otherwise(state)
 
     def token_ids(state: Column) -> Column:
-        return each_run(state["symbols"], 1, lambda symbol: F.ascii(symbol) - alphabet.start)
+        return each_run(state["symbols"], 1, lambda symbol: F.ascii(symbol.cast("string")) - alphabet.start)
 
     def fold(word: Column) -> Column:
         unmerged = F.translate(F.decode(word, "ISO-8859-1"), bytes(range(256)).decode("latin-1"), byte_symbols)
-        # The first step replaces nothing and finds the first merge; each further one shortens the word.
-        start = F.struct(unmerged.cast("binary").alias("symbols"), F.lit("").alias("merge"))
+        # The first step merges two blanks into nothing and looks the real pairs up, so the plan has the map only once.
+        symbols = F.concat(F.lit("  "), unmerged).cast("binary")
+        start = F.struct(symbols.alias("symbols"), F.lit([_MERGES_TO]).alias("merges"))
         steps = F.array_repeat(F.lit(0), F.least(F.length(word), F.lit(len(ranks))))
         return F.aggregate(steps, start, merge_once, token_ids)
 
@@ -131,17 +136,25 @@ def word_fold(ranks: Ranks) -> Callable[[Column], Column]:
 
 
 def _rank_map(ranks: Ranks, alphabet: range) -> Callable[[Column], Column]:
-    """A lookup from a pair of symbols to the symbol that they merge into followed by the pair, or null.
+    """A lookup from the bytes of a pair of symbols to a text that sorts by the rank of their merge.
+
+    The text starts with ``=`` and the merged symbol, or with ``~`` if the pair has no rank.
 
-    Spark searches a map from its start, so the literal is an array of very small maps, chosen by a hash.
+    Spark searches a map from its start, so the literal is a hash table. Each bucket is one string, such as
+    ``~ab=x~cd=y``: Spark prints and serializes a literal several times per plan, object by object.
     """
-    buckets = [{} for _ in range(len(ranks) // _PAIRS_PER_BUCKET)]
+    buckets = [[] for _ in range(len(ranks) // _PAIRS_PER_BUCKET)]
     for token, rank in ranks.items():
         if len(halves := _halves(token, ranks)) == 2:
             pair = "".join(chr(alphabet[ranks[half]]) for half in halves)
-            buckets[zlib.crc32(pair.encode()) % len(buckets)][pair] = chr(alphabet[rank]) + pair
-    table, count = _literal(buckets, "array<map<string, string>>"), len(buckets)
-    return lambda pair: table[(F.crc32(pair) % count).cast("int")][pair]
+            buckets[zlib.crc32(pair.encode()) % len(buckets)].append(pair + _MERGES_TO + chr(alphabet[rank]))
+    table, count = _literal([_ENTRY + _ENTRY.join(entries) for entries in buckets], "array<string>"), len(buckets)
+
+    def merge_of(pair: Column) -> Column:
+        bucket = table[(F.crc32(pair) % count).cast("int")]
+        return F.call_function("substring_index", bucket, pair.cast("string"), F.lit(-1))
+
+    return merge_of
 
 
 def _halves(token: bytes, ranks: Ranks) -> list[bytes]:
