@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+import corpus_pipeline
 from tests.comparing import in_order, rows_of
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, prose, write_tables
 from winnowry.llm import queries
@@ -29,6 +30,17 @@ def test_every_line_stays_only_where_it_first_occurs(table, at_scale):
     assert all(without(row.row.text, row.removed) == row.text for row in result)
 
 
+@pytest.mark.parametrize("words", [1, 9, 39])
+def test_a_repeated_line_goes_however_short_it_is(spark, table, tmp_path, words):
+    line = prose(1000, words)
+    rows = [(number, f"Top {number}\n{line}\nEnd {number}") for number in range(3)]
+    docs = table(rows, DOCUMENTS)
+    folder = write_tables(tmp_path, documents=docs)
+    later = [(number, f"Top {number}\nEnd {number}", [(6, 7 + len(line))], words) for number in (1, 2)]
+    assert rows_of(queries.repeated_passages(spark, folder)) == [(*rows[0], [], 0), *later]
+    assert rows_of(corpus_pipeline.cut_repeats(spark, docs, folder)) == [rows[0], *(row[:2] for row in later)]
+
+
 def test_paragraphs_match_whatever_their_case_spacing_and_composition(table):
     later = "🙂 Own.\n\nCAFE\N{COMBINING ACUTE ACCENT}   au\r\nlait\n \ncafé"
     docs = table([(None, "café au lait"), (2, later), (1, "Café au lait")], DOCUMENTS)
@@ -47,14 +59,16 @@ def test_long_passages_go_wherever_they_stand_and_the_rest_stays(spark, table, t
         *[(number, f"{before} [[ {passage} ]] {after}") for number, (before, after) in hosts.items()],
         (50, f"Before\n{in_lines}\nAfter"),
         (51, f"{prose(51, 100_000)}\n{in_lines}"),
+        (52, f"{short}\n{prose(52, 80)}"),
     ]
-    clean = [(60, f"{short}\n{prose(60, 80)}"), *[(61, prose(61, 80))] * 2, (None, "x"), *enumerate(ODD_TEXTS, 70)]
+    clean = [(60, f"{short} {prose(60, 80)}"), *[(61, prose(61, 80))] * 2, (None, "x"), *enumerate(ODD_TEXTS, 70)]
     folder = write_tables(tmp_path, documents=table(rows + clean, DOCUMENTS))
     result = queries.repeated_passages(spark, folder).collect()
 
     assert in_order(row[:2] for row in result if not row.removed) == in_order([rows[0], *clean])
     cut = {row.doc_id: row for row in result if row.removed}
     assert (cut[50].text, cut[50].removed_words, cut[51].text) == ("Before\nAfter", 54, prose(51, 100_000))
+    assert (cut[52].text, cut[52].removed_words) == (prose(52, 80), 35)
     for number, (before, after) in hosts.items():
         assert cut[number].removed_words >= 40 and cut[number].text == without(rows[number][1], cut[number].removed)
         assert cut[number].text.startswith(f"{before} [[ ") and cut[number].text.endswith(f" ]] {after}")

@@ -42,7 +42,7 @@ class RepeatRule:
     """What counts as a repeat. Case, Unicode composition and the white space between words are ignored.
 
     ``separator`` is the pattern of the white space between units, :data:`LINES` or :data:`PARAGRAPHS`.
-    Repeated units go only where they make a stretch of ``min_words`` words, which spares stock phrases.
+    A repeated unit goes however short it is. Any other run needs ``min_words`` words, which spares stock phrases.
     Every repeated passage of ``passage_words`` is caught even inside a unit, though up to
     ``passage_words - min_words`` of its words may then stay at either end. With None, only whole units count.
     """
@@ -72,13 +72,12 @@ def remove_repeats(
     spans = (
         _later_occurrences(texts.mapInArrow(partial(_hash_units, rule=rule), _UNITS))
         .groupBy(documents.join_key(*documents.KEY))
-        .agg(F.collect_set(F.array("start", "end")).alias("spans"), F.expr("sum(end - start) AS words"))
-        .where(F.col("words") >= rule.min_words)
+        .agg(F.collect_set(F.array("start", "end")).alias("spans"))
     )
     rows = documents.packed(docs, *key).join(spans, "key", "left")
     text = F.col("row")[text_column]
     affected = F.when(F.isnotnull("spans"), documents.readable(text))
-    cut = rows.withColumn("cut", _cut_column(affected, F.col("spans"), rule))
+    cut = rows.withColumn("cut", _cut_column(affected, F.col("spans")))
     rest = F.coalesce("cut.text", text).alias("text")
     return cut.select("key.doc_id", "row", rest, "cut.removed", "cut.removed_words")
 
@@ -135,32 +134,32 @@ def _run_starts(hashes: np.ndarray, rule: RepeatRule) -> list[int]:
     return starts[np.diff(starts, prepend=-1) > 0].tolist()
 
 
-def _cut_column(text: Column, spans: Column, rule: RepeatRule) -> Column:
+def _cut_column(text: Column, spans: Column) -> Column:
     @F.arrow_udf(from_arrow_type(_CUT))
     def cut_repeats(texts: pa.Array, ranges: pa.Array) -> pa.Array:
-        return pa.array([_cut(one.as_py(), own.as_py(), rule) for one, own in zip(texts, ranges)], _CUT)
+        return pa.array([_cut(one.as_py(), own.as_py()) for one, own in zip(texts, ranges)], _CUT)
 
     # Otherwise a filter on the result would be pushed below it, and cut every text a second time.
     return cut_repeats.asNondeterministic()(text, spans)
 
 
-def _stretches(ranges: list[list[int]], min_words: int) -> list[list[int]]:
-    """Ranges of words merged where they touch, without those that stay short."""
+def _stretches(ranges: list[list[int]]) -> list[list[int]]:
+    """Ranges of words merged where they touch."""
     merged = []
     for start, end in sorted(ranges):
         if merged and start <= merged[-1][1]:
             merged[-1][1] = max(merged[-1][1], end)
         else:
             merged.append([start, end])
-    return [stretch for stretch in merged if stretch[1] - stretch[0] >= min_words]
+    return merged
 
 
-def _cut(text: str | None, ranges: list[list[int]] | None, rule: RepeatRule) -> tuple[str | None, list, int]:
+def _cut(text: str | None, ranges: list[list[int]] | None) -> tuple[str | None, list, int]:
     """The rest of the text (None if it is unchanged), the code points removed, and the number of words in them.
 
     Of the white space on the two sides of a stretch, that with more line breaks stays.
     """
-    stretches = _stretches(ranges or [], rule.min_words)
+    stretches = _stretches(ranges or [])
     if not stretches:
         return None, [], 0
     starts, ends = zip(*(word.span() for word in _WORD.finditer(text)))
