@@ -5,7 +5,7 @@ import pytest
 import corpus_pipeline
 from tests.comparing import in_order, rows_of
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, prose, write_tables
-from winnowry.llm import queries
+from winnowry.llm import queries, repeats
 from winnowry.llm.repeats import PARAGRAPHS, RepeatRule, remove_repeats
 
 EVERY_LINE = RepeatRule(min_words=1, passage_words=None)
@@ -33,10 +33,10 @@ def test_every_line_stays_only_where_it_first_occurs(table, at_scale):
 @pytest.mark.parametrize("words", [1, 9, 39])
 def test_a_repeated_line_goes_however_short_it_is(spark, table, tmp_path, words):
     line = prose(1000, words)
-    rows = [(number, f"Top {number}\n{line}\nEnd {number}") for number in range(3)]
+    rows = [(number, f"Top-{number}\n{line}\nEnd-{number}") for number in range(3)]
     docs = table(rows, DOCUMENTS)
     folder = write_tables(tmp_path, documents=docs)
-    later = [(number, f"Top {number}\nEnd {number}", [(6, 7 + len(line))], words) for number in (1, 2)]
+    later = [(number, f"Top-{number}\nEnd-{number}", [(6, 7 + len(line))], words) for number in (1, 2)]
     assert rows_of(queries.repeated_passages(spark, folder)) == [(*rows[0], [], 0), *later]
     assert rows_of(corpus_pipeline.cut_repeats(spark, docs, folder)) == [rows[0], *(row[:2] for row in later)]
 
@@ -54,6 +54,7 @@ def test_long_passages_go_wherever_they_stand_and_the_rest_stays(spark, table, t
     passage, short = prose(1000, 50), prose(1001, 35)
     in_lines = "\n".join(prose(2000 + line, 9) for line in range(6))
     hosts = {number: (prose(number, 20 + number), prose(-500 - number, 30)) for number in range(1, 40)}
+    hosts = {number: (f"{before} {number}", f"{number} {after}") for number, (before, after) in hosts.items()}
     rows = [
         (0, f"first {passage} last\n{in_lines}\n{short}"),
         *[(number, f"{before} [[ {passage} ]] {after}") for number, (before, after) in hosts.items()],
@@ -70,12 +71,27 @@ def test_long_passages_go_wherever_they_stand_and_the_rest_stays(spark, table, t
     assert (cut[50].text, cut[50].removed_words, cut[51].text) == ("Before\nAfter", 54, prose(51, 100_000))
     assert (cut[52].text, cut[52].removed_words) == (prose(52, 80), 35)
     for number, (before, after) in hosts.items():
-        assert cut[number].removed_words >= 40 and cut[number].text == without(rows[number][1], cut[number].removed)
-        assert cut[number].text.startswith(f"{before} [[ ") and cut[number].text.endswith(f" ]] {after}")
-
-
-def test_a_text_that_repeats_itself_keeps_its_first_run_and_at_most_ten_last_words(table):
-    assert rows_of(remove_repeats(table([(1, "la " * 500)], DOCUMENTS)), "removed") == [([(3 * 40, 3 * 490)],)]
+        assert cut[number].removed_words >= 50 and cut[number].text == without(rows[number][1], cut[number].removed)
+        # After their first host, the brackets are part of the repeat.
+        assert cut[number].text == (f"{before} [[ ]] {after}" if number == 1 else f"{before} {after}")
+
+
+@pytest.mark.parametrize("is_filter_full", [False, True])
+def test_passages_inside_lines_go_to_their_very_ends_from_forty_words_on(table, at_scale, monkeypatch, is_filter_full):
+    if is_filter_full:
+        monkeypatch.setattr(repeats, "_MAX_CELLS", 1)
+    rows, expected = [], []
+    for size in range(36, 70):
+        passage = prose(size, size)
+        rows += [(size, passage), (100 + size, f"left {passage} right")]
+        expected += [(size, passage, 0), (100 + size, "left right", size) if size >= 40 else (*rows[-1], 0)]
+    result = remove_repeats(table(rows, DOCUMENTS).repartition(3))
+    assert rows_of(result, "doc_id", "text", "removed_words") == in_order(expected)
+
+
+def test_a_text_that_repeats_itself_keeps_only_its_first_run(table):
+    result = remove_repeats(table([(1, "la " * 500)], DOCUMENTS))
+    assert rows_of(result, "text", "removed") == [("la " * 40, [(3 * 40 - 1, 3 * 500 - 1)])]
 
 
 def test_an_empty_table_has_no_rows_and_an_impossible_rule_is_refused(table):

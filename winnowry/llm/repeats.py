@@ -3,22 +3,25 @@
 Units are normalized and hashed, equal digests are grouped over the whole corpus, the earliest occurrence
 stays, and the others are cut out of their documents with their original offsets on record.
 
-A passage pasted into the middle of a line leaves no two lines equal. To catch it as well, some runs of words
-are units too. They are chosen by their content alone (Schleimer, Wilkerson and Aiken, "Winnowing", 2003), so
-every copy of a passage has the same ones wherever its line breaks fall.
+A passage pasted into the middle of a line leaves no two lines equal. To catch it as well, runs of words are
+units too. Shuffling every run would be costly, so a first pass finds the seeds that occur more than once. A run's
+seed is a shorter run inside it, chosen by content alone (Schleimer, Wilkerson and Aiken, "Winnowing", 2003).
+Equal runs have equal seeds, so a run whose seed is unique is no repeat, and all the others are compared.
 """
 
 from __future__ import annotations
 
 import re
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate, chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
@@ -26,13 +29,23 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from winnowry.llm import documents
 from winnowry.llm.batches import sized_blocks
+from winnowry.sources.scratch import materialize
 
 LINES = r"\r\n?|\n"
 PARAGRAPHS = r"\n[^\S\n]*\n"
 
 _BLOCK_BYTES = 2**23
+# A seed's low bits choose four bits in one cell of a Bloom filter, and its other bits choose the cell.
+_BIT_SHIFTS = np.array([0, 6, 12, 18])
+_CELL_SHIFT = 24
+_SEEDS_PER_CELL = 4
+# An overfull filter lets more runs through to be compared, which costs time but changes no result.
+_MAX_CELLS = 2**22
+_COMMON_COPIES = 16
 _WORD = re.compile(r"\S+")
-_UNITS = "high bigint, low bigint, doc_id bigint, text_hash bigint, start int, end int, is_repeat boolean"
+_UNITS = "high bigint, text_hash bigint, doc_id bigint, low bigint, start int, words int, is_repeat boolean"
+# A range of words travels as one number: its start times this, plus its length.
+_SPAN_BASE = 2**32
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
 _CUT = pa.struct({"text": pa.string(), "removed": pa.list_(_SPAN), "removed_words": pa.int64()})
 
@@ -43,8 +56,8 @@ class RepeatRule:
 
     ``separator`` is the pattern of the white space between units, :data:`LINES` or :data:`PARAGRAPHS`.
     A repeated unit goes however short it is. Any other run needs ``min_words`` words, which spares stock phrases.
-    Every repeated passage of ``passage_words`` is caught even inside a unit, though up to
-    ``passage_words - min_words`` of its words may then stay at either end. With None, only whole units count.
+    Such a run goes from its first word to its last, inside a unit or across several. ``passage_words`` is how many
+    words around a shared seed are compared, which affects only the cost. With None, only whole units count.
     """
 
     separator: str = LINES
@@ -55,6 +68,17 @@ class RepeatRule:
         if not 1 <= self.min_words <= (self.passage_words or self.min_words):
             raise ValueError("min_words must lie between 1 and passage_words")
 
+    @property
+    def seed_words(self) -> int:
+        return max(1, 2 * self.min_words - self.passage_words)
+
+
+class _SeedFilters(NamedTuple):
+    """Bloom filters of the seeds that occur more than once, and of those that occur many times."""
+
+    shared: np.ndarray
+    common: np.ndarray
+
 
 def remove_repeats(
     docs: DataFrame, rule: RepeatRule = RepeatRule(), id_column: str = "doc_id", text_column: str = "text"
@@ -65,14 +89,15 @@ def remove_repeats(
     occurrence that stays is the first in the document of the smallest id. Null ids rank last, and a hash of
     the text breaks ties. Rows that repeat both id and text are one document and get equal results. Null and
     blank texts stay as they are, a text that is all repeats becomes empty, long texts are read whole, and an
-    empty table gives no rows.
+    empty table gives no rows. The pass that finds shared seeds runs during the call.
     """
     key = documents.key_columns(id_column, text_column)
     texts = docs.select(*key, documents.readable(text_column).alias("text"))
+    filters = docs.sparkSession.sparkContext.broadcast(_seed_filters(texts, rule) if rule.passage_words else None)
     spans = (
-        _later_occurrences(texts.mapInArrow(partial(_hash_units, rule=rule), _UNITS))
+        _later_occurrences(texts.mapInArrow(partial(_hash_units, rule=rule, filters=filters), _UNITS))
         .groupBy(documents.join_key(*documents.KEY))
-        .agg(F.collect_set(F.array("start", "end")).alias("spans"))
+        .agg(F.collect_set(F.col("start") * _SPAN_BASE + F.col("words")).alias("spans"))
     )
     rows = documents.packed(docs, *key).join(spans, "key", "left")
     text = F.col("row")[text_column]
@@ -82,6 +107,33 @@ def remove_repeats(
     return cut.select("key.doc_id", "row", rest, "cut.removed", "cut.removed_words")
 
 
+def _seed_filters(texts: DataFrame, rule: RepeatRule) -> _SeedFilters:
+    seeds = texts.select("text").mapInArrow(partial(_count_seeds, rule=rule), "seed bigint, copies bigint")
+    shared = materialize(seeds.groupBy("seed").agg(F.sum("copies").alias("copies")).where("copies > 1"), "seeds")
+    return _SeedFilters(_bloom_cells(shared), _bloom_cells(shared.where(F.col("copies") >= _COMMON_COPIES)))
+
+
+def _bloom_cells(seeds: DataFrame) -> np.ndarray:
+    cells = np.zeros(min(seeds.count() // _SEEDS_PER_CELL + 1, _MAX_CELLS), np.int64)
+    cell = F.pmod(F.shiftright("seed", _CELL_SHIFT), F.lit(len(cells))).alias("cell")
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(seed, {shift}) & 63))" for shift in _BIT_SHIFTS)
+    filled = seeds.groupBy(cell).agg(F.bit_or(F.expr(bits)).alias("bits")).toArrow()
+    cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
+    return cells
+
+
+def _may_hold(cells: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+    bits = np.bitwise_or.reduce(1 << (seeds >> _BIT_SHIFTS[:, None] & 63))
+    return cells[(seeds >> _CELL_SHIFT) % len(cells)] & bits == bits
+
+
+def _count_seeds(batches: Iterator[pa.RecordBatch], rule: RepeatRule) -> Iterator[pa.RecordBatch]:
+    for block in sized_blocks(batches, "text", _BLOCK_BYTES):
+        found = [_seeds(_word_hashes(_normalized(text.as_py()).split()), rule)[0] for text in block["text"]]
+        seeds, copies = np.unique(np.concatenate(found), return_counts=True)
+        yield pa.record_batch({"seed": seeds, "copies": copies})
+
+
 def _later_occurrences(units: DataFrame) -> DataFrame:
     """The units that follow the first one with their digest.
 
@@ -89,49 +141,82 @@ def _later_occurrences(units: DataFrame) -> DataFrame:
     so however common a digest is, its group gets one row from each block.
     """
     salt = F.when(F.col("is_repeat"), F.xxhash64(*documents.KEY))
-    in_order = Window.partitionBy("high", "low", salt).orderBy(F.asc_nulls_last("doc_id"), "text_hash", "start")
+    units = units.withColumn("salt", salt).repartition("high", "salt").withColumn("end", F.expr("start + words"))
+    in_order = Window.partitionBy("low", "high", "salt").orderBy(F.asc_nulls_last("doc_id"), "text_hash", "start")
     first = F.first(F.struct(*documents.KEY, "end")).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
     overlaps_first = F.expr("doc_id <=> first.doc_id AND text_hash = first.text_hash AND start < first.end")
     return units.withColumn("first", first).where(F.col("is_repeat") | ~overlaps_first)
 
 
-def _hash_units(batches: Iterator[pa.RecordBatch], rule: RepeatRule) -> Iterator[pa.RecordBatch]:
+def _hash_units(batches: Iterator[pa.RecordBatch], rule: RepeatRule, filters: Broadcast) -> Iterator[pa.RecordBatch]:
     """The 128-bit digest and the range of words of every unit, and whether its block has the digest earlier."""
     for block in sized_blocks(batches, "text", _BLOCK_BYTES):
         block = block.sort_by([(name, "ascending") for name in documents.KEY])
         keys = block.select(documents.KEY)
         distinct = list({tuple(key.values()): row for row, key in enumerate(keys.to_pylist())}.values())
-        digests, ranges = zip(*(_units(block["text"][row].as_py(), rule) for row in distinct))
+        digests, ranges = zip(*(_units(block["text"][row].as_py(), rule, filters.value) for row in distinct))
         rows = np.repeat(distinct, [len(own) for own in ranges])
-        high, low = np.frombuffer(b"".join(digests), "<i8").reshape(-1, 2).T
+        high, low = np.concatenate(digests).T
         start, end = np.concatenate(ranges).T
-        _, firsts, same_high = np.unique(high, return_index=True, return_inverse=True)
-        first = np.where(low[firsts[same_high]] == low, firsts[same_high], np.arange(len(low)))
+        _, firsts, same_low = np.unique(low, return_index=True, return_inverse=True)
+        first = np.where(high[firsts[same_low]] == high, firsts[same_low], np.arange(len(low)))
         is_repeat = (rows != rows[first]) | (start >= end[first])
-        owners = dict(zip(documents.KEY, keys.take(rows).columns))
-        yield pa.record_batch({"high": high, "low": low, **owners, "start": start, "end": end, "is_repeat": is_repeat})
+        doc_id, text_hash = keys.take(rows).columns
+        columns = {"high": high, "text_hash": text_hash, "doc_id": doc_id, "low": low, "start": start}
+        yield pa.record_batch({**columns, "words": end - start, "is_repeat": is_repeat})
 
 
-def _units(text: str, rule: RepeatRule) -> tuple[bytes, np.ndarray]:
-    """The digests of a text's units, one after the other, and the words at which each starts and ends."""
-    lines = [line.split() for line in re.split(rule.separator, unicodedata.normalize("NFC", text.casefold()))]
-    hashes = np.fromiter(map(xxh3_64_intdigest, map(str.encode, chain.from_iterable(lines))), "<u8")
-    bounds = list(accumulate((len(line) for line in lines if line), initial=0))
-    ranges = set(zip(bounds, bounds[1:]))
-    if rule.passage_words and len(hashes) >= rule.passage_words:
-        ranges.update((start, start + rule.min_words) for start in _run_starts(hashes, rule))
-    ranges, words = sorted(ranges), hashes.data
-    digests = b"".join([xxh3_128_digest(words[start:end]) for start, end in ranges])
-    return digests, np.array(ranges, np.int32).reshape(-1, 2)
+def _normalized(text: str) -> str:
+    return unicodedata.normalize("NFC", text.casefold())
+
 
+def _word_hashes(words: Iterable[str]) -> np.ndarray:
+    return np.fromiter(map(xxh3_64_intdigest, map(str.encode, words)), "<u8")
 
-def _run_starts(hashes: np.ndarray, rule: RepeatRule) -> list[int]:
-    """Of the runs of ``min_words`` in each passage, where the one with the lowest sum of word hashes starts."""
+
+def _units(text: str, rule: RepeatRule, filters: _SeedFilters | None) -> tuple[np.ndarray, np.ndarray]:
+    """The two halves of the digest of each of a text's units, and the words at which each starts and ends.
+
+    A rare seed stands in for the high half of its runs' digests. Neighbouring runs then go to one partition,
+    where they compress well. The runs of a common seed stay spread out.
+    """
+    lines = [line.split() for line in re.split(rule.separator, _normalized(text))]
+    hashes = _word_hashes(chain.from_iterable(lines))
+    bounds = list(accumulate((len(line) for line in lines if line), initial=0))
+    starts, ends = bounds[:-1], bounds[1:]
+    digests = _digests(hashes, starts, ends)
+    if filters:
+        seeds, runs = _seeds(hashes, rule)
+        shared = np.flatnonzero(np.repeat(_may_hold(filters.shared, seeds), runs))
+        if len(shared):
+            run_starts, run_ends = shared.tolist(), (shared + rule.min_words).tolist()
+            high, low = _digests(hashes, run_starts, run_ends).T
+            seeds = np.repeat(seeds, runs)[shared]
+            high = np.where(_may_hold(filters.common, seeds), high, seeds)
+            digests = np.concatenate([digests, np.column_stack([high, low])])
+            starts, ends = starts + run_starts, ends + run_ends
+    return digests, np.array([starts, ends], np.int32).T
+
+
+def _digests(hashes: np.ndarray, starts: list[int], ends: list[int]) -> np.ndarray:
+    words = hashes.data
+    digests = b"".join([xxh3_128_digest(words[start:end]) for start, end in zip(starts, ends)])
+    return np.frombuffer(digests, "<i8").reshape(-1, 2)
+
+
+def _seeds(hashes: np.ndarray, rule: RepeatRule) -> tuple[np.ndarray, np.ndarray]:
+    """A text's seeds in order, and how many consecutive runs of ``min_words`` have each.
+
+    A run's seed is the lowest sum of the hashes of ``seed_words`` consecutive words in it.
+    """
+    if len(hashes) < rule.min_words:
+        return np.empty(0, np.int64), np.empty(0, np.intp)
     totals = np.cumulative_sum(hashes, include_initial=True)
-    sums = totals[rule.min_words :] - totals[: -rule.min_words]
-    lowest = np.lib.stride_tricks.sliding_window_view(sums, rule.passage_words - rule.min_words + 1).argmin(axis=1)
-    starts = lowest + np.arange(len(lowest))
-    return starts[np.diff(starts, prepend=-1) > 0].tolist()
+    sums = (totals[rule.seed_words :] - totals[: -rule.seed_words]).view(np.int64)
+    lowest = np.lib.stride_tricks.sliding_window_view(sums, rule.min_words - rule.seed_words + 1).argmin(axis=1)
+    runs = np.bincount(lowest + np.arange(len(lowest)))
+    starts = np.flatnonzero(runs)
+    return sums[starts], runs[starts]
 
 
 def _cut_column(text: Column, spans: Column) -> Column:
@@ -143,10 +228,12 @@ def _cut_column(text: Column, spans: Column) -> Column:
     return cut_repeats.asNondeterministic()(text, spans)
 
 
-def _stretches(ranges: list[list[int]]) -> list[list[int]]:
+def _stretches(ranges: list[int]) -> list[list[int]]:
     """Ranges of words merged where they touch."""
     merged = []
-    for start, end in sorted(ranges):
+    for packed in sorted(ranges):
+        start, words = divmod(packed, _SPAN_BASE)
+        end = start + words
         if merged and start <= merged[-1][1]:
             merged[-1][1] = max(merged[-1][1], end)
         else:
@@ -154,7 +241,7 @@ def _stretches(ranges: list[list[int]]) -> list[list[int]]:
     return merged
 
 
-def _cut(text: str | None, ranges: list[list[int]] | None) -> tuple[str | None, list, int]:
+def _cut(text: str | None, ranges: list[int] | None) -> tuple[str | None, list, int]:
     """The rest of the text (None if it is unchanged), the code points removed, and the number of words in them.
 
     Of the white space on the two sides of a stretch, that with more line breaks stays.
