@@ -2,6 +2,7 @@
 
 import html
 import re
+from itertools import product
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.comparing import in_order, rows_of
 from tests.llm.corpus import prose, write_tables
 from winnowry.llm import extraction, queries
-from winnowry.llm.html_blocks import leaf_blocks
+from winnowry.llm.html_blocks import leaf_blocks, path_marks
 from winnowry.llm.lstm import SequenceLabeller
 from winnowry.llm.page_labels import generate_pages
 
@@ -44,6 +45,24 @@ def test_a_path_has_the_enclosing_tags_and_names_but_not_those_left_unclosed():
     assert (first.link_share, second.link_share) == (1, 0)
 
 
+def test_the_nearest_marks_count_under_any_number_of_others(labeller):
+    names = ["x" + "".join(letters) for letters in product("qwxyz", repeat=4)]
+    text = f"{prose(1, 50)}."
+    body = f'<nav><a>Home</a></nav><article><p>{text}</p></article><div class="comment"><p>{prose(2, 50)}.</p></div>'
+    for wrappers in (f'<div class="{" ".join(names)}">', "".join(f"<{name}>" for name in names)):
+        link, story, comment = leaf_blocks(wrappers + body)
+        assert {"<nav>", "<a>"} <= link.path and link.link_share == 1
+        assert "<article>" in story.path and ".comment" in comment.path and len(story.path) > len(names)
+        assert labeller.main_texts([wrappers + body]) == [text]
+
+
+def test_known_marks_count_at_any_depth_and_others_take_no_room():
+    page = "<aside>" + "".join(f"<x{number}>" for number in range(2000)) + "<nav><a>deep"
+    (block,), (whole,) = leaf_blocks(page, known={"<aside>", "<nav>"}), leaf_blocks(page)
+    assert {mark for mark in block.path if mark.startswith("<")} == {"<aside>", "<nav>", "<a>"}
+    assert block.path < whole.path == path_marks(page)
+
+
 def test_gradients_equal_finite_differences():
     dice = np.random.default_rng(0)
     network = SequenceLabeller(5, width=3, dtype=np.float64)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence, Set
 from dataclasses import dataclass
 from itertools import chain, compress
 
@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from winnowry.llm.batches import offsets_of, sized_blocks
 from winnowry.llm.documents import readable
-from winnowry.llm.html_blocks import Block, leaf_blocks
+from winnowry.llm.html_blocks import Block, leaf_blocks, path_marks
 from winnowry.llm.lstm import SequenceLabeller
-from winnowry.llm.page_labels import LabelledPage, generate_pages, label_by_markup
+from winnowry.llm.page_labels import TELLING_MARKS, LabelledPage, generate_pages, label_by_markup
 from winnowry.llm.sampling import lowest_hashes
 
 SAMPLE_PAGES = 300
@@ -54,7 +54,7 @@ class BlockLabeller:
         return np.split(self.network.predict(items, lengths) >= 0.5, offsets_of(lengths)[1:-1])
 
     def main_texts(self, pages: Sequence[str]) -> list[str]:
-        parsed = [leaf_blocks(page) for page in pages]
+        parsed = [leaf_blocks(page, self.marks) for page in pages]
         chosen = map(compress, parsed, self.find_main(parsed))
         return [" ".join(block.text for block in blocks) for blocks in chosen]
 
@@ -73,9 +73,12 @@ def train(
     """
     fitting = pages.select(F.col(html_column).alias("html")).where(F.octet_length("html") <= SAMPLE_PAGE_BYTES)
     sample = lowest_hashes(fitting, "html", sample_pages, pages.count()).collect()
-    examples = [label_by_markup(leaf_blocks(page.html)) for page in sample]
-    words = [word for page in examples for block in page.blocks for word in block.text.split()]
-    return fit_labeller([*examples, *labelled, *generate_pages(words, GENERATED_PAGES, seed)], seed)
+    words = [word for page in sample for block in leaf_blocks(page.html, known=()) for word in block.text.split()]
+    others = [*labelled, *generate_pages(words, GENERATED_PAGES, seed)]
+    commonest = _commonest_marks(chain((path_marks(page.html) for page in sample), map(_marks_in, others)))
+    known = TELLING_MARKS.union(commonest)
+    examples = [label_by_markup(leaf_blocks(page.html, known)) for page in sample]
+    return fit_labeller([*examples, *others], seed)
 
 
 def main_text(labeller: BlockLabeller, html: Column) -> Column:
@@ -97,9 +100,7 @@ def main_text(labeller: BlockLabeller, html: Column) -> Column:
 
 def fit_labeller(pages: Sequence[LabelledPage], seed: int = 0) -> BlockLabeller:
     """Fit a labeller on labelled pages. Long pages are learnt from in stretches."""
-    seen = Counter(mark for page in pages for mark in set().union(*(block.path for block in page.blocks)))
-    commonest = sorted(seen, key=lambda mark: (-seen[mark], mark))[:_PATH_MARKS]
-    marks = {mark: number for number, mark in enumerate(commonest)}
+    marks = {mark: number for number, mark in enumerate(_commonest_marks(map(_marks_in, pages)))}
     stretches = [
         (_vectors(blocks[at : at + _TRAINING_BLOCKS], marks).astype(np.float16), labels[at : at + _TRAINING_BLOCKS])
         for blocks, labels in pages
@@ -120,6 +121,15 @@ def fit_labeller(pages: Sequence[LabelledPage], seed: int = 0) -> BlockLabeller:
     return BlockLabeller(marks, network)
 
 
+def _marks_in(page: LabelledPage) -> set[str]:
+    return set().union(*(block.path for block in page.blocks))
+
+
+def _commonest_marks(pages: Iterable[Set[str]]) -> list[str]:
+    seen = Counter(chain.from_iterable(pages))
+    return sorted(seen, key=lambda mark: (-seen[mark], mark))[:_PATH_MARKS]
+
+
 def _vectors(blocks: Sequence[Block], marks: Mapping[str, int]) -> np.ndarray:
     """Per block: its known path marks, its words' shares by hash, and a few measures of its text."""
     vectors = np.zeros((len(blocks), _PATH_MARKS + _WORD_BUCKETS + _MEASURES), np.float32)

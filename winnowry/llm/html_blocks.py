@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import operator
 import re
 from collections import Counter
+from collections.abc import Container
+from functools import cache, reduce
 from html.parser import HTMLParser
 from itertools import count
 from typing import NamedTuple
@@ -41,7 +44,7 @@ _NAME_STEM = re.compile("advert|banner|comment(?!ary)|cookie|footer|header|menu|
 _ASIDE_NAME = re.compile(r"(?<!\S)(?:has|no|with|tag|category)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _MAX_STEPS = 4
-_MAX_MARKS = 256
+_LINK_BIT = 1
 
 
 class Block(NamedTuple):
@@ -59,7 +62,8 @@ class Block(NamedTuple):
 
 class _Element(NamedTuple):
     tag: str
-    marks: frozenset[str]
+    # One bit for each mark at or above this element, so that deep pages need not copy sets of marks.
+    marks: int
     is_shown: bool
     # Of the elements at or above this one that make blocks, the nearest one's place in the stack, and their number.
     holder: int
@@ -68,16 +72,36 @@ class _Element(NamedTuple):
     lineage: tuple[int, int]
 
 
-def leaf_blocks(html: str) -> list[Block]:
-    """A page's blocks in order, with character references decoded and white space collapsed. Any text will do."""
-    reader = _BlockReader()
-    reader.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
-    reader.close()
+def leaf_blocks(html: str, known: Container[str] | None = None) -> list[Block]:
+    """A page's blocks in order, with character references decoded and white space collapsed. Any text will do.
+
+    Given the ``known`` marks, paths leave out all other tags and names but ``<a>``. That keeps the work linear
+    however many different ones a page nests.
+    """
+    reader = _read(html, known)
     sizes = Counter()
-    for block, family in reader.blocks:
+    for block, _, family in reader.blocks:
         sizes[family] += len(block.text) * (1 - block.link_share)
     largest = max(sizes.values(), default=0) or 1
-    return [Block(*block[:-1], sizes[family] / largest) for block, family in reader.blocks]
+    named = cache(reader.marks_of)
+    return [
+        Block(block.text, block.path | named(marks), block.link_share, sizes[family] / largest)
+        for block, marks, family in reader.blocks
+    ]
+
+
+def path_marks(html: str) -> frozenset[str]:
+    """Every mark in the path of some block of the page, found without spelling out each path."""
+    reader = _read(html, None)
+    enclosing = reduce(operator.or_, (marks for _, marks, _ in reader.blocks), 0)
+    return reader.marks_of(enclosing).union(*(block.path for block, _, _ in reader.blocks))
+
+
+def _read(html: str, known: Container[str] | None) -> _BlockReader:
+    reader = _BlockReader(known)
+    reader.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
+    reader.close()
+    return reader
 
 
 def _name_marks(attributes: dict[str, str | None]) -> list[str]:
@@ -86,13 +110,16 @@ def _name_marks(attributes: dict[str, str | None]) -> list[str]:
 
 
 class _BlockReader(HTMLParser):
-    def __init__(self) -> None:
+    def __init__(self, known: Container[str] | None) -> None:
         super().__init__()
-        self.blocks: list[tuple[Block, int]] = []
-        self._stack = [_Element("body", frozenset(), True, 0, 0, (0, 0))]
+        # Each block, the bits of the enclosing marks that its path still lacks, and its family.
+        self.blocks: list[tuple[Block, int, int]] = []
+        self._known = known
+        self._marks, self._places = ["<a>"], {"<a>": 0}
+        self._stack = [_Element("body", 0, True, 0, 0, (0, 0))]
         self._serials = count(1)
         self._open = Counter()
-        self._pieces: list[tuple[str, frozenset[str]]] = []
+        self._pieces: list[tuple[str, int]] = []
         self._last_depth = self._least_depth = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -108,9 +135,8 @@ class _BlockReader(HTMLParser):
         parent, named = self._stack[-1], dict(attrs)
         is_hidden = tag in _UNSHOWN or "hidden" in named or _HIDING_STYLE.search(named.get("style") or "")
         marks = parent.marks
-        # Bounding the marks keeps endlessly nested pages linear.
-        if len(marks) < _MAX_MARKS:
-            marks = marks.union([f"<{tag}>"], _name_marks(named) if named else ())
+        for mark in (f"<{tag}>", *(_name_marks(named) if named else ())):
+            marks |= self._bit(mark)
         place = parent.holder, parent.depth, parent.lineage
         if breaks:
             place = len(self._stack), parent.depth + 1, (next(self._serials), parent.lineage[0])
@@ -135,6 +161,17 @@ class _BlockReader(HTMLParser):
         super().close()
         self._end_block()
 
+    def marks_of(self, bits: int) -> frozenset[str]:
+        return frozenset(self._marks[one.start()] for one in re.finditer("1", f"{bits:b}"[::-1]))
+
+    def _bit(self, mark: str) -> int:
+        if mark not in self._places:
+            if self._known is not None and mark not in self._known:
+                return 0
+            self._places[mark] = len(self._marks)
+            self._marks.append(mark)
+        return 1 << self._places[mark]
+
     def _implies_end(self, tag: str) -> bool:
         top = self._stack[-1]
         holder = self._stack[top.holder]
@@ -155,9 +192,9 @@ class _BlockReader(HTMLParser):
             return
         holder = self._stack[self._stack[-1].holder]
         left, entered = (min(depth - self._least_depth, _MAX_STEPS) for depth in (self._last_depth, holder.depth))
-        path = frozenset.intersection(*(marks for _, marks in visible))
-        path |= {f"in {holder.tag}", f"left {left}", f"entered {entered}"}
-        link_share = sum(size for size, marks in visible if "<a>" in marks) / sum(size for size, _ in visible)
+        enclosing = reduce(operator.and_, (marks for _, marks in visible))
+        path = frozenset([f"in {holder.tag}", f"left {left}", f"entered {entered}"])
+        link_share = sum(size for size, marks in visible if marks & _LINK_BIT) / sum(size for size, _ in visible)
         text = " ".join("".join(piece for piece, _ in pieces).split())
-        self.blocks.append((Block(text, path, link_share), holder.lineage[1]))
+        self.blocks.append((Block(text, path, link_share), enclosing, holder.lineage[1]))
         self._last_depth = self._least_depth = holder.depth

@@ -70,6 +70,8 @@ _SURROUNDING_MARKS = frozenset(
     for mark in [*(f"<{tag}>" for tag in part.tags.split()), *(f".{name}" for name in part.names.split()), "<button>"]
 )
 _HEADER_MARKS = frozenset(["<header>", ".header"])
+# All the marks that label_by_markup reads.
+TELLING_MARKS = _SURROUNDING_MARKS | {"<article>", "<main>", "<h1>"}
 
 # The sign that starts every generated block of main text.
 _MAIN = "\N{OBJECT REPLACEMENT CHARACTER}"
