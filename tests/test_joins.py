@@ -96,3 +96,12 @@ def test_keys_refuse_repeats_and_unless_nullable_nulls(children, parents):
     with pytest.raises(ConstraintViolation) as failure:
         require({"by_key": broken_keys(children, "key"), "by_position": broken_keys(children, "pos")})
     assert failure.value.counts == {"by_key": 2}
+
+
+def test_marked_rows_can_be_united_and_joined_again(spark):
+    def marked(first: int):
+        return mark_matches(spark.range(first, first + 3), spark.range(1, 4), "id", "found")
+
+    records = marked(0).union(marked(3)).groupBy("id").agg(F.bool_or("found"))
+    judged = lookup(spark.range(7), records, "id")
+    assert dict(judged.collect()) == {0: False, 1: True, 2: True, 3: True, 4: False, 5: False, 6: None}

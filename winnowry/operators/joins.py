@@ -8,7 +8,6 @@ themselves. Whether a side is broadcast is left to Spark's own size check.
 from __future__ import annotations
 
 import math
-import operator
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -82,24 +81,11 @@ def mark_matches(
 ) -> DataFrame:
     """Add a never-null ``flag`` that tells whether some row of ``table`` has the row's key."""
     keys = key_list(on)
-    present = table.select(*keys)
-    if skew.will_broadcast(present) and not _has_union(rows):
-        # An existence join stops at the first match, so the keys need no shuffle to make them distinct.
-        equals = F.equal_null if null_safe else operator.eq
-        condition = reduce(operator.and_, [equals(F.col(key), F.col(_other(key)).outer()) for key in keys])
-        # The outer keys need names of their own, or the subquery would resolve them to its own columns.
-        outer = rows.selectExpr("*", *[f"`{key}` AS `{_other(key)}`" for key in keys])
-        return outer.withColumn(flag, present.where(condition).exists()).drop(*map(_other, keys))
-    marked = lookup(rows, present.withColumn(flag, F.lit(True)), keys, null_safe=null_safe, like=like, has_copies=True)
+    present = table.select(*keys).withColumn(flag, F.lit(True))
+    marked = lookup(rows, present, keys, null_safe=null_safe, like=like, has_copies=True)
     return marked.withColumn(flag, F.isnotnull(flag))
 
 
-def _has_union(rows: DataFrame) -> bool:
-    """Spark's optimizer fails when it pushes a correlated subquery down into a union."""
-    patterns = getattr(rows.sparkSession._jvm, "org.apache.spark.sql.catalyst.trees.TreePattern")
-    return rows._jdf.queryExecution().analyzed().containsPattern(patterns.UNION())
-
-
 def _other(key: str) -> str:
     return f"_other_{key}"
 
