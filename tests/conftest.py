@@ -67,6 +67,14 @@ def any_scale(request) -> None:
         request.getfixturevalue("at_scale")
 
 
+@pytest.fixture
+def broadcast_limit(spark) -> Iterator[Callable[[int], None]]:
+    """Set the bytes up to which a table is broadcast, for the rest of the test."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    with _settings(spark, {name: spark.conf.get(name)}):
+        yield lambda limit: spark.conf.set(name, limit)
+
+
 @pytest.fixture
 def tiny_splits(spark) -> Iterator[None]:
     """Cut even small files into many splits."""

@@ -40,7 +40,6 @@ from winnowry.shop import (
     TABLES,
     Table,
 )
-from winnowry.sources.scratch import materialize
 from winnowry.sources.store import Split, TableStore
 from winnowry.sources.tables import ISSUE_LOG, ORPHAN_REGISTER
 
@@ -111,7 +110,7 @@ class CleaningRun:
         """Add the five tables, or without ``repair_values`` only check the links of the three child tables.
 
         An item with a known product keeps its order alive, so items depend only on which orders have a
-        customer. Orders and payments then depend on the assessed items.
+        customer. One pass over the ids finds the few orders that lack a customer or items, for all three tables.
         """
 
         def assessed(table: Table) -> Assessment:
@@ -127,12 +126,14 @@ class CleaningRun:
                 if not skew.is_small(raw[table]):
                     skew.probe(raw[table], *([column] for column in table.columns if column in ID_COLUMNS))
             removed_earlier = trail.removed_orders(trail.read_log(self.store))
-            orders = require_parent(assessed(ORDERS), ORDER_CUSTOMER, raw[CUSTOMERS]).transform(materialize, "orders")
-            states = order_states(orders, removed_earlier)
-            linked = follow_order(require_parent(items.result(), ITEM_PRODUCT, raw[PRODUCTS]), ITEM_ORDER, states)
-            usable_items = self.add(linked).all_rows().where("NOT unknown_product")
-            submit(self.add, require_items(orders, usable_items))
-            self.add(follow_order_and_items(payments.result(), order_states(orders, removed_earlier, usable_items)))
+            customers_checked = submit(require_parent, assessed(ORDERS), ORDER_CUSTOMER, raw[CUSTOMERS])
+            linked = require_parent(items.result(), ITEM_PRODUCT, raw[PRODUCTS])
+            orders = customers_checked.result()
+            states = order_states(orders, removed_earlier, linked, raw[PAYMENTS])
+            without_customer = states.where("has_customer IS NOT TRUE").drop("has_items")
+            submit(self.add, follow_order(linked, ITEM_ORDER, without_customer))
+            submit(self.add, require_items(orders, states.where("NOT has_items").drop("has_customer")))
+            self.add(follow_order_and_items(payments.result(), states))
 
     def commit(self, marks: Mapping[str, Any] | None = None, continues: bool = False) -> None:
         """Log the findings, then expose ``<table>_staging`` and ``<table>_removed`` and resolve them.

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from winnowry.functions.amounts import TOTAL
 from winnowry.operators.joins import union_all
@@ -18,6 +19,9 @@ from winnowry.sources.store import TableStore
 CONTROL_TOTALS = "control_totals"
 STEPS = ("staged", "cleaned", "published", "fixed", "refreshed")
 
+# Which rows of the published order totals have an id that occurs in each table.
+_HAS_ROWS = {ORDERS: "true", ITEMS: "item_count > 0", PAYMENTS: "payment_count > 0"}
+
 
 def _staging(store: TableStore) -> dict[Table, DataFrame]:
     return {table: store.read(table.staging) for table in TABLES}
@@ -44,14 +48,18 @@ def fix_staging(store: TableStore, run_date: date) -> None:
 
 def _record_totals(store: TableStore, step: str) -> None:
     def totals(table: Table) -> DataFrame:
-        rows = store.read(table.clean if step in ("published", "refreshed") else table.staging)
+        if step in ("published", "refreshed"):
+            rows, orders = store.read(table.clean), publishing.published_orders(store).where(_HAS_ROWS[table])
+        else:
+            rows = store.read(table.staging)
+            orders = rows.select("order_id").distinct()
         total = f"sum({table.amounts[0]})" if table.amounts else "NULL"
-        return promote_typed(rows, table.amounts).selectExpr(
+        # In one aggregation with the distinct ids, the sums would be shuffled once per order.
+        sums = promote_typed(rows, table.amounts).selectExpr("count(*) AS row_count", f"CAST({total} AS {TOTAL}) total")
+        return union_all([sums, orders.agg(F.expr("count(order_id) AS order_count"))]).selectExpr(
             f"'{step}' AS step",
             f"'{table.name}' AS feed",
-            "count(*) AS row_count",
-            "count(DISTINCT order_id) AS order_count",
-            f"CAST({total} AS {TOTAL}) AS total",
+            *[f"max({name}) AS {name}" for name in ("row_count", "order_count", "total")],
         )
 
     latest = union_all(totals(table) for table in (ORDERS, ITEMS, PAYMENTS))
