@@ -2,6 +2,7 @@
 
 import re
 import shutil
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_matches_sql, connect, rows_of
 from winnowry import plain_sql
 from winnowry.jobs import JOBS
-from winnowry.operators import constraints, dedup, joins, ordered, rare
+from winnowry.operators import constraints, dedup, joins, models, ordered, rare, temporal
 from winnowry.sources.store import TableStore
 from winnowry.sources.tables import Inputs
 
@@ -121,3 +122,100 @@ def test_split_writes_are_compact_and_leave_the_session_as_it_was(spark):
 
 def test_working_layer_by_layer_shuffles_no_whole_orders_items_or_payments(shuffled):
     assert not any("row_pos" in columns for columns in shuffled("staging_to_clean", "/order|/payments|/numbered"))
+
+
+def test_an_increment_judges_its_rows_without_shuffling_them(shuffled):
+    assert not any("row_pos" in columns for columns in shuffled("clean_increment", "_judged/000001"))
+
+
+def test_a_large_increment_is_not_copied_before_it_is_judged(spark, bulk, broadcast_limit, monkeypatch):
+    write, paths = DataFrameWriter.parquet, []
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda writer, path: paths.append(path) or write(writer, path))
+    broadcast_limit(16_000)
+    JOBS["clean_increment"](spark, bulk, cutoffs=())
+    assert paths and not any("/candidates" in path for path in paths)
+
+
+def test_the_refresh_report_shuffles_only_payments(spark, bulk, broadcast_limit, shuffles_of):
+    broadcast_limit(16_000)
+    report = JOBS["refresh_clean"](spark, bulk)
+    assert all({"payment_id", "new_payment_id"} & columns for columns in shuffles_of(report))
+    assert_matches_sql(report, connect(bulk), plain_sql.statement(JOBS["refresh_clean"]))
+
+
+def test_positions_are_marked_whatever_their_sign_and_distance(stored):
+    positions, kept = [-65, -1, 0, 1, 63, 64, 127, 2**62], [-1, 1, 63, 2**62, 500]
+    rows, table = (stored(zip(values), "pos bigint") for values in (positions, kept))
+    assert dict(ordered.mark_positions(rows, table, "pos", "kept").collect()) == {pos: pos in kept for pos in positions}
+
+
+def test_reprocessing_raw_shuffles_no_whole_rows(shuffled):
+    assert not any("row_pos" in columns for columns in shuffled("raw_to_clean", "/order|/payments|/numbered"))
+
+
+def test_matching_within_a_time_span_shuffles_ordinary_keys_once(stored, shuffles_of):
+    rows = stored([(1, "a"), (2, "b")], "pos bigint, key string").selectExpr("*", "TIMESTAMP_NTZ'2024-01-01' AS at")
+    others = rows.where("key = 'a'").selectExpr("key", "at", "7L AS other")
+    matched = temporal.least_within(rows, others, "key", "at", timedelta(hours=1), "other")
+    assert len(shuffles_of(matched)) == 1 and rows_of(matched, "pos", "other") == [(1, 7), (2, None)]
+
+
+def test_cleaning_on_an_earlier_trail_shuffles_no_whole_rows(shuffled):
+    assert not any("row_pos" in columns for columns in shuffled("clean_with_audit_history", "_assessed"))
+
+
+def test_freight_is_predicted_without_shuffling_the_examples_again(shuffled):
+    assert not any("row_pos" in columns for columns in shuffled("predict_freight", "/predicted_freight/"))
+
+
+def test_fitting_a_level_in_its_join_changes_no_prediction(spark, any_scale):
+    product = "CASE id % 4 WHEN 0 THEN 0 WHEN 1 THEN NULL ELSE id % 61 END AS product"
+    rows = spark.range(300).selectExpr("id", product, "nullif(id % 9, 0) AS freight")
+    members = spark.range(50).selectExpr("id AS product", "id % 3 AS category")
+    model = "freight", "id", [["category", "product"]]
+    joined_first = models.predict_by_factors(rows.join(members, "product", "left"), *model)
+    in_the_join = models.predict_by_factors(rows, *model, members=members)
+    assert rows_of(in_the_join, "id", "prediction") == rows_of(joined_first, "id", "prediction")
+
+
+def test_versions_are_counted_only_for_keys_that_may_repeat(spark, bulk, broadcast_limit, monkeypatch):
+    count, sizes = dedup.count_versions, []
+    monkeypatch.setattr(dedup, "count_versions", lambda rows, *rest: sizes.append(rows.count()) or count(rows, *rest))
+    broadcast_limit(16_000)
+    assert_matches_sql(JOBS["duplicate_keys"](spark, bulk), connect(bulk), plain_sql.statement(JOBS["duplicate_keys"]))
+    assert len(sizes) == 3 and max(sizes) < 500
+
+
+def test_orders_meet_their_customers_once_on_the_way_to_the_facts(shuffled):
+    shuffles = shuffled("build_star_schema", "/fact_order_items")
+    assert sum({"order_id", "customer_id"} <= columns for columns in shuffles) == 1
+
+
+def test_rescued_cells_are_patched_in_without_shuffling_all_rows(spark, bulk, broadcast_limit, monkeypatch, tmp_path):
+    def rescued(name: str) -> list:
+        JOBS["rescue_raw"](spark, bulk, str(tmp_path / name))
+        store = TableStore(spark, str(tmp_path / name))
+        return [rows_of(store.read(table)) for table in store.names()]
+
+    def counted(rows, *rest, **options):
+        sizes.extend([rows.count()] if "loaded_at" in rows.columns else [])
+        return joins.lookup(rows, *rest, **options)
+
+    by_broadcast, sizes = rescued("small"), []
+    broadcast_limit(256)
+    monkeypatch.setattr(rare, "lookup", counted)
+    assert rescued("large") == by_broadcast
+    assert len(sizes) == 3 and max(sizes) < 500
+
+
+def test_cleaning_that_retains_orphans_shuffles_no_whole_rows(shuffled):
+    assert not any("row_pos" in columns for columns in shuffled("clean_dataset_retain", "_assessed"))
+
+
+def test_cleaning_shuffles_no_whole_rows(shuffled):
+    assert not any("row_pos" in columns for columns in shuffled("clean_dataset", "_assessed"))
+
+
+def test_cleaning_is_exact_when_the_defects_are_too_many_to_broadcast(spark, bulk, broadcast_limit):
+    broadcast_limit(256)
+    assert_matches_sql(JOBS["clean_dataset"](spark, bulk), connect(bulk), plain_sql.statement(JOBS["clean_dataset"]))

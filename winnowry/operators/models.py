@@ -12,12 +12,12 @@ from dataclasses import dataclass
 from itertools import chain, combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from winnowry.functions.literals import quoted
-from winnowry.operators.joins import lookup
-from winnowry.operators.skew import sized
+from winnowry.operators.joins import lookup, union_all
+from winnowry.operators.skew import sized, split_hot
 from winnowry.session import concurrently
 from winnowry.sources.scratch import materialize
 
@@ -36,8 +36,31 @@ def _held_out_sums(value: str, name: str) -> Column:
     return F.expr(f"array({', '.join(sums)}) AS {name}")
 
 
+def _with_members(examples: DataFrame, members: DataFrame, level: str, like: DataFrame | None) -> DataFrame:
+    """Join each row to its member, and in the same shuffle add the member's ``_sum`` and ``_count`` of other folds.
+
+    Both stay null for hot members, whose rows no single task should get.
+    """
+    ordinary, is_hot = split_hot(examples, level, like)
+    in_folds = Window.partitionBy(level).orderBy("_fold")
+    whole = in_folds.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    own = in_folds.rangeBetween(Window.currentRow, Window.currentRow)
+    totals = {"_sum": F.sum(F.zeroifnull("_y")), "_count": F.count("_y")}
+    held_out = {name: total.over(whole) - total.over(own) for name, total in totals.items()}
+    summed = lookup(ordinary, members, level).withColumns(held_out)
+    if is_hot is None:
+        return summed
+    return union_all([summed, lookup(examples.where(is_hot), members.where(is_hot), level, like=like)])
+
+
 def predict_by_factors(
-    rows: DataFrame, target: str, group: str, factors: Sequence[Sequence[str]], prior_rows: float = 2
+    rows: DataFrame,
+    target: str,
+    group: str,
+    factors: Sequence[Sequence[str]],
+    prior_rows: float = 2,
+    members: DataFrame | None = None,
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Add a ``prediction`` of a non-negative target: a typical value times one effect per factor.
 
@@ -45,22 +68,38 @@ def predict_by_factors(
     is pulled towards the coarser one's as if by ``prior_rows`` more rows, so rare and unseen values
     fall back gracefully. Means are of logarithms, which aims at the median and tames wild values.
     Rows with a null target are predicted but not learned from.
+
+    ``members`` has one row per value of a level with very many, in its first column, and gives the rows its other
+    columns. That level is fitted in the shuffle of this join. Hot values of it are looked for in ``like``.
     """
     logged = F.expr(f"CAST(log1p(`{target}`) * {_FIXED_POINT} + 0.5D AS BIGINT)")
-    examples = materialize(rows.withColumns({"_fold": _fold(group), "_y": logged}), "examples")
+    examples = rows.withColumns({"_fold": _fold(group), "_y": logged})
+    joined_level = None if members is None else members.columns[0]
+    if joined_level:
+        examples = _with_members(examples, members, joined_level, like)
+    examples = materialize(examples, "examples", compact=True)
     statistics = [_held_out_sums("_y", "_sums"), _held_out_sums("nvl2(_y, 1, 0)", "_counts")]
 
+    def fit(level: str) -> DataFrame:
+        unfitted = examples.where("_count IS NULL") if level == joined_level else examples
+        return sized(unfitted.groupBy(level).agg(*statistics))
+
+    def shrunk(level: str) -> Column:
+        total, count = "_sums[_fold]", "_counts[_fold]"
+        if level == joined_level:
+            total, count = f"coalesce(_sum, {total})", f"coalesce(_count, {count})"
+        return F.expr(f"({total} + {prior_rows}D * _mean) / ({count} + {prior_rows}D)")
+
     with concurrently(rows.sparkSession) as submit:
-        fitted = {level: submit(sized, examples.groupBy(level).agg(*statistics)) for level in chain(*factors)}
+        fitted = {level: submit(fit, level) for level in chain(*factors)}
         sums, counts = examples.agg(*statistics).collect()[0]
     typical = ", ".join(f"{total / max(count, 1)}D" for total, count in zip(sums, counts))
     scored = examples.selectExpr("*", f"array({typical})[_fold] AS _typical", "0D AS _effects")
-    shrunk = F.expr(f"(_sums[_fold] + {prior_rows}D * _mean) / (_counts[_fold] + {prior_rows}D)")
     for levels in factors:
         scored = scored.withColumn("_mean", F.col("_typical"))
         for level in levels:
             scored = lookup(scored, fitted[level].result(), level, null_safe=True, like=examples)
-            scored = scored.withColumn("_mean", shrunk).drop("_sums", "_counts")
+            scored = scored.withColumn("_mean", shrunk(level)).drop("_sums", "_counts")
         scored = scored.withColumn("_effects", F.expr("_effects + _mean - _typical"))
     prediction = f"greatest(expm1((_typical + _effects) / {_FIXED_POINT}), 0D) AS prediction"
     return scored.selectExpr(*rows.columns, prediction)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from winnowry.functions.dates import to_microseconds
 from winnowry.operators.ordered import OrderedGroups
+from winnowry.operators.skew import split_hot
 
 
 def version_history(
@@ -31,31 +32,39 @@ def version_history(
 
 
 def least_within(
-    rows: DataFrame, others: DataFrame, on: str, time: str, reach: timedelta, value: str
+    rows: DataFrame, others: DataFrame, on: str, time: str, reach: timedelta, value: str, like: DataFrame | None = None
 ) -> DataFrame:
     """Add the least ``value`` among the others with the row's key, at most ``reach`` before or after it.
 
     ``rows`` must be distinct, and null keys match nothing. A range join would pair every row of a
     hot key with every other. Instead time is cut into blocks as long as a row's span, so the span
     is the end of one block and the start of the next, and two running minima answer for all rows.
+    The rows of ordinary keys are shuffled once. Hot keys are looked for in ``like``, if it is given.
     """
     reach_us = reach // timedelta(microseconds=1)
     block_us = max(2 * reach_us, 1)
-    instant = to_microseconds(time)
+    points = others.where(F.isnotnull(on)).select(on, time, F.col(value).alias("_value"))
+    both = rows.withColumn("_asks", F.lit(True)).unionByName(points, allowMissingColumns=True)
 
     # At equal times the span's start sorts first and its end last, so both bounds are included.
-    sides = rows.select(on, instant.alias("_at"), F.struct("*").alias("_row"), F.expr("explode(array(-1, 1)) AS _side"))
-    bounds = sides.withColumn("_at", F.expr(f"_at + _side * {reach_us}L"))
-    keyed = others.where(F.isnotnull(on))
-    points = keyed.select(on, instant.alias("_at"), F.expr("0 AS _side"), F.col(value).alias("_value"))
-    events = bounds.unionByName(points, allowMissingColumns=True)
-    events = events.withColumn("_block", F.expr(f"_at - pmod(_at, {block_us}L)"))
-    return (
-        OrderedGroups.of(events, [on, "_block"], ["_at", "_side", "_value", "_row"])
-        .with_running_min("_up_to", "_value")
-        .with_running_min("_from", "_value", backwards=True)
-        .rows.where("_side <> 0")
-        .selectExpr("_row.*", "IF(_side < 0, _from, _up_to) AS _least")
-        .groupBy(*rows.columns)
-        .agg(F.min("_least").alias(value))
-    )
+    keys, order = (on, "_block"), ("_at", "_side", "_value", *(name for name in rows.columns if name != on))
+
+    def events(part: DataFrame) -> DataFrame:
+        sides = part.withColumn("_side", F.expr("explode(IF(_asks, array(-1, 1), array(0)))"))
+        bounds = sides.withColumn("_at", to_microseconds(time) + F.expr(f"_side * {reach_us}L"))
+        return bounds.withColumn("_block", F.expr(f"_at - pmod(_at, {block_us}L)"))
+
+    def least(groups: OrderedGroups) -> DataFrame:
+        return (
+            groups.with_running_min("_up_to", "_value")
+            .with_running_min("_from", "_value", backwards=True)
+            .rows.where("_side <> 0")
+            .groupBy(*rows.columns)
+            .agg(F.expr("min(IF(_side < 0, _from, _up_to))").alias(value))
+        )
+
+    ordinary, is_hot = split_hot(both, on, like)
+    matched = least(OrderedGroups(events(ordinary), keys, order, chunked=False))
+    if is_hot is None:
+        return matched
+    return matched.unionByName(least(OrderedGroups.of(events(both.where(is_hot)), keys, order)))

@@ -100,9 +100,11 @@ def predict_freight(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     trusted = "IF(freight_value > 0 AND freight_value <= 2 * price, freight_value, NULL) AS trusted_freight"
     items = repair.promote_typed(raw_items, ITEMS.amounts).selectExpr("row_pos", *ITEMS.key, trusted)
-    examples = lookup(lookup(items, categories, "product_id"), destinations, "order_id", like=raw_items)
+    examples = lookup(items, destinations, "order_id", like=raw_items)
     factors = [["category", "product_id"], ["city"]]
-    predicted = models.predict_by_factors(examples, "trusted_freight", "order_id", factors)
+    predicted = models.predict_by_factors(
+        examples, "trusted_freight", "order_id", factors, members=categories, like=raw_items
+    )
     predictions = predicted.selectExpr(*items.columns, "prediction AS predicted_freight")
     report = partial(models.error_report, actual="trusted_freight", predicted="predicted_freight")
     return _store_with_report(TableStore(spark, output_dir), "predicted_freight", predictions, report)

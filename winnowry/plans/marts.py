@@ -61,7 +61,7 @@ def build_star_schema(
     written = store.write_all(dimensions)
     dimensions = {name: files.read() for name, files in written.items()}
 
-    orders = lookup(sales.orders(), dimensions["dim_customer"], "customer_id", "inner", like=sales.tables[ORDERS])
+    orders = sales.orders(dimensions["dim_customer"].select("customer_id", "customer_key"))
     sold = sales.with_orders(sales.items(dimensions["dim_product"].select("product_id", "product_key")), orders)
     written[FACTS] = store.write(
         FACTS, sold.selectExpr("order_id", "customer_key", "product_key", _date_key("purchased_at"), *ITEMS.amounts)

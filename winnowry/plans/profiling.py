@@ -156,7 +156,7 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = Inputs(spark, data_dir).raw_tables([CUSTOMERS, PRODUCTS, ORDERS])
     return _per_table(
         {
-            table: dedup.count_versions(rows, table.key, "row_pos", table.columns)
+            table: dedup.count_versions(dedup.possible_repeats(rows, table.key), table.key, "row_pos", table.columns)
             .where("occurrences > 1")
             .selectExpr(f"{table.record_id} AS key_value", "occurrences", "versions", "row_pos AS first_row_pos")
             for table, rows in raw.items()

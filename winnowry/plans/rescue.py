@@ -12,7 +12,9 @@ from winnowry.functions import dates
 from winnowry.functions.amounts import parse_amount, respell_amount
 from winnowry.operators import integrity, profile
 from winnowry.operators.joins import union_all
+from winnowry.operators.rare import lookup_rare
 from winnowry.operators.repair import nullify_invalid_dates, promote_typed
+from winnowry.operators.skew import known_balanced, sized
 from winnowry.session import concurrently
 from winnowry.shop import DEFAULT_RUN_DATE, ITEMS, ORDERS, PAYMENTS, RELATIONS, Relation, Table
 from winnowry.sources.store import TableStore
@@ -104,7 +106,8 @@ def rescue_raw(
             *[F.expr(f"max(IF(column_name = '{name}', new_value, NULL)) AS new_{name}") for name in table.columns]
         )
         columns = [f"coalesce(new_{name}, {name}) AS {name}" for name in table.columns]
-        return raw[table].join(patches, "row_pos", "left").selectExpr("row_pos", *columns, "loaded_at")
+        joined = lookup_rare(known_balanced(raw[table], "row_pos"), sized(patches), "row_pos")
+        return joined.selectExpr("row_pos", *columns, "loaded_at")
 
     children = {link.child for link in RELATIONS}
     copies = {table.raw: patched(table) if table in children else rows for table, rows in raw.items()}

@@ -39,8 +39,8 @@ class Sales(ABC):
         """One row per customer or product."""
 
     @abstractmethod
-    def orders(self) -> DataFrame:
-        """One row per order that counts if it has an item."""
+    def orders(self, customers: DataFrame | None = None) -> DataFrame:
+        """One row per order that counts if it has an item. Given one row per customer, with that row's columns."""
 
     @abstractmethod
     def items(self, products: DataFrame | None = None) -> DataFrame:
@@ -74,8 +74,10 @@ class RawSales(Sales):
     def members(self, table: Table) -> DataFrame:
         return normalize(oldest_rows(table, self.tables[table]), table)
 
-    def orders(self) -> DataFrame:
+    def orders(self, customers: DataFrame | None = None) -> DataFrame:
         dated = with_valid_dates(self.tables[ORDERS], self.run_date)
+        if customers is not None:
+            return oldest_rows(ORDERS, lookup(dated, customers, "customer_id", "inner"))
         return oldest_rows(ORDERS, integrity.drop_orphans(dated, self.tables[CUSTOMERS], "customer_id"))
 
     def items(self, products: DataFrame | None = None) -> DataFrame:
@@ -94,9 +96,10 @@ class PublishedSales(Sales):
     def members(self, table: Table) -> DataFrame:
         return self.tables[table].select("row_pos", *table.columns)
 
-    def orders(self) -> DataFrame:
+    def orders(self, customers: DataFrame | None = None) -> DataFrame:
         orders = self.tables[ORDERS]
-        return orders.where(VALID if VALID in orders.columns else "true").select(*ORDERS.columns)
+        valid = orders.where(VALID if VALID in orders.columns else "true").select(*ORDERS.columns)
+        return valid if customers is None else lookup(valid, customers, "customer_id", "inner")
 
     def items(self, products: DataFrame | None = None) -> DataFrame:
         return self._of_known_products(products).drop("row_pos")

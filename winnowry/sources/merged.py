@@ -32,12 +32,15 @@ class MergedTable:
     def read(self, store: TableStore) -> DataFrame:
         return store.read(self.name)
 
-    def merge(self, store: TableStore, changes: DataFrame) -> Update:
-        """The update after which the stored table is current. Of a large table, it rewrites only some files."""
+    def merge(self, store: TableStore, changes: DataFrame, is_folded: bool = False) -> Update:
+        """The update after which the stored table is current. Of a large table, it rewrites only some files.
+
+        ``is_folded`` says that the changes are stored already, with one row per key.
+        """
         stored = store.read(self.name, if_absent=changes.schema)
         if self.name not in store or skew.is_small(stored):
             return Update(replace={self.name: self.fold(stored.unionByName(changes)).where(self.keep)})
-        changes = materialize(self.fold(changes), "changes")
+        changes = changes if is_folded else materialize(self.fold(changes), "changes")
         rewritten, untouched = self._divide_files(store, changes)
         merged = store.write(self.name, self.fold(rewritten.read().unionByName(changes)).where(self.keep))
         return Update(replace={self.name: Written.together([untouched, merged])})

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from winnowry.operators import audit
 from winnowry.operators.dedup import dedup_keep_first
-from winnowry.operators.joins import lookup
+from winnowry.operators.joins import union_all
+from winnowry.operators.rare import lookup_rare
 from winnowry.operators.temporal import least_within
 from winnowry.plans import trail
 from winnowry.plans.assessment import assess_values
@@ -79,18 +80,20 @@ class PaymentMatcher(StreamJob):
         arrivals = self.store.write_split("arrivals", batch, F.col("side"), drop=["side"])
         payments = arrivals.part("payments").read().selectExpr("*", "true AS is_new")
         orders = arrivals.part("orders").read()
+        involved = arrivals.part("payments", "orders").read()
         if "seen_orders" in self.store:
-            nearby = self._within_reach(arrivals.part("payments", "orders").read())
-            earlier_payments = lookup(self.store.read("seen_payments").where(nearby), orders, "order_id", "semi")
-            earlier_orders = lookup(self.store.read("seen_orders").where(nearby), payments, "order_id", "semi")
+            nearby = self._within_reach(involved)
+            paid, placed = (self.store.read(f"seen_{side}").where(nearby) for side in ("payments", "orders"))
+            earlier_payments = lookup_rare(paid, orders, "order_id", "semi")
+            earlier_orders = lookup_rare(placed, payments, "order_id", "semi")
             payments, orders = payments.union(earlier_payments.selectExpr("*", "false")), orders.union(earlier_orders)
+            involved = union_all([involved, paid, placed])
         candidates = orders.withColumnRenamed("row_pos", "order_row_pos")
-        matched = least_within(payments, candidates, "order_id", "loaded_at", self.reach, "order_row_pos")
-        matched = materialize(matched, "matches")
+        matched = least_within(payments, candidates, "order_id", "loaded_at", self.reach, "order_row_pos", involved)
         # An earlier payment that finds no order in this batch may well have found one before.
-        news = matched.where("is_new OR order_row_pos IS NOT NULL").drop("is_new")
+        news = materialize(matched.where("is_new OR order_row_pos IS NOT NULL").drop("is_new"), "matches", compact=True)
         seen = Update(append={f"seen_{side}": arrivals.part(side) for side in ("payments", "orders")})
-        return self.matches.merge(self.store, matched.drop("is_new")) + self.unmatched.merge(self.store, news) + seen
+        return sum((table.merge(self.store, news, is_folded=True) for table in (self.matches, self.unmatched)), seen)
 
     def _within_reach(self, batch: DataFrame) -> str:
         """A condition on the times that the batch can match, by which Parquet skips the rest of the history."""
