@@ -14,6 +14,9 @@ from tests.comparing import assert_matches_sql, connect, rows_of
 from winnowry import plain_sql
 from winnowry.jobs import JOBS
 from winnowry.operators import constraints, dedup, joins, models, ordered, rare, temporal
+from winnowry.plans import layers, publishing
+from winnowry.plans.sales import read_sales
+from winnowry.shop import ORDERS
 from winnowry.sources.store import TableStore
 from winnowry.sources.tables import Inputs
 
@@ -124,6 +127,37 @@ def test_working_layer_by_layer_shuffles_no_whole_orders_items_or_payments(shuff
     assert not any("row_pos" in columns for columns in shuffled("staging_to_clean", "/order|/payments|/numbered"))
 
 
+def test_a_step_reuses_the_census_only_while_staging_is_unchanged(spark, bulk, broadcast_limit, monkeypatch, tmp_path):
+    def searches_of(step: str) -> int:
+        paths.clear()
+        layers.staging_to_clean(spark, bulk, str(tmp_path), steps=[step])
+        return sum("/unmatched-" in path for path in paths)
+
+    write, paths = DataFrameWriter.parquet, []
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda writer, path: paths.append(path) or write(writer, path))
+    broadcast_limit(16_000)
+    assert searches_of("staged") == searches_of("published") == 0
+    store = TableStore(spark, str(tmp_path))
+    set_aside = store.read("payments_set_aside").count()
+    store.save(ORDERS.staging, store.read(ORDERS.staging).where("row_pos <> 1000005"))
+    assert searches_of("published") == 1
+    assert TableStore(spark, str(tmp_path)).read("payments_set_aside").count() == set_aside + 1
+
+
+def test_publishing_finds_orphans_in_one_pass_and_writes_payments_once(spark, bulk, broadcast_limit, monkeypatch):
+    def published() -> list:
+        store = TableStore(spark)
+        publishing.publish(store, Inputs(spark, bulk).raw_tables())
+        return [rows_of(store.read(table)) for table in store.names()]
+
+    by_broadcast, write, paths = published(), DataFrameWriter.parquet, []
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda writer, path: paths.append(path) or write(writer, path))
+    broadcast_limit(16_000)
+    assert published() == by_broadcast
+    assert sum("/unmatched-" in path for path in paths) == 1
+    assert not any("/payments_checked/" in path for path in paths)
+
+
 def test_an_increment_judges_its_rows_without_shuffling_them(shuffled):
     assert not any("row_pos" in columns for columns in shuffled("clean_increment", "_judged/000001"))
 

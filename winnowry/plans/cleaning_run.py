@@ -106,11 +106,14 @@ class CleaningRun:
         """Add a table with its values repaired and its links unchecked."""
         return self.add(assess_values(table, rows, self.run_date))
 
-    def add_all(self, raw: Mapping[Table, DataFrame], repair_values: bool = True) -> None:
+    def add_all(
+        self, raw: Mapping[Table, DataFrame], repair_values: bool = True, incomplete: DataFrame | None = None
+    ) -> None:
         """Add the five tables, or without ``repair_values`` only check the links of the three child tables.
 
         An item with a known product keeps its order alive, so items depend only on which orders have a
         customer. One pass over the ids finds the few orders that lack a customer or items, for all three tables.
+        It shuffles less if the ``incomplete`` order ids are known: all that have no order row or no item row.
         """
 
         def assessed(table: Table) -> Assessment:
@@ -129,7 +132,7 @@ class CleaningRun:
             customers_checked = submit(require_parent, assessed(ORDERS), ORDER_CUSTOMER, raw[CUSTOMERS])
             linked = require_parent(items.result(), ITEM_PRODUCT, raw[PRODUCTS])
             orders = customers_checked.result()
-            states = order_states(orders, removed_earlier, linked, raw[PAYMENTS])
+            states = order_states(orders, removed_earlier, linked, raw[PAYMENTS], incomplete)
             without_customer = states.where("has_customer IS NOT TRUE").drop("has_items")
             submit(self.add, follow_order(linked, ITEM_ORDER, without_customer))
             submit(self.add, require_items(orders, states.where("NOT has_items").drop("has_customer")))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 from datetime import date
 
@@ -11,22 +12,54 @@ from pyspark.sql import functions as F
 from winnowry.functions.amounts import TOTAL
 from winnowry.operators.joins import union_all
 from winnowry.operators.repair import promote_typed
+from winnowry.operators.skew import worth_sparing
 from winnowry.plans import loading, publishing, trail
 from winnowry.plans.cleaning_run import CleaningRun, Policy
 from winnowry.shop import DEFAULT_RUN_DATE, ITEMS, ORDERS, PAYMENTS, TABLES, Table
 from winnowry.sources.store import TableStore
 
 CONTROL_TOTALS = "control_totals"
+ORDER_CENSUS = "order_census"
 STEPS = ("staged", "cleaned", "published", "fixed", "refreshed")
 
 # Which rows of the published order totals have an id that occurs in each table.
 _HAS_ROWS = {ORDERS: "true", ITEMS: "item_count > 0", PAYMENTS: "payment_count > 0"}
 
+# The bit by which the census says that an order id occurs in each staging table.
+_FEED_BITS = {ORDERS: 1, ITEMS: 2, PAYMENTS: 4}
+
 
 def _staging(store: TableStore) -> dict[Table, DataFrame]:
     return {table: store.read(table.staging) for table in TABLES}
 
 
+def _absent_from(*tables: Table) -> str:
+    return " OR ".join(f"(feeds & {_FEED_BITS[table]}) = 0" for table in tables)
+
+
+def _census(store: TableStore) -> DataFrame:
+    """The ``count`` of staged order ids by the ``feeds`` they occur in. Those without order or item are named."""
+    ids = union_all(
+        store.read(table.staging).selectExpr("order_id", f"nvl2(order_id, {bit}, 0) AS feeds")
+        for table, bit in _FEED_BITS.items()
+    )
+    found = ids.groupBy("order_id").agg(F.expr("bit_or(feeds) AS feeds"))
+    return found.groupBy(F.expr(f"IF({_absent_from(ORDERS, ITEMS)}, order_id, NULL) AS order_id"), "feeds").count()
+
+
+def _census_basis(store: TableStore) -> str:
+    """Stands for the staging files. Stored files never change, so a census holds as long as this does."""
+    files = [sorted(path.split("/")[-3:] for path in store.read(table.staging).inputFiles()) for table in _FEED_BITS]
+    return hashlib.sha256(repr(files).encode()).hexdigest()
+
+
+def _ids_absent_from(store: TableStore, *tables: Table) -> DataFrame | None:
+    """The staged order ids that any of the tables lacks. None if staging is small or has changed since its census."""
+    if not worth_sparing(store.read(ITEMS.staging)) or store.marks.get(ORDER_CENSUS) != _census_basis(store):
+        return None
+    return store.read(ORDER_CENSUS).where(_absent_from(*tables)).select("order_id")
+
+
 def clean_staging(store: TableStore, run_date: date) -> None:
     """Repair stored staging, leaving induced orphans and empty orders in it with open findings.
 
@@ -35,35 +68,41 @@ def clean_staging(store: TableStore, run_date: date) -> None:
     staged = _staging(store)
     if dict(staged[ITEMS].dtypes)["price"] == "string":
         run = CleaningRun(store, run_date, Policy.RETAIN)
-        run.add_all(staged)
+        run.add_all(staged, incomplete=_ids_absent_from(store, ORDERS, ITEMS))
         run.commit()
 
 
 def fix_staging(store: TableStore, run_date: date) -> None:
     """Purge stored staging of empty orders and of children without an order, and resolve their findings."""
     run = CleaningRun(store, run_date, Policy.PURGE)
-    run.add_all(_staging(store), repair_values=False)
+    run.add_all(_staging(store), repair_values=False, incomplete=_ids_absent_from(store, ORDERS, ITEMS))
     run.commit(continues=True)
 
 
 def _record_totals(store: TableStore, step: str) -> None:
+    """Store a step's totals. Counting the orders of staging also finds the ids that the next step looks for."""
+    is_clean = step in ("published", "refreshed")
+    census = {} if is_clean else {ORDER_CENSUS: store.write(ORDER_CENSUS, _census(store))}
+
     def totals(table: Table) -> DataFrame:
-        if step in ("published", "refreshed"):
-            rows, orders = store.read(table.clean), publishing.published_orders(store).where(_HAS_ROWS[table])
+        if is_clean:
+            rows = store.read(table.clean)
+            orders = publishing.published_orders(store).where(_HAS_ROWS[table]).selectExpr("count(order_id)")
         else:
             rows = store.read(table.staging)
-            orders = rows.select("order_id").distinct()
+            orders = census[ORDER_CENSUS].read().selectExpr(f"zeroifnull(sum(IF({_absent_from(table)}, 0, count)))")
         total = f"sum({table.amounts[0]})" if table.amounts else "NULL"
         # In one aggregation with the distinct ids, the sums would be shuffled once per order.
         sums = promote_typed(rows, table.amounts).selectExpr("count(*) AS row_count", f"CAST({total} AS {TOTAL}) total")
-        return union_all([sums, orders.agg(F.expr("count(order_id) AS order_count"))]).selectExpr(
+        return union_all([sums, orders.toDF("order_count")]).selectExpr(
             f"'{step}' AS step",
             f"'{table.name}' AS feed",
             *[f"max({name}) AS {name}" for name in ("row_count", "order_count", "total")],
         )
 
     latest = union_all(totals(table) for table in (ORDERS, ITEMS, PAYMENTS))
-    store.save(CONTROL_TOTALS, store.read(CONTROL_TOTALS, latest.schema).where(f"step <> '{step}'").union(latest))
+    recorded = store.read(CONTROL_TOTALS, latest.schema).where(f"step <> '{step}'").union(latest)
+    store.commit(replace={CONTROL_TOTALS: recorded, **census}, marks={name: _census_basis(store) for name in census})
 
 
 def staging_to_clean(
@@ -82,9 +121,11 @@ def staging_to_clean(
     actions = {
         "staged": lambda store: loading.load_staging(spark, data_dir, folder),
         "cleaned": lambda store: clean_staging(store, run_date),
-        "published": lambda store: publishing.publish(store, _staging(store), trail.read_log(store)),
+        "published": lambda store: publishing.publish(
+            store, _staging(store), trail.read_log(store), orphan_ids=_ids_absent_from(store, ORDERS)
+        ),
         "fixed": lambda store: fix_staging(store, run_date),
-        "refreshed": lambda store: publishing.refresh(store, _staging(store)),
+        "refreshed": lambda store: publishing.refresh(store, _staging(store), _ids_absent_from(store, ORDERS)),
     }
     for step in steps:
         actions[step](TableStore(spark, folder))
