@@ -170,6 +170,16 @@ def test_a_large_increment_is_not_copied_before_it_is_judged(spark, bulk, broadc
     assert paths and not any("/candidates" in path for path in paths)
 
 
+def test_a_first_increment_is_repaired_in_place_and_shares_its_searches(spark, bulk, broadcast_limit, monkeypatch):
+    write, paths = DataFrameWriter.parquet, []
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda writer, path: paths.append(path) or write(writer, path))
+    broadcast_limit(16_000)
+    JOBS["clean_increment"](spark, bulk, cutoffs=())
+    assert not any(re.search("/(orders|order_items|payments)-", path) for path in paths)
+    # Customers, items, products twice, and orders once for judging and once for validating.
+    assert sum("/unmatched-" in path for path in paths) == 6
+
+
 def test_the_refresh_report_shuffles_only_payments(spark, bulk, broadcast_limit, shuffles_of):
     broadcast_limit(16_000)
     report = JOBS["refresh_clean"](spark, bulk)
