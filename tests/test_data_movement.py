@@ -180,6 +180,20 @@ def test_a_first_increment_is_repaired_in_place_and_shares_its_searches(spark, b
     assert sum("/unmatched-" in path for path in paths) == 6
 
 
+def test_a_refresh_finds_vanished_orders_and_orphans_in_one_pass(spark, bulk, broadcast_limit, monkeypatch):
+    raw = Inputs(spark, bulk).raw_tables()
+    earlier, later = ({**raw, ORDERS: raw[ORDERS].where(f"row_pos % {step} > 0")} for step in (7, 11))
+    stores, write, paths = [TableStore(spark), TableStore(spark)], DataFrameWriter.parquet, []
+    for store in stores:
+        publishing.publish(store, earlier)
+    publishing.refresh(stores[0], later)
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda writer, path: paths.append(path) or write(writer, path))
+    broadcast_limit(16_000)
+    publishing.refresh(stores[1], later)
+    assert sum("/unmatched-" in path for path in paths) == 1
+    assert all(rows_of(stores[0].read(table)) == rows_of(stores[1].read(table)) for table in stores[0].names())
+
+
 def test_the_refresh_report_shuffles_only_payments(spark, bulk, broadcast_limit, shuffles_of):
     broadcast_limit(16_000)
     report = JOBS["refresh_clean"](spark, bulk)
