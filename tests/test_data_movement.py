@@ -218,6 +218,10 @@ def test_matching_within_a_time_span_shuffles_ordinary_keys_once(stored, shuffle
     assert len(shuffles_of(matched)) == 1 and rows_of(matched, "pos", "other") == [(1, 7), (2, None)]
 
 
+def test_the_first_matches_of_a_stream_are_stored_without_a_shuffle(shuffled):
+    assert shuffled("stream_match_payments", "/(payment_matches|unmatched_payments)/000002") == []
+
+
 def test_cleaning_on_an_earlier_trail_shuffles_no_whole_rows(shuffled):
     assert not any("row_pos" in columns for columns in shuffled("clean_with_audit_history", "_assessed"))
 

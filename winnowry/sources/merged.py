@@ -37,6 +37,8 @@ class MergedTable:
 
         ``is_folded`` says that the changes are stored already, with one row per key.
         """
+        if is_folded and self.name not in store:
+            return Update(replace={self.name: changes.where(self.keep)})
         stored = store.read(self.name, if_absent=changes.schema)
         if self.name not in store or skew.is_small(stored):
             return Update(replace={self.name: self.fold(stored.unionByName(changes)).where(self.keep)})

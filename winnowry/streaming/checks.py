@@ -91,9 +91,12 @@ class PaymentMatcher(StreamJob):
         candidates = orders.withColumnRenamed("row_pos", "order_row_pos")
         matched = least_within(payments, candidates, "order_id", "loaded_at", self.reach, "order_row_pos", involved)
         # An earlier payment that finds no order in this batch may well have found one before.
-        news = materialize(matched.where("is_new OR order_row_pos IS NOT NULL").drop("is_new"), "matches", compact=True)
+        news = materialize(matched.where("is_new OR order_row_pos IS NOT NULL"), "matches", compact=True)
+        # A payment that is matched on arrival has never been among the unmatched ones.
+        changes = {self.matches: news, self.unmatched: news.where("NOT is_new OR order_row_pos IS NULL")}
         seen = Update(append={f"seen_{side}": arrivals.part(side) for side in ("payments", "orders")})
-        return sum((table.merge(self.store, news, is_folded=True) for table in (self.matches, self.unmatched)), seen)
+        merges = (table.merge(self.store, rows.drop("is_new"), is_folded=True) for table, rows in changes.items())
+        return sum(merges, seen)
 
     def _within_reach(self, batch: DataFrame) -> str:
         """A condition on the times that the batch can match, by which Parquet skips the rest of the history."""
