@@ -253,6 +253,12 @@ def test_orders_meet_their_customers_once_on_the_way_to_the_facts(shuffled):
     assert sum({"order_id", "customer_id"} <= columns for columns in shuffles) == 1
 
 
+def test_sold_items_are_typed_before_they_are_shuffled(spark, bulk, capsys):
+    read_sales(spark, bulk).items().explain()
+    after_the_shuffle, _, before_it = capsys.readouterr().out.partition("Exchange hashpartitioning(order_id")
+    assert "try_cast" in before_it and "try_cast" not in after_the_shuffle
+
+
 def test_rescued_cells_are_patched_in_without_shuffling_all_rows(spark, bulk, broadcast_limit, monkeypatch, tmp_path):
     def rescued(name: str) -> list:
         JOBS["rescue_raw"](spark, bulk, str(tmp_path / name))

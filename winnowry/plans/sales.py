@@ -82,9 +82,11 @@ class RawSales(Sales):
 
     def items(self, products: DataFrame | None = None) -> DataFrame:
         limit = sigma_limits(repair.positive_amounts(self.tables[ITEMS], "price"), ["price"])["price"]
-        known = clustered(self._of_known_products(products), "order_id", like=self._ordered_items)
+        # Amounts are typed before the shuffle, in which they take less room than their text.
+        repaired = with_repaired_amounts(self._of_known_products(products), limit)
+        known = clustered(repaired, "order_id", like=self._ordered_items)
         key = ITEMS.key if products is None else ["order_id", *products.columns]
-        return dedup_keep_first(with_repaired_amounts(known, limit), key, "row_pos").select(*key, *ITEMS.amounts)
+        return dedup_keep_first(known, key, "row_pos").select(*key, *ITEMS.amounts)
 
     def payments(self) -> DataFrame:
         return winsorize_upper(repair.positive_amounts(self.tables[PAYMENTS], "payment_value"), "payment_value")
