@@ -82,6 +82,13 @@ def tiny_splits(spark) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def small_tasks(spark) -> Iterator[None]:
+    """Let a few thousand rows be more than the session's tasks should hold."""
+    with _settings(spark, {"spark.sql.files.maxPartitionBytes": "64k"}):
+        yield
+
+
 @pytest.fixture
 def table(spark) -> Callable[..., DataFrame]:
     return lambda rows, schema: constant_table(spark, rows, schema)

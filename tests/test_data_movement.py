@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_matches_sql, connect, rows_of
 from winnowry import plain_sql
 from winnowry.jobs import JOBS
-from winnowry.operators import constraints, dedup, joins, models, ordered, rare, temporal
+from winnowry.operators import constraints, dedup, joins, models, ordered, rare, skew, temporal
 from winnowry.plans import layers, publishing
 from winnowry.plans.sales import read_sales
 from winnowry.shop import ORDERS
@@ -81,6 +81,30 @@ def shuffled(spark, bulk, broadcast_limit, shuffles_of, monkeypatch):
     return run
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """The frames written since the test began whose path holds a text."""
+    write, writes = DataFrameWriter.parquet, []
+
+    def recorded(writer, path):
+        writes.append((path, writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    return lambda text: [frame for path, frame in writes if text in path]
+
+
+@pytest.fixture
+def partitions_of(capsys):
+    """The number of partitions of each shuffle by one column in a frame's plan."""
+
+    def counts(frame, column: str) -> list[int]:
+        frame.explain()
+        return [int(count) for count in re.findall(rf"hashpartitioning\({column}#\w+, (\d+)", capsys.readouterr().out)]
+
+    return counts
+
+
 @pytest.fixture
 def stored(spark, table):
     store = TableStore(spark)
@@ -287,3 +311,33 @@ def test_cleaning_shuffles_no_whole_rows(shuffled):
 def test_cleaning_is_exact_when_the_defects_are_too_many_to_broadcast(spark, bulk, broadcast_limit):
     broadcast_limit(256)
     assert_matches_sql(JOBS["clean_dataset"](spark, bulk), connect(bulk), plain_sql.statement(JOBS["clean_dataset"]))
+
+
+def test_one_search_finds_the_orphans_and_the_empty_orders(spark, bulk, broadcast_limit, small_tasks, written):
+    broadcast_limit(16_000)
+    assert_matches_sql(JOBS["refresh_clean"](spark, bulk), connect(bulk), plain_sql.statement(JOBS["refresh_clean"]))
+    searches = [" ".join(frame.inputFiles()) for frame in written("/unmatched-") if "order_id" in frame.columns]
+    assert sum("order_items_raw" in files for files in searches) == 1
+
+
+def test_a_bitmap_too_large_to_broadcast_shuffles_no_rows(stored, broadcast_limit, shuffles_of):
+    positions = [None, *(number**3 for number in range(-1000, 1000))]
+    kept = set(positions) - {None, -1, 8, 500**3}
+    rows, table = (stored(zip(values), "pos bigint") for values in (positions, [None, 2, *kept]))
+    broadcast_limit(2000)
+    marked = ordered.mark_positions(rows, table, "pos", "kept")
+    assert shuffles_of(marked) == []
+    assert dict(marked.collect()) == {pos: pos in kept for pos in positions}
+
+
+def test_small_groups_get_more_tasks_as_they_grow_and_hot_keys_go_apart(spark, at_scale, small_tasks, partitions_of):
+    def partitions(size: int) -> list[int]:
+        keys = spark.range(size).selectExpr("CASE id % 4 WHEN 0 THEN 'hot' WHEN 1 THEN NULL ELSE md5(hex(id)) END key")
+        rows = TableStore(spark).write("rows", keys.coalesce(1)).read()
+        counted = skew.aggregate_small_groups(rows, "key", F.count("*").alias("count"))
+        counts = partitions_of(counted, "key")
+        assert rows_of(counted) == rows_of(rows.groupBy("key").count())
+        return counts
+
+    (fewer, hot), (more, still_hot) = partitions(10_000), partitions(30_000)
+    assert more > 2 * fewer and hot == still_hot == 8
