@@ -16,6 +16,7 @@ from winnowry.jobs import JOBS
 from winnowry.operators import constraints, dedup, joins, models, ordered, rare, skew, temporal
 from winnowry.plans import layers, publishing
 from winnowry.plans.sales import read_sales
+from winnowry.session import shuffle_partitions
 from winnowry.shop import ORDERS
 from winnowry.sources.store import TableStore
 from winnowry.sources.tables import Inputs
@@ -341,3 +342,12 @@ def test_small_groups_get_more_tasks_as_they_grow_and_hot_keys_go_apart(spark, a
 
     (fewer, hot), (more, still_hot) = partitions(10_000), partitions(30_000)
     assert more > 2 * fewer and hot == still_hot == 8
+
+
+def test_orders_are_summed_up_in_one_shuffle_that_grows_with_them(
+    spark, bulk, broadcast_limit, small_tasks, written, partitions_of
+):
+    broadcast_limit(16_000)
+    assert_matches_sql(JOBS["raw_to_clean"](spark, bulk), connect(bulk), plain_sql.statement(JOBS["raw_to_clean"]))
+    counts = partitions_of(*written("/order_totals/"), "order_id")
+    assert len(counts) == 1 and counts[0] > shuffle_partitions(spark)
