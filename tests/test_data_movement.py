@@ -351,3 +351,15 @@ def test_orders_are_summed_up_in_one_shuffle_that_grows_with_them(
     assert_matches_sql(JOBS["raw_to_clean"](spark, bulk), connect(bulk), plain_sql.statement(JOBS["raw_to_clean"]))
     counts = partitions_of(*written("/order_totals/"), "order_id")
     assert len(counts) == 1 and counts[0] > shuffle_partitions(spark)
+
+
+def test_only_earlier_entries_are_joined_for_their_previous_status(spark, run, data, capsys):
+    report = run(JOBS["clean_with_audit_history"], "odd_rows").result
+    report.explain("formatted")
+    filters = " ".join(re.findall("Condition : .*", capsys.readouterr().out))
+    for name, key in (("issue_log", "issue_log_id"), ("orphan_records", "orphan_id")):
+        earlier = dict(rows_of(Inputs(spark, data("odd_rows")).read(name), key, "status"))
+        entries = rows_of(report.where(f"trail = '{name}'"), "entry_id", "previous_status", "is_new")
+        assert entries == [(entry, earlier.get(entry), entry not in earlier) for entry, _, _ in entries]
+        assert {is_new for _, _, is_new in entries} == {True, False}
+        assert re.search(rf"{key}#\w+ > {max(earlier)}\b", filters)

@@ -142,11 +142,18 @@ def clean_with_audit_history(
     orphans. ``trail`` tells log rows from register entries; ``previous_status`` is null for new ones.
     """
     store = trail.store_with(spark, data_dir, output_dir, ISSUE_LOG, ORPHAN_REGISTER)
-    old_log = store.read(ISSUE_LOG).selectExpr("issue_log_id", "status AS previous_status")
-    old_register = store.read(ORPHAN_REGISTER).selectExpr("orphan_id", "status AS previous_status")
+    ids = {ISSUE_LOG: "issue_log_id", ORPHAN_REGISTER: "orphan_id"}
+    earlier = {name: store.read(name).selectExpr(key, "status AS previous_status") for name, key in ids.items()}
+    is_added = {name: f"{key} > {store.last_id(name, key)}" for name, key in ids.items()}
     _clean_all(store, data_dir, run_date)
-    findings = store.read(ISSUE_LOG).join(old_log, "issue_log_id", "left")
-    entries = store.read(ORPHAN_REGISTER).join(old_register, "orphan_id", "left")
+
+    def with_previous_status(name: str) -> DataFrame:
+        """What this run added has ids above all earlier ones, and so stays out of the join."""
+        rows = store.read(name)
+        joined = rows.where(f"({is_added[name]}) IS NOT TRUE").join(earlier[name], ids[name], "left")
+        return union_all([joined, rows.where(is_added[name])])
+
+    findings, entries = map(with_previous_status, ids)
     as_findings = {
         "orphan_id": "entry_id",
         "child_table": "table_name",
