@@ -363,3 +363,14 @@ def test_only_earlier_entries_are_joined_for_their_previous_status(spark, run, d
         assert entries == [(entry, earlier.get(entry), entry not in earlier) for entry, _, _ in entries]
         assert {is_new for _, _, is_new in entries} == {True, False}
         assert re.search(rf"{key}#\w+ > {max(earlier)}\b", filters)
+
+
+def test_examples_travel_without_what_follows_from_their_own_columns(
+    spark, bulk, broadcast_limit, small_tasks, written, shuffles_of, partitions_of
+):
+    by_broadcast = rows_of(JOBS["predict_freight"](spark, bulk))
+    broadcast_limit(16_000)
+    assert rows_of(JOBS["predict_freight"](spark, bulk)) == by_broadcast
+    examples = written("/examples-")[-1]
+    assert not {"_fold", "_y"} & set(examples.columns).union(*shuffles_of(examples))
+    assert max(partitions_of(examples, "product_id")) > shuffle_partitions(spark)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from winnowry.functions.literals import quoted
 from winnowry.operators.joins import lookup, union_all
-from winnowry.operators.skew import sized, split_hot
+from winnowry.operators.skew import bounded_partitions, sized, split_hot
 from winnowry.session import concurrently
 from winnowry.sources.scratch import materialize
 
@@ -36,18 +36,23 @@ def _held_out_sums(value: str, name: str) -> Column:
     return F.expr(f"array({', '.join(sums)}) AS {name}")
 
 
-def _with_members(examples: DataFrame, members: DataFrame, level: str, like: DataFrame | None) -> DataFrame:
+def _with_members(
+    examples: DataFrame, derived: dict[str, Column], members: DataFrame, level: str, like: DataFrame | None
+) -> DataFrame:
     """Join each row to its member, and in the same shuffle add the member's ``_sum`` and ``_count`` of other folds.
 
-    Both stay null for hot members, whose rows no single task should get.
+    Both stay null for hot members, whose rows no single task should get. ``derived`` gives ``_fold`` and ``_y``.
     """
-    ordinary, is_hot = split_hot(examples, level, like)
+    partitions = bounded_partitions(examples)
+    ordinary, is_hot = split_hot(examples, level, like, partitions)
+    # Left as they are, members that were just aggregated would impose their own partitions on the join.
+    dealt = members.repartition(partitions, level) if partitions else members
     in_folds = Window.partitionBy(level).orderBy("_fold")
     whole = in_folds.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     own = in_folds.rangeBetween(Window.currentRow, Window.currentRow)
     totals = {"_sum": F.sum(F.zeroifnull("_y")), "_count": F.count("_y")}
     held_out = {name: total.over(whole) - total.over(own) for name, total in totals.items()}
-    summed = lookup(ordinary, members, level).withColumns(held_out)
+    summed = lookup(ordinary, dealt, level).withColumns(derived).withColumns(held_out).drop(*derived)
     if is_hot is None:
         return summed
     return union_all([summed, lookup(examples.where(is_hot), members.where(is_hot), level, like=like)])
@@ -73,16 +78,16 @@ def predict_by_factors(
     columns. That level is fitted in the shuffle of this join. Hot values of it are looked for in ``like``.
     """
     logged = F.expr(f"CAST(log1p(`{target}`) * {_FIXED_POINT} + 0.5D AS BIGINT)")
-    examples = rows.withColumns({"_fold": _fold(group), "_y": logged})
+    # These follow from a row's own columns, so they are worked out where needed and never shuffled or stored.
+    derived = {"_fold": _fold(group), "_y": logged}
     joined_level = None if members is None else members.columns[0]
-    if joined_level:
-        examples = _with_members(examples, members, joined_level, like)
-    examples = materialize(examples, "examples", compact=True)
+    examples = _with_members(rows, derived, members, joined_level, like) if joined_level else rows
+    examples = materialize(examples, "examples", compact=True).withColumns(derived)
     statistics = [_held_out_sums("_y", "_sums"), _held_out_sums("nvl2(_y, 1, 0)", "_counts")]
 
     def fit(level: str) -> DataFrame:
         unfitted = examples.where("_count IS NULL") if level == joined_level else examples
-        return sized(unfitted.groupBy(level).agg(*statistics))
+        return sized(unfitted.groupBy(level).agg(*statistics), compact=True)
 
     def shrunk(level: str) -> Column:
         total, count = "_sums[_fold]", "_counts[_fold]"

@@ -59,13 +59,13 @@ def fits_hash_tables(rows: DataFrame) -> bool:
     return _estimated_bytes(rows) <= broadcast_threshold(rows) * shuffle_partitions(rows.sparkSession)
 
 
-def sized(summary: DataFrame) -> DataFrame:
+def sized(summary: DataFrame, compact: bool = False) -> DataFrame:
     """A summary of a large table, computed now so that joins can be planned by its real size.
 
     Spark estimates an aggregate to be about as large as its input. It would shuffle the other side of a
     join before it learns that the summary could have been broadcast.
     """
-    return summary if is_small(summary) else materialize(summary, "summary")
+    return summary if is_small(summary) else materialize(summary, "summary", compact)
 
 
 def spread(rows: DataFrame, position: str) -> DataFrame:
