@@ -374,3 +374,16 @@ def test_examples_travel_without_what_follows_from_their_own_columns(
     examples = written("/examples-")[-1]
     assert not {"_fold", "_y"} & set(examples.columns).union(*shuffles_of(examples))
     assert max(partitions_of(examples, "product_id")) > shuffle_partitions(spark)
+
+
+def test_keys_are_counted_in_more_tasks_as_their_table_grows(
+    spark, bulk, broadcast_limit, small_tasks, written, partitions_of
+):
+    broadcast_limit(16_000)
+    report = JOBS["duplicate_keys"](spark, bulk)
+    (customers,), _, (orders,) = (partitions_of(frame, "_hash") for frame in written("/repeated-"))
+    assert orders > customers > shuffle_partitions(spark)
+    # A hot id is combined first, and goes apart through the usual partitions.
+    assert skew.hot_keys(dedup.possible_repeats(Inputs(spark, bulk).raw(ORDERS), "order_id"), ["order_id"])
+    assert partitions_of(report, "order_id") == [orders, shuffle_partitions(spark)]
+    assert_matches_sql(report, connect(bulk), plain_sql.statement(JOBS["duplicate_keys"]))

@@ -12,7 +12,15 @@ from pyspark.sql import functions as F
 
 from winnowry.operators.joins import Keys, key_list, union_all
 from winnowry.operators.rare import lookup_rare
-from winnowry.operators.skew import input_bytes, key_hash, sized, split_hot, worth_sparing
+from winnowry.operators.skew import (
+    aggregate_small_groups,
+    bounded_partitions,
+    input_bytes,
+    key_hash,
+    sized,
+    split_hot,
+    worth_sparing,
+)
 from winnowry.sources.scratch import materialize
 
 _HASH_MARGIN_BITS = 6
@@ -43,7 +51,7 @@ def count_versions(rows: DataFrame, key: Keys, order: str, compared: Sequence[st
     """
     content = list(dict.fromkeys([*key_list(key), *compared]))
     totals = [F.expr("sum(_copies) AS occurrences"), F.expr("count(*) AS versions")]
-    ordinary, is_hot = split_hot(rows, content[0])
+    ordinary, is_hot = split_hot(rows, content[0], partitions=bounded_partitions(rows))
     survivors = union_all(
         dedup_keep_first(dedup_keep_first(part, content, order, [F.expr("count(*) AS _copies")]), key, order, totals)
         for part in ([ordinary] if is_hot is None else [ordinary, rows.where(is_hot)])
@@ -51,9 +59,15 @@ def count_versions(rows: DataFrame, key: Keys, order: str, compared: Sequence[st
     return survivors.withColumn("conflicting", F.expr("occurrences - _copies")).drop("_copies")
 
 
-def duplicate_keys(rows: DataFrame, key: Keys, also: Sequence[Column] = ()) -> DataFrame:
-    """The keys on more than one row, with their ``occurrences`` and any aggregates in ``also``."""
-    return rows.groupBy(*key_list(key)).agg(F.expr("count(*) AS occurrences"), *also).where("occurrences > 1")
+def duplicate_keys(rows: DataFrame, key: Keys, also: Sequence[Column] = (), small_groups: bool = False) -> DataFrame:
+    """The keys on more than one row, with their ``occurrences`` and any aggregates in ``also``.
+
+    A key of one column that mostly has ``small_groups`` is counted in tasks that do not grow with the input.
+    """
+    keys, totals = key_list(key), [F.expr("count(*) AS occurrences"), *also]
+    if small_groups and len(keys) == 1:
+        return aggregate_small_groups(rows, keys[0], *totals).where("occurrences > 1")
+    return rows.groupBy(*keys).agg(*totals).where("occurrences > 1")
 
 
 def possible_repeats(rows: DataFrame, key: Keys) -> DataFrame:
@@ -63,8 +77,8 @@ def possible_repeats(rows: DataFrame, key: Keys) -> DataFrame:
     # Random bits do not compress, so a hash keeps only enough of them to make chance collisions rare.
     spare_bits = max(64 - input_bytes(rows).bit_length() - _HASH_MARGIN_BITS, 0)
     hashed = rows.withColumn("_hash", F.shiftrightunsigned(key_hash(key_list(key)), spare_bits))
-    repeated = materialize(duplicate_keys(hashed, "_hash").select("_hash"), "repeated", compact=True)
-    return lookup_rare(hashed, repeated, "_hash", "semi").drop("_hash")
+    repeated = duplicate_keys(hashed, "_hash", small_groups=True).select("_hash")
+    return lookup_rare(hashed, materialize(repeated, "repeated", compact=True), "_hash", "semi").drop("_hash")
 
 
 def mark_repeats(rows: DataFrame, key: Keys, order: str, like: DataFrame | None = None) -> DataFrame:
