@@ -387,3 +387,10 @@ def test_keys_are_counted_in_more_tasks_as_their_table_grows(
     assert skew.hot_keys(dedup.possible_repeats(Inputs(spark, bulk).raw(ORDERS), "order_id"), ["order_id"])
     assert partitions_of(report, "order_id") == [orders, shuffle_partitions(spark)]
     assert_matches_sql(report, connect(bulk), plain_sql.statement(JOBS["duplicate_keys"]))
+
+
+def test_items_and_payments_share_one_search_for_missed_orders(spark, bulk, broadcast_limit, small_tasks, written):
+    by_broadcast = rows_of(JOBS["rescue_raw"](spark, bulk))
+    broadcast_limit(16_000)
+    assert rows_of(JOBS["rescue_raw"](spark, bulk)) == by_broadcast
+    assert sum("order_id" in frame.columns for frame in written("/unmatched-")) == 1

@@ -73,12 +73,13 @@ def find_induced_orphans(child: DataFrame, parent: DataFrame, on: str, removed:
     return orphans.selectExpr("* EXCEPT (parent_remains)", "nvl2(parent_remains, 'induced', 'technical') AS kind")
 
 
-def find_near_misses(child: DataFrame, parent: DataFrame, on: str) -> DataFrame:
+def find_near_misses(child: DataFrame, parent: DataFrame, on: str, unmatched: DataFrame | None = None) -> DataFrame:
     """The orphans that miss a parent only by letter case or padding.
 
     ``candidates`` counts such parent ids. ``repaired_id`` is that id if there is just one.
+    ``unmatched`` is as in :func:`find_orphans`.
     """
-    orphans = sized(find_orphans(child, parent, on)).withColumn("_form", loose_id(on))
+    orphans = sized(find_orphans(child, parent, on, unmatched)).withColumn("_form", loose_id(on))
     resembling = lookup_rare(parent.select(on, loose_id(on).alias("_form")), orphans, "_form", "semi")
     forms = resembling.distinct().groupBy("_form").agg(
         F.expr("count(*) AS candidates"), F.expr(f"IF(count(*) = 1, min(`{on}`), NULL) AS repaired_id")

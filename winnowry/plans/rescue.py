@@ -12,7 +12,7 @@ from winnowry.functions import dates
 from winnowry.functions.amounts import parse_amount, respell_amount
 from winnowry.operators import integrity, profile
 from winnowry.operators.joins import union_all
-from winnowry.operators.rare import lookup_rare
+from winnowry.operators.rare import lookup_rare, shared_unmatched
 from winnowry.operators.repair import nullify_invalid_dates, promote_typed
 from winnowry.operators.skew import known_balanced, sized
 from winnowry.session import concurrently
@@ -26,9 +26,9 @@ Raw = Mapping[Table, DataFrame]
 
 
 def _near_misses(raw: Raw) -> DataFrame:
-    def along(link: Relation) -> DataFrame:
+    def along(link: Relation, unmatched: DataFrame | None = None) -> DataFrame:
         children = raw[link.child].select("row_pos", link.column)
-        return integrity.find_near_misses(children, raw[link.parent], link.column).selectExpr(
+        return integrity.find_near_misses(children, raw[link.parent], link.column, unmatched).selectExpr(
             f"'{link.child.raw}' AS child_table",
             f"'{link.column}' AS child_column",
             "row_pos",
@@ -38,7 +38,10 @@ def _near_misses(raw: Raw) -> DataFrame:
         )
 
     with concurrently(raw[ORDERS].sparkSession) as submit:
-        found = [submit(along, link) for link in RELATIONS]
+        found = [submit(along, link) for link in RELATIONS if link.parent is not ORDERS]
+        to_orders = [link for link in RELATIONS if link.parent is ORDERS]
+        unmatched = shared_unmatched([raw[link.child] for link in to_orders], [raw[ORDERS]], "order_id")
+        found += [submit(along, link, unmatched) for link in to_orders]
     return union_all(rows.result() for rows in found)
 
 
