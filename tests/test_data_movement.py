@@ -394,3 +394,12 @@ def test_items_and_payments_share_one_search_for_missed_orders(spark, bulk, broa
     broadcast_limit(16_000)
     assert rows_of(JOBS["rescue_raw"](spark, bulk)) == by_broadcast
     assert sum("order_id" in frame.columns for frame in written("/unmatched-")) == 1
+
+
+def test_order_ids_are_assessed_in_more_tasks_as_they_grow(
+    spark, bulk, broadcast_limit, small_tasks, written, partitions_of
+):
+    broadcast_limit(16_000)
+    job = JOBS["clean_dataset_retain"]
+    assert_matches_sql(job(spark, bulk), connect(bulk), plain_sql.statement(job))
+    assert min(partitions_of(*written("/states-"), "order_id")) > shuffle_partitions(spark)

@@ -20,7 +20,7 @@ from winnowry.operators.joins import union_all
 from winnowry.operators.outliers import Limit, sigma_limits, winsorize_upper
 from winnowry.operators.profile import is_true, sequence_violations
 from winnowry.operators.rare import lookup_rare, mark_usual
-from winnowry.operators.skew import spread
+from winnowry.operators.skew import aggregate_small_groups, spread
 from winnowry.plans import catalog
 from winnowry.plans.entities import normalize
 from winnowry.shop import CUSTOMERS, ITEMS, ORDERS, PAYMENT_ORDER, PAYMENTS, Relation, Table
@@ -157,7 +157,9 @@ def order_states(
         suspects = materialize(rejected.union(incomplete).distinct(), "suspects", compact=True)
         ids = lookup_rare(ids, suspects, "order_id", "semi")
     facts = F.expr("bool_or(has_customer) AS has_customer"), F.expr("bool_or(has_items) IS TRUE AS has_items")
-    states = ids.where("order_id IS NOT NULL").groupBy("order_id").agg(*facts)
+    sources = union_all(rows.select("order_id") for rows in (orders.source, items.source, payments))
+    has_id = "order_id IS NOT NULL"
+    states = aggregate_small_groups(ids.where(has_id), "order_id", *facts, like=sources.where(has_id))
     return materialize(states.where("(has_customer AND has_items) IS NOT TRUE"), "states", compact=True)
 
 
