@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_matches_sql, connect, rows_of
 from winnowry import plain_sql
 from winnowry.jobs import JOBS
-from winnowry.operators import constraints, dedup, joins, models, ordered, rare, skew, temporal
+from winnowry.operators import audit, constraints, dedup, joins, models, ordered, rare, skew, temporal
 from winnowry.plans import layers, publishing
 from winnowry.plans.sales import read_sales
 from winnowry.session import shuffle_partitions
@@ -403,3 +403,22 @@ def test_order_ids_are_assessed_in_more_tasks_as_they_grow(
     job = JOBS["clean_dataset_retain"]
     assert_matches_sql(job(spark, bulk), connect(bulk), plain_sql.statement(job))
     assert min(partitions_of(*written("/states-"), "order_id")) > shuffle_partitions(spark)
+
+
+def test_settling_the_trail_joins_only_open_entries_and_the_stored_list_of_removed_orders(
+    spark, data, run, broadcast_limit, monkeypatch, tmp_path
+):
+    def recorded(rows, table, on, flag, **options):
+        joined.append((flag, rows, table))
+        return joins.mark_matches(rows, table, on, flag, **options)
+
+    small, joined = run(JOBS["clean_dataset"], "odd_rows").store, []
+    broadcast_limit(2000)
+    monkeypatch.setattr(audit, "mark_matches", recorded)
+    JOBS["clean_dataset"](spark, data("odd_rows"), str(tmp_path))
+    large = TableStore(spark, str(tmp_path))
+    for name, key in (("issue_log", "issue_log_id"), ("orphan_records", "orphan_id")):
+        assert rows_of(large.read(name).drop(key)) == rows_of(small.read(name).drop(key))
+    assert [set(rows_of(rows, "status")) for flag, rows, _ in joined if flag == "_settled"] == [{("OPEN",)}]
+    spared_by = [path for flag, _, table in joined if flag == "_spared" for path in table.inputFiles()]
+    assert spared_by and all("/summary-" in path for path in spared_by)

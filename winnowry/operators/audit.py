@@ -237,8 +237,10 @@ def resolve_orphans(
 def reconcile_orphans(register: DataFrame, log: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """Resolve the open entries whose table and record have a resolved finding of any code."""
     resolved = as_orphan_keys(log.where(f"status = '{RESOLVED}'"))
-    marked = mark_matches(register, resolved, ["child_table", "child_record_id"], "_settled", null_safe=True, like=like)
-    return resolve_entries(marked, "_settled").drop("_settled")
+    # Only the open entries take part in the join; the rest of the register is never shuffled.
+    is_open, record = f"status <=> '{OPEN}'", ["child_table", "child_record_id"]
+    marked = mark_matches(register.where(is_open), resolved, record, "_settled", null_safe=True, like=like)
+    return register.where(f"NOT ({is_open})").unionByName(resolve_entries(marked, "_settled").drop("_settled"))
 
 
 def prune_orphan_register(

@@ -192,8 +192,10 @@ class CleaningRun:
         if not technical:
             return {ISSUE_LOG: log, ORPHAN_REGISTER: audit.resolve_orphans(stored, relations)}
 
-        register = audit.resolve_orphans(stored, relations, keep_open=trail.induced_entries(log))
-        removed = trail.removed_orders(log)
+        # Removed orders are few, but Spark would plan their joins by the size of the whole log.
+        induced = skew.sized(trail.induced_entries(log), compact=True)
+        removed = induced.selectExpr("child_record_id AS record_id")
+        register = audit.resolve_orphans(stored, relations, keep_open=induced)
         induced_open = audit.resolve_issues_except(log, _resolutions(technical), removed, self.run_date)
         if self.policy is Policy.RETAIN:
             return {ISSUE_LOG: induced_open, ORPHAN_REGISTER: register}
